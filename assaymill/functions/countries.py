@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from assaymill.functions.literals import constant
+from assaymill.functions.reuse import reusable
 
 UNKNOWN_COUNTRY = "XX"
 
@@ -28,6 +29,7 @@ def country_spelling(text: Column | str) -> Column:
     return F.upper(F.trim(text))
 
 
+@reusable
 def country_code(text: Column | str) -> Column:
     """The ISO code of a country as typed, or ``XX`` if it is unknown or null."""
     codes = {

@@ -3,26 +3,28 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from assaymill.functions.reuse import reusable
 
+
+@reusable
 def parse_document(text: Column | str) -> Column:
     """Parse text that is exactly one well-formed JSON value into a variant; otherwise null.
 
-    ``try_parse_json`` stops after the first value and ignores the rest. Only a lone value makes
-    an array of one element when bracketed, and of two when another element is appended.
+    ``try_parse_json`` stops after the first value and ignores the rest. So the text is also put
+    in an array before its own hash, which is the second element only if the text is a lone value.
     """
-
-    def elements_before(ending: str) -> Column:
-        return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
-
-    is_lone_value = (elements_before("]") == 1) & (elements_before(",0]") == 2)
-    return F.when(is_lone_value, F.try_parse_json(text))
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    return F.when(F.get_json_object(sealed, "$[1]") == seal, F.try_parse_json(text))
 
 
+@reusable
 def scalar_at(document: Column | str, path: str) -> Column:
     """The field at a case-sensitive path as text; null if it is absent or JSON null."""
     return F.try_variant_get(document, path, "string")
 
 
+@reusable
 def text_at(document: Column | str, source: Column | str, path: str) -> Column:
     """Like ``scalar_at``, for fields that are shown: other types read as their compact JSON.
 

@@ -3,18 +3,23 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from assaymill.functions.reuse import reusable
 
+
+@reusable
 def key_text(*columns: str) -> Column:
     """A natural key as text, its parts joined by hyphens; null if any part is null."""
     parts = [F.col(name).cast("string") for name in columns]
     return F.concat(*[piece for part in parts for piece in (F.lit("-"), part)][1:])
 
 
+@reusable
 def surrogate_key(*columns: str) -> Column:
     """The hexadecimal MD5 of a natural key that is never null."""
     return F.md5(key_text(*columns))
 
 
+@reusable
 def record_hash(*columns: str) -> Column:
     """A never-null fingerprint that is equal when all columns are, null being equal to null.
 

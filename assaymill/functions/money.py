@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from assaymill.functions.reuse import reusable
+
 MONEY = "decimal(18,2)"
 PERCENT = "decimal(5,2)"
 
@@ -11,6 +13,7 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+@reusable
 def line_amount(quantity: Column | str, unit_price: Column | str) -> Column:
     """Quantity times price. An amount that does not fit fails the run rather than turn null."""
     amount = _column(quantity) * _column(unit_price)
@@ -18,17 +21,20 @@ def line_amount(quantity: Column | str, unit_price: Column | str) -> Column:
     return F.coalesce(amount.try_cast(MONEY), F.when(F.isnotnull(amount), overflow))
 
 
+@reusable
 def total(value: Column | str, where: Column | str | None = None) -> Column:
     """Aggregate: the sum over the rows that meet ``where``; 0 if there are none."""
     summed = value if where is None else F.when(_column(where), _column(value))
     return F.coalesce(F.sum(summed), F.lit(0))
 
 
+@reusable
 def money_total(amount: Column | str, where: Column | str | None = None) -> Column:
     """Aggregate: ``total`` as money."""
     return total(amount, where).cast(MONEY)
 
 
+@reusable
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient, rounded half up to two places; null for a zero denominator."""
     # Operands of this width leave the quotient 16 places. Wider ones would cut it to 6, and

@@ -7,6 +7,8 @@ tests the shape first. Only spaces around a value are ignored.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from assaymill.functions.reuse import reusable
+
 # The forms that numbers, days and times may take in a feed.
 PLAIN_DIGITS = r"\A\d{1,18}\z"
 NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
@@ -26,6 +28,7 @@ def to_decimal(text: Column | str, precision: int, scale: int) -> Column:
     return bounded.try_cast(target)
 
 
+@reusable
 def to_whole_number(text: Column | str) -> Column:
     """Read an id or a quantity as a 64-bit number: ``42``, ``+42`` and ``41.5`` are all 42."""
     number = F.trim(text)
@@ -34,17 +37,20 @@ def to_whole_number(text: Column | str) -> Column:
     )
 
 
+@reusable
 def to_price(text: Column | str) -> Column:
     """Read a price of at most eight whole digits, to the cent."""
     return to_decimal(text, 10, 2)
 
 
+@reusable
 def to_day(text: Column | str) -> Column:
     """Read a real day written as ``yyyy-MM-dd`` or ``MM/dd/yyyy``."""
     day = F.regexp_replace(F.trim(text), MONTH_FIRST_DAY, "$3-$1-$2")
     return F.when(day.rlike(rf"\A{ISO_DAY}\z"), day.try_cast("date"))
 
 
+@reusable
 def to_time(text: Column | str) -> Column:
     """Read a day with optional clock time as a zoneless timestamp; an offset is dropped."""
     local_time = F.regexp_extract(F.trim(text), TIME, 1)

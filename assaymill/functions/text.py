@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from assaymill.functions.reuse import reusable
+
 # The shape of a usable email address.
 EMAIL = r"\A[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+[.][A-Za-z]{2,}\z"
 
@@ -12,6 +14,7 @@ EMAIL = r"\A[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+[.][A-Za-z]{2,}\z"
 WORD_START = r"(?<=[\s\p{Punct}&&[^'`=]])"
 
 
+@reusable
 def title_case(text: Column | str) -> Column:
     """Trim and capitalise each word. Unlike ``initcap``, this gives ``Mary-Jane``."""
     words = F.split(F.trim(text), WORD_START)
@@ -27,11 +30,13 @@ def folded(text: Column | str) -> Column:
     return F.lower(F.trim(text))
 
 
+@reusable
 def is_valid_email(text: Column | str) -> Column:
     """Whether the trimmed text is one whole address; false, not null, for null."""
     return F.coalesce(F.trim(text).rlike(EMAIL), F.lit(False))
 
 
+@reusable
 def repaired_email(text: Column | str) -> Column:
     """The address trimmed and lower-cased, or null if it is not valid."""
     return F.when(is_valid_email(text), folded(text))
@@ -42,6 +47,7 @@ def blank_as_null(text: Column | str) -> Column:
     return F.nullif(F.trim(text), F.lit(""))
 
 
+@reusable
 def default_if_blank(text: Column | str, default: str) -> Column:
     """The trimmed text, or ``default`` if it is null or nothing is left."""
     return F.coalesce(blank_as_null(text), F.lit(default))
@@ -52,6 +58,7 @@ def is_missing(text: Column | str) -> Column:
     return F.isnull(blank_as_null(text))
 
 
+@reusable
 def is_padded(text: Column | str) -> Column:
     """Whether the text starts or ends with a space."""
     space = F.lit(" ")

@@ -5,6 +5,7 @@ Those that store their table write it at ``location``, by default a new folder u
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from assaymill.operators.gate import REASON
 from assaymill.operators.history import as_windows, continue_history
 from assaymill.operators.intervals import coverage_gaps, join_as_of
 from assaymill.operators.stack import totals_side_by_side
+from assaymill.session import in_parallel
 from assaymill.settings import DEFAULTS, Settings
 from assaymill.sources.feeds import Feeds, open_source
 from assaymill.sources.scratch import materialize, scratch_scope
@@ -225,10 +227,21 @@ def fct_order_items_incremental(
 ) -> DataFrame:
     """Keep a stored fact current run by run, merging the lines within the lookback."""
     feeds, store = Feeds.open(spark, folder), TableStore(spark, location)
+    known = None
     for run in feeds.runs:
+        tables = Tables(feeds.as_of(run), settings)
+        if known is not None:
+            delivered = Tables(feeds.delivered_by([run]), settings).order_arrivals
+            tables.pin("current_orders", silver.advance_orders(known, delivered))
         with scratch_scope(spark):
-            candidates = Tables(feeds.as_of(run), settings).fct_order_items
-            merge_recent_lines(store, candidates, settings)
+            known, _ = in_parallel(
+                spark,
+                [
+                    partial(tables.save, "labelled_orders", store),
+                    partial(tables.keep, "labelled_catalog", "dim_products"),
+                ],
+            )
+            merge_recent_lines(store, tables.fct_order_items, settings)
     return store.read("fct_order_items")
 
 

@@ -99,6 +99,8 @@ ORDER_HEADER = (
 ORDER_COLUMNS = (*ORDER_HEADER, "payload_item_count")
 LINE_COLUMNS = ("order_id", "line_number", "product_id", "quantity", "order_ts")
 LOAD_COLUMNS = ("_loaded_at", "_batch_id")
+# All that is needed of an order to judge it again without its payload.
+UNPACKED_COLUMNS = (*ORDER_COLUMNS, *LOAD_COLUMNS, "items", "payload_ok")
 
 # For each kind of record in the quarantine, the labelled table it comes from and its key.
 ENTITIES = {
@@ -187,6 +189,17 @@ def unpack_orders(versions: DataFrame) -> DataFrame:
     )
 
 
+def advance_orders(known: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Each order's newest version unpacked, given those ``known`` before one more whole load.
+
+    Only the load's own payloads are read. Versions of different loads never tie on their load
+    time, so the payload text, which breaks ties within a load, is not needed to compare them.
+    """
+    versions = [known, unpack_orders(newest_orders(delivered))]
+    unpacked = stack(rows.selectExpr(*UNPACKED_COLUMNS) for rows in versions)
+    return keep_greatest(unpacked, ["order_id"], ["order_ts", "_loaded_at"])
+
+
 def judge_orders(orders: DataFrame, today: Column, tolerance_days: int) -> DataFrame:
     """Label unpacked orders that already carry ``customer_known``."""
     dated = orders.withColumn("last_credible_day", F.date_add(today, tolerance_days))
@@ -201,13 +214,9 @@ def label_orders(
     also: Sequence[str] = (),
 ) -> DataFrame:
     """Label unpacked orders against the accepted customers, keeping the columns in ``also`` too."""
-    orders = flag_matches(
-        unpacked.selectExpr(*ORDER_COLUMNS, *LOAD_COLUMNS, *also, "items", "payload_ok"),
-        silver_customers,
-        "customer_id",
-        "customer_known",
-    )
-    return judge_orders(orders, moment(today), tolerance_days).drop("payload_ok")
+    orders = unpacked.selectExpr(*UNPACKED_COLUMNS, *also)
+    matched = flag_matches(orders, silver_customers, "customer_id", "customer_known")
+    return judge_orders(matched, moment(today), tolerance_days)
 
 
 def expand_lines(orders: DataFrame, keep_empty: bool = False) -> DataFrame:

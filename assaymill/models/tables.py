@@ -93,7 +93,7 @@ class Tables:
     def publish_view(self, name: str) -> DataFrame:
         """Make a table available to SQL in this session under its name."""
         self[name].createOrReplaceTempView(name)
-        return self.spark.table(name)
+        return self[name]
 
     @cached_property
     def bronze_customers(self) -> DataFrame:
@@ -135,13 +135,17 @@ class Tables:
         return self.labelled_products.where(F.col("_loaded_at") == moment(latest))
 
     @cached_property
-    def labelled_orders(self) -> DataFrame:
+    def current_orders(self) -> DataFrame:
+        """Each order's newest version, with its payload unpacked."""
         # Picking the newest version also removes replays, so unless bronze is stored already,
         # going straight from the arrivals saves a shuffle of all payloads.
         versions = self.bronze_orders if "bronze_orders" in self.pinned else self.order_arrivals
-        unpacked = silver.unpack_orders(silver.newest_orders(versions))
-        tolerance = self.settings.future_tolerance_days
-        return silver.label_orders(unpacked, self.silver_customers, self.today, tolerance)
+        return silver.unpack_orders(silver.newest_orders(versions))
+
+    @cached_property
+    def labelled_orders(self) -> DataFrame:
+        orders, tolerance = self.current_orders, self.settings.future_tolerance_days
+        return silver.label_orders(orders, self.silver_customers, self.today, tolerance)
 
     @cached_property
     def labelled_lines(self) -> DataFrame:

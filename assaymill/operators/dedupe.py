@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from assaymill.functions.reuse import reusable
 
-def _greatest_first(keys: Sequence[str], rank: Sequence[str], nulls_win: bool) -> WindowSpec:
+
+@reusable
+def _greatest_first(keys: tuple[str, ...], rank: tuple[str, ...], nulls_win: bool) -> WindowSpec:
     descending = F.desc_nulls_first if nulls_win else F.desc_nulls_last
     return Window.partitionBy(*keys).orderBy(*map(descending, rank))
 
@@ -20,7 +23,7 @@ def keep_greatest(
     first position makes Spark apply the limit before the shuffle too, so every input task sends
     on at most one row per key.
     """
-    position = F.row_number().over(_greatest_first(keys, rank, nulls_win))
+    position = F.row_number().over(_greatest_first(tuple(keys), tuple(rank), nulls_win))
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
@@ -34,7 +37,8 @@ def greatest_over_time(
     reduced to one row per key first, so no window holds more than ``steps`` rows.
     """
     contenders = keep_greatest(rows, [*keys, step], rank)
-    greater = _greatest_first(keys, rank, True).rowsBetween(Window.unboundedPreceding, -1)
+    greatest_first = _greatest_first(tuple(keys), tuple(rank), nulls_win=True)
+    greater = greatest_first.rowsBetween(Window.unboundedPreceding, -1)
     superseded_in = F.coalesce(F.min(step).over(greater), F.lit(steps))
     return contenders.withColumn("superseded_in", superseded_in).where(
         F.col(step) < F.col("superseded_in")

@@ -38,6 +38,11 @@ class BuildResult:
         """The tables that were written."""
         return [model for model, verdicts in self.verdicts.items() if verdicts is not None]
 
+    @property
+    def skipped(self) -> list[str]:
+        """The tables that the gate left as they were."""
+        return [model for model, verdicts in self.verdicts.items() if verdicts is None]
+
 
 def build_models(
     tables: Tables,

@@ -4,15 +4,17 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from assaymill.models import snapshot
+from assaymill.functions.literals import moment
+from assaymill.models import silver, snapshot
 from assaymill.models.incremental import merge_recent_lines, merge_recent_orders
 from assaymill.models.layouts import by_load, load_partition
 from assaymill.models.lineage import MODELS, select, with_dependants, with_inputs
 from assaymill.models.tables import FINISHED_LOADS, Tables
 from assaymill.plans.build import BuildResult, Writer, build_models
 from assaymill.quality.checks import Check
-from assaymill.quality.runner import run_checks, store_report
+from assaymill.quality.runner import Verdict, run_checks, store_report
 from assaymill.quality.suite import checks_for
 from assaymill.settings import DEFAULTS, Settings
 from assaymill.sources.feeds import Feeds, Run, list_runs
@@ -94,33 +96,36 @@ class Warehouse:
         lookbacks missed and removes stale ones.
         """
         tables = Tables(feeds.as_of(run), self.settings)
-        finished = self.finished_runs()
-        if finished and finished[-1] > run:
-            raise ValueError(f"load {run.load_id} is older than load {finished[-1].load_id}")
+        self._require_turn(run, after=() if full_refresh else tables.runs[:-1])
         writers = {}
         if not full_refresh:
-            if waiting := [each.load_id for each in tables.runs[:-1] if each not in finished]:
-                raise ValueError(f"loads {waiting} must be applied before load {run.load_id}")
             delivery = Tables(feeds.delivered_by([run]), self.settings)
             writers = {
                 "bronze_customers": partial(self._add_load, "bronze_customers", delivery),
                 "bronze_products": partial(self._add_load, "bronze_products", delivery),
                 "bronze_orders": partial(self._merge_orders, delivery),
+                "silver_orders": partial(self._relabel_orders, tables),
                 "fct_order_items": partial(self._merge_lines, tables),
             }
         result = self._write(tables, list(MODELS), writers, checks, gated)
         self._record_if_complete(result)
         return result
 
-    def catch_up(self, feeds: Feeds) -> list[Run]:
-        """Apply every load that has not finished, in order, and return those loads."""
-        finished = self.finished_runs()
-        pending = [run for run in feeds.runs if run not in finished]
-        for run in pending:
-            self.apply_load(feeds, run)
-        return pending
-
-    def apply_catalog(self, feeds: Feeds, run: Run) -> BuildResult:
+    def catch_up(
+        self, feeds: Feeds, checks: CheckFilter | None = None, gated: bool = False
+    ) -> list[BuildResult]:
+        """Apply every load that has not finished, in order, until the gate stops one."""
+        finished, results = self.finished_runs(), []
+        for run in feeds.runs:
+            if run not in finished:
+                results.append(self.apply_load(feeds, run, checks=checks, gated=gated))
+                if results[-1].skipped:
+                    break
+        return results
+
+    def apply_catalog(
+        self, feeds: Feeds, run: Run, checks: CheckFilter | None = None
+    ) -> BuildResult:
         """Apply the catalog extract of one load alone, and refresh what depends on the catalog.
 
         Changed products get a new version, and older orders keep their old prices.
@@ -132,7 +137,7 @@ class Warehouse:
             "bronze_products": partial(self._add_load, "bronze_products", delivery),
             "fct_order_items": partial(self._merge_lines, tables),
         }
-        return self._write(tables, models, writers)
+        return self._write(tables, models, writers, checks)
 
     def rebuild(
         self, *selection: str, checks: CheckFilter | None = None, gated: bool = False
@@ -146,14 +151,22 @@ class Warehouse:
         tables = Tables.from_store(self.store, self.settings, rederive=models)
         return self._write(tables, models, {}, checks, gated)
 
-    def check(self, *selection: str, checks: CheckFilter = every_check) -> DataFrame:
-        """Check stored tables or layers, by default all, and return the stored report."""
-        tables = self.tables()
-        models = select(selection or MODELS)
+    def check(self, *selection: str, checks: CheckFilter = every_check) -> list[Verdict]:
+        """Check stored tables or layers, by default all, and store the report."""
+        tables, wanted = self.tables(), select(selection or MODELS)
+        models = [model for model in MODELS if model in wanted]
         chosen = [each for model in models for each in self._checks_of(tables, checks, model)]
         with scratch_scope(self.store.spark):
             verdicts = run_checks(self.store.spark, tables, chosen, self.store)
-        return store_report(self.store, verdicts)
+        store_report(self.store, verdicts)
+        return verdicts
+
+    def _require_turn(self, run: Run, after: Sequence[Run]) -> None:
+        finished = self.finished_runs()
+        if finished and finished[-1] > run:
+            raise ValueError(f"load {run.load_id} is older than load {finished[-1].load_id}")
+        if waiting := [each.load_id for each in after if each not in finished]:
+            raise ValueError(f"loads {waiting} must be applied before load {run.load_id}")
 
     def _write(
         self,
@@ -180,6 +193,14 @@ class Warehouse:
     def _merge_orders(self, delivery: Tables) -> DataFrame:
         return merge_recent_orders(self.store, delivery.bronze_orders, self.settings)
 
+    def _relabel_orders(self, tables: Tables) -> DataFrame:
+        """Judge all orders anew, but unpack only those of the latest load."""
+        if len(tables.runs) > 1:
+            is_new = F.col("_loaded_at") == moment(tables.runs[-1].started_at)
+            known, delivered = self.store.read("labelled_orders"), tables.bronze_orders.where(is_new)
+            tables.pin("current_orders", silver.advance_orders(known, delivered))
+        return tables.save("labelled_orders", self.store)
+
     def _merge_lines(self, tables: Tables) -> DataFrame:
         return merge_recent_lines(self.store, tables.fct_order_items, self.settings)
 

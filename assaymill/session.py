@@ -13,6 +13,12 @@ T = TypeVar("T")
 CONCURRENT_JOBS = 8
 
 RECOMMENDED_CONFIG = {
+    # A build plans a few hundred stages and repeats them for every load: keep them compiled, and
+    # do not record the Python call site of every expression.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Parsing JSON costs far more per byte than Spark assumes when it merges small partitions.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

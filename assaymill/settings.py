@@ -3,7 +3,9 @@
 from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
-from typing import Literal
+from typing import Literal, get_args
+
+Grain = Literal["year", "month", "day"]
 
 
 @dataclass(frozen=True)
@@ -44,8 +46,14 @@ class Settings:
     max_orders: int = 100_000
     min_filled_share: float = 0.75
     money_tolerance: Decimal = Decimal("0.01")
-    partition_grain: Literal["year", "month", "day"] = "month"
+    partition_grain: Grain = "month"
     customer_buckets: int = 8
 
+    def __post_init__(self) -> None:
+        if self.partition_grain not in get_args(Grain):
+            raise ValueError(f"partition_grain must be one of {get_args(Grain)}")
+        if self.run_time and self.run_time.tzinfo:
+            raise ValueError("run_time must have no time zone, like the times in the feeds")
+
 
 DEFAULTS = Settings()

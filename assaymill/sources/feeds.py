@@ -12,6 +12,8 @@ from assaymill.sources.store import TableStore
 
 Source = Callable[[str], DataFrame]
 
+RUN_LOG = "load_runs"
+
 # The text columns of each feed, in file order, with their declared lengths.
 FEED_COLUMNS = {
     "raw_customers": {
@@ -41,7 +43,7 @@ def text_schema(feed: str) -> str:
 
 SOURCE_SCHEMAS = {
     **{feed: f"{text_schema(feed)}, load_id bigint" for feed in FEED_COLUMNS},
-    "load_runs": "load_id bigint, started_at timestamp_ntz, batch_id string",
+    RUN_LOG: "load_id bigint, started_at timestamp_ntz, batch_id string",
     "raw_orders_wide": f"{text_schema('raw_orders')}, store_code string",
     "legacy_product_versions": (
         "version_id bigint, product_id string, product_name string, category string, "
@@ -90,7 +92,7 @@ class Feeds:
     def open(cls, spark: SparkSession, folder: str) -> "Feeds":
         """The feeds and their run log, ``load_runs``, in ``folder``."""
         source = open_source(spark, folder)
-        return cls(spark, source, list_runs(source("load_runs")))
+        return cls(spark, source, list_runs(source(RUN_LOG)))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.source(name)
@@ -98,7 +100,7 @@ class Feeds:
     def run_log(self) -> DataFrame:
         """The runs as a table."""
         rows = [asdict(run) for run in self.runs]
-        return inline_table(self.spark, rows, SOURCE_SCHEMAS["load_runs"])
+        return inline_table(self.spark, rows, SOURCE_SCHEMAS[RUN_LOG])
 
     def runs_delivering(self, feed: str) -> list[Run]:
         """The runs that delivered at least one row of a feed, oldest first."""

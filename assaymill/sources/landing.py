@@ -1,12 +1,14 @@
 """Landing CSV deliveries as all-text tables, without losing or altering a row."""
 
+from datetime import datetime, timedelta
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaymill.session import in_parallel
-from assaymill.sources.feeds import FEED_COLUMNS, SOURCE_SCHEMAS
+from assaymill.sources.feeds import FEED_COLUMNS, RUN_LOG, SOURCE_SCHEMAS, Feeds, Run, list_runs
 from assaymill.sources.store import Layout, TableStore
 
 # Headed UTF-8 files in which quoted fields may hold commas, line breaks and doubled quotes.
@@ -21,22 +23,43 @@ CSV_DIALECT = {
 }
 
 
-def read_csv_feed(spark: SparkSession, inbox: str, feed: str, line_end: str = "\n") -> DataFrame:
+def read_csv_feed(spark: SparkSession, inbox: str, feed: str) -> DataFrame:
     """Read ``<inbox>/<feed>/load_id=<n>/*.csv`` as text; an empty field is null.
 
-    A file whose header does not match the declared columns fails the read. Since a record may
-    span lines, each file is read by one task: deliver a large load as many files.
+    A file whose header differs from the declared columns, or ends differently than the others,
+    fails the read. Since a record may span lines, each file is read by one task: deliver a large
+    load as many files.
     """
+    folder = f"{inbox}/{feed}"
+    # Left to find the line ending itself, the parser would also rewrite it inside quoted fields.
+    header = spark.read.text(folder, lineSep="\n").first()
+    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
     reader = spark.read.schema(SOURCE_SCHEMAS[feed]).options(**CSV_DIALECT)
-    return reader.csv(f"{inbox}/{feed}", enforceSchema=False, lineSep=line_end)
+    return reader.csv(folder, enforceSchema=False, lineSep=line_end)
 
 
-def land_feeds(store: TableStore, inbox: str, line_end: str = "\n") -> dict[str, DataFrame]:
+def land_feeds(store: TableStore, inbox: str) -> dict[str, DataFrame]:
     """Replace the three landing tables with the files in ``inbox`` and return them by name."""
     by_load = Layout("load id", F.col("load_id").cast("string"), rebalance=False)
 
     def land(feed: str) -> DataFrame:
-        return store.replace(feed, read_csv_feed(store.spark, inbox, feed, line_end), by_load)
+        return store.replace(feed, read_csv_feed(store.spark, inbox, feed), by_load)
 
     landed = in_parallel(store.spark, [partial(land, feed) for feed in FEED_COLUMNS])
     return dict(zip(FEED_COLUMNS, landed))
+
+
+def log_new_loads(store: TableStore, now: datetime) -> Feeds:
+    """Give each landed load that the stored run log lacks a run, and return the landed feeds.
+
+    Runs start at ``now``, or a second after the one before, because their start orders them.
+    """
+    runs = list(list_runs(store.read(RUN_LOG))) if store.exists(RUN_LOG) else []
+    landed = {int(load_id) for feed in FEED_COLUMNS for load_id in store.partitions(feed)}
+    for load_id in sorted(landed - {run.load_id for run in runs}):
+        earliest = runs[-1].started_at + timedelta(seconds=1) if runs else datetime.min
+        runs.append(Run(max(now.replace(microsecond=0), earliest), load_id, str(uuid4())))
+    feeds = Feeds(store.spark, store.read, tuple(runs))
+    if runs:
+        store.replace(RUN_LOG, feeds.run_log())
+    return feeds
