@@ -18,7 +18,7 @@ from assaymill.plans.warehouse import Warehouse, every_check
 from assaymill.quality import findings
 from assaymill.quality.checks import ERROR, PASS
 from assaymill.quality.runner import Verdict, worst_status
-from assaymill.reports import audits, duplicates, estimates, sales, trend
+from assaymill.reports import audits, duplicates, estimates, sales, trend, upkeep
 from assaymill.session import start_session
 from assaymill.settings import Settings
 from assaymill.sources.feeds import Feeds
@@ -26,7 +26,7 @@ from assaymill.sources.landing import land_feeds, log_new_loads
 from assaymill.sources.store import TableStore
 
 REPORT_MODULES = (
-    *(findings, audits, duplicates, estimates, sales, trend),
+    *(findings, audits, duplicates, estimates, sales, trend, upkeep),
     *(anomalies, categories, forecast, segments),
 )
 SETTING_READERS = {

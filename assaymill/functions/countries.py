@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from assaymill.functions.literals import constant
+from assaymill.functions.literals import look_up
 from assaymill.functions.reuse import reusable
 
 UNKNOWN_COUNTRY = "XX"
@@ -37,5 +37,5 @@ def country_code(text: Column | str) -> Column:
         for code, spellings in COUNTRY_SPELLINGS.items()
         for spelling in (code, *spellings)
     }
-    known = F.try_element_at(constant(codes, "map<string,string>"), country_spelling(text))
+    known = look_up(country_spelling(text), codes, "string", "string")
     return F.coalesce(known, F.lit(UNKNOWN_COUNTRY))

@@ -7,6 +7,8 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+TIME = "timestamp_ntz"
+
 
 def moment(value: datetime | date) -> Column:
     """A zoneless timestamp or a day. ``lit`` would read a datetime in the machine's zone."""
@@ -24,9 +26,14 @@ def constant(value: Mapping | Sequence, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type, {"mode": "FAILFAST"})
 
 
+def look_up(key: Column | str, table: Mapping, key_type: str, value_type: str) -> Column:
+    """The value that a short, fixed ``table`` has for ``key``; null if it has none."""
+    keys = constant(list(table), f"array<{key_type}>")
+    values = constant(list(table.values()), f"array<{value_type}>")
+    return F.try_element_at(F.map_from_arrays(keys, values), key)
+
+
 def inline_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A handful of literal rows, such as labels or verdicts, without starting Python workers."""
-    return spark.sql(
-        "SELECT inline(from_json(:rows, :schema, map('mode', 'FAILFAST')))",
-        args={"rows": json.dumps(rows, default=str), "schema": f"array<struct<{schema}>>"},
-    )
+    one_row = spark.range(1, numPartitions=1)
+    return one_row.select(F.inline(constant(rows, f"array<struct<{schema}>>")))

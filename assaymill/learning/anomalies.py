@@ -22,7 +22,7 @@ NORMAL_MAD = 0.6745
 
 
 def daily_metrics(tables: Tables) -> DataFrame:
-    """One row per finished day and metric: its ``amount`` and, for rates, the rows ``judged``."""
+    """One row per past calendar day and metric: its ``amount`` and, for rates, rows ``judged``."""
 
     def verdicts(labelled: DataFrame, noun: str) -> DataFrame:
         rejected = f"int({REASON} IS NOT NULL) AS rejected_{noun}"
@@ -33,14 +33,12 @@ def daily_metrics(tables: Tables) -> DataFrame:
         verdicts(tables.labelled_lines, "lines"),
         tables.fct_order_items.selectExpr("order_date", "line_amount AS revenue"),
     ]
-    today = moment(tables.today)
-    busy_days = materialize(totals_side_by_side(measured, ["order_date"])).where(
-        F.col("order_date") < today
-    )
+    yesterday = F.date_sub(moment(tables.today), 1)
+    is_finished = F.col("order_date").between(moment(tables.settings.calendar_start), yesterday)
+    busy_days = materialize(totals_side_by_side(measured, ["order_date"]).where(is_finished))
     # A day on which nothing arrived is the worst outage of all, so it needs a row too.
-    all_days = busy_days.select(
-        F.explode(F.sequence(F.min("order_date"), F.date_sub(today, 1))).alias("order_date")
-    )
+    every_day = F.explode(F.sequence(F.min("order_date"), yesterday))
+    all_days = busy_days.select(every_day.alias("order_date"))
     return totals_side_by_side([all_days, busy_days], ["order_date"]).selectExpr(
         "order_date",
         "stack(4,"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from assaymill.functions.documents import parse_document
 from assaymill.functions.keys import record_hash
-from assaymill.functions.literals import constant
+from assaymill.functions.literals import TIME, look_up
 from assaymill.functions.parsing import to_day, to_price, to_time, to_whole_number
 from assaymill.operators.dedupe import keep_greatest
 from assaymill.settings import Settings
@@ -19,25 +19,21 @@ ORDER_VERSION = ("order_id", "order_ts", "payload_text")
 REPLAY_RANK = ("_loaded_at", "customer_id")
 
 
-def _per_load(runs: Sequence[Run], values: Sequence, data_type: str) -> Column:
-    """The value, of one per run, that belongs to the row's ``load_id``."""
-    load_ids = constant([run.load_id for run in runs], "array<bigint>")
-    by_load = F.map_from_arrays(load_ids, constant(values, f"array<{data_type}>"))
-    return F.try_element_at(by_load, "load_id")
-
-
 def load_start(runs: Sequence[Run]) -> Column:
-    """When the run that delivered a feed row started."""
-    return _per_load(runs, [run.started_at for run in runs], "timestamp_ntz")
+    """When the run that delivered a feed row started. A load that is not logged fails the job."""
+    start = look_up("load_id", {run.load_id: run.started_at for run in runs}, "bigint", TIME)
+    unlogged = F.expr("raise_error(concat('the run log has no load ', load_id))")
+    return F.coalesce(start, unlogged)
 
 
 def stamp_load(rows: DataFrame, runs: Sequence[Run], settings: Settings) -> DataFrame:
     """Replace ``load_id`` with the audit columns that trace a row to its feed and run."""
+    batch_ids = {run.load_id: run.batch_id for run in runs}
     return rows.withColumns(
         {
             "_source_system": F.lit(settings.source_system),
             "_loaded_at": load_start(runs),
-            "_batch_id": _per_load(runs, [run.batch_id for run in runs], "string"),
+            "_batch_id": look_up("load_id", batch_ids, "bigint", "string"),
         }
     ).drop("load_id")
 
@@ -102,7 +98,9 @@ def orders(raw: DataFrame, runs: Sequence[Run], settings: Settings) -> DataFrame
     gained = [name for name in raw.columns if name not in (*FEED_COLUMNS["raw_orders"], "load_id")]
     typed = type_orders(raw).withColumn("_record_hash", record_hash(*ORDER_VERSION))
     arrivals = stamp_load(typed, runs, settings)
-    return with_payload(keep_greatest(arrivals, ["_record_hash"], [*REPLAY_RANK, *gained]))
+    # The hash implies the time, but naming it lets filters on the time run before the shuffle.
+    versions = keep_greatest(arrivals, ["order_ts", "_record_hash"], [*REPLAY_RANK, *gained])
+    return with_payload(versions)
 
 
 def order_listing(bronze_orders: DataFrame) -> DataFrame:

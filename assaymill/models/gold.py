@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from assaymill.functions.keys import surrogate_key
 from assaymill.functions.literals import moment
 from assaymill.functions.money import line_amount, money_total, ratio
+from assaymill.models import silver
 from assaymill.models.snapshot import as_history
+from assaymill.operators.gate import accepted, label_failures
 from assaymill.operators.history import as_windows
 from assaymill.operators.intervals import join_as_of
 
@@ -76,34 +78,49 @@ def calendar(spark: SparkSession, first: date, last: date, today: date) -> DataF
     ).withColumn("is_current_day", F.col("date_key") == moment(today))
 
 
-def price_lines(lines: DataFrame, windows: DataFrame, most_versions: int | None = None) -> DataFrame:
-    """Value each line at the product version that was in force when it was ordered."""
-    matched = join_as_of(lines, windows, "product_id", "order_ts", most_versions)
-    return matched.withColumn("line_amount", line_amount("quantity", "unit_price"))
+def _versions_at_order_time(
+    lines: DataFrame, dim_products: DataFrame, most_versions: int | None
+) -> DataFrame:
+    versions = dim_products.drop("product_name", "is_current")
+    slim_lines = lines.drop(*silver.LOAD_COLUMNS)
+    return join_as_of(slim_lines, versions, "product_id", "order_ts", most_versions)
+
+
+def _as_fact(matched_lines: DataFrame) -> DataFrame:
+    # The customer key is computed rather than looked up: it depends on the id alone, and the
+    # order gate has already made sure that the customer is in the dimension.
+    return matched_lines.withColumns(
+        {
+            "order_item_key": surrogate_key("order_id", "line_number"),
+            "customer_key": surrogate_key("customer_id"),
+            "product_category": F.col("category"),
+            "line_amount": line_amount("quantity", "unit_price"),
+        }
+    ).selectExpr(*FACT_COLUMNS)
+
+
+def fact_from_lines(
+    labelled_lines: DataFrame, dim_products: DataFrame, most_versions: int | None = None
+) -> DataFrame:
+    """One row per accepted line, valued at the product version in force when it was ordered.
 
+    A line is identified by its position, since a product may repeat in an order. A known bound
+    on the ``most_versions`` of one product saves measuring it.
+    """
+    return _as_fact(_versions_at_order_time(accepted(labelled_lines), dim_products, most_versions))
 
-def order_line_fact(
-    accepted_lines: DataFrame, dim_products: DataFrame, most_versions: int | None = None
+
+def fact_from_orders(
+    labelled_orders: DataFrame, dim_products: DataFrame, most_versions: int | None = None
 ) -> DataFrame:
-    """One row per order line, identified by its position, since a product may repeat in an order.
+    """The same fact without labelled lines, gating and pricing them in a single join.
 
-    The customer key is computed rather than looked up: it depends on the id alone, and the order
-    gate has already made sure that the customer is in the dimension.
+    The catalog is not needed for that, because its products are those with a current version.
     """
-    versions = dim_products.selectExpr(
-        "product_id",
-        "product_key",
-        "category AS product_category",
-        "unit_price",
-        "valid_from",
-        "valid_to",
-    )
-    keys = {
-        "order_item_key": surrogate_key("order_id", "line_number"),
-        "customer_key": surrogate_key("customer_id"),
-    }
-    priced = price_lines(accepted_lines, versions, most_versions)
-    return priced.withColumns(keys).selectExpr(*FACT_COLUMNS)
+    in_catalog = F.bool_or("is_current").over(Window.partitionBy("product_id"))
+    versions = dim_products.withColumn("product_known", in_catalog)
+    lines = _versions_at_order_time(silver.order_lines(labelled_orders), versions, most_versions)
+    return _as_fact(accepted(label_failures(lines, silver.LINE_FAULTS)))
 
 
 def daily_sales(fct_order_items: DataFrame) -> DataFrame:

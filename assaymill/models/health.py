@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaymill.functions.literals import constant, inline_table, moment
+from assaymill.functions.literals import inline_table, look_up, moment
 from assaymill.functions.money import percentage
 from assaymill.models.lineage import MODELS
 from assaymill.operators.stack import stack, totals_side_by_side
@@ -48,11 +48,10 @@ def layer_reconciliation(
         for name, rows in counted.items()
     )
     kept_out = quarantine.select(
-        constant(SILVER_TABLE_OF, "map<string,string>")[F.col("entity")].alias("model_name"),
+        look_up("entity", SILVER_TABLE_OF, "string", "string").alias("model_name"),
         F.expr("1L AS rejected_row_count"),
     )
     counts = with_rejection_rate(totals_side_by_side([listed, present, kept_out], ["model_name"]))
-    layers = constant({name: MODELS[name].layer for name in counted}, "map<string,string>")
-    return counts.select(
-        layers[F.col("model_name")].alias("layer"), "*", moment(now).alias("measured_at")
-    )
+    layers = {name: MODELS[name].layer for name in counted}
+    layer = look_up("model_name", layers, "string", "string")
+    return counts.select(layer.alias("layer"), "*", moment(now).alias("measured_at"))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from assaymill.functions.countries import country_code, country_spelling
 from assaymill.functions.literals import moment
-from assaymill.models import bronze, gold, silver, snapshot
+from assaymill.functions.money import line_amount
+from assaymill.models import bronze, silver, snapshot
 from assaymill.models.incremental import (
     merge_order_versions,
     merge_recent_lines,
@@ -168,7 +169,8 @@ def price_by_inherited_history(tables: Tables) -> DataFrame:
     windows = snapshot.inherited_windows(tables.inherited_history).select(
         "product_id", "version_id", "unit_price", "valid_from", "valid_to"
     )
-    return gold.price_lines(tables.silver_order_items, materialize(windows))
+    matched = join_as_of(tables.silver_order_items, materialize(windows), "product_id", "order_ts")
+    return matched.withColumn("line_amount", line_amount("quantity", "unit_price"))
 
 
 def join_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,7 +220,7 @@ def dim_dates(
 def fct_order_items(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Store the order-line fact clustered by date, each line at the price of its order time."""
     # Clustering samples its input before it sorts, which would otherwise parse the JSON twice.
-    tables = Tables.open(spark, folder).keep("labelled_orders", "labelled_catalog", "dim_products")
+    tables = Tables.open(spark, folder).keep("labelled_orders", "dim_products")
     return tables.save("fct_order_items", TableStore(spark, location))
 
 
@@ -238,7 +240,7 @@ def fct_order_items_incremental(
                 spark,
                 [
                     partial(tables.save, "labelled_orders", store),
-                    partial(tables.keep, "labelled_catalog", "dim_products"),
+                    partial(tables.keep, "dim_products"),
                 ],
             )
             merge_recent_lines(store, tables.fct_order_items, settings)

@@ -1,8 +1,9 @@
 """Silver: one current row per record, repaired where that is safe and labelled where it is not.
 
-Each ``label_*`` function returns good and bad rows together. The accepted ones are published as
-silver and the others go to the quarantine, so the two can never disagree. Versions are chosen
-before they are judged: a bad newest row hides a good older one rather than revive stale data.
+Each ``label_*`` function returns good and bad rows together, with any further input columns named
+in ``also``. The accepted rows are published as silver and the others go to the quarantine, so the
+two can never disagree. Versions are chosen before they are judged: a bad newest row hides a good
+older one rather than revive stale data.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,6 +16,7 @@ from assaymill.functions.countries import country_code
 from assaymill.functions.documents import scalar_at, text_at
 from assaymill.functions.literals import moment
 from assaymill.functions.parsing import to_whole_number
+from assaymill.functions.reuse import reusable
 from assaymill.functions.text import (
     blank_as_null,
     conform,
@@ -116,7 +118,7 @@ def newest_customers(bronze_customers: DataFrame) -> DataFrame:
     return keep_greatest(bronze_customers, ["customer_id"], CUSTOMER_RANK)
 
 
-def label_customers(newest: DataFrame) -> DataFrame:
+def label_customers(newest: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Repair names, email and country. A bad email is blanked and flagged, not rejected."""
     repaired = newest.withColumns(
         {
@@ -127,10 +129,11 @@ def label_customers(newest: DataFrame) -> DataFrame:
             "country_code": country_code("country"),
         }
     )
-    return label_failures(repaired.selectExpr(*CUSTOMER_COLUMNS, *LOAD_COLUMNS), CUSTOMER_FAULTS)
+    customers = repaired.selectExpr(*CUSTOMER_COLUMNS, *LOAD_COLUMNS, *also)
+    return label_failures(customers, CUSTOMER_FAULTS)
 
 
-def label_products(bronze_products: DataFrame) -> DataFrame:
+def label_products(bronze_products: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """One row per extract and product, with name and category repaired."""
     newest = keep_greatest(bronze_products, ["product_id", "_loaded_at"], PRODUCT_RANK)
     repaired = newest.withColumns(
@@ -139,7 +142,8 @@ def label_products(bronze_products: DataFrame) -> DataFrame:
             "category": default_if_blank("category", NO_CATEGORY),
         }
     )
-    return label_failures(repaired.selectExpr(*PRODUCT_COLUMNS, *LOAD_COLUMNS), PRODUCT_FAULTS)
+    products = repaired.selectExpr(*PRODUCT_COLUMNS, *LOAD_COLUMNS, *also)
+    return label_failures(products, PRODUCT_FAULTS)
 
 
 def sent_channel() -> Column:
@@ -157,18 +161,30 @@ def sent_promo_code() -> Column:
     return blank_as_null(text_at("payload", "payload_text", "$.promo.code"))
 
 
+@reusable
+def sent_items() -> Column:
+    """The lines of a bronze order as typed ``product_id`` and ``quantity``; null if no array."""
+    items = F.try_variant_get("payload", "$.items", "array<struct<product_id:string,qty:string>>")
+    return F.transform(
+        items,
+        lambda item: F.struct(
+            to_whole_number(item.product_id).alias("product_id"),
+            to_whole_number(item.qty).alias("quantity"),
+        ),
+    )
+
+
 def newest_orders(versions: DataFrame) -> DataFrame:
     """The version of each order that counts. Replays need not have been removed first."""
     return keep_greatest(versions, ["order_id"], ORDER_RANK)
 
 
 def unpack_orders(versions: DataFrame) -> DataFrame:
-    """Turn each payload into columns. ``items`` holds the lines, their fields still as text.
+    """Turn each payload into columns, with its lines in the array ``items``.
 
     An unknown channel becomes ``other``, so that a new sales surface keeps its revenue and stays
     visible. A promotion counts only if a code backs it.
     """
-    items = F.try_variant_get("payload", "$.items", "array<struct<product_id:string,qty:string>>")
     channel = conform(scalar_at("payload", "$.channel"), KNOWN_CHANNELS, OTHER_CHANNEL)
     fields = with_payload(versions).withColumns(
         {
@@ -178,7 +194,7 @@ def unpack_orders(versions: DataFrame) -> DataFrame:
             "order_device": folded(text_at("payload", "payload_text", "$.device")),
             "promo_applied": sent_promo_flag(),
             "promo_code": sent_promo_code(),
-            "items": items,
+            "items": sent_items(),
         }
     )
     return fields.drop("payload").withColumns(
@@ -229,20 +245,20 @@ def expand_lines(orders: DataFrame, keep_empty: bool = False) -> DataFrame:
     elements = orders.selectExpr("*", "posexplode_outer(items) AS (line_number, item)")
     if not keep_empty:
         elements = elements.where("line_number IS NOT NULL")
-    fields = {
-        "product_id": to_whole_number("item.product_id"),
-        "quantity": to_whole_number("item.qty"),
-    }
-    return elements.withColumns(fields).drop("items", "item")
+    return elements.selectExpr("*", "item.*").drop("items", "item")
 
 
-def label_lines(labelled_orders: DataFrame, silver_products: DataFrame) -> DataFrame:
-    """The lines of accepted orders, labelled against the current catalog.
+def order_lines(labelled_orders: DataFrame) -> DataFrame:
+    """The lines of accepted orders.
 
     Lines carry their order's header, which saves the fact a join of the two largest tables.
     """
-    orders = accepted(labelled_orders).selectExpr(*ORDER_HEADER, *LOAD_COLUMNS, "items")
-    lines = flag_matches(expand_lines(orders), silver_products, "product_id", "product_known")
+    return expand_lines(accepted(labelled_orders).selectExpr(*ORDER_HEADER, *LOAD_COLUMNS, "items"))
+
+
+def label_lines(labelled_orders: DataFrame, silver_products: DataFrame) -> DataFrame:
+    """The lines of accepted orders, labelled against the current catalog."""
+    lines = flag_matches(order_lines(labelled_orders), silver_products, "product_id", "product_known")
     return label_failures(lines, LINE_FAULTS).drop("product_known")
 
 

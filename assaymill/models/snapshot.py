@@ -7,7 +7,7 @@ it misses some edits and moves without any.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaymill.functions.keys import surrogate_key
@@ -74,6 +74,36 @@ def extend_stored(
     return store.replace(TABLE, _as_snapshot(continued), layout, replacing=[OPEN_PARTITION])
 
 
+def changes(snapshot: DataFrame) -> DataFrame:
+    """One row per product and extract that launched, changed, removed or brought it back."""
+    in_order = Window.partitionBy("product_id").orderBy("valid_from")
+    versions = as_history(snapshot).select(
+        "*",
+        F.struct(*TRACKED).alias("version"),
+        F.lag(F.struct(*TRACKED)).over(in_order).alias("previous"),
+        F.lag("valid_to").over(in_order).alias("previous_end"),
+        F.lead("valid_from").over(in_order).alias("next_start"),
+    )
+    opening = (
+        "valid_from, CASE WHEN previous_end = valid_from THEN 'changed'"
+        " WHEN previous_end IS NULL THEN 'new' ELSE 'returned' END,"
+        " if(previous_end = valid_from, previous, NULL), version"
+    )
+    removal = "nullif(valid_to, next_start), 'removed', version, NULL"
+    events = versions.selectExpr(
+        "product_id", f"stack(2, {opening}, {removal}) AS (changed_at, change_kind, old, new)"
+    )
+    differences = ", ".join(f"if(old.{name} != new.{name}, '{name}', NULL)" for name in TRACKED)
+    return events.where("changed_at IS NOT NULL").selectExpr(
+        "product_id",
+        "changed_at",
+        "change_kind",
+        f"nullif(concat_ws('+', {differences}), '') AS changed_columns",
+        "old.unit_price AS old_price",
+        "new.unit_price AS new_price",
+    )
+
+
 def inherited_history(legacy_product_versions: DataFrame) -> DataFrame:
     """The history taken over from an older warehouse, with its product ids typed."""
     return legacy_product_versions.withColumn("product_id", to_whole_number("product_id"))

@@ -95,6 +95,11 @@ class Tables:
         self[name].createOrReplaceTempView(name)
         return self[name]
 
+    def label_orders(self, unpacked: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+        """Label any unpacked orders by this warehouse's customers, day and tolerance."""
+        tolerance = self.settings.future_tolerance_days
+        return silver.label_orders(unpacked, self.silver_customers, self.today, tolerance, also)
+
     @cached_property
     def bronze_customers(self) -> DataFrame:
         return bronze.customers(self.feeds["raw_customers"], self.runs, self.settings)
@@ -128,24 +133,34 @@ class Tables:
         """The labelled rows of every catalog extract."""
         return silver.label_products(self.bronze_products)
 
+    @cached_property
+    def latest_extract(self) -> DataFrame:
+        """The bronze rows of the latest catalog extract."""
+        latest = max(self.extract_times, default=self.runs[-1].started_at)
+        if "bronze_products" in self.pinned:
+            return self.bronze_products.where(F.col("_loaded_at") == moment(latest))
+        # The feed knows load ids rather than times, and only a filter on those skips files.
+        delivery = self.feeds.delivered_by([run for run in self.runs if run.started_at == latest])
+        return Tables(delivery, self.settings).bronze_products
+
     @cached_property
     def labelled_catalog(self) -> DataFrame:
-        """The labelled rows of the latest extract."""
-        latest = max(self.extract_times, default=self.now)
-        return self.labelled_products.where(F.col("_loaded_at") == moment(latest))
+        return silver.label_products(self.latest_extract)
 
     @cached_property
-    def current_orders(self) -> DataFrame:
-        """Each order's newest version, with its payload unpacked."""
+    def newest_order_versions(self) -> DataFrame:
         # Picking the newest version also removes replays, so unless bronze is stored already,
         # going straight from the arrivals saves a shuffle of all payloads.
-        versions = self.bronze_orders if "bronze_orders" in self.pinned else self.order_arrivals
-        return silver.unpack_orders(silver.newest_orders(versions))
+        is_stored = "bronze_orders" in self.pinned
+        return silver.newest_orders(self.bronze_orders if is_stored else self.order_arrivals)
+
+    @cached_property
+    def current_orders(self) -> DataFrame:
+        return silver.unpack_orders(self.newest_order_versions)
 
     @cached_property
     def labelled_orders(self) -> DataFrame:
-        orders, tolerance = self.current_orders, self.settings.future_tolerance_days
-        return silver.label_orders(orders, self.silver_customers, self.today, tolerance)
+        return self.label_orders(self.current_orders)
 
     @cached_property
     def labelled_lines(self) -> DataFrame:
@@ -202,8 +217,9 @@ class Tables:
 
     @cached_property
     def fct_order_items(self) -> DataFrame:
-        lines = accepted(self.labelled_lines).drop(*silver.LOAD_COLUMNS)
-        return gold.order_line_fact(lines, self.dim_products, most_versions=len(self.runs))
+        if "labelled_lines" in self.pinned:
+            return gold.fact_from_lines(self.labelled_lines, self.dim_products, len(self.runs))
+        return gold.fact_from_orders(self.labelled_orders, self.dim_products, len(self.runs))
 
     @cached_property
     def fct_daily_sales(self) -> DataFrame:

@@ -5,11 +5,12 @@ A null ``valid_to`` means that the version is still open.
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaymill.functions.literals import constant, moment
+from assaymill.functions.literals import TIME, look_up, moment
 from assaymill.operators.joins import lookup_join
 from assaymill.operators.stack import stack
 
@@ -27,14 +28,11 @@ def versions_from_extracts(
     ``times`` lists all extracts in order, even those without a usable row. A version lasts while
     consecutive extracts hold its key with the same ``tracked`` values.
     """
-    schedule = F.map_from_arrays(
-        constant(times[:-1], "array<timestamp_ntz>"), constant(times[1:], "array<timestamp_ntz>")
-    )
     sightings = extracts.select(
         key,
         F.struct(*tracked).alias("_values"),
         F.col(taken_at).alias("valid_from"),
-        F.try_element_at(schedule, taken_at).alias("_next_extract"),
+        look_up(taken_at, dict(pairwise(times)), TIME, TIME).alias("_next_extract"),
     )
     in_order = Window.partitionBy(key).orderBy("valid_from")
     continues = (F.lag("_next_extract").over(in_order) == F.col("valid_from")) & (

@@ -21,16 +21,26 @@ class StagedMerge(NamedTuple):
     partitions: set[str]
 
 
+def is_behind(time: str, mark: Column, lookback_days: int) -> Column:
+    """Whether a time is more than ``lookback_days`` before ``mark``; null if either is null."""
+    return F.col(time) < mark - days(lookback_days)
+
+
 def within_lookback(
-    rows: DataFrame, time: str, mark: datetime | date | None, lookback_days: int
+    rows: DataFrame,
+    time: str,
+    mark: datetime | date | None,
+    lookback_days: int,
+    keep_timeless: bool = True,
 ) -> DataFrame:
     """The rows no more than ``lookback_days`` behind ``mark``; all rows if there is no mark.
 
-    Rows without a time stay, so that they reach the quarantine rather than vanish.
+    By default rows without a time stay, so that they reach the quarantine rather than vanish.
     """
     if mark is None:
         return rows
-    return rows.where(F.isnull(time) | (F.col(time) >= moment(mark) - days(lookback_days)))
+    is_recent = ~is_behind(time, moment(mark), lookback_days)
+    return rows.where(is_recent | F.isnull(time) if keep_timeless else is_recent)
 
 
 def _match_keys(stored: DataFrame, updates: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -9,7 +9,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaymill.functions.literals import inline_table
+from assaymill.functions.literals import inline_table, moment
+from assaymill.models import snapshot
 from assaymill.models.lineage import MODELS
 from assaymill.plans import outcomes
 from assaymill.plans.warehouse import Warehouse
@@ -126,5 +127,9 @@ def reprice_catalog(
     before = warehouse.build(feeds.with_tables(raw_products=earlier), checks=None).tables
     after = warehouse.apply_catalog(feeds, latest).tables
 
-    changes = outcomes.catalog_changes(after.products_snapshot, latest.started_at)
+    changes = (
+        snapshot.changes(after.products_snapshot)
+        .where(F.col("changed_at") == moment(latest.started_at))
+        .select("product_id", "change_kind", "old_price", "new_price")
+    )
     return outcomes.with_revenue_shift(changes, before.fct_order_items, after.fct_order_items)

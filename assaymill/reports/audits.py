@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assaymill.functions.documents import json_type, members_at, parse_document
-from assaymill.functions.literals import days
 from assaymill.functions.money import line_amount, money_total, total
 from assaymill.functions.text import folded, is_missing, is_valid_email
 from assaymill.models import bronze, silver
 from assaymill.models.tables import Tables
 from assaymill.operators.gate import REASON, label_failures, rejected
 from assaymill.operators.joins import lookup_join
+from assaymill.operators.merge import is_behind
 from assaymill.operators.stack import stack, stack_labelled, totals_side_by_side
+from assaymill.session import spread
 from assaymill.settings import DEFAULTS, Settings
 from assaymill.sources.feeds import Feeds, open_source
 from assaymill.sources.scratch import materialize
@@ -117,15 +118,15 @@ def lookback_miss_audit(
         )
     )
 
-    def is_behind(mark: str) -> Column:
-        return F.col("order_ts") < F.col(mark) - days(settings.bronze_lookback_days)
+    def behind(mark: str) -> Column:
+        return is_behind("order_ts", F.col(mark), settings.bronze_lookback_days)
 
     timeless = F.expr("order_ts IS NULL AND plain_mark IS NOT NULL")
     skips = lookup_join(times, marks, ["load_id"]).select(
         "load_id",
         F.lit(1).alias("arrived"),
-        (is_behind("plain_mark") | timeless).cast("int").alias("plain_skipped"),
-        is_behind("guarded_mark").cast("int").alias("guarded_skipped"),
+        (behind("plain_mark") | timeless).cast("int").alias("plain_skipped"),
+        behind("guarded_mark").cast("int").alias("guarded_skipped"),
     )
     counts = totals_side_by_side([marks.select("load_id"), skips], ["load_id"])
     seconds_behind = "CAST(guarded_mark - earliest AS decimal(20,6))"
@@ -228,7 +229,7 @@ def payload_key_drift(spark: SparkSession, folder: str) -> DataFrame:
         F.array_distinct(fields("item", item_members)),
     )
     counts = (
-        feeds["raw_orders"]
+        spread(feeds["raw_orders"])
         .select("load_id", parse_document("payload").alias("document"))
         .select("load_id", F.inline(seen))
         .groupBy("load_id", "scope", "field_name", "json_type")

@@ -69,8 +69,8 @@ def daily_sales_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sales with zeros for silent days, and trailing-week and month-to-date revenue."""
     tables = Tables.open(spark, folder).keep("fct_daily_sales")
     daily = tables.fct_daily_sales.withColumnRenamed("order_date", "date_key")
-    first, last = daily.agg(F.min("date_key"), F.max("date_key")).first()
-    grid = tables.dim_dates.where(F.col("date_key").between(F.lit(first), F.lit(last))).select(
+    first, last = (daily.agg(bound("date_key")).scalar() for bound in (F.min, F.max))
+    grid = tables.dim_dates.where(F.col("date_key").between(first, last)).select(
         "date_key", F.explode(F.lit(list(CHANNELS))).alias("order_channel"), "is_weekend"
     )
     filled = grid.join(daily, ["date_key", "order_channel"], "left").select(

@@ -4,12 +4,14 @@ Rather than rebuild silver once per run, each version of a record is read and pa
 judged for the span of runs in which it was the newest. Runs are numbered from 0 in ``run``.
 """
 
+from bisect import bisect_right
+from collections import defaultdict
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from assaymill.functions.literals import constant, inline_table
+from assaymill.functions.literals import TIME, constant, inline_table, look_up
 from assaymill.functions.money import PERCENT
 from assaymill.models import silver
 from assaymill.models.health import SILVER_TABLE_OF, with_rejection_rate
@@ -46,15 +48,11 @@ def _customer_spans(tables: Tables) -> DataFrame:
 
 def _catalog_per_run(tables: Tables) -> DataFrame:
     """Each run's catalog: the labelled rows of the latest extract by then."""
-    times = tables.extract_times
-    served: list[list[int]] = [[] for _ in times]
+    times, served = tables.extract_times, defaultdict(list)
     for number, run in enumerate(tables.runs):
-        if extracts_so_far := sum(time <= run.started_at for time in times):
-            served[extracts_so_far - 1].append(number)
-    runs_of = F.map_from_arrays(
-        constant(times, "array<timestamp_ntz>"), constant(served, "array<array<int>>")
-    )
-    run = F.explode(F.try_element_at(runs_of, "_loaded_at")).alias("run")
+        if extracts_so_far := bisect_right(times, run.started_at):
+            served[times[extracts_so_far - 1]].append(number)
+    run = F.explode(look_up("_loaded_at", served, TIME, "array<int>")).alias("run")
     return materialize(tables.labelled_products.select("product_id", REASON, run))
 
 

@@ -1,4 +1,4 @@
-"""Starting Spark, and keeping it busy with independent jobs."""
+"""Starting Spark, and keeping all its cores busy."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -6,7 +6,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -37,6 +37,12 @@ def start_session(
     return builder.config(map={**RECOMMENDED_CONFIG, **(config or {})}).getOrCreate()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a scan among all cores before costly work per row, if it has too few splits itself."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def submit(pool: ThreadPoolExecutor, spark: SparkSession, job: Callable[[], T]) -> Future[T]:
     """Start ``job`` in a thread that keeps the caller's job group, tags and scratch scope."""
     return pool.submit(copy_context().run, inheritable_thread_target(spark)(job))

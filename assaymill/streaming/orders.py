@@ -41,13 +41,8 @@ def _follow_orders(
 
     def apply(batch: DataFrame) -> None:
         arrivals = bronze.stamp_load(bronze.type_orders(batch), tables.runs, tables.settings)
-        labelled = silver.label_orders(
-            silver.unpack_orders(silver.newest_orders(arrivals)),
-            tables.silver_customers,
-            tables.today,
-            tables.settings.future_tolerance_days,
-            also=["payload_text"],
-        )
+        unpacked = silver.unpack_orders(silver.newest_orders(arrivals))
+        labelled = tables.label_orders(unpacked, also=["payload_text"])
         layout = _by_order_time(tables)
         apply_newest(store, name, labelled, "order_id", silver.ORDER_RANK, layout, outputs)
 
@@ -71,11 +66,10 @@ def gate_orders(stream: DataFrame, tables: Tables, store: TableStore) -> DataStr
 
 def track_daily_sales(stream: DataFrame, tables: Tables, store: TableStore) -> DataStreamWriter:
     """Keep ``fct_daily_sales`` exact: a correction takes back what its order had contributed."""
-    tables.keep("labelled_customers", "labelled_catalog", "dim_products")
+    tables.keep("labelled_customers", "dim_products")
 
     def daily_sales(orders: DataFrame) -> DataFrame:
-        lines = accepted(silver.label_lines(orders, tables.silver_products))
-        return gold.daily_sales(gold.order_line_fact(lines, tables.dim_products, len(tables.runs)))
+        return gold.daily_sales(gold.fact_from_orders(orders, tables.dim_products, len(tables.runs)))
 
     outputs = {"fct_daily_sales": (daily_sales, by_period("order_date", tables.settings))}
     return _follow_orders(stream, tables, store, "sold_order_versions", outputs)

@@ -58,4 +58,5 @@ def test_the_lookback_includes_its_edge_and_rows_without_a_time(spark):
     mark, edge = datetime(2024, 3, 10, 12), datetime(2024, 3, 9, 12)
     rows = frame(spark, [(edge,), (datetime(2024, 3, 9, 11, 59, 59),), (None,)], "t timestamp_ntz")
     assert bag(within_lookback(rows, "t", mark, 1)) == bag([(edge,), (None,)])
+    assert bag(within_lookback(rows, "t", mark, 1, keep_timeless=False)) == bag([(edge,)])
     assert within_lookback(rows, "t", None, 1).count() == 3
