@@ -1,13 +1,18 @@
-"""The warehouse jobs on the command line. The exit status is 1 if a check reports an error."""
+"""The warehouse jobs on the command line.
+
+The exit status is 1 if a check reports an error, and 2 if the command could not be run.
+"""
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from assaymill.learning import anomalies, categories, forecast, segments
@@ -23,7 +28,7 @@ from assaymill.session import start_session
 from assaymill.settings import Settings
 from assaymill.sources.feeds import Feeds
 from assaymill.sources.landing import land_feeds, log_new_loads
-from assaymill.sources.store import TableStore
+from assaymill.sources.store import MissingTable, TableStore
 
 REPORT_MODULES = (
     *(findings, audits, duplicates, estimates, sales, trend, upkeep),
@@ -182,4 +187,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     store = TableStore(spark or start_session(), options.location)
-    return options.run(Warehouse(store, Settings(**dict(options.set))), options)
+    try:
+        return options.run(Warehouse(store, Settings(**dict(options.set))), options)
+    except (AnalysisException, MissingTable, ValueError) as error:
+        print(f"assaymill: {error}", file=sys.stderr)
+        return 2

@@ -16,7 +16,7 @@ def _statements() -> dict[str, str]:
 
 
 def standalone(statement: str) -> str:
-    """``statement`` preceded by the definitions it reads, so that it needs only the source tables."""
+    """``statement`` preceded by the definitions it reads, so that it needs only source tables."""
     known, needed = _statements(), {}
 
     def gather(text: str) -> None:

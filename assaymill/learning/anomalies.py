@@ -54,7 +54,7 @@ def flag_anomalies(metrics: DataFrame, threshold: float) -> DataFrame:
     """Score ``daily_metrics`` in robust standard deviations and flag those beyond ``threshold``.
 
     Volumes are flagged in both directions and rejection rates only when they rise. A day with too
-    short a past, or with nothing to judge, has no score.
+    short a past, or a rate without rows, has no score.
     """
     metric = Window.partitionBy("metric")
     weekday = Window.partitionBy("metric", F.weekday("order_date"))
@@ -70,8 +70,8 @@ def flag_anomalies(metrics: DataFrame, threshold: float) -> DataFrame:
 
     weight = F.try_divide("amount", F.avg("amount").over(surrounding_week))
     proportion = F.try_divide("amount", "exposure")
-    is_judgeable = (F.count(proportion).over(baseline) >= MIN_BASELINE_DAYS) & F.expr("exposure > 0")
-    normal = F.when(is_judgeable, median(proportion).over(baseline) * F.col("exposure"))
+    has_norm = (F.count(proportion).over(baseline) >= MIN_BASELINE_DAYS) & F.expr("exposure > 0")
+    normal = F.when(has_norm, median(proportion).over(baseline) * F.col("exposure"))
     usual_miss = median(F.expr("if(normal > 0, abs(miss), NULL)")).over(metric)
     score = F.col("miss") / F.greatest(usual_miss / NORMAL_MAD, F.lit(1.0))
     return (

@@ -1,10 +1,11 @@
-"""Suggesting categories from product names, by multinomial naive Bayes.
+"""Suggesting categories from product names, by a decision list.
 
-The model is a table of word counts and scoring is a join, so neither the vocabulary nor the set
-of categories has to fit on one machine.
+Most words of a name are brands and adjectives that say nothing, and adding up their noise drowns
+the one word that does. So the most telling word decides alone (Yarowsky, 1994). The model is a
+table with one rule per word and scoring is a join, so no vocabulary has to fit on one machine.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaymill.models.silver import NO_CATEGORY
@@ -14,8 +15,8 @@ from assaymill.sources.scratch import materialize
 
 # One in this many labelled products is kept out of training, to measure accuracy on.
 HOLD_OUT_ONE_IN = 5
-# The count that every word is assumed to have in every category beforehand.
-SMOOTHING = 0.5
+# Every word is assumed to have this many unseen counterexamples, which holds back rare words.
+DOUBT = 1
 
 
 def _words(products: DataFrame, *columns: str) -> DataFrame:
@@ -23,55 +24,33 @@ def _words(products: DataFrame, *columns: str) -> DataFrame:
     return products.select(*columns, F.explode(F.array_distinct(found)).alias("word"))
 
 
+def _rules(examples: DataFrame, *by: str) -> DataFrame:
+    """For each group of examples, its most frequent category and the confidence in that."""
+    counts = examples.groupBy(*by, "known_category").count()
+    rule = F.struct(
+        (F.max("count") / (F.sum("count") + DOUBT)).alias("confidence"),
+        F.max_by("known_category", F.struct("count", "known_category")).alias("suggested_category"),
+    )
+    return counts.groupBy(*by).agg(rule.alias("rule"))
+
+
 def suggest_categories(products: DataFrame, training: DataFrame) -> DataFrame:
     """Add ``suggested_category`` and ``confidence``, learned from ``training.known_category``.
 
-    The categories that share a word with a name compete for it, and the confidence is the winner's
-    probability among them. A name without a known word gets the largest category, with that
-    category's share of the training products as its confidence.
+    The confidence is the share of the deciding word's products that have the category. If no word
+    does better than guessing the largest category, that one is suggested.
     """
-    seen = materialize(_words(training, "known_category").groupBy("word", "known_category").count())
-    categories = materialize(
-        training.groupBy("known_category")
-        .agg(F.count("*").alias("members"))
-        .join(
-            seen.groupBy("known_category").agg(F.sum("count").alias("words")),
-            "known_category",
-            "left",
-        )
-    )
-    vocabulary = seen.select("word").distinct().count()
-    largest, share = categories.selectExpr(
-        "max_by(known_category, (members, known_category))", "max(members) / sum(members)"
-    ).first()
-
-    name_length = F.count("*").over(Window.partitionBy("product_id"))
-    names = _words(products, "product_id").withColumn("name_length", name_length)
-    evidence = (
-        lookup_join(names, seen, ["word"])
-        .groupBy("product_id", "name_length", "known_category")
-        .agg(F.sum(F.log1p(F.col("count") / SMOOTHING).cast("decimal(18,9)")).alias("evidence"))
-    )
-    unseen_word = F.log(SMOOTHING / (F.col("words") + SMOOTHING * vocabulary))
-    score = F.log("members") + F.col("name_length") * unseen_word + F.col("evidence")
-    best_score = F.max("score").over(Window.partitionBy("product_id"))
-    # Summing decimals, here and above, keeps the result independent of the order of the rows.
-    odds = F.exp(F.col("score") - best_score).cast("decimal(18,9)")
-    winners = (
-        lookup_join(evidence, categories, ["known_category"])
-        .withColumn("score", score)
-        .withColumn("odds", odds)
+    rules = _rules(_words(training, "known_category"), "word")
+    guess = _rules(training).scalar()
+    strongest = (
+        lookup_join(_words(products, "product_id"), materialize(rules), ["word"])
         .groupBy("product_id")
-        .agg(
-            F.expr("max_by(known_category, (score, known_category)) AS suggested_category"),
-            F.expr("1 / double(sum(odds)) AS confidence"),
-        )
+        .agg(F.max("rule").alias("rule"))
     )
-    return products.join(winners, "product_id", "left").withColumns(
-        {
-            "suggested_category": F.coalesce("suggested_category", F.lit(largest)),
-            "confidence": F.coalesce("confidence", F.lit(share)),
-        }
+    return (
+        products.join(strongest, "product_id", "left")
+        .withColumn("rule", F.greatest("rule", guess))
+        .select(*products.columns, "rule.suggested_category", "rule.confidence")
     )
 
 

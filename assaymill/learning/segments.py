@@ -16,7 +16,7 @@ HABITS = ("recency_days", "order_count", "revenue")
 SEED = 7
 MAX_ITERATIONS = 60
 # In standard deviations: centres that move less than this have settled.
-SETTLED = 1e-3
+SETTLED = 0.005
 
 
 def _standardized_point(rows: DataFrame, features: Sequence[str]) -> Column:

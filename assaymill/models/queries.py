@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from assaymill.functions.countries import country_code, country_spelling
 from assaymill.functions.literals import moment
-from assaymill.functions.money import line_amount
 from assaymill.models import bronze, silver, snapshot
 from assaymill.models.incremental import (
     merge_order_versions,
@@ -164,18 +163,9 @@ def snapshot_onto_history(
     return TableStore(spark, location).replace("continued_product_history", continued)
 
 
-def price_by_inherited_history(tables: Tables) -> DataFrame:
-    """Silver lines, once for each inherited product version in force when they were ordered."""
-    windows = snapshot.inherited_windows(tables.inherited_history).select(
-        "product_id", "version_id", "unit_price", "valid_from", "valid_to"
-    )
-    matched = join_as_of(tables.silver_order_items, materialize(windows), "product_id", "order_ts")
-    return matched.withColumn("line_amount", line_amount("quantity", "unit_price"))
-
-
 def join_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
     """Price the lines by the inherited history; ``match_count`` shows what its overlaps double."""
-    return price_by_inherited_history(Tables.open(spark, folder)).select(
+    return Tables.open(spark, folder).lines_at_inherited_prices.select(
         "order_id",
         "line_number",
         "version_id",
@@ -257,4 +247,4 @@ def dq_layer_reconciliation(
 ) -> DataFrame:
     """Store the health table: row counts of every layer, with rejection counts and rates."""
     tables = Tables.open(spark, folder).keep("labelled_orders", "labelled_catalog", "dim_products")
-    return tables.keep("labelled_lines").save("dq_layer_reconciliation", TableStore(spark, location))
+    return tables.save("dq_layer_reconciliation", TableStore(spark, location))

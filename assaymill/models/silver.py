@@ -32,6 +32,7 @@ from assaymill.operators.gate import accepted, label_failures, quarantine_entrie
 from assaymill.operators.joins import flag_matches
 from assaymill.operators.stack import stack
 
+# The sales channels, and the labels that stand in for an unknown channel and a missing category.
 KNOWN_CHANNELS = ("web", "app", "store")
 OTHER_CHANNEL = "other"
 CHANNELS = (*KNOWN_CHANNELS, OTHER_CHANNEL)
@@ -101,7 +102,7 @@ ORDER_HEADER = (
 ORDER_COLUMNS = (*ORDER_HEADER, "payload_item_count")
 LINE_COLUMNS = ("order_id", "line_number", "product_id", "quantity", "order_ts")
 LOAD_COLUMNS = ("_loaded_at", "_batch_id")
-# All that is needed of an order to judge it again without its payload.
+# All that is needed of an order to label it again without its payload.
 UNPACKED_COLUMNS = (*ORDER_COLUMNS, *LOAD_COLUMNS, "items", "payload_ok")
 
 # For each kind of record in the quarantine, the labelled table it comes from and its key.
@@ -258,8 +259,9 @@ def order_lines(labelled_orders: DataFrame) -> DataFrame:
 
 def label_lines(labelled_orders: DataFrame, silver_products: DataFrame) -> DataFrame:
     """The lines of accepted orders, labelled against the current catalog."""
-    lines = flag_matches(order_lines(labelled_orders), silver_products, "product_id", "product_known")
-    return label_failures(lines, LINE_FAULTS).drop("product_known")
+    lines = order_lines(labelled_orders)
+    matched = flag_matches(lines, silver_products, "product_id", "product_known")
+    return label_failures(matched, LINE_FAULTS).drop("product_known")
 
 
 def quarantine(labelled: Mapping[str, DataFrame]) -> DataFrame:

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from assaymill.functions.keys import surrogate_key
 from assaymill.functions.literals import moment
+from assaymill.functions.money import line_amount
 from assaymill.functions.parsing import to_whole_number
 from assaymill.operators.gate import accepted
 from assaymill.operators.history import as_windows, continue_history, versions_from_extracts
+from assaymill.operators.intervals import join_as_of
+from assaymill.sources.scratch import materialize
 from assaymill.sources.store import Layout, TableStore
 
 TABLE = "products_snapshot"
@@ -109,12 +112,17 @@ def inherited_history(legacy_product_versions: DataFrame) -> DataFrame:
     return legacy_product_versions.withColumn("product_id", to_whole_number("product_id"))
 
 
-def inherited_windows(history: DataFrame) -> DataFrame:
-    """The inherited history as joinable windows. A product may have any number of versions."""
+def price_by_inherited_history(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Each line once for every inherited version in force when it was ordered.
+
+    Unlike in the snapshot, a product may have any number of versions here, and they may overlap.
+    """
     earliest = (
         history.groupBy("product_id")
         .agg(F.min_by("version_id", F.struct("valid_from", "version_id")).alias("version_id"))
         .select("version_id", F.lit(True).alias("is_earliest"))
     )
-    marked = history.join(earliest, "version_id", "left")
-    return as_windows(marked, F.col("is_earliest")).drop("is_earliest")
+    windows = as_windows(history.join(earliest, "version_id", "left"), F.col("is_earliest"))
+    prices = windows.select("product_id", "version_id", "unit_price", "valid_from", "valid_to")
+    matched = join_as_of(lines, materialize(prices), "product_id", "order_ts")
+    return matched.withColumn("line_amount", line_amount("quantity", "unit_price"))

@@ -19,7 +19,8 @@ from assaymill.sources.feeds import Feeds, Run, list_runs
 from assaymill.sources.scratch import materialize
 from assaymill.sources.store import TableStore
 
-FINISHED_LOADS = "finished_loads"
+# The stored log of the loads that a warehouse has seen, and whether each has ``finished``.
+LOAD_PROGRESS = "load_progress"
 
 
 class Tables:
@@ -31,6 +32,8 @@ class Tables:
     """
 
     def __init__(self, feeds: Feeds, settings: Settings = DEFAULTS):
+        if not feeds.runs:
+            raise ValueError("the run log is empty, so there is nothing to load")
         self.feeds = feeds
         self.settings = settings
         self.spark = feeds.spark
@@ -43,8 +46,8 @@ class Tables:
     def from_store(
         cls, store: TableStore, settings: Settings = DEFAULTS, rederive: Sequence[str] = ()
     ) -> "Tables":
-        """Read a built warehouse, except for the models to ``rederive`` from the others."""
-        runs = list_runs(store.read(FINISHED_LOADS))
+        """Read a warehouse. Models that it lacks, and those to ``rederive``, are derived."""
+        runs = list_runs(store.read(LOAD_PROGRESS))
         tables = cls(Feeds(store.spark, store.read, runs), settings)
         tables.pin_stored(store, [model for model in MODELS if model not in rederive])
         return tables
@@ -53,7 +56,7 @@ class Tables:
     def open(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> "Tables":
         """Open a folder that holds either a built warehouse or just the feeds."""
         store = TableStore(spark, folder)
-        if store.exists(FINISHED_LOADS):
+        if store.exists(LOAD_PROGRESS):
             return cls.from_store(store, settings)
         return cls(Feeds.open(spark, folder), settings)
 
@@ -202,6 +205,10 @@ class Tables:
         """The product history of an older warehouse, kept apart from the snapshot."""
         return snapshot.inherited_history(self.feeds["legacy_product_versions"])
 
+    @cached_property
+    def lines_at_inherited_prices(self) -> DataFrame:
+        return snapshot.price_by_inherited_history(self.silver_order_items, self.inherited_history)
+
     @cached_property
     def dim_customers(self) -> DataFrame:
         return gold.customer_dimension(self.silver_customers, self.today)

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from assaymill.models.lineage import MODELS, stored_name
+from assaymill.models.lineage import MODELS, stored_name, with_inputs
 from assaymill.models.tables import Tables
 from assaymill.quality.checks import ERROR, Check
 from assaymill.quality.runner import Verdict, run_checks, store_report, worst_status
@@ -65,7 +65,7 @@ def build_models(
         return verdicts is not None and worst_status(verdicts) != ERROR
 
     def write(model: str) -> bool:
-        for upstream in MODELS[model].inputs:
+        for upstream in with_inputs(*MODELS[model].inputs):
             if upstream in models:
                 written[upstream].result()
         if gated and not all(is_sound(need) for need in MODELS[model].needs if need in models):

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaymill.models.lineage import MODELS
+from assaymill.models.lineage import MODELS, select
 from assaymill.plans.warehouse import CheckFilter, Warehouse, every_check
 from assaymill.quality.checks import ASSERTION, Check
 from assaymill.quality.runner import REPORT_TABLE
@@ -34,8 +34,10 @@ def _report_on(
     def own_checks(check: Check) -> bool:
         return check.model in models and not spans_tables(check)
 
-    warehouse = Warehouse(TableStore(spark, location), settings)
-    warehouse.build(Feeds.open(spark, folder), *models, checks=checks or own_checks)
+    # Writing bronze orders moves every payload twice, so bronze is stored only to be checked.
+    unstored = select(["bronze"]).difference(models)
+    warehouse, feeds = Warehouse(TableStore(spark, location), settings), Feeds.open(spark, folder)
+    warehouse.build(feeds, *models, unstored=unstored, checks=checks or own_checks)
     return warehouse.store.read(REPORT_TABLE)
 
 
@@ -95,4 +97,4 @@ def checks_cross_table(
     spark: SparkSession, folder: str, location: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Assert that totals reconcile, no line is lost or doubled and rejections stay tolerable."""
-    return _report_on(spark, folder, location, settings, tuple(MODELS), spans_tables)
+    return _report_on(spark, folder, location, settings, ("silver", "gold"), spans_tables)

@@ -1,6 +1,6 @@
 """The entry points that a data team schedules or runs by hand."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,8 +10,8 @@ from assaymill.functions.literals import moment
 from assaymill.models import silver, snapshot
 from assaymill.models.incremental import merge_recent_lines, merge_recent_orders
 from assaymill.models.layouts import by_load, load_partition
-from assaymill.models.lineage import MODELS, select, with_dependants, with_inputs
-from assaymill.models.tables import FINISHED_LOADS, Tables
+from assaymill.models.lineage import MODELS, select, stored_name, with_dependants, with_inputs
+from assaymill.models.tables import LOAD_PROGRESS, Tables
 from assaymill.plans.build import BuildResult, Writer, build_models
 from assaymill.quality.checks import Check
 from assaymill.quality.runner import Verdict, run_checks, store_report
@@ -50,22 +50,27 @@ class Warehouse:
         """The stored tables."""
         return Tables.from_store(self.store, self.settings)
 
+    def stored_models(self) -> list[str]:
+        """The tables that exist: all of them, unless the first build was partial or stopped."""
+        return [model for model in MODELS if self.store.exists(stored_name(model))]
+
     def publish_views(self) -> None:
         """Make every stored table available to SQL in this session under its name."""
         tables = self.tables()
-        for model in MODELS:
+        for model in self.stored_models():
             tables.publish_view(model)
 
     def finished_runs(self) -> tuple[Run, ...]:
         """The loads that have been applied completely, oldest first."""
-        if not self.store.exists(FINISHED_LOADS):
+        if not self.store.exists(LOAD_PROGRESS):
             return ()
-        return list_runs(self.store.read(FINISHED_LOADS))
+        return list_runs(self.store.read(LOAD_PROGRESS).where("finished"))
 
     def build(
         self,
         feeds: Feeds,
         *targets: str,
+        unstored: Collection[str] = (),
         checks: CheckFilter | None = every_check,
         gated: bool = False,
     ) -> BuildResult:
@@ -73,12 +78,14 @@ class Warehouse:
 
         Args:
             targets: Tables or layers to build with all they need; by default everything.
+            unstored: Tables or layers to compute on the way, but neither store nor check.
             checks: Which checks to run; None for none.
             gated: Whether to skip the dependants of a table that fails an error-level check.
         """
-        models = with_inputs(*(targets or MODELS))
+        passed_through = select(unstored)
+        models = [name for name in with_inputs(*(targets or MODELS)) if name not in passed_through]
         result = self._write(Tables(feeds, self.settings), models, {}, checks, gated)
-        self._record_if_complete(result)
+        self._record_progress(result)
         return result
 
     def apply_load(
@@ -108,7 +115,7 @@ class Warehouse:
                 "fct_order_items": partial(self._merge_lines, tables),
             }
         result = self._write(tables, list(MODELS), writers, checks, gated)
-        self._record_if_complete(result)
+        self._record_progress(result)
         return result
 
     def catch_up(
@@ -153,7 +160,7 @@ class Warehouse:
 
     def check(self, *selection: str, checks: CheckFilter = every_check) -> list[Verdict]:
         """Check stored tables or layers, by default all, and store the report."""
-        tables, wanted = self.tables(), select(selection or MODELS)
+        tables, wanted = self.tables(), select(selection or self.stored_models())
         models = [model for model in MODELS if model in wanted]
         chosen = [each for model in models for each in self._checks_of(tables, checks, model)]
         with scratch_scope(self.store.spark):
@@ -194,10 +201,11 @@ class Warehouse:
         return merge_recent_orders(self.store, delivery.bronze_orders, self.settings)
 
     def _relabel_orders(self, tables: Tables) -> DataFrame:
-        """Judge all orders anew, but unpack only those of the latest load."""
+        """Label all orders anew, but unpack only those of the latest load."""
         if len(tables.runs) > 1:
             is_new = F.col("_loaded_at") == moment(tables.runs[-1].started_at)
-            known, delivered = self.store.read("labelled_orders"), tables.bronze_orders.where(is_new)
+            delivered = tables.bronze_orders.where(is_new)
+            known = self.store.read("labelled_orders")
             tables.pin("current_orders", silver.advance_orders(known, delivered))
         return tables.save("labelled_orders", self.store)
 
@@ -207,6 +215,8 @@ class Warehouse:
     def _extend_history(self, tables: Tables) -> DataFrame:
         return snapshot.extend_stored(self.store, tables.labelled_products, tables.extract_times)
 
-    def _record_if_complete(self, result: BuildResult) -> None:
-        if len(result.built) == len(MODELS):
-            self.store.replace(FINISHED_LOADS, result.tables.feeds.run_log())
+    def _record_progress(self, result: BuildResult) -> None:
+        feeds = result.tables.feeds
+        finished = feeds.runs if len(result.built) == len(MODELS) else self.finished_runs()
+        is_finished = F.col("load_id").isin([run.load_id for run in finished])
+        self.store.replace(LOAD_PROGRESS, feeds.run_log().withColumn("finished", is_finished))

@@ -13,7 +13,6 @@ from assaymill.functions.literals import inline_table
 from assaymill.functions.parsing import to_day, to_price, to_time, to_whole_number
 from assaymill.functions.text import is_missing, is_padded, is_valid_email
 from assaymill.models import silver, snapshot
-from assaymill.models.queries import price_by_inherited_history
 from assaymill.models.tables import Tables
 from assaymill.operators.gate import rejected
 from assaymill.operators.history import as_windows
@@ -272,7 +271,7 @@ def check_sum_matches(spark: SparkSession, folder: str, settings: Settings = DEF
     pairs = {
         "fact_vs_daily": (fact, "line_amount", tables.fct_daily_sales, "gross_revenue"),
         "fact_vs_silver": (fact, "quantity", lines, "quantity"),
-        "legacy_vs_silver": (price_by_inherited_history(tables), "quantity", lines, "quantity"),
+        "legacy_vs_silver": (tables.lines_at_inherited_prices, "quantity", lines, "quantity"),
     }
     compared = {
         name: violations.compare_totals(*pair, settings.money_tolerance)

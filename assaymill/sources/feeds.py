@@ -74,10 +74,8 @@ def open_source(spark: SparkSession, folder: str) -> Source:
 
 def list_runs(run_log: DataFrame) -> tuple[Run, ...]:
     """The runs of a log, oldest first. It has one row per run, however large the deliveries."""
-    runs = sorted(Run(row.started_at, row.load_id, row.batch_id) for row in run_log.collect())
-    if not runs:
-        raise ValueError("the run log is empty, so there is nothing to load")
-    return tuple(runs)
+    rows = run_log.select("started_at", "load_id", "batch_id").collect()
+    return tuple(sorted(Run(*row) for row in rows))
 
 
 @dataclass(frozen=True)

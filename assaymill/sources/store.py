@@ -25,6 +25,10 @@ from assaymill.sources.scratch import fresh_location
 PARTITION = "_part"
 
 
+class MissingTable(LookupError):
+    """Raised on reading a table of which no version has been published."""
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table's rows are arranged in files.
@@ -96,7 +100,7 @@ class TableStore:
         """The published rows of a table, or of some of its partitions."""
         version = self.current(table)
         if version is None:
-            raise LookupError(f"no table {table} has been published at {self.location}")
+            raise MissingTable(f"no table {table} has been published at {self.location}")
         return self.read_version(version, partitions)
 
     def read_version(

@@ -69,7 +69,8 @@ def track_daily_sales(stream: DataFrame, tables: Tables, store: TableStore) -> D
     tables.keep("labelled_customers", "dim_products")
 
     def daily_sales(orders: DataFrame) -> DataFrame:
-        return gold.daily_sales(gold.fact_from_orders(orders, tables.dim_products, len(tables.runs)))
+        fact = gold.fact_from_orders(orders, tables.dim_products, len(tables.runs))
+        return gold.daily_sales(fact)
 
     outputs = {"fct_daily_sales": (daily_sales, by_period("order_date", tables.settings))}
     return _follow_orders(stream, tables, store, "sold_order_versions", outputs)

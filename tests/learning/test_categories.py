@@ -12,13 +12,15 @@ def test_held_out_products_mostly_get_their_own_category(spark, data_dir):
     trained_on = {row.known_category for row in labelled if not row.held_out}
 
     assert 0.1 < len(held_out) / len(labelled) < 0.3
-    assert sum(row.suggested_category == row.known_category for row in held_out) > 0.6 * len(held_out)
+    correct = [row for row in held_out if row.suggested_category == row.known_category]
+    assert len(correct) > 0.75 * len(held_out)
     assert all(row.suggested_category in trained_on and 0 < row.confidence <= 1 for row in products)
     assert bag(products) == bag(suggest_product_category(spark, folder))
 
 
 def test_case_is_ignored_and_unknown_names_get_the_largest_category(spark):
-    training = [(1, "tin mug", "kitchen"), (2, "***", "kitchen"), (3, "tin spade", "garden")]
+    training = [(1, "tin mug", "kitchen"), (2, "***", "kitchen"), (3, "tin pan", "kitchen")]
+    training += [(7, "tin spade", "garden"), (8, "Spade", "garden")]
     asked = [(4, "SPADE, large", None), (5, "Kite", None), (6, "?!", None)]
     found = suggest_categories(frame(spark, asked, SCHEMA), frame(spark, training, SCHEMA))
     assert bag(found.select("product_id", "suggested_category")) == bag(

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from assaymill import Settings, Tables
 from assaymill.operators.history import BEGINNING_OF_TIME, END_OF_TIME
@@ -105,3 +106,9 @@ def test_run_time_and_calendar_are_settings(spark, awkward_shop):
     assert later.silver_orders.where("order_id = 12").count() == 1
     days = later.dim_dates.select("day_name", "week_of_year", "is_weekend", "is_current_day")
     assert bag(days) == bag([("Sun", 52, True, False), ("Mon", 1, False, True)])
+
+
+def test_a_load_that_is_not_in_the_run_log_fails_the_job(spark, tmp_path):
+    folder = write_sources(tmp_path, AWKWARD_SHOP | {"load_runs": AWKWARD_SHOP["load_runs"][1:]})
+    with pytest.raises(SparkRuntimeException, match="the run log has no load 1"):
+        Tables.open(spark, folder).bronze_customers.collect()

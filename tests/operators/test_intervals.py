@@ -80,7 +80,9 @@ def test_one_key_with_very_many_windows_and_events_is_not_compared_pairwise(spar
     count = 300_000
     minute = "TIMESTAMP_NTZ '2024-01-01' + INTERVAL 1 MINUTE * ({})".format
     rows = spark.range(count).selectExpr("id", "id div 1000000 AS key")
-    windows = rows.selectExpr("*", minute("id") + " AS valid_from", minute("id + 1") + " AS valid_to")
+    windows = rows.selectExpr(
+        "*", minute("id") + " AS valid_from", minute("id + 1") + " AS valid_to"
+    )
     events = rows.selectExpr("key", "id AS wanted", minute("id + 0.5") + " AS at")
     matches = join_as_of(events, windows, "key", "at")
     assert matches.selectExpr("count(*)", "count_if(id = wanted)").first() == (count, count)

@@ -119,7 +119,7 @@ def test_a_run_that_stops_at_one_step_after_another_still_ends_the_same(spark, f
     for table in ("bronze_orders", "labelled_orders", "fct_order_items"):
         stop_before(table)
         assert amounts(store) == previous_fact
-    for table in ("fct_daily_sales", "finished_loads"):
+    for table in ("fct_daily_sales", "load_progress"):
         stop_before(table)
 
     assert len(Warehouse(store).catch_up(feeds)) == 1

@@ -22,8 +22,10 @@ def customer(
     return (customer_id, first_name, last_name, email, country, signup_date, updated_at, load_id)
 
 
-def product(load_id, product_id, price="10.00", name="Tin Mug", category="Kitchen", updated_at=None):
-    return (product_id, name, category, price, updated_at or "2024-01-01 00:00:00", load_id)
+def product(
+    load_id, product_id, price="10.00", name="Tin Mug", category="Kitchen", updated_at="2024-01-01"
+):
+    return (product_id, name, category, price, updated_at, load_id)
 
 
 def basket(*lines, channel="web", **fields):
@@ -94,7 +96,9 @@ AWKWARD_SHOP = {
         order(THIRD, "16", "2024-03-31T02:00:00+05:00", basket((1, 1), promo={"applied": True})),
         order(LAST, "17", "2024-04-03 23:59:59", basket((1, 1), (9, 1), promo={"code": " X "})),
         order(LAST, "18", "2024-04-04", customer_id="404"),
-        order(THIRD, "19", "2024-03-30", basket((7, 1), promo={"applied": "true", "code": 44}), "4"),
+        order(
+            THIRD, "19", "2024-03-30", basket((7, 1), promo={"applied": "true", "code": 44}), "4"
+        ),
         order(FIRST, "20", "2024-01-20 00:00:00", customer_id="3"),
         order(LAST, "21", "2024-04-01 12:00:00", customer_id=None),
         order(LAST, "22", "2024-04-01", basket((None, 1), (1, "two"), (1, 0.4), (9, -2), (4, 1))),

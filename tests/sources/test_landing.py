@@ -4,7 +4,7 @@ import pytest
 
 from assaymill.sources.feeds import FEED_COLUMNS
 from assaymill.sources.landing import land_feeds, log_new_loads, read_csv_feed
-from tests.support import bag
+from tests.support import bag, deliver_csv
 
 # Made-up texts that CSV readers tend to lose or alter.
 AWKWARD_TEXTS = [
@@ -15,18 +15,6 @@ AWKWARD_TEXTS = [
 ]
 
 
-def deliver(inbox, feed, load_id, rows, header=None, line_end="\n"):
-    folder = inbox / feed / f"load_id={load_id}"
-    folder.mkdir(parents=True, exist_ok=True)
-
-    def field(text):
-        needs_quotes = any(mark in (text or "") for mark in ',"\r\n')
-        return '"' + text.replace('"', '""') + '"' if needs_quotes else text or ""
-
-    records = [",".join(map(field, row)) + line_end for row in [header or FEED_COLUMNS[feed], *rows]]
-    (folder / "part.csv").write_bytes("".join(records).encode())
-
-
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_every_text_lands_unchanged_and_landing_again_replaces(store, tmp_path, line_end):
     sent = {
@@ -34,7 +22,7 @@ def test_every_text_lands_unchanged_and_landing_again_replaces(store, tmp_path,
         for feed, columns in FEED_COLUMNS.items()
     }
     for feed, rows in sent.items():
-        deliver(tmp_path, feed, 4, rows, line_end=line_end)
+        deliver_csv(tmp_path, feed, 4, rows, line_end=line_end)
     land_feeds(store, str(tmp_path))
     for feed, landed in land_feeds(store, str(tmp_path)).items():
         assert bag(landed) == bag((*row, 4) for row in sent[feed])
@@ -42,7 +30,7 @@ def test_every_text_lands_unchanged_and_landing_again_replaces(store, tmp_path,
 
 def test_a_file_with_other_columns_is_refused(spark, tmp_path):
     swapped = ["customer_id", "order_id", "order_ts", "payload"]
-    deliver(tmp_path, "raw_orders", 1, [("1", "2", "3", "4")], header=swapped)
+    deliver_csv(tmp_path, "raw_orders", 1, [("1", "2", "3", "4")], header=swapped)
     with pytest.raises(Exception, match="header"):
         read_csv_feed(spark, str(tmp_path), "raw_orders").collect()
 
@@ -50,11 +38,11 @@ def test_a_file_with_other_columns_is_refused(spark, tmp_path):
 def test_new_loads_get_runs_in_order_and_old_runs_never_change(store, tmp_path):
     now = datetime(2024, 5, 1, 8)
     for feed in FEED_COLUMNS:
-        deliver(tmp_path, feed, 9, [("1",) * len(FEED_COLUMNS[feed])])
+        deliver_csv(tmp_path, feed, 9, [("1",) * len(FEED_COLUMNS[feed])])
     land_feeds(store, str(tmp_path))
     (first,) = log_new_loads(store, now).runs
 
-    deliver(tmp_path, "raw_orders", 10, [("1",) * 4])
+    deliver_csv(tmp_path, "raw_orders", 10, [("1",) * 4])
     land_feeds(store, str(tmp_path))
     again, second = log_new_loads(store, now).runs
     assert again == first and first.started_at == now

@@ -20,8 +20,9 @@ def test_unpublished_and_failed_writes_stay_invisible(spark, store):
     store.replace("t", spark.range(2))
     store.stage("t", spark.range(5))
     store.stage("other", spark.range(5))
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('made to fail')) AS id")
     with pytest.raises(Exception, match="made to fail"):
-        store.replace("t", spark.range(9).selectExpr("if(id < 8, id, raise_error('made to fail')) id"))
+        store.replace("t", failing)
     assert store.read("t").count() == 2
     assert store.tables() == ["t"]
     assert len(store.superseded_folders("t")) == 2

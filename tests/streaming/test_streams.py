@@ -68,7 +68,8 @@ def test_an_older_customer_row_neither_overwrites_nor_revives(deliver, store, aw
 
 def test_every_order_ends_in_exactly_one_output(deliver, store, awkward_shop):
     deliver_badly(deliver, orders.gate_orders, "raw_orders", orders.QUARANTINED_ORDERS)
-    assert_matches_sql(store.read(orders.ACCEPTED_ORDERS), awkward_shop, definition("silver_orders"))
+    accepted = store.read(orders.ACCEPTED_ORDERS)
+    assert_matches_sql(accepted, awkward_shop, definition("silver_orders"))
     assert_matches_sql(
         store.read(orders.QUARANTINED_ORDERS).select("order_id", "dq_failure_reason"),
         awkward_shop,

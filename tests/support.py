@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from assaymill.sources.feeds import SOURCE_SCHEMAS
+from assaymill.sources.feeds import FEED_COLUMNS, SOURCE_SCHEMAS
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -44,6 +44,18 @@ def write_sources(folder: Path, tables: dict) -> str:
     return str(folder)
 
 
+def deliver_csv(inbox, feed, load_id, rows, header=None, line_end="\n"):
+    folder = inbox / feed / f"load_id={load_id}"
+    folder.mkdir(parents=True, exist_ok=True)
+
+    def field(text):
+        needs_quotes = any(mark in (text or "") for mark in ',"\r\n')
+        return '"' + text.replace('"', '""') + '"' if needs_quotes else text or ""
+
+    records = [",".join(map(field, row)) for row in [header or FEED_COLUMNS[feed], *rows]]
+    (folder / "part.csv").write_bytes((line_end.join(records) + line_end).encode())
+
+
 def bag(rows) -> Counter:
     """The rows of a DataFrame or a list, without their order."""
     return Counter(map(tuple, rows.collect() if hasattr(rows, "collect") else rows))

@@ -2,7 +2,7 @@ import pytest
 
 from assaymill.cli import main
 from tests.shop import customer, order, product
-from tests.sources.test_landing import deliver
+from tests.support import deliver_csv
 
 
 def test_from_csv_deliveries_to_a_report(spark, tmp_path, capsys):
@@ -12,14 +12,17 @@ def test_from_csv_deliveries_to_a_report(spark, tmp_path, capsys):
         status = main([name, warehouse, *options], spark)
         return status, capsys.readouterr().out
 
-    deliver(inbox, "raw_customers", 1, [customer(1, "1")[:-1]])
-    deliver(inbox, "raw_products", 1, [product(1, "1")[:-1]])
-    deliver(inbox, "raw_orders", 1, [order(1, "1", "2024-01-05")[:-1]])
+    deliver_csv(inbox, "raw_customers", 1, [customer(1, "1")[:-1]])
+    deliver_csv(inbox, "raw_products", 1, [product(1, "1")[:-1]])
+    deliver_csv(inbox, "raw_orders", 1, [order(1, "1", "2024-01-05")[:-1]])
     assert command("land", str(inbox), "--set", "run_time=2024-02-01") == (0, "landed loads: 1\n")
 
     status, shown = command("load", "--gated")
     assert status == 1
     assert "error: silver_orders row_count" in shown and "fct_order_items: skipped" in shown
+    status, shown = command("check")
+    assert status == 1 and shown.splitlines()[1:] == ["  error: silver_orders row_count * (1)"]
+    assert command("build", "--feeds", str(tmp_path / "nowhere"))[0] == 2
 
     assert command("load", "--gated", "--set", "min_orders=1")[0] == 0
     assert command("load") == (0, "all loads have finished already\n")
