@@ -35,6 +35,12 @@ def text_at(document: Column | str, source: Column | str, path: str) -> Column:
     return F.when(value.rlike(r"\A[-\d\[{]"), F.get_json_object(source, path)).otherwise(value)
 
 
+@reusable
+def length_at(document: Column | str, path: str) -> Column:
+    """The number of elements of the array at ``path``; 0 for anything else."""
+    return F.zeroifnull(F.array_size(F.try_variant_get(document, path, "array<struct<>>")))
+
+
 def members_at(document: Column | str, path: str) -> Column:
     """The members of the object at ``path`` as ``(key, value)`` entries; null for other types."""
     return F.map_entries(F.try_variant_get(document, path, "map<string,variant>"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from assaymill.functions.literals import look_up
 from assaymill.functions.reuse import reusable
 
 # The shape of a usable email address.
@@ -67,5 +68,5 @@ def is_padded(text: Column | str) -> Column:
 
 def conform(text: Column | str, allowed: Sequence[str], fallback: str) -> Column:
     """The trimmed, lower-cased text if it is allowed, else ``fallback``; never null."""
-    value = folded(text)
-    return F.when(value.isin(*allowed), value).otherwise(fallback)
+    listed = look_up(folded(text), dict(zip(allowed, allowed)), "string", "string")
+    return F.coalesce(listed, F.lit(fallback))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assaymill.functions.keys import surrogate_key
@@ -86,13 +86,22 @@ def _versions_at_order_time(
     return join_as_of(slim_lines, versions, "product_id", "order_ts", most_versions)
 
 
+def line_keys() -> dict[str, Column]:
+    """The keys that follow from a fact line's own columns.
+
+    The customer key is computed rather than looked up: it depends on the id alone, and the order
+    gate has already made sure that the customer is in the dimension.
+    """
+    return {
+        "order_item_key": surrogate_key("order_id", "line_number"),
+        "customer_key": surrogate_key("customer_id"),
+    }
+
+
 def _as_fact(matched_lines: DataFrame) -> DataFrame:
-    # The customer key is computed rather than looked up: it depends on the id alone, and the
-    # order gate has already made sure that the customer is in the dimension.
     return matched_lines.withColumns(
         {
-            "order_item_key": surrogate_key("order_id", "line_number"),
-            "customer_key": surrogate_key("customer_id"),
+            **line_keys(),
             "product_category": F.col("category"),
             "line_amount": line_amount("quantity", "unit_price"),
         }

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from assaymill.models.gold import line_keys
 from assaymill.settings import Settings
 from assaymill.sources.store import Layout
 
@@ -52,5 +53,6 @@ def layout_of(table: str, settings: Settings) -> Layout | None:
         case "bronze_orders":
             return by_period("order_ts", settings, credible="order_ts <= _loaded_at")
         case "fct_order_items":
-            return replace(by_period("order_date", settings), cluster_by=("order_date", "order_id"))
+            periods = by_period("order_date", settings)
+            return replace(periods, cluster_by=("order_date", "order_id"), derived=line_keys())
     return None

@@ -223,8 +223,7 @@ def fct_order_items_incremental(
     for run in feeds.runs:
         tables = Tables(feeds.as_of(run), settings)
         if known is not None:
-            delivered = Tables(feeds.delivered_by([run]), settings).order_arrivals
-            tables.pin("current_orders", silver.advance_orders(known, delivered))
+            tables.continue_orders(known)
         with scratch_scope(spark):
             known, _ = in_parallel(
                 spark,

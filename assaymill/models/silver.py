@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.functions.countries import country_code
-from assaymill.functions.documents import scalar_at, text_at
+from assaymill.functions.documents import length_at, scalar_at, text_at
 from assaymill.functions.literals import moment
 from assaymill.functions.parsing import to_whole_number
 from assaymill.functions.reuse import reusable
@@ -186,8 +186,11 @@ def unpack_orders(versions: DataFrame) -> DataFrame:
     An unknown channel becomes ``other``, so that a new sales surface keeps its revenue and stays
     visible. A promotion counts only if a code backs it.
     """
+    # Spark moves a filter on a derived column below the parse by repeating the parse inside it.
+    # A generator of one row stops it.
+    parsed = with_payload(versions).withColumn("payload", F.expr("explode(array(payload))"))
     channel = conform(scalar_at("payload", "$.channel"), KNOWN_CHANNELS, OTHER_CHANNEL)
-    fields = with_payload(versions).withColumns(
+    fields = parsed.withColumns(
         {
             "order_date": F.expr("CAST(order_ts AS date)"),
             "payload_ok": F.isnotnull("payload"),
@@ -195,15 +198,12 @@ def unpack_orders(versions: DataFrame) -> DataFrame:
             "order_device": folded(text_at("payload", "payload_text", "$.device")),
             "promo_applied": sent_promo_flag(),
             "promo_code": sent_promo_code(),
+            "payload_item_count": length_at("payload", "$.items"),
             "items": sent_items(),
         }
     )
-    return fields.drop("payload").withColumns(
-        {
-            "promo_applied": F.expr("promo_applied IS TRUE AND promo_code IS NOT NULL"),
-            "payload_item_count": F.expr("coalesce(array_size(items), 0)"),
-        }
-    )
+    backed_by_code = F.expr("promo_applied IS TRUE AND promo_code IS NOT NULL")
+    return fields.drop("payload").withColumn("promo_applied", backed_by_code)
 
 
 def advance_orders(known: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -241,8 +241,7 @@ def expand_lines(orders: DataFrame, keep_empty: bool = False) -> DataFrame:
 
     With ``keep_empty``, an order without items gives one row whose line columns are null.
     """
-    # For a plain explode Spark adds a "not empty" filter and pushes it down to where the payload
-    # is still text, which parses every payload three times.
+    # For a plain explode Spark adds a "not empty" filter, which extracts the items all over again.
     elements = orders.selectExpr("*", "posexplode_outer(items) AS (line_number, item)")
     if not keep_empty:
         elements = elements.where("line_number IS NOT NULL")

@@ -64,6 +64,10 @@ class Tables:
         """The warehouse as a full build at an earlier run would have left it."""
         return Tables(self.feeds.as_of(run), replace(self.settings, run_time=None))
 
+    def delivery(self, run: Run) -> "Tables":
+        """The tables that one run's delivery gives on its own."""
+        return Tables(self.feeds.delivered_by([run]), self.settings)
+
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
@@ -93,6 +97,15 @@ class Tables:
         in_parallel(self.spark, [partial(keep_one, name) for name in wanted])
         return self
 
+    def continue_orders(self, known: DataFrame) -> None:
+        """Start from the orders ``known`` to the previous run, and unpack only the new ones."""
+        latest = self.runs[-1]
+        if "bronze_orders" in self.pinned:
+            delivered = self.bronze_orders.where(F.col("_loaded_at") == moment(latest.started_at))
+        else:
+            delivered = self.delivery(latest).order_arrivals
+        self.pin("current_orders", silver.advance_orders(known, delivered))
+
     def publish_view(self, name: str) -> DataFrame:
         """Make a table available to SQL in this session under its name."""
         self[name].createOrReplaceTempView(name)
@@ -143,8 +156,8 @@ class Tables:
         if "bronze_products" in self.pinned:
             return self.bronze_products.where(F.col("_loaded_at") == moment(latest))
         # The feed knows load ids rather than times, and only a filter on those skips files.
-        delivery = self.feeds.delivered_by([run for run in self.runs if run.started_at == latest])
-        return Tables(delivery, self.settings).bronze_products
+        (run,) = (run for run in self.runs if run.started_at == latest)
+        return self.delivery(run).bronze_products
 
     @cached_property
     def labelled_catalog(self) -> DataFrame:

@@ -6,8 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaymill.functions.literals import moment
-from assaymill.models import silver, snapshot
+from assaymill.models import snapshot
 from assaymill.models.incremental import merge_recent_lines, merge_recent_orders
 from assaymill.models.layouts import by_load, load_partition
 from assaymill.models.lineage import MODELS, select, stored_name, with_dependants, with_inputs
@@ -106,7 +105,7 @@ class Warehouse:
         self._require_turn(run, after=() if full_refresh else tables.runs[:-1])
         writers = {}
         if not full_refresh:
-            delivery = Tables(feeds.delivered_by([run]), self.settings)
+            delivery = tables.delivery(run)
             writers = {
                 "bronze_customers": partial(self._add_load, "bronze_customers", delivery),
                 "bronze_products": partial(self._add_load, "bronze_products", delivery),
@@ -203,10 +202,7 @@ class Warehouse:
     def _relabel_orders(self, tables: Tables) -> DataFrame:
         """Label all orders anew, but unpack only those of the latest load."""
         if len(tables.runs) > 1:
-            is_new = F.col("_loaded_at") == moment(tables.runs[-1].started_at)
-            delivered = tables.bronze_orders.where(is_new)
-            known = self.store.read("labelled_orders")
-            tables.pin("current_orders", silver.advance_orders(known, delivered))
+            tables.continue_orders(self.store.read("labelled_orders"))
         return tables.save("labelled_orders", self.store)
 
     def _merge_lines(self, tables: Tables) -> DataFrame:

@@ -151,9 +151,8 @@ def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and lines that name a customer, product or calendar day that was never seen."""
     tables = Tables.open(spark, folder)
     lines = tables.labelled_lines
-    orders = tables.bronze_orders.selectExpr(
-        "order_id", "int(NULL) AS line_number", "customer_id", "date(order_ts) AS order_date"
-    )
+    named = ("order_id", "int(NULL) AS line_number", "customer_id", "date(order_ts) AS order_date")
+    orders = materialize(tables.bronze_orders.selectExpr(*named))
 
     def orphans(children: DataFrame, column: str, parent: str, key: str) -> DataFrame:
         rows = children.select("order_id", "line_number", column)
@@ -286,7 +285,9 @@ def check_daily_reconciles(
     """The days and channels on which the previous run's daily sales differ from today's fact."""
     tables = Tables.open(spark, folder, settings)
     if len(tables.runs) > 1:
-        stale = tables.as_of(tables.runs[-2]).fct_daily_sales
+        previous = tables.as_of(tables.runs[-2]).keep("labelled_orders", "dim_products")
+        tables.continue_orders(previous.labelled_orders)
+        stale = previous.fct_daily_sales
     else:
         stale = tables.fct_daily_sales.where("false")
     return assertions.unreconciled_sales(

@@ -12,8 +12,8 @@ their folders, so a change costs only the partitions it rewrites. Nothing is eve
 """
 
 import json
-from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,19 +39,23 @@ class Layout:
         cluster_by: Columns to sort the rows by across files. End with a fine-grained one, so
             that a busy day is spread over many files.
         rebalance: Without ``cluster_by``, whether to gather the rows into evenly sized files.
+        derived: Columns that are cheaper to compute from the others after clustering than to
+            carry through its shuffle, such as hashed keys.
     """
 
     scheme: str
     partition: Column
     cluster_by: tuple[str, ...] = ()
     rebalance: bool = True
+    derived: Mapping[str, Column] = field(default_factory=dict)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Add the partition column and distribute the rows for writing."""
         rows = rows.withColumn(PARTITION, self.partition)
         if self.cluster_by:
             ranges = rows.repartitionByRange(*self.cluster_by)
-            return ranges.sortWithinPartitions(PARTITION, *self.cluster_by)
+            in_order = ranges.sortWithinPartitions(PARTITION, *self.cluster_by)
+            return in_order.withColumns(dict(self.derived))
         return rows.hint("rebalance", PARTITION) if self.rebalance else rows
 
 
@@ -139,7 +143,7 @@ class TableStore:
                 raise ValueError(f"rows of {table} fall in partitions that stay: {clashes}")
             folders = kept | folders
             stored = StructType.fromJson(previous.schema)
-            fields = stored.fields + [field for field in fields if field.name not in stored.names]
+            fields = stored.fields + [each for each in fields if each.name not in stored.names]
         number = previous.number + 1 if previous else 1
         return Version(table, number, StructType(fields).jsonValue(), scheme, folders)
 
