@@ -1,5 +1,6 @@
 """Gold: the star schema that dashboards read."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -79,11 +80,11 @@ def calendar(spark: SparkSession, first: date, last: date, today: date) -> DataF
 
 
 def _versions_at_order_time(
-    lines: DataFrame, dim_products: DataFrame, most_versions: int | None
+    lines: DataFrame, dim_products: DataFrame, most_versions: int | None, salt_by: Sequence[str]
 ) -> DataFrame:
     versions = dim_products.drop("product_name", "is_current")
     slim_lines = lines.drop(*silver.LOAD_COLUMNS)
-    return join_as_of(slim_lines, versions, "product_id", "order_ts", most_versions)
+    return join_as_of(slim_lines, versions, "product_id", "order_ts", most_versions, salt_by)
 
 
 def line_keys() -> dict[str, Column]:
@@ -111,12 +112,13 @@ def _as_fact(matched_lines: DataFrame) -> DataFrame:
 def fact_from_lines(
     labelled_lines: DataFrame, dim_products: DataFrame, most_versions: int | None = None
 ) -> DataFrame:
-    """One row per accepted line, valued at the product version in force when it was ordered.
+    """Each accepted line of a stored table, valued at the version in force when it was ordered.
 
     A line is identified by its position, since a product may repeat in an order. A known bound
     on the ``most_versions`` of one product saves measuring it.
     """
-    return _as_fact(_versions_at_order_time(accepted(labelled_lines), dim_products, most_versions))
+    lines = accepted(labelled_lines)
+    return _as_fact(_versions_at_order_time(lines, dim_products, most_versions, silver.LINE_KEY))
 
 
 def fact_from_orders(
@@ -128,8 +130,9 @@ def fact_from_orders(
     """
     in_catalog = F.bool_or("is_current").over(Window.partitionBy("product_id"))
     versions = dim_products.withColumn("product_known", in_catalog)
-    lines = _versions_at_order_time(silver.order_lines(labelled_orders), versions, most_versions)
-    return _as_fact(accepted(label_failures(lines, silver.LINE_FAULTS)))
+    lines = silver.order_lines(labelled_orders)
+    matched = _versions_at_order_time(lines, versions, most_versions, salt_by=())
+    return _as_fact(accepted(label_failures(matched, silver.LINE_FAULTS)))
 
 
 def daily_sales(fct_order_items: DataFrame) -> DataFrame:

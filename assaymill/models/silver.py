@@ -100,7 +100,8 @@ ORDER_HEADER = (
     "promo_code",
 )
 ORDER_COLUMNS = (*ORDER_HEADER, "payload_item_count")
-LINE_COLUMNS = ("order_id", "line_number", "product_id", "quantity", "order_ts")
+LINE_KEY = ("order_id", "line_number")
+LINE_COLUMNS = (*LINE_KEY, "product_id", "quantity", "order_ts")
 LOAD_COLUMNS = ("_loaded_at", "_batch_id")
 # All that is needed of an order to label it again without its payload.
 UNPACKED_COLUMNS = (*ORDER_COLUMNS, *LOAD_COLUMNS, "items", "payload_ok")
@@ -110,7 +111,7 @@ ENTITIES = {
     "customer": ("int_customers_cleaned", ("customer_id",)),
     "product": ("int_products_cleaned", ("product_id",)),
     "order": ("int_orders_cleaned", ("order_id",)),
-    "order_item": ("int_order_items_cleaned", ("order_id", "line_number")),
+    "order_item": ("int_order_items_cleaned", LINE_KEY),
 }
 
 
@@ -256,10 +257,12 @@ def order_lines(labelled_orders: DataFrame) -> DataFrame:
     return expand_lines(accepted(labelled_orders).selectExpr(*ORDER_HEADER, *LOAD_COLUMNS, "items"))
 
 
-def label_lines(labelled_orders: DataFrame, silver_products: DataFrame) -> DataFrame:
+def label_lines(
+    labelled_orders: DataFrame, silver_products: DataFrame, orders_are_stored: bool = False
+) -> DataFrame:
     """The lines of accepted orders, labelled against the current catalog."""
-    lines = order_lines(labelled_orders)
-    matched = flag_matches(lines, silver_products, "product_id", "product_known")
+    lines, salt_by = order_lines(labelled_orders), LINE_KEY if orders_are_stored else ()
+    matched = flag_matches(lines, silver_products, "product_id", "product_known", salt_by)
     return label_failures(matched, LINE_FAULTS).drop("product_known")
 
 

@@ -68,6 +68,13 @@ class Tables:
         """The tables that one run's delivery gives on its own."""
         return Tables(self.feeds.delivered_by([run]), self.settings)
 
+    def fork(self) -> "Tables":
+        """A copy with the same pinned tables. What is derived through it does not affect these."""
+        copy = Tables(self.feeds, self.settings)
+        for name in tuple(self.pinned):
+            copy.pin(name, self[name])
+        return copy
+
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
@@ -180,7 +187,8 @@ class Tables:
 
     @cached_property
     def labelled_lines(self) -> DataFrame:
-        return silver.label_lines(self.labelled_orders, self.silver_products)
+        is_stored = "labelled_orders" in self.pinned
+        return silver.label_lines(self.labelled_orders, self.silver_products, is_stored)
 
     @cached_property
     def silver_customers(self) -> DataFrame:

@@ -19,13 +19,13 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at its least neighbour."""
     shortcuts = _least_neighbours(edges).withColumnRenamed("high", "low")
-    moved = lookup_join(edges, shortcuts, ["low"], "left")
-    return moved.selectExpr("high", "coalesce(least, low) AS low")
+    moved = lookup_join(edges, shortcuts, ["low"], "left", salt_by=["high"])
+    return moved.selectExpr("high", "coalesce(least, low) AS low").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
-    moved = lookup_join(edges, _least_neighbours(edges), ["high"])
+    moved = lookup_join(edges, _least_neighbours(edges), ["high"], salt_by=["low"])
     return moved.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 

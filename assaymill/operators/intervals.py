@@ -4,6 +4,8 @@ None of them compares everything with everything within a key, so one key may ha
 windows and events.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,27 +62,30 @@ def _join_through_grid(events: DataFrame, windows: DataFrame, key: str, at: str)
 
 
 def join_as_of(
-    events: DataFrame, windows: DataFrame, key: str, at: str, most_per_key: int | None = None
+    events: DataFrame,
+    windows: DataFrame,
+    key: str,
+    at: str,
+    most_per_key: int | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join each event to every window of its key with ``valid_from <= at < valid_to``.
 
     An event in a gap gives no row, and one under overlapping windows gives several. The greatest
     number of windows of one key picks the method, never the result; it is measured unless
-    ``most_per_key`` bounds it.
+    ``most_per_key`` bounds it. ``salt_by`` is for stored events, as in ``salted_join``.
     """
     windows = windows.where(F.isnotnull(key) & F.expr("valid_from < valid_to"))
     if most_per_key is None or most_per_key > FEW_WINDOWS:
         most_per_key = windows.groupBy(key).count().agg(F.max("count")).first()[0] or 0
     if most_per_key <= FEW_WINDOWS:
-        nearby = lookup_join(events, windows, [key])
+        nearby = lookup_join(events, windows, [key], salt_by=salt_by)
     else:
         nearby = _join_through_grid(events, windows, key, at)
     return nearby.where(f"valid_from <= `{at}` AND `{at}` < valid_to")
 
 
-def overlapping_pairs(
-    windows: DataFrame, key: str, identity: str, most_per_key: int | None = None
-) -> DataFrame:
+def overlapping_pairs(windows: DataFrame, key: str, identity: str) -> DataFrame:
     """The pairs of windows of one key in which each starts strictly before the other ends.
 
     Each pair comes once, as the key and both sides' ``identity``, ``valid_from`` and ``valid_to``
@@ -91,7 +96,7 @@ def overlapping_pairs(
     starts = windows.select(key, F.col("valid_from").alias("_start"), whole.alias("_inner"))
     holders = windows.select(key, "valid_from", "valid_to", whole.alias("_outer"))
     pairs = (
-        join_as_of(starts, holders, key, "_start", most_per_key)
+        join_as_of(starts, holders, key, "_start")
         .where("valid_from < _inner.valid_to")
         .where(f"valid_from < _start OR _outer.`{identity}` < _inner.`{identity}`")
     )

@@ -22,7 +22,11 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: JoinType = "inner",
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Equi-join ``rows``, however skewed, to a ``lookup`` with few rows per key.
 
@@ -33,39 +37,46 @@ def lookup_join(
     if not fits_broadcast(lookup):
         lookup = materialize(lookup)
         if not fits_broadcast(lookup):
-            return salted_join(rows, lookup, keys, how)
+            return salted_join(rows, lookup, keys, how, salt_by)
     return rows.join(F.broadcast(lookup), list(keys), how)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: JoinType = "inner",
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Shuffle join that spreads the rows of hot keys over as many tasks as they need.
 
     Only the lookup rows of hot keys are repeated. A hot key holds more than one slice of all
     rows, so there are fewer hot keys than slices: the broadcast list of them is bounded by the
     number of shuffle partitions, not by the data.
+
+    The keys are counted first. If ``rows`` are cheap to read again, as a stored table is, name
+    columns that tell them apart in ``salt_by``. Otherwise they are written to scratch space and
+    told apart by their place in its files. Either way a retried task gives a row the same salt.
     """
     keys = list(keys)
-    stored = materialize(rows)
+    if not salt_by:
+        rows, salt_by = materialize(rows), ("_metadata.file_name", "_metadata.row_index")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(MIN_SLICE_ROWS, stored.count() // (SLICES_PER_PARTITION * partitions) + 1)
+    slice_rows = max(MIN_SLICE_ROWS, rows.count() // (SLICES_PER_PARTITION * partitions) + 1)
     hot_keys = F.broadcast(
-        stored.groupBy(*keys)
+        rows.groupBy(*keys)
         .agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
         .where("_slices > 1")
     )
 
-    # A row's place in its file tells even identical rows apart, and is the same in a retried task.
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     slices = F.coalesce("_slices", F.lit(1))
     # Null keys match nothing, so their rows may go anywhere.
     keyless = F.array_contains(F.array(*map(F.isnull, keys)), True)
     sliced = (
-        stored.withColumn("_slice", place)
+        rows.withColumn("_salt", F.xxhash64(*salt_by))
         .join(hot_keys, keys, "left")
-        .withColumn("_slice", F.when(keyless, F.col("_slice")).otherwise(F.pmod("_slice", slices)))
-        .drop("_slices")
+        .withColumn("_slice", F.when(keyless, F.col("_salt")).otherwise(F.pmod("_salt", slices)))
+        .drop("_salt", "_slices")
     )
     repeated = (
         lookup.join(hot_keys, keys, "left")
@@ -75,7 +86,9 @@ def salted_join(
     return sliced.join(repeated, [*keys, "_slice"], how).drop("_slice")
 
 
-def flag_matches(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
+def flag_matches(
+    rows: DataFrame, parents: DataFrame, key: str, flag: str, salt_by: Sequence[str] = ()
+) -> DataFrame:
     """Add a never-null ``flag`` for whether the row's key is in ``parents``, where it is unique."""
-    marked = lookup_join(rows, parents.select(key, F.lit(True).alias(flag)), [key], "left")
-    return marked.withColumn(flag, F.isnotnull(flag))
+    known = parents.select(key, F.lit(True).alias(flag))
+    return lookup_join(rows, known, [key], "left", salt_by).withColumn(flag, F.isnotnull(flag))

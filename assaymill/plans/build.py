@@ -80,7 +80,8 @@ def build_models(
     def check(model: str) -> list[Verdict] | None:
         if not written[model].result():
             return None
-        return run_checks(store.spark, tables, checks_of(model), store)
+        # A check may read a table that is not built yet, and must not fix its inputs too early.
+        return run_checks(store.spark, tables.fork(), checks_of(model), store)
 
     with scratch_scope(store.spark), ThreadPoolExecutor(2 * len(MODELS)) as pool:
         for model in models:

@@ -41,6 +41,8 @@ class Warehouse:
     def __init__(
         self, store: TableStore, settings: Settings = DEFAULTS, custom_checks: Sequence[Check] = ()
     ):
+        if unknown := sorted({check.model for check in custom_checks} - MODELS.keys()):
+            raise ValueError(f"checks on {unknown} would never run: there are no such tables")
         self.store = store
         self.settings = settings
         self.custom_checks = custom_checks

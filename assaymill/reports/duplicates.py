@@ -20,7 +20,7 @@ def cluster_by_address(accounts: DataFrame, addresses: DataFrame) -> DataFrame:
         lookup_join(addresses.dropna(), accounts, ["customer_id"], "left_semi").distinct()
     )
     anchors = held.groupBy("address").agg(F.min("customer_id").alias("anchor"))
-    links = lookup_join(held, anchors, ["address"])
+    links = lookup_join(held, anchors, ["address"], salt_by=["customer_id"])
     components = connected_components(links, "customer_id", "anchor").toDF(
         "customer_id", "cluster_id"
     )

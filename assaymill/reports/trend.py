@@ -72,9 +72,9 @@ def _orders_per_run(tables: Tables, order_spans: DataFrame, customer_spans: Data
         .agg(F.collect_list(F.struct("first_run", "superseded_in")).alias("accepted_spans"))
     )
     known = "exists(accepted_spans, s -> run >= s.first_run AND run < s.superseded_in) IS TRUE"
-    orders = _once_per_run(lookup_join(order_spans, standing, ["customer_id"], "left"))
+    matched = lookup_join(order_spans, standing, ["customer_id"], "left", salt_by=["order_id"])
     return silver.judge_orders(
-        orders.withColumn("customer_known", F.expr(known)),
+        _once_per_run(matched).withColumn("customer_known", F.expr(known)),
         F.get(_run_starts(tables), "run").cast("date"),
         tables.settings.future_tolerance_days,
     )

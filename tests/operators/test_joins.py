@@ -17,12 +17,12 @@ def lookup(spark):
     return spark.range(8000).selectExpr("nullif(id div 2, 0) AS key", "id AS found")
 
 
+@pytest.mark.parametrize("salt_by", [[], ["value"]])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_never_changes_the_result(spark, how):
+def test_salting_never_changes_the_result(spark, how, salt_by):
     rows = skewed_rows(spark)
-    assert bag(salted_join(rows, lookup(spark), ["key"], how)) == bag(
-        rows.join(lookup(spark), "key", how)
-    )
+    salted = salted_join(rows, lookup(spark), ["key"], how, salt_by)
+    assert bag(salted) == bag(rows.join(lookup(spark), "key", how))
 
 
 def test_a_small_lookup_is_broadcast_without_shuffling_the_rows(spark):

@@ -128,6 +128,21 @@ def test_a_run_that_stops_at_one_step_after_another_still_ends_the_same(spark, f
     assert store.read("fct_daily_sales").selectExpr("sum(gross_revenue)").first() == (80,)
 
 
+def test_a_check_that_reads_ahead_does_not_change_what_is_built(feeds, store):
+    def reads_the_fact(tables):
+        return tables["fct_order_items"].where("quantity < 0")
+
+    early_check = Expect("dim_dates").assertion("reads_ahead", reads_the_fact)
+    Warehouse(store, SMALL, [early_check]).catch_up(feeds, checks=lambda each: each is early_check)
+    assert amounts(store) == MERGED_FACT
+    assert store.read("labelled_orders").count() == 3
+
+
+def test_a_check_on_an_unknown_table_is_refused(store):
+    with pytest.raises(ValueError, match="no such tables"):
+        Warehouse(store, custom_checks=[Expect("dim_custmers").not_null("email")])
+
+
 def test_a_column_that_the_order_feed_gains_reaches_bronze(spark, feeds, store):
     warehouse = Warehouse(store)
     warehouse.apply_load(feeds, feeds.runs[0])
