@@ -14,7 +14,7 @@ def test_title_case_starts_a_word_after_white_space_and_most_punctuation(spark):
         "a.b_c/d(e)": "A.B_C/D(E)",
         "\tada\nquill": "\tAda\nQuill",
         "éLODIE жАННА 뉘렌": "Élodie Жанна 뉘렌",
-        "a b 2nd": "A b 2nd",
+        "a\u00a0b 2nd": "A\u00a0b 2nd",
         "": "",
         None: None,
     }
