@@ -21,6 +21,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _is_scan(table: DataFrame) -> bool:
+    """Whether the table is stored, at most with rows filtered and columns selected."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -31,22 +39,24 @@ def lookup_join(
     """Equi-join ``rows``, however skewed, to a ``lookup`` with few rows per key.
 
     The lookup is broadcast only if its size is within the session's limit. An estimate over the
-    limit may just be pessimistic, so it is checked against the written size. A lookup that
-    really is large is joined by ``salted_join``.
+    limit may just be pessimistic, so it is checked against the written size.
+
+    A lookup that really is large takes a shuffle join, which never copies ``rows``. If they are
+    cheap to read twice, name columns that tell them apart in ``salt_by``, and hot keys are
+    salted. Otherwise adaptive execution splits the hot partitions, which it can because the
+    written lookup is a plain scan.
     """
-    if not fits_broadcast(lookup):
+    if not fits_broadcast(lookup) and not _is_scan(lookup):
         lookup = materialize(lookup)
-        if not fits_broadcast(lookup):
-            return salted_join(rows, lookup, keys, how, salt_by)
-    return rows.join(F.broadcast(lookup), list(keys), how)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    if salt_by:
+        return salted_join(rows, lookup, keys, how, salt_by)
+    return rows.join(lookup, list(keys), how)
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: JoinType = "inner",
-    salt_by: Sequence[str] = (),
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType, salt_by: Sequence[str]
 ) -> DataFrame:
     """Shuffle join that spreads the rows of hot keys over as many tasks as they need.
 
@@ -54,13 +64,10 @@ def salted_join(
     rows, so there are fewer hot keys than slices: the broadcast list of them is bounded by the
     number of shuffle partitions, not by the data.
 
-    The keys are counted first. If ``rows`` are cheap to read again, as a stored table is, name
-    columns that tell them apart in ``salt_by``. Otherwise they are written to scratch space and
-    told apart by their place in its files. Either way a retried task gives a row the same salt.
+    The keys are counted first, in a scan of the key columns alone. The salt is a hash of the
+    columns ``salt_by``, so a retried task gives a row the same salt.
     """
     keys = list(keys)
-    if not salt_by:
-        rows, salt_by = materialize(rows), ("_metadata.file_name", "_metadata.row_index")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slice_rows = max(MIN_SLICE_ROWS, rows.count() // (SLICES_PER_PARTITION * partitions) + 1)
     hot_keys = F.broadcast(

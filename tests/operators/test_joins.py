@@ -5,23 +5,22 @@ from assaymill.operators.joins import flag_matches, lookup_join, salted_join
 from tests.support import bag, frame, plan_of
 
 ROWS = 30_000
+SKEWED_KEY = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id % 5000 END"
 
 
 def skewed_rows(spark):
     """A third of the rows are identical, a third have no key, and the rest are spread out."""
-    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id % 5000 END"
-    return spark.range(ROWS).selectExpr(f"{key} AS key", "if(id % 3 = 0, 0, id) AS value")
+    return spark.range(ROWS).selectExpr(f"{SKEWED_KEY} AS key", "if(id % 3 = 0, 0, id) AS value")
 
 
 def lookup(spark):
     return spark.range(8000).selectExpr("nullif(id div 2, 0) AS key", "id AS found")
 
 
-@pytest.mark.parametrize("salt_by", [[], ["value"]])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_never_changes_the_result(spark, how, salt_by):
+def test_salting_never_changes_the_result(spark, how):
     rows = skewed_rows(spark)
-    salted = salted_join(rows, lookup(spark), ["key"], how, salt_by)
+    salted = salted_join(rows, lookup(spark), ["key"], how, ["value"])
     assert bag(salted) == bag(rows.join(lookup(spark), "key", how))
 
 
@@ -30,15 +29,22 @@ def test_a_small_lookup_is_broadcast_without_shuffling_the_rows(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
-def test_beyond_the_broadcast_limit_hot_and_null_keys_are_spread_over_tasks(spark):
+@pytest.mark.parametrize(("salt_by", "adaptive"), [(["id"], False), ([], True)])
+def test_beyond_the_broadcast_limit_hot_and_null_keys_are_spread_without_a_copy(
+    spark, salt_by, adaptive
+):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
     session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    joined = lookup_join(skewed_rows(session), session.range(5000).toDF("key"), ["key"], "left")
-    largest_task = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-    assert "SortMergeJoin" in plan_of(joined)
-    assert largest_task < ROWS / 10
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    rows = session.range(0, ROWS, 1, 16).selectExpr(f"{SKEWED_KEY} AS key", "id")
+    joined = lookup_join(rows, session.range(5000).toDF("key"), ["key"], "left", salt_by)
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("id")).collect()
+    assert "SortMergeJoin" in plan_of(joined) and f"Range (0, {ROWS}" in plan_of(joined)
+    assert max(task[1] for task in tasks) < ROWS / 10
 
 
 def test_a_null_key_matches_no_parent(spark):
