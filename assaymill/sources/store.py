@@ -17,6 +17,7 @@ from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assaymill.sources.files import Folder
@@ -164,6 +165,11 @@ class TableStore:
         self.publish(version)
         return self.read_version(version)
 
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` as a partition of their own, and return the whole table as stored."""
+        batch = Layout("batch", F.lit(uuid4().hex), rebalance=False)
+        return self.replace(table, rows, batch, replacing=())
+
     def superseded_folders(self, table: str) -> list[str]:
         """Data folders that the current version does not use, for a retention policy to expire."""
         version = self.current(table)

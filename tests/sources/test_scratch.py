@@ -27,7 +27,16 @@ def test_a_scope_frees_only_what_was_made_inside_it_even_by_other_threads(spark)
     assert outside.count() == 3
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def session_without_shared_folder(master: str) -> SimpleNamespace:
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/tables/"})
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[3,2,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(session_without_shared_folder(master))
+
+
+def test_a_local_session_without_a_shared_folder_uses_its_warehouse_folder():
+    assert shared_folder(session_without_shared_folder("local[8]")).startswith("file:/tables/")
