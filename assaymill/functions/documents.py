@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from assaymill.functions.reuse import reusable
 
+# In well-formed JSON: everything up to the next number outside a string, and then that number.
+UP_TO_A_NUMBER = r"""\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-\d][-+.\deE]*+)"""
+
 
 @reusable
 def parse_document(text: Column | str) -> Column:
@@ -12,12 +15,24 @@ def parse_document(text: Column | str) -> Column:
 
     ``try_parse_json`` stops after the first value and ignores the rest. So the text is also put
     in an array before its own hash, which is the second element only if the text is a lone value.
+
+    Spark's parser also refuses nesting deeper than 999 and numbers of over 1,000 digits.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
     return F.when(F.get_json_object(sealed, "$[1]") == seal, F.try_parse_json(text))
 
 
+def numbers_as_text(source: Column | str, mark: Column | None = None) -> Column:
+    """Well-formed JSON with each number made a string of its own digits, between two ``mark``s.
+
+    Spark's JSON readers pass fractions and exponents through floating point, which loses digits.
+    """
+    mark = F.lit("") if mark is None else mark
+    quoted = F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, F.lit('"'))
+    return F.regexp_replace(source, F.lit(UP_TO_A_NUMBER), quoted)
+
+
 @reusable
 def scalar_at(document: Column | str, path: str) -> Column:
     """The field at a case-sensitive path as text; null if it is absent or JSON null."""
@@ -29,10 +44,14 @@ def text_at(document: Column | str, source: Column | str, path: str) -> Column:
     """Like ``scalar_at``, for fields that are shown: other types read as their compact JSON.
 
     A variant sorts keys and drops trailing zeros, so the rare number, array or object is taken
-    from the ``source`` text instead.
+    from the ``source`` text instead, with every number as it was written.
     """
     value = scalar_at(document, path)
-    return F.when(value.rlike(r"\A[-\d\[{]"), F.get_json_object(source, path)).otherwise(value)
+    mark = F.concat(F.lit("#"), F.hex(F.xxhash64(source)))
+    field = F.get_json_object(numbers_as_text(source, mark), path)
+    for added in (F.concat(F.lit('"'), mark), F.concat(mark, F.lit('"')), mark):
+        field = F.replace(field, added)
+    return F.when(value.rlike(r"\A(?:[-\d\[{]|Infinity)"), field).otherwise(value)
 
 
 @reusable

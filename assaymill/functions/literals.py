@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 TIME = "timestamp_ntz"
 
@@ -37,3 +38,8 @@ def inline_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> D
     """A handful of literal rows, such as labels or verdicts, without starting Python workers."""
     one_row = spark.range(1, numPartitions=1)
     return one_row.select(F.inline(constant(rows, f"array<struct<{schema}>>")))
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
+    return spark.read.schema(schema).parquet().limit(0)

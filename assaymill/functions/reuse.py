@@ -1,10 +1,11 @@
-"""Building a column expression once per process."""
+"""Building a column expression once per process, and evaluating one once per row."""
 
 from collections.abc import Callable
 from functools import lru_cache, wraps
 from typing import ParamSpec, TypeVar
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 P = ParamSpec("P")
 T = TypeVar("T")
@@ -25,3 +26,11 @@ def reusable(build: Callable[P, T]) -> Callable[P, T]:
         return (build if takes_columns else remembered)(*args, **kwargs)
 
     return expression
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once per row however often ``use`` refers to it.
+
+    Inside an array function's lambda, Spark would otherwise compute it anew for every element.
+    """
+    return F.transform(F.array(value), lambda bound: use(bound))[0]

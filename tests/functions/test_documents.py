@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from assaymill.functions.documents import json_type, parse_document, text_at
-from tests.support import evaluate
+from assaymill.models.silver import sent_items
+from tests.support import evaluate, frame
 
 
 def test_only_one_whole_well_formed_value_parses(spark):
@@ -28,6 +29,10 @@ def test_fields_of_other_types_read_as_compact_json(spark):
         '{"a": "10 OFF"}': "10 OFF",
         '{"a": true}': "true",
         '{"a": 2.0}': "2.0",
+        '{"a": 12345678.5}': "12345678.5",
+        '{"b": "\\" 1", "a": -12345678901234567890.10}': "-12345678901234567890.10",
+        '{"a": 1e999}': "1e999",
+        '{"a": [1.50, "2.50", {"3e0": 4E+0}]}': '[1.50,"2.50",{"3e0":4E+0}]',
         '{"a": {"z": [1, 2], "b": null}}': '{"z":[1,2],"b":null}',
         **dict.fromkeys(['{"a": null}', '{"A": 1}', '[{"a": 1}]', '{"a": 1} x']),
     }
@@ -38,3 +43,19 @@ def test_json_types(spark):
     expected = {"{}": "object", "[1]": "array", '"1"': "string", "true": "boolean", "null": "null"}
     expected |= dict.fromkeys(["1", "1.5", "1e999", "9" * 50], "number")
     assert evaluate(spark, json_type(parse_document("text")), expected) == expected
+
+
+def test_the_limits_of_the_parser(spark):
+    expected = {"[" * depth + "]" * depth: depth < 1000 for depth in (999, 1000)}
+    expected |= {"9" * digits: digits <= 1000 for digits in (1000, 1001)}
+    assert evaluate(spark, F.isnotnull(parse_document("text")), expected) == expected
+
+
+def test_numbers_in_items_are_read_from_their_own_digits(spark):
+    item = '{"product_id": 9007199254740993e0, "qty": 2.4999999999999999999e0}'
+    note = "\\n" * 100_000
+    payload = f'{{"note": "{note}", "items": [{item}, 7.5, {{"product_id": 1, "qty": 2.5}}]}}'
+    rows = frame(spark, [(payload,)], "payload_text string")
+    parsed = rows.withColumn("payload", parse_document("payload_text"))
+    (items,) = parsed.select(sent_items()).first()
+    assert items == [(9007199254740993, 2), (None, None), (1, 3)]
