@@ -3,11 +3,14 @@
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from assaymill.functions.literals import inline_table
+from assaymill.sources.files import Folder
 from assaymill.sources.store import TableStore
 
 Source = Callable[[str], DataFrame]
@@ -62,14 +65,26 @@ class Run:
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan ``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """Scan ``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema.
+
+    Columns that any file of a feed has gained follow the declared ones, null in the other files.
+    """
+    path, schema = f"{folder}/{name}.parquet", StructType.fromDDL(SOURCE_SCHEMAS[name])
+    if name in FEED_COLUMNS:
+        found = spark.read.parquet(path, mergeSchema=True).schema
+        schema = StructType([*schema, *(each for each in found if each.name not in schema.names)])
+    return spark.read.schema(schema).parquet(path)
 
 
 def open_source(spark: SparkSession, folder: str) -> Source:
     """Read source tables by name from a folder of landed tables or of Parquet files."""
     store = TableStore(spark, folder)
-    return lambda name: store.read(name) if store.exists(name) else read_source(spark, folder, name)
+
+    @cache
+    def source(name: str) -> DataFrame:
+        return store.read(name) if store.exists(name) else read_source(spark, folder, name)
+
+    return source
 
 
 def list_runs(run_log: DataFrame) -> tuple[Run, ...]:
@@ -85,12 +100,13 @@ class Feeds:
     spark: SparkSession
     source: Source
     runs: tuple[Run, ...]
+    folder: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Feeds":
         """The feeds and their run log, ``load_runs``, in ``folder``."""
         source = open_source(spark, folder)
-        return cls(spark, source, list_runs(source(RUN_LOG)))
+        return cls(spark, source, list_runs(source(RUN_LOG)), Folder(spark, folder).address())
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.source(name)
@@ -116,7 +132,7 @@ class Feeds:
         def source(name: str) -> DataFrame:
             return self[name].where(wanted) if name in FEED_COLUMNS else self[name]
 
-        return Feeds(self.spark, source, tuple(sorted(runs)))
+        return replace(self, source=source, runs=tuple(sorted(runs)))
 
     def as_of(self, last: Run) -> "Feeds":
         """What a run could see: its own delivery and all earlier ones."""

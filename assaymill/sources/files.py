@@ -15,6 +15,10 @@ class Folder:
         self._root = self._make_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def address(self) -> str:
+        """The folder's full path, which means the same from any working directory."""
+        return self._files.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted; none if it does not exist."""
         if not self._files.exists(self._root):

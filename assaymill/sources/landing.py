@@ -7,8 +7,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assaymill.operators.stack import stack
 from assaymill.session import in_parallel
 from assaymill.sources.feeds import FEED_COLUMNS, RUN_LOG, SOURCE_SCHEMAS, Feeds, Run, list_runs
+from assaymill.sources.files import Folder
 from assaymill.sources.store import Layout, TableStore
 
 # Headed UTF-8 files in which quoted fields may hold commas, line breaks and doubled quotes.
@@ -26,16 +28,26 @@ CSV_DIALECT = {
 def read_csv_feed(spark: SparkSession, inbox: str, feed: str) -> DataFrame:
     """Read ``<inbox>/<feed>/load_id=<n>/*.csv`` as text; an empty field is null.
 
-    A file whose header differs from the declared columns, or ends differently than the others,
-    fails the read. Since a record may span lines, each file is read by one task: deliver a large
-    load as many files.
+    Each delivery may end its lines with LF or CRLF. A file whose header differs from the declared
+    columns, or ends differently than the rest of its delivery, fails the read. Since a record may
+    span lines, each file is read by one task: deliver a large load as many files.
     """
     folder = f"{inbox}/{feed}"
+    names = [name for name in Folder(spark, folder).names() if name.startswith("load_id=")]
+    deliveries = [f"{folder}/{name}" for name in names] or [folder]
+
     # Left to find the line ending itself, the parser would also rewrite it inside quoted fields.
-    header = spark.read.text(folder, lineSep="\n").first()
-    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
-    reader = spark.read.schema(SOURCE_SCHEMAS[feed]).options(**CSV_DIALECT)
-    return reader.csv(folder, enforceSchema=False, lineSep=line_end)
+    def line_end(delivery: str) -> str:
+        header = spark.read.text(delivery, lineSep="\n").first()
+        return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+    def read(end: str) -> DataFrame:
+        paths = [delivery for delivery, own in zip(deliveries, ends) if own == end]
+        reader = spark.read.schema(SOURCE_SCHEMAS[feed]).options(basePath=folder, **CSV_DIALECT)
+        return reader.csv(paths, enforceSchema=False, lineSep=end)
+
+    ends = in_parallel(spark, [partial(line_end, delivery) for delivery in deliveries])
+    return stack(map(read, sorted(set(ends))))
 
 
 def land_feeds(store: TableStore, inbox: str) -> dict[str, DataFrame]:

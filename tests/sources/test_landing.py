@@ -47,3 +47,11 @@ def test_new_loads_get_runs_in_order_and_old_runs_never_change(store, tmp_path):
     again, second = log_new_loads(store, now).runs
     assert again == first and first.started_at == now
     assert (second.load_id, second.started_at) == (10, now.replace(second=1))
+
+
+def test_deliveries_with_different_line_endings_land_together(store, tmp_path):
+    for feed, columns in FEED_COLUMNS.items():
+        for load_id, line_end in enumerate(["\n", "\r\n", "\n"]):
+            deliver_csv(tmp_path, feed, load_id, [("a\r\nb",) * len(columns)], line_end=line_end)
+    landed = land_feeds(store, str(tmp_path))["raw_orders"]
+    assert bag(landed) == bag(("a\r\nb",) * 4 + (load_id,) for load_id in range(3))
