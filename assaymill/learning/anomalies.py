@@ -21,32 +21,59 @@ MIN_BASELINE_DAYS = 7
 NORMAL_MAD = 0.6745
 
 
+def _undated_orders(orders: DataFrame) -> DataFrame:
+    """For each day with a load, its ``undated`` orders and the number ``usual`` for its size.
+
+    The usual share is the median of the preceding loads, or for the first load of the next ones.
+    """
+    loads = orders.groupBy(F.col("_loaded_at").cast("date").alias("order_date")).agg(
+        F.count("*").alias("delivered"), F.count_if(~F.col("is_dated")).alias("undated")
+    )
+    share, by_day = F.percentile(F.expr("undated / delivered"), 0.5), Window.orderBy("order_date")
+    usual = F.coalesce(
+        share.over(by_day.rowsBetween(-BASELINE_DAYS, -1)),
+        share.over(by_day.rowsBetween(1, BASELINE_DAYS)),
+    )
+    counts = loads.select("order_date", "undated", (usual * F.col("delivered")).alias("usual"))
+    return counts.where("undated > 0")
+
+
 def daily_metrics(tables: Tables) -> DataFrame:
-    """One row per past calendar day and metric: its ``amount`` and, for rates, rows ``judged``."""
+    """One row per day and metric: its ``amount``, and for rates the rows ``judged``.
+
+    Every order and line counts. An order whose time is unreadable or ahead is booked on its load's
+    day, as ``undated``. Days from today on are not ``finished``.
+    """
+    last_credible_day = F.date_add(moment(tables.today), tables.settings.future_tolerance_days)
+    is_dated = (F.col("order_date") <= last_credible_day).eqNullSafe(True)
+    orders = tables.labelled_orders.withColumn("is_dated", is_dated)
 
     def verdicts(labelled: DataFrame, noun: str) -> DataFrame:
         rejected = f"int({REASON} IS NOT NULL) AS rejected_{noun}"
         return labelled.selectExpr("order_date", f"1 AS {noun}", rejected)
 
     measured = [
-        verdicts(tables.labelled_orders, "orders"),
+        verdicts(orders.where("is_dated"), "orders"),
+        _undated_orders(orders),
         verdicts(tables.labelled_lines, "lines"),
         tables.fct_order_items.selectExpr("order_date", "line_amount AS revenue"),
     ]
-    yesterday = F.date_sub(moment(tables.today), 1)
-    is_finished = F.col("order_date").between(moment(tables.settings.calendar_start), yesterday)
-    busy_days = materialize(totals_side_by_side(measured, ["order_date"]).where(is_finished))
+    busy_days = materialize(totals_side_by_side(measured, ["order_date"]))
     # A day on which nothing arrived is the worst outage of all, so it needs a row too.
-    every_day = F.explode(F.sequence(F.min("order_date"), yesterday))
-    all_days = busy_days.select(every_day.alias("order_date"))
-    return totals_side_by_side([all_days, busy_days], ["order_date"]).selectExpr(
+    is_finished = F.col("order_date") < moment(tables.today)
+    every_day = F.explode(F.sequence(F.min("order_date"), moment(tables.today)))
+    past_days = busy_days.select(every_day.alias("order_date")).where(is_finished)
+    days = totals_side_by_side([past_days, busy_days], ["order_date"])
+    return days.withColumn("finished", is_finished).selectExpr(
         "order_date",
+        "finished",
         "stack(4,"
-        " 'order_count', double(orders), NULL,"
-        " 'revenue', double(revenue), NULL,"
-        " 'order_rejection_rate', double(rejected_orders), orders,"
-        " 'line_rejection_rate', double(rejected_lines), lines"
-        ") AS (metric, amount, judged)",
+        " 'order_count', double(orders), NULL, 0L, 0D,"
+        " 'revenue', double(revenue), NULL, 0L, 0D,"
+        " 'order_rejection_rate', double(rejected_orders + undated), orders + undated,"
+        " undated, usual,"
+        " 'line_rejection_rate', double(rejected_lines), lines, 0L, 0D"
+        ") AS (metric, amount, judged, undated, usual)",
     )
 
 
@@ -54,7 +81,7 @@ def flag_anomalies(metrics: DataFrame, threshold: float) -> DataFrame:
     """Score ``daily_metrics`` in robust standard deviations and flag those beyond ``threshold``.
 
     Volumes are flagged in both directions and rejection rates only when they rise. A day with too
-    short a past, or a rate without rows, has no score.
+    short a past, a rate without rows and the volume of an unfinished day have no score.
     """
     metric = Window.partitionBy("metric")
     weekday = Window.partitionBy("metric", F.weekday("order_date"))
@@ -68,15 +95,19 @@ def flag_anomalies(metrics: DataFrame, threshold: float) -> DataFrame:
         # The Anscombe transform gives counts the same spread, however large they are.
         return 2 * F.sqrt(F.col(amount) + 3 / 8)
 
-    weight = F.try_divide("amount", F.avg("amount").over(surrounding_week))
-    proportion = F.try_divide("amount", "exposure")
+    whole_day = F.expr("if(finished, amount, NULL)")
+    weight = F.try_divide(whole_day, F.avg(whole_day).over(surrounding_week))
+    exposure = F.coalesce("judged", F.when(F.col("finished"), median("weight").over(weekday)))
+    # Undated rows come with a load rather than with a day's trade, so they have their own norm.
+    dated = F.expr("exposure - undated")
+    proportion = F.try_divide(F.expr("amount - undated"), dated)
     has_norm = (F.count(proportion).over(baseline) >= MIN_BASELINE_DAYS) & F.expr("exposure > 0")
-    normal = F.when(has_norm, median(proportion).over(baseline) * F.col("exposure"))
+    normal = F.when(has_norm, median(proportion).over(baseline) * dated + F.col("usual"))
     usual_miss = median(F.expr("if(normal > 0, abs(miss), NULL)")).over(metric)
     score = F.col("miss") / F.greatest(usual_miss / NORMAL_MAD, F.lit(1.0))
     return (
         metrics.withColumn("weight", weight)
-        .withColumn("exposure", F.coalesce("judged", median("weight").over(weekday)))
+        .withColumn("exposure", exposure)
         .withColumn("normal", normal)
         .withColumn("miss", steadied("amount") - steadied("normal"))
         .withColumn("score", score)

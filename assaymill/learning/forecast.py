@@ -6,7 +6,7 @@ sales, so every window here holds at most one row per day.
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assaymill.functions.literals import moment
@@ -14,8 +14,9 @@ from assaymill.models.gold import calendar
 from assaymill.models.silver import CHANNELS
 from assaymill.models.tables import Tables
 
-# The days before the cutoff from which the pattern and trend, and the level, are learned.
-PATTERN_DAYS = 728
+# The pattern and the trend are learned from all days. A day this much older counts half as much.
+HALF_LIFE_DAYS = 365
+# The level is that of these last days before the cutoff.
 LEVEL_DAYS = 56
 # The trend is the median growth between weeks this far apart, which a busy season cannot bend.
 TREND_LAG_DAYS = 91
@@ -25,19 +26,26 @@ SPIKE_QUANTILE = 0.95
 PATTERN_PRIOR = 10
 
 
-def forecast_by_channel(series: DataFrame, cutoff: date) -> DataFrame:
+def forecast_by_channel(
+    series: DataFrame, cutoff: date, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """Add ``forecast_orders`` to a gapless daily ``order_count``, from days before ``cutoff``."""
     channel = Window.partitionBy("order_channel")
     weekday = Window.partitionBy("order_channel", F.weekday("order_date"))
     in_order = channel.orderBy("order_date")
     day = F.datediff("order_date", moment(cutoff))
+    weight = F.pow(F.lit(2.0), day / half_life_days)
+
+    def weighted_mean(name: str, over: WindowSpec) -> Column:
+        counted = F.sum(F.when(F.isnotnull(name), weight)).over(over)
+        return F.try_divide(F.sum(F.col(name) * weight).over(over), counted)
 
     has_opened = F.sum("order_count").over(in_order) > 0
     known = F.when((day < 0) & has_opened, F.col("order_count"))
     spike = F.percentile("known", SPIKE_QUANTILE).over(weekday)
     usual = F.when(F.isnotnull("known"), F.least("known", spike))
     prior = F.try_divide(F.lit(7 * PATTERN_PRIOR), F.count("usual").over(channel))
-    pattern = (F.avg("usual").over(weekday) + prior) / (F.avg("usual").over(channel) + prior)
+    pattern = (weighted_mean("usual", weekday) + prior) / (weighted_mean("usual", channel) + prior)
     growth = (F.col("week") - F.lag("week", TREND_LAG_DAYS).over(in_order)) / TREND_LAG_DAYS
 
     def recent_mean(value: Column) -> Column:
@@ -45,7 +53,8 @@ def forecast_by_channel(series: DataFrame, cutoff: date) -> DataFrame:
         return F.avg(F.when(is_recent, value)).over(channel)
 
     level = recent_mean(F.col("known")) / recent_mean(F.col("pattern"))
-    trend = F.zeroifnull(F.percentile("growth", 0.5).over(channel)) * (day - recent_mean(day))
+    slope = F.percentile("growth", 0.5, F.ceil(1000 * weight)).over(channel)
+    trend = F.zeroifnull(slope) * (day - recent_mean(day))
     forecast = F.greatest((level + trend) * F.col("pattern"), F.lit(0.0))
     return (
         series.withColumn("known", known)
@@ -56,15 +65,20 @@ def forecast_by_channel(series: DataFrame, cutoff: date) -> DataFrame:
 
 
 def forecast_daily_orders(
-    spark: SparkSession, folder: str, test_days: int = 28, horizon_days: int = 28
+    spark: SparkSession,
+    folder: str,
+    test_days: int = 28,
+    horizon_days: int = 28,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Forecast orders per channel from today on, with a backtest on the days before today.
 
     Nothing from the test days informs the forecast, so ``actual_orders`` shows its true error.
     """
-    tables = Tables.open(spark, folder)
+    tables = Tables.open(spark, folder).keep("fct_daily_sales")
     cutoff = tables.today - timedelta(test_days)
-    first, last = cutoff - timedelta(PATTERN_DAYS), tables.today + timedelta(horizon_days - 1)
+    (opened,) = tables.fct_daily_sales.agg(F.min("order_date")).first()
+    first, last = min(opened or cutoff, cutoff), tables.today + timedelta(horizon_days - 1)
     grid = calendar(spark, first, last, tables.today).select(
         F.col("date_key").alias("order_date"),
         F.explode(F.lit(list(CHANNELS))).alias("order_channel"),
@@ -73,7 +87,7 @@ def forecast_daily_orders(
     series = grid.join(sales, grid.columns, "left").fillna({"order_count": 0})
     actual = F.when(F.col("order_date") < moment(tables.today), F.col("order_count"))
     return (
-        forecast_by_channel(series, cutoff)
+        forecast_by_channel(series, cutoff, half_life_days)
         .where(F.col("order_date") >= moment(cutoff))
         .select(*grid.columns, actual.alias("actual_orders"), "forecast_orders")
     )

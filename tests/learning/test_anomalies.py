@@ -1,8 +1,10 @@
 from datetime import date, timedelta
 
 import numpy as np
+import pytest
 
-from assaymill.learning.anomalies import detect_feed_anomalies
+from assaymill import Tables
+from assaymill.learning.anomalies import daily_metrics, detect_feed_anomalies
 from tests.shop import basket, customer, order, product, run
 from tests.support import write_sources
 
@@ -43,3 +45,27 @@ def test_incidents_are_flagged_but_growth_and_weekends_are_not(spark, tmp_path):
 
 def test_a_shop_too_quiet_to_have_a_norm_raises_no_alarm(spark, awkward_shop):
     assert detect_feed_anomalies(spark, awkward_shop).where("is_anomaly").isEmpty()
+
+
+def test_every_order_is_counted_whatever_its_date(spark, awkward_shop):
+    tables = Tables.open(spark, awkward_shop)
+    rates = daily_metrics(tables).where("metric = 'order_rejection_rate'")
+    expected = tables.labelled_orders.selectExpr("count(dq_failure_reason)", "count(*)")
+    assert rates.selectExpr("sum(amount)", "sum(judged)").first() == expected.first()
+
+
+@pytest.mark.parametrize("broken_time", ["yesterday", "2099-01-01"])
+def test_a_burst_of_broken_times_is_flagged_but_the_usual_few_are_not(spark, tmp_path, broken_time):
+    rows = [(day // 10, str(START + timedelta(day))) for day in range(60) for _ in range(100)]
+    rows += [(load, broken_time) for load in range(6) for _ in range(120 if load in (2, 5) else 20)]
+    shop = {
+        "load_runs": [run(load, str(START + timedelta(10 * load + 10))) for load in range(6)],
+        "raw_customers": [customer(0, "1")],
+        "raw_products": [product(0, "1")],
+        "raw_orders": [order(load, str(key), time) for key, (load, time) in enumerate(rows)],
+    }
+    flagged = detect_feed_anomalies(spark, write_sources(tmp_path, shop)).where("is_anomaly")
+    assert {((row.order_date - START).days, row.metric) for row in flagged.collect()} == {
+        (30, "order_rejection_rate"),
+        (60, "order_rejection_rate"),
+    }

@@ -4,7 +4,8 @@ import pytest
 
 from assaymill.definitions import definition
 from assaymill.learning.forecast import forecast_by_channel, forecast_daily_orders
-from tests.support import frame, run_sql
+from tests.shop import customer, order, product, run
+from tests.support import frame, run_sql, write_sources
 
 CUTOFF = date(2025, 1, 6)
 
@@ -51,3 +52,16 @@ def test_the_backtest_holds_up_against_the_recent_mean(spark, data_dir, size, al
     error = sum(abs(row.actual_orders - row.forecast_orders) for row in tested)
     baseline = sum(abs(row.actual_orders - recent_mean(row.order_channel)) for row in tested)
     assert error < allowance * baseline
+
+
+def test_a_pattern_seen_only_three_years_ago_still_counts_a_little(spark, tmp_path):
+    days = [day for day in range(-1200, 0) for _ in range(9 if day < -800 and day % 7 == 0 else 1)]
+    shop = {
+        "load_runs": [run(1, str(CUTOFF + timedelta(28)))],
+        "raw_customers": [customer(1, "1")],
+        "raw_products": [product(1, "1")],
+        "raw_orders": [order(1, str(n), str(CUTOFF + timedelta(d))) for n, d in enumerate(days)],
+    }
+    result = forecast_daily_orders(spark, write_sources(tmp_path, shop))
+    busy, quiet = result.where("order_channel = 'web'").orderBy("order_date").take(2)
+    assert 1.5 < busy.forecast_orders / quiet.forecast_orders < 2.5
