@@ -1,6 +1,7 @@
 """Dirty retail feeds in, a checked star schema out, on Spark."""
 
 from assaymill.models.tables import Tables
+from assaymill.plans.catalog import Target
 from assaymill.plans.warehouse import Warehouse
 from assaymill.quality.checks import Expect
 from assaymill.session import start_session
@@ -8,4 +9,13 @@ from assaymill.settings import Settings
 from assaymill.sources.feeds import Feeds
 from assaymill.sources.store import TableStore
 
-__all__ = ["Expect", "Feeds", "Settings", "TableStore", "Tables", "Warehouse", "start_session"]
+__all__ = [
+    "Expect",
+    "Feeds",
+    "Settings",
+    "TableStore",
+    "Tables",
+    "Target",
+    "Warehouse",
+    "start_session",
+]

@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from assaymill.learning import anomalies, categories, forecast, segments
 from assaymill.models.lineage import MODELS
 from assaymill.plans.build import BuildResult
+from assaymill.plans.catalog import PRODUCTION, Target
 from assaymill.plans.check_reports import spans_tables
 from assaymill.plans.warehouse import Warehouse, every_check
 from assaymill.quality import findings
 from assaymill.quality.checks import ERROR, PASS
 from assaymill.quality.runner import Verdict, worst_status
-from assaymill.reports import audits, duplicates, estimates, sales, trend, upkeep
+from assaymill.reports import audits, bridge, duplicates, estimates, sales, trend, upkeep
 from assaymill.session import start_session
 from assaymill.settings import Settings
 from assaymill.sources.feeds import Feeds
@@ -31,7 +32,7 @@ from assaymill.sources.landing import land_feeds, log_new_loads
 from assaymill.sources.store import MissingTable, TableStore
 
 REPORT_MODULES = (
-    *(findings, audits, duplicates, estimates, sales, trend, upkeep),
+    *(findings, audits, bridge, duplicates, estimates, sales, trend, upkeep),
     *(anomalies, categories, forecast, segments),
 )
 SETTING_READERS = {
@@ -40,6 +41,7 @@ SETTING_READERS = {
     Decimal: Decimal,
     date: date.fromisoformat,
     datetime | None: datetime.fromisoformat,
+    tuple[str, ...]: lambda text: tuple(text.split(",")),
 }
 
 
@@ -87,13 +89,20 @@ def _parser() -> argparse.ArgumentParser:
 
     command(land).add_argument("inbox", help="holds <feed>/load_id=<n>/*.csv")
     command(build, feeds=True, gate=True).add_argument("--select", nargs="+", **selection)
-    command(load, feeds=True, gate=True).add_argument("--full-refresh", action="store_true")
+    loading = command(load, feeds=True, gate=True)
+    loading.add_argument("--full-refresh", action="store_true")
+    loading.add_argument("--select", nargs="+", default=(), **selection)
+    loading.add_argument("--only", action="store_true", help="leave the dependants as they are")
     command(reprice, feeds=True)
+    command(withdraw).add_argument("--max-rejected-pct", type=float)
+    publishing = command(publish)
+    publishing.add_argument("--target", default=PRODUCTION)
+    publishing.add_argument("--sandbox", default="", help="prefixes the schemas of other targets")
     command(rebuild, gate=True).add_argument("select", nargs="+", **selection)
     checking = command(check)
     checking.add_argument("--select", nargs="+", **selection)
     checking.add_argument("--cross-table", action="store_true")
-    reporting = command(report)
+    reporting = command(report, feeds=True)
     reporting.add_argument("name", choices=sorted(reports()), metavar="NAME", help="%(choices)s")
     reporting.add_argument("--output", help="a new folder for all rows as Parquet")
     return parser
@@ -138,8 +147,12 @@ def build(warehouse: Warehouse, options: argparse.Namespace) -> int:
 def load(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Apply and check every load that has not finished: the job to schedule."""
     feeds, checking = _feeds(warehouse, options), {"checks": every_check, "gated": options.gated}
+    selecting = {"selection": options.select, "dependants": not options.only}
     if options.full_refresh:
-        results = [warehouse.apply_load(feeds, feeds.runs[-1], full_refresh=True, **checking)]
+        results = [warehouse.apply_load(feeds, feeds.runs[-1], True, **checking, **selecting)]
+    elif options.select:
+        waiting = sorted(set(feeds.runs).difference(warehouse.finished_runs()))
+        results = [warehouse.apply_load(feeds, run, **checking, **selecting) for run in waiting[:1]]
     else:
         results = warehouse.catch_up(feeds, **checking)
     if not results:
@@ -148,12 +161,24 @@ def load(warehouse: Warehouse, options: argparse.Namespace) -> int:
 
 
 def reprice(warehouse: Warehouse, options: argparse.Namespace) -> int:
-    """Apply the latest catalog extract alone."""
+    """Apply the waiting catalog extracts alone."""
     feeds = _feeds(warehouse, options)
     latest = max(feeds.runs_delivering("raw_products") or feeds.runs)
     return _show_results([warehouse.apply_catalog(feeds, latest, checks=every_check)])
 
 
+def withdraw(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """Undo the applied catalog extracts in which too many rows were rejected."""
+    print("withdrawn:", *warehouse.withdraw_bad_extracts(options.max_rejected_pct) or ["none"])
+    return 0
+
+
+def publish(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """Give the tables lasting names in the catalog, which later runs keep up to date."""
+    warehouse.publish(Target(options.target, options.sandbox))
+    return 0
+
+
 def rebuild(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Rebuild tables and their dependants from what is stored upstream."""
     result = warehouse.rebuild(*options.select, checks=every_check, gated=options.gated)
@@ -175,6 +200,8 @@ def report(warehouse: Warehouse, options: argparse.Namespace) -> int:
         function = partial(function, settings=warehouse.settings)
     elif options.set:
         raise ValueError(f"{options.name} takes no settings")
+    if options.feeds:
+        warehouse.remember_feeds(_feeds(warehouse, options).folder)
     rows = function(warehouse.store.spark, options.location)
     if options.output:
         rows.write.parquet(options.output)

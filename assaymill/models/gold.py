@@ -1,6 +1,5 @@
 """Gold: the star schema that dashboards read."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -80,11 +79,11 @@ def calendar(spark: SparkSession, first: date, last: date, today: date) -> DataF
 
 
 def _versions_at_order_time(
-    lines: DataFrame, dim_products: DataFrame, most_versions: int | None, salt_by: Sequence[str]
+    lines: DataFrame, dim_products: DataFrame, most_versions: int | None
 ) -> DataFrame:
     versions = dim_products.drop("product_name", "is_current")
     slim_lines = lines.drop(*silver.LOAD_COLUMNS)
-    return join_as_of(slim_lines, versions, "product_id", "order_ts", most_versions, salt_by)
+    return join_as_of(slim_lines, versions, "product_id", "order_ts", most_versions)
 
 
 def line_keys() -> dict[str, Column]:
@@ -112,13 +111,13 @@ def _as_fact(matched_lines: DataFrame) -> DataFrame:
 def fact_from_lines(
     labelled_lines: DataFrame, dim_products: DataFrame, most_versions: int | None = None
 ) -> DataFrame:
-    """Each accepted line of a stored table, valued at the version in force when it was ordered.
+    """Each accepted line, valued at the version in force when it was ordered.
 
     A line is identified by its position, since a product may repeat in an order. A known bound
     on the ``most_versions`` of one product saves measuring it.
     """
     lines = accepted(labelled_lines)
-    return _as_fact(_versions_at_order_time(lines, dim_products, most_versions, silver.LINE_KEY))
+    return _as_fact(_versions_at_order_time(lines, dim_products, most_versions))
 
 
 def fact_from_orders(
@@ -131,15 +130,33 @@ def fact_from_orders(
     in_catalog = F.bool_or("is_current").over(Window.partitionBy("product_id"))
     versions = dim_products.withColumn("product_known", in_catalog)
     lines = silver.order_lines(labelled_orders)
-    matched = _versions_at_order_time(lines, versions, most_versions, salt_by=())
+    matched = _versions_at_order_time(lines, versions, most_versions)
     return _as_fact(accepted(label_failures(matched, silver.LINE_FAULTS)))
 
 
+def order_totals(fct_order_items: DataFrame, *by: str) -> DataFrame:
+    """The ``lines``, ``quantity`` and ``line_amount`` of each order, split by further columns.
+
+    Spark repeats its input for each distinct count, so take those from here and not from lines.
+    """
+    return fct_order_items.groupBy("order_id", "customer_id", *by).agg(
+        F.count("*").alias("lines"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("line_amount").alias("line_amount"),
+    )
+
+
 def daily_sales(fct_order_items: DataFrame) -> DataFrame:
     """Orders, lines, customers, units and revenue per day and channel."""
-    totals = fct_order_items.groupBy("order_date", "order_channel").agg(
+    by = ("order_date", "order_channel", "promo_applied")
+    return daily_sales_of_orders(order_totals(fct_order_items, *by))
+
+
+def daily_sales_of_orders(orders: DataFrame) -> DataFrame:
+    """The same from ``order_totals`` by day, channel and promotion."""
+    totals = orders.groupBy("order_date", "order_channel").agg(
         F.count_distinct("order_id").alias("order_count"),
-        F.count("*").alias("line_count"),
+        F.sum("lines").alias("line_count"),
         F.count_distinct("customer_id").alias("customer_count"),
         F.sum("quantity").alias("units_sold"),
         money_total("line_amount").alias("gross_revenue"),

@@ -1,13 +1,15 @@
-"""Merging into the two tables that are too large to rebuild on every run."""
+"""Merging into the tables that are too large to rebuild on every run."""
 
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaymill.models import bronze
+from assaymill.models import bronze, silver
 from assaymill.models.layouts import UNDATED, layout_of, period
-from assaymill.operators.merge import stage_merge, within_lookback
+from assaymill.models.views import CURRENT_ORDERS
+from assaymill.operators.merge import merge_into, within_lookback
 from assaymill.settings import Settings
 from assaymill.sources.store import TableStore
 
@@ -29,7 +31,7 @@ def merge_order_versions(
 
     The incoming row wins. If loads may arrive in ``any_order``, that of the later load does.
     """
-    staged = stage_merge(
+    return merge_into(
         store,
         "bronze_orders",
         versions,
@@ -38,8 +40,6 @@ def merge_order_versions(
         rank=bronze.REPLAY_RANK if any_order else None,
         homes=[period("order_ts", settings), F.lit(UNDATED)],
     )
-    store.publish(staged.version)
-    return store.read_version(staged.version)
 
 
 def merge_recent_orders(store: TableStore, delivery: DataFrame, settings: Settings) -> DataFrame:
@@ -49,14 +49,29 @@ def merge_recent_orders(store: TableStore, delivery: DataFrame, settings: Settin
     return merge_order_versions(store, recent, settings)
 
 
-def merge_recent_lines(store: TableStore, candidates: DataFrame, settings: Settings) -> DataFrame:
+def merge_current_orders(store: TableStore, delivered: DataFrame, settings: Settings) -> DataFrame:
+    """Unpack the order rows of one whole load, and store those that are their order's newest.
+
+    Versions of different loads never tie on their load time, so the payload text, which breaks
+    ties within a load, need not be stored.
+    """
+    newest = silver.unpack_newest(delivered).selectExpr(*silver.UNPACKED_COLUMNS)
+    layout, rank = layout_of(CURRENT_ORDERS, settings), ["order_ts", "_loaded_at"]
+    return merge_into(store, CURRENT_ORDERS, newest, ["order_id"], layout, rank)
+
+
+def merge_recent_lines(
+    store: TableStore, lines_since: Callable[[date | None], DataFrame], settings: Settings
+) -> DataFrame:
     """Upsert the fact lines within the lookback and return the stored fact.
 
+    ``lines_since`` gives at least the lines from a day on, so older orders need not be read.
     Nothing is deleted: a line that a correction dropped stays until the next full refresh.
     """
     mark = high_water_mark(store, "fct_order_items", "order_date")
-    recent = within_lookback(candidates, "order_date", mark, settings.fact_lookback_days)
+    days = settings.fact_lookback_days
+    candidates = lines_since(mark and date.fromordinal(max(mark.toordinal() - days, 1)))
+    recent = within_lookback(candidates, "order_date", mark, days, keep_timeless=False)
+    # The hashed line key follows from these two numbers, which are far cheaper to search.
     layout = layout_of("fct_order_items", settings)
-    staged = stage_merge(store, "fct_order_items", recent, ["order_item_key"], layout)
-    store.publish(staged.version)
-    return store.read_version(staged.version)
+    return merge_into(store, "fct_order_items", recent, silver.LINE_KEY, layout)

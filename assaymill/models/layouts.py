@@ -1,11 +1,13 @@
 """How the tables that change piece by piece are partitioned."""
 
+from collections.abc import Iterable
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from assaymill.functions.documents import parse_document
 from assaymill.models.gold import line_keys
 from assaymill.settings import Settings
 from assaymill.sources.store import Layout
@@ -22,6 +24,11 @@ def period(time: str, settings: Settings) -> Column:
     return F.coalesce(name, F.lit(UNDATED))
 
 
+def periods_since(names: Iterable[str], day: date | None) -> list[str]:
+    """Those of the named partitions that can hold ``day`` or a later one; all without a day."""
+    return [name for name in names if not day or name == UNDATED or name >= str(day)[: len(name)]]
+
+
 def load_partition(loaded_at: datetime) -> str:
     """The partition that ``by_load`` gives to the rows of one load."""
     return f"{loaded_at:%Y%m%d%H%M%S}" + f"{loaded_at:%f}".rstrip("0")
@@ -39,20 +46,21 @@ def by_period(time: str, settings: Settings, credible: str = "true") -> Layout:
     return Layout(f"{settings.partition_grain} of {time}", dated.otherwise(UNDATED))
 
 
-def by_customer(settings: Settings) -> Layout:
-    """Evenly sized partitions by customer id."""
-    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(settings.customer_buckets))
-    return Layout(f"{settings.customer_buckets} customer buckets", bucket.cast("string"))
-
-
 def layout_of(table: str, settings: Settings) -> Layout | None:
     """The layout of a stored table; none for tables that are always replaced whole."""
     match table:
         case "bronze_customers" | "bronze_products":
             return by_load()
-        case "bronze_orders":
+        case "current_orders":
             return by_period("order_ts", settings, credible="order_ts <= _loaded_at")
+        case "bronze_orders":
+            parsed = {"payload": parse_document("payload_text")}
+            return replace(layout_of("current_orders", settings), derived=parsed)
         case "fct_order_items":
-            periods = by_period("order_date", settings)
-            return replace(periods, cluster_by=("order_date", "order_id"), derived=line_keys())
+            return replace(
+                by_period("order_date", settings),
+                cluster_by=("order_date", "order_id"),
+                derived=line_keys(),
+                period=("order_date", settings.partition_grain),
+            )
     return None

@@ -11,7 +11,7 @@ class Model:
     Attributes:
         needs: Tables that must be sound before this one is built.
         after: Tables whose rows it reads even if their checks failed.
-        view_of: For a silver view, the stored table of labelled rows that it filters.
+        view_of: For a silver view, the table of labelled rows that it filters.
     """
 
     layer: str

@@ -5,6 +5,7 @@ Those that store their table write it at ``location``, by default a new folder u
 """
 
 from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,15 +15,20 @@ from assaymill.functions.countries import country_code, country_spelling
 from assaymill.functions.literals import moment
 from assaymill.models import bronze, silver, snapshot
 from assaymill.models.incremental import (
+    merge_current_orders,
     merge_order_versions,
     merge_recent_lines,
     merge_recent_orders,
 )
+from assaymill.models.layouts import periods_since
 from assaymill.models.tables import Tables
+from assaymill.models.views import CURRENT_ORDERS
 from assaymill.operators.gate import REASON
 from assaymill.operators.history import as_windows, continue_history
-from assaymill.operators.intervals import coverage_gaps, join_as_of
+from assaymill.operators.intervals import coverage_gaps, join_as_of, overlapping_pairs
 from assaymill.operators.stack import totals_side_by_side
+from assaymill.quality.checks import Expect, Relations
+from assaymill.quality.runner import enforce
 from assaymill.session import in_parallel
 from assaymill.settings import DEFAULTS, Settings
 from assaymill.sources.feeds import Feeds, open_source
@@ -163,6 +169,26 @@ def snapshot_onto_history(
     return TableStore(spark, location).replace("continued_product_history", continued)
 
 
+def repair_inherited_history(
+    spark: SparkSession, folder: str, location: str | None = None
+) -> DataFrame:
+    """Resolve the overlaps of the inherited history, so that pricing by it doubles no line.
+
+    Where versions overlap, the later start wins, then the greater id. The repaired history is
+    stored once it is seen to be free of overlaps, and the versions that never win apart from it.
+    """
+    history = snapshot.inherited_history(open_source(spark, folder)("legacy_product_versions"))
+    resolved, store = materialize(snapshot.repair_inherited(history)), TableStore(spark, location)
+    table, in_force = "repaired_product_history", F.isnotnull("valid_from")
+
+    def overlaps(tables: Relations) -> DataFrame:
+        return overlapping_pairs(as_windows(tables[table]), "product_id", "version_id")
+
+    no_overlap = Expect(table).assertion("no_overlap", overlaps)
+    repaired = store.replace(table, enforce(resolved.where(in_force), [no_overlap]))
+    return repaired.union(store.replace("discarded_product_versions", resolved.where(~in_force)))
+
+
 def join_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
     """Price the lines by the inherited history; ``match_count`` shows what its overlaps double."""
     return Tables.open(spark, folder).lines_at_inherited_prices.select(
@@ -219,20 +245,19 @@ def fct_order_items_incremental(
 ) -> DataFrame:
     """Keep a stored fact current run by run, merging the lines within the lookback."""
     feeds, store = Feeds.open(spark, folder), TableStore(spark, location)
-    known = None
+
+    def lines_since(tables: Tables, day: date | None) -> DataFrame:
+        recent = periods_since(store.partitions(CURRENT_ORDERS), day)
+        tables.pin(CURRENT_ORDERS, store.read(CURRENT_ORDERS, recent))
+        return tables.fct_order_items
+
     for run in feeds.runs:
         tables = Tables(feeds.as_of(run), settings)
-        if known is not None:
-            tables.continue_orders(known)
+        merge_orders = partial(merge_current_orders, store, tables.delivered_orders, settings)
+        keep_masters = partial(tables.keep, "labelled_customers", "dim_products")
         with scratch_scope(spark):
-            known, _ = in_parallel(
-                spark,
-                [
-                    partial(tables.save, "labelled_orders", store),
-                    partial(tables.keep, "dim_products"),
-                ],
-            )
-            merge_recent_lines(store, tables.fct_order_items, settings)
+            in_parallel(spark, [merge_orders, keep_masters])
+            merge_recent_lines(store, partial(lines_since, tables), settings)
     return store.read("fct_order_items")
 
 

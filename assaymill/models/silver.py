@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.functions.countries import country_code
-from assaymill.functions.documents import length_at, scalar_at, text_at
+from assaymill.functions.documents import length_at, numbers_as_text, scalar_at, text_at
 from assaymill.functions.literals import moment
 from assaymill.functions.parsing import to_whole_number
-from assaymill.functions.reuse import reusable
+from assaymill.functions.reuse import once, reusable
 from assaymill.functions.text import (
     blank_as_null,
     conform,
@@ -104,7 +104,13 @@ LINE_KEY = ("order_id", "line_number")
 LINE_COLUMNS = (*LINE_KEY, "product_id", "quantity", "order_ts")
 LOAD_COLUMNS = ("_loaded_at", "_batch_id")
 # All that is needed of an order to label it again without its payload.
-UNPACKED_COLUMNS = (*ORDER_COLUMNS, *LOAD_COLUMNS, "items", "payload_ok")
+UNPACKED_SCHEMA = (
+    "order_id bigint, customer_id bigint, order_ts timestamp_ntz, order_date date,"
+    " order_channel string, order_device string, promo_applied boolean, promo_code string,"
+    " payload_item_count int, _loaded_at timestamp_ntz, _batch_id string,"
+    " items array<struct<product_id:bigint,quantity:bigint>>, payload_ok boolean"
+)
+UNPACKED_COLUMNS = tuple(column.split()[0] for column in UNPACKED_SCHEMA.split(", "))
 
 # For each kind of record in the quarantine, the labelled table it comes from and its key.
 ENTITIES = {
@@ -166,9 +172,18 @@ def sent_promo_code() -> Column:
 @reusable
 def sent_items() -> Column:
     """The lines of a bronze order as typed ``product_id`` and ``quantity``; null if no array."""
-    items = F.try_variant_get("payload", "$.items", "array<struct<product_id:string,qty:string>>")
+
+    def read(payload: Column | str) -> Column:
+        return F.try_variant_get(payload, "$.items", "array<struct<product_id:string,qty:string>>")
+
+    def exactly(items: Column) -> Column:
+        # A number that went through floating point shows a decimal point, as few others do.
+        suspect = F.concat_ws("", items.product_id, items.qty).contains(".")
+        as_sent = read(F.try_parse_json(numbers_as_text("payload_text")))
+        return F.when(suspect, as_sent).otherwise(items)
+
     return F.transform(
-        items,
+        once(read("payload"), exactly),
         lambda item: F.struct(
             to_whole_number(item.product_id).alias("product_id"),
             to_whole_number(item.qty).alias("quantity"),
@@ -207,13 +222,20 @@ def unpack_orders(versions: DataFrame) -> DataFrame:
     return fields.drop("payload").withColumn("promo_applied", backed_by_code)
 
 
+def unpack_newest(versions: DataFrame) -> DataFrame:
+    """Each order's newest version, unpacked. A parsed payload never goes through the shuffle."""
+    if "payload" in versions.columns:
+        return newest_orders(unpack_orders(versions))
+    return unpack_orders(newest_orders(versions))
+
+
 def advance_orders(known: DataFrame, delivered: DataFrame) -> DataFrame:
     """Each order's newest version unpacked, given those ``known`` before one more whole load.
 
     Only the load's own payloads are read. Versions of different loads never tie on their load
     time, so the payload text, which breaks ties within a load, is not needed to compare them.
     """
-    versions = [known, unpack_orders(newest_orders(delivered))]
+    versions = [known, unpack_newest(delivered)]
     unpacked = stack(rows.selectExpr(*UNPACKED_COLUMNS) for rows in versions)
     return keep_greatest(unpacked, ["order_id"], ["order_ts", "_loaded_at"])
 
@@ -257,12 +279,10 @@ def order_lines(labelled_orders: DataFrame) -> DataFrame:
     return expand_lines(accepted(labelled_orders).selectExpr(*ORDER_HEADER, *LOAD_COLUMNS, "items"))
 
 
-def label_lines(
-    labelled_orders: DataFrame, silver_products: DataFrame, orders_are_stored: bool = False
-) -> DataFrame:
+def label_lines(labelled_orders: DataFrame, silver_products: DataFrame) -> DataFrame:
     """The lines of accepted orders, labelled against the current catalog."""
-    lines, salt_by = order_lines(labelled_orders), LINE_KEY if orders_are_stored else ()
-    matched = flag_matches(lines, silver_products, "product_id", "product_known", salt_by)
+    lines = order_lines(labelled_orders)
+    matched = flag_matches(lines, silver_products, "product_id", "product_known")
     return label_failures(matched, LINE_FAULTS).drop("product_known")
 
 

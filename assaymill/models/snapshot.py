@@ -4,19 +4,21 @@ A change takes effect when its extract is loaded. The feed's own ``updated_at``
 it misses some edits and moves without any.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
+from typing import Literal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaymill.functions.keys import surrogate_key
 from assaymill.functions.literals import moment
-from assaymill.functions.money import line_amount
+from assaymill.functions.money import line_amount, percentage
 from assaymill.functions.parsing import to_whole_number
-from assaymill.operators.gate import accepted
+from assaymill.operators.gate import REASON, accepted
 from assaymill.operators.history import as_windows, continue_history, versions_from_extracts
 from assaymill.operators.intervals import join_as_of
+from assaymill.operators.precedence import winning_periods
 from assaymill.sources.scratch import materialize
 from assaymill.sources.store import Layout, TableStore
 
@@ -52,29 +54,58 @@ def from_extracts(labelled_products: DataFrame, times: Sequence[datetime]) -> Da
     return _as_snapshot(_versions(labelled_products, times))
 
 
+def recorded_extracts(store: TableStore, state: Literal["applied", "withdrawn"]) -> list[datetime]:
+    """The load times of the extracts that the stored history has applied, or has withdrawn."""
+    return [datetime.fromisoformat(time) for time in store.notes(TABLE).get(state, ())]
+
+
+def save(
+    store: TableStore,
+    versions: DataFrame,
+    applied: Iterable[datetime],
+    withdrawn: Iterable[datetime] = (),
+    replacing: Sequence[str] | None = None,
+) -> DataFrame:
+    """Store versions, and in the same step which extracts the history then reflects.
+
+    Closed versions are partitioned by when they closed, so that later extracts leave them alone.
+    """
+    closed_at = F.regexp_replace(F.col("scd_valid_to").cast("string"), r"\D", "")
+    layout = Layout("closing time", F.coalesce(closed_at, F.lit(OPEN_PARTITION)))
+    notes = {"applied": sorted(map(str, applied)), "withdrawn": sorted(map(str, withdrawn))}
+    return store.replace(TABLE, versions, layout, replacing, notes=notes)
+
+
 def extend_stored(
     store: TableStore, labelled_products: DataFrame, times: Sequence[datetime]
 ) -> DataFrame:
     """Apply the extracts loaded at ``times`` to the stored history and return all of it.
 
-    Extracts up to the last recorded change are skipped, so applying one again is harmless. Closed
-    versions are partitioned by when they closed and never rewritten.
+    Extracts that were applied or withdrawn before are passed over. One that is older than an
+    applied one is refused, since the history can only grow at its end.
     """
-    closed_at = F.regexp_replace(F.col("scd_valid_to").cast("string"), r"\D", "")
-    layout = Layout("closing time", F.coalesce(closed_at, F.lit(OPEN_PARTITION)))
     if not store.exists(TABLE):
-        return store.replace(TABLE, from_extracts(labelled_products, times), layout)
+        return save(store, from_extracts(labelled_products, times), times)
 
-    stored = store.read(TABLE)
-    (last_change,) = stored.selectExpr("max(greatest(scd_valid_from, scd_valid_to))").first()
-    unseen = [time for time in times if last_change is None or time > last_change]
+    applied, withdrawn = recorded_extracts(store, "applied"), recorded_extracts(store, "withdrawn")
+    unseen = sorted(set(times).difference(applied, withdrawn))
     if not unseen:
-        return stored
+        return store.read(TABLE)
+    if applied and unseen[0] < applied[-1]:
+        raise ValueError(f"the extract of {unseen[0]} came after that of {applied[-1]} was applied")
 
-    fresh = _versions(labelled_products.where(F.col("_loaded_at") >= moment(unseen[0])), unseen)
+    is_unseen = F.col("_loaded_at").isin(*map(moment, unseen))
+    fresh = _versions(labelled_products.where(is_unseen), unseen)
     still_open = as_history(store.read(TABLE, [OPEN_PARTITION]))
     continued = continue_history(still_open, fresh, "product_id", TRACKED, unseen[0])
-    return store.replace(TABLE, _as_snapshot(continued), layout, replacing=[OPEN_PARTITION])
+    return save(store, _as_snapshot(continued), applied + unseen, withdrawn, [OPEN_PARTITION])
+
+
+def extracts_rejected_over(labelled_products: DataFrame, max_pct: float) -> list[datetime]:
+    """The load times of the extracts in which more than this percentage of rows is rejected."""
+    rate = percentage(F.count(REASON), F.count("*")).alias("rate")
+    rates = labelled_products.groupBy("_loaded_at").agg(rate)
+    return sorted(time for time, _ in rates.where(F.col("rate") > max_pct).collect())
 
 
 def changes(snapshot: DataFrame) -> DataFrame:
@@ -126,3 +157,23 @@ def price_by_inherited_history(lines: DataFrame, history: DataFrame) -> DataFram
     prices = windows.select("product_id", "version_id", "unit_price", "valid_from", "valid_to")
     matched = join_as_of(lines, materialize(prices), "product_id", "order_ts")
     return matched.withColumn("line_amount", line_amount("quantity", "unit_price"))
+
+
+def repair_inherited(history: DataFrame) -> DataFrame:
+    """The inherited versions cut to the periods in which each is its product's latest start.
+
+    ``action`` is ``kept`` or ``trimmed``. A version that is never in force has no times, and its
+    action says why: ``unreadable_id``, ``empty_window`` or ``superseded``.
+    """
+    won = winning_periods(history, "product_id", "version_id")
+    won = won.selectExpr("version_id", "valid_from AS won_from", "valid_to AS won_to")
+    return history.join(won, "version_id", "left").selectExpr(
+        "version_id",
+        "product_id",
+        *TRACKED,
+        "won_from AS valid_from",
+        "won_to AS valid_to",
+        "CASE WHEN won_from = valid_from AND won_to <=> valid_to THEN 'kept'"
+        " WHEN won_from IS NOT NULL THEN 'trimmed' WHEN product_id IS NULL THEN 'unreadable_id'"
+        " WHEN valid_to <= valid_from THEN 'empty_window' ELSE 'superseded' END AS action",
+    )

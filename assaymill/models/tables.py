@@ -1,6 +1,6 @@
 """All tables of the warehouse as lazy DataFrames, wired to each other."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import cached_property, partial
@@ -9,17 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaymill.functions.literals import moment
-from assaymill.models import bronze, gold, health, silver, snapshot
+from assaymill.models import bronze, gold, health, silver, snapshot, views
 from assaymill.models.layouts import layout_of
 from assaymill.models.lineage import MODELS, stored_name
 from assaymill.operators.gate import accepted
 from assaymill.session import in_parallel
 from assaymill.settings import DEFAULTS, Settings
-from assaymill.sources.feeds import Feeds, Run, list_runs
+from assaymill.sources.feeds import Feeds, Run, list_runs, open_source
 from assaymill.sources.scratch import materialize
 from assaymill.sources.store import TableStore
 
-# The stored log of the loads that a warehouse has seen, and whether each has ``finished``.
+# The stored log of the loads that a warehouse has seen, and whether each has ``finished``. Its
+# notes say where the feeds lie.
 LOAD_PROGRESS = "load_progress"
 
 
@@ -29,13 +30,18 @@ class Tables:
     A table is derived from those upstream of it when it is first used, so a query is one Spark
     plan over the feeds. Pinning a table to stored rows, by ``pin``, ``save`` or ``keep``, makes
     every table that is derived afterwards read those rows. Pin upstream tables first.
+
+    Catalog extracts that were loaded at a ``withdrawn`` time stay in bronze but go no further.
     """
 
-    def __init__(self, feeds: Feeds, settings: Settings = DEFAULTS):
+    def __init__(
+        self, feeds: Feeds, settings: Settings = DEFAULTS, withdrawn: Collection[datetime] = ()
+    ):
         if not feeds.runs:
             raise ValueError("the run log is empty, so there is nothing to load")
         self.feeds = feeds
         self.settings = settings
+        self.withdrawn = withdrawn
         self.spark = feeds.spark
         self.runs = feeds.runs
         self.now = settings.run_time or self.runs[-1].started_at
@@ -48,7 +54,9 @@ class Tables:
     ) -> "Tables":
         """Read a warehouse. Models that it lacks, and those to ``rederive``, are derived."""
         runs = list_runs(store.read(LOAD_PROGRESS))
-        tables = cls(Feeds(store.spark, store.read, runs), settings)
+        folder = store.notes(LOAD_PROGRESS).get("feeds") or store.location
+        feeds = Feeds(store.spark, open_source(store.spark, folder), runs, folder)
+        tables = cls(feeds, settings, snapshot.recorded_extracts(store, "withdrawn"))
         tables.pin_stored(store, [model for model in MODELS if model not in rederive])
         return tables
 
@@ -62,7 +70,7 @@ class Tables:
 
     def as_of(self, run: Run) -> "Tables":
         """The warehouse as a full build at an earlier run would have left it."""
-        return Tables(self.feeds.as_of(run), replace(self.settings, run_time=None))
+        return Tables(self.feeds.as_of(run), replace(self.settings, run_time=None), self.withdrawn)
 
     def delivery(self, run: Run) -> "Tables":
         """The tables that one run's delivery gives on its own."""
@@ -70,7 +78,7 @@ class Tables:
 
     def fork(self) -> "Tables":
         """A copy with the same pinned tables. What is derived through it does not affect these."""
-        copy = Tables(self.feeds, self.settings)
+        copy = Tables(self.feeds, self.settings, self.withdrawn)
         for name in tuple(self.pinned):
             copy.pin(name, self[name])
         return copy
@@ -88,12 +96,21 @@ class Tables:
         """Pin those of ``models`` that the store holds."""
         for name in map(stored_name, models):
             if store.exists(name):
-                self.pin(name, store.read(name))
+                self.pin(name, views.read_relation(store, name))
 
     def save(self, name: str, store: TableStore) -> DataFrame:
-        """Replace the stored table ``name`` and pin it."""
+        """Replace the stored table or view ``name`` and pin it."""
+        if name == views.LINES:
+            return self.pin(name, views.publish_lines(store))
+        if name == views.ORDERS:
+            self.save(views.CURRENT_ORDERS, store)
+            return self.pin(name, self.publish_orders(store))
         return self.pin(name, store.replace(name, self[name], layout_of(name, self.settings)))
 
+    def publish_orders(self, store: TableStore) -> DataFrame:
+        """Have the stored orders judged by this run's day and tolerance, and return them."""
+        return views.publish_orders(store, self.today, self.settings.future_tolerance_days)
+
     def keep(self, *names: str) -> "Tables":
         """Compute independent tables once, side by side, for a query that reads them repeatedly."""
 
@@ -106,12 +123,7 @@ class Tables:
 
     def continue_orders(self, known: DataFrame) -> None:
         """Start from the orders ``known`` to the previous run, and unpack only the new ones."""
-        latest = self.runs[-1]
-        if "bronze_orders" in self.pinned:
-            delivered = self.bronze_orders.where(F.col("_loaded_at") == moment(latest.started_at))
-        else:
-            delivered = self.delivery(latest).order_arrivals
-        self.pin("current_orders", silver.advance_orders(known, delivered))
+        self.pin("current_orders", silver.advance_orders(known, self.delivered_orders))
 
     def publish_view(self, name: str) -> DataFrame:
         """Make a table available to SQL in this session under its name."""
@@ -141,10 +153,34 @@ class Tables:
         typed = bronze.type_orders(self.feeds["raw_orders"])
         return bronze.stamp_load(typed, self.runs, self.settings)
 
+    @cached_property
+    def delivered_orders(self) -> DataFrame:
+        """The order rows of the latest load."""
+        latest = self.runs[-1]
+        if "bronze_orders" in self.pinned:
+            return self.bronze_orders.where(F.col("_loaded_at") == moment(latest.started_at))
+        return self.delivery(latest).order_arrivals
+
+    @cached_property
+    def order_versions(self) -> DataFrame:
+        """The rows from which each order's newest version is picked.
+
+        Picking it also removes replays, so unless bronze is stored already, going straight from
+        the arrivals saves a shuffle of all payloads.
+        """
+        return self.bronze_orders if "bronze_orders" in self.pinned else self.order_arrivals
+
+    @cached_property
+    def extracts(self) -> DataFrame:
+        """The bronze rows of the catalog extracts that are not withdrawn."""
+        if not self.withdrawn:
+            return self.bronze_products
+        return self.bronze_products.where(~F.col("_loaded_at").isin(*map(moment, self.withdrawn)))
+
     @cached_property
     def extract_times(self) -> list[datetime]:
         """When each catalog extract was loaded: at most one time per run, oldest first."""
-        times = self.bronze_products.select("_loaded_at").distinct().collect()
+        times = self.extracts.select("_loaded_at").distinct().collect()
         return sorted(time for (time,) in times)
 
     @cached_property
@@ -154,14 +190,14 @@ class Tables:
     @cached_property
     def labelled_products(self) -> DataFrame:
         """The labelled rows of every catalog extract."""
-        return silver.label_products(self.bronze_products)
+        return silver.label_products(self.extracts)
 
     @cached_property
     def latest_extract(self) -> DataFrame:
         """The bronze rows of the latest catalog extract."""
         latest = max(self.extract_times, default=self.runs[-1].started_at)
-        if "bronze_products" in self.pinned:
-            return self.bronze_products.where(F.col("_loaded_at") == moment(latest))
+        if "bronze_products" in self.pinned or not self.extract_times:
+            return self.extracts.where(F.col("_loaded_at") == moment(latest))
         # The feed knows load ids rather than times, and only a filter on those skips files.
         (run,) = (run for run in self.runs if run.started_at == latest)
         return self.delivery(run).bronze_products
@@ -172,14 +208,11 @@ class Tables:
 
     @cached_property
     def newest_order_versions(self) -> DataFrame:
-        # Picking the newest version also removes replays, so unless bronze is stored already,
-        # going straight from the arrivals saves a shuffle of all payloads.
-        is_stored = "bronze_orders" in self.pinned
-        return silver.newest_orders(self.bronze_orders if is_stored else self.order_arrivals)
+        return silver.newest_orders(self.order_versions)
 
     @cached_property
     def current_orders(self) -> DataFrame:
-        return silver.unpack_orders(self.newest_order_versions)
+        return silver.unpack_newest(self.order_versions).selectExpr(*silver.UNPACKED_COLUMNS)
 
     @cached_property
     def labelled_orders(self) -> DataFrame:
@@ -187,8 +220,7 @@ class Tables:
 
     @cached_property
     def labelled_lines(self) -> DataFrame:
-        is_stored = "labelled_orders" in self.pinned
-        return silver.label_lines(self.labelled_orders, self.silver_products, is_stored)
+        return silver.label_lines(self.labelled_orders, self.silver_products)
 
     @cached_property
     def silver_customers(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assaymill.functions.reuse import reusable
@@ -14,6 +14,12 @@ def _greatest_first(keys: tuple[str, ...], rank: tuple[str, ...], nulls_win: boo
     return Window.partitionBy(*keys).orderBy(*map(descending, rank))
 
 
+def standing(rank: Sequence[str]) -> Column:
+    """A value by which rows compare as they do in ``keep_greatest``, where null is greatest."""
+    parts = (part for name in rank for part in (F.isnull(name), F.col(name)))
+    return F.struct(*(part.alias(f"_{number}") for number, part in enumerate(parts)))
+
+
 def keep_greatest(
     rows: DataFrame, keys: Sequence[str], rank: Sequence[str], nulls_win: bool = True
 ) -> DataFrame:

@@ -93,9 +93,7 @@ def salted_join(
     return sliced.join(repeated, [*keys, "_slice"], how).drop("_slice")
 
 
-def flag_matches(
-    rows: DataFrame, parents: DataFrame, key: str, flag: str, salt_by: Sequence[str] = ()
-) -> DataFrame:
+def flag_matches(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a never-null ``flag`` for whether the row's key is in ``parents``, where it is unique."""
     known = parents.select(key, F.lit(True).alias(flag))
-    return lookup_join(rows, known, [key], "left", salt_by).withColumn(flag, F.isnotnull(flag))
+    return lookup_join(rows, known, [key], "left").withColumn(flag, F.isnotnull(flag))

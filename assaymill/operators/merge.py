@@ -1,24 +1,19 @@
-"""Incremental loading: lookback filters and upserts that rewrite only the partitions they touch."""
+"""Incremental loading: lookback filters and upserts that write little more than their rows."""
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.functions.literals import days, moment
-from assaymill.operators.dedupe import keep_greatest
+from assaymill.operators.dedupe import standing
 from assaymill.operators.stack import stack
 from assaymill.sources.scratch import materialize, scratch_scope
-from assaymill.sources.store import Layout, TableStore, Version
+from assaymill.sources.store import Layout, TableStore
 
-
-class StagedMerge(NamedTuple):
-    """A merge that is written but not yet published, and the partitions that it rewrote."""
-
-    version: Version
-    partitions: set[str]
+# A partition that has been added to this often is written as one folder the next time.
+MAX_FOLDERS = 8
 
 
 def is_behind(time: str, mark: Column, lookback_days: int) -> Column:
@@ -43,9 +38,10 @@ def within_lookback(
     return rows.where(is_recent | F.isnull(time) if keep_timeless else is_recent)
 
 
-def _match_keys(stored: DataFrame, updates: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    incoming = updates.select(*[F.col(key).alias(f"_incoming_{key}") for key in keys])
-    return stored.join(incoming, [F.equal_null(key, f"_incoming_{key}") for key in keys], how)
+def match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Semi or anti join ``rows`` to the keys of ``others``, null being equal to null."""
+    incoming = others.select(*[F.col(key).alias(f"_other_{key}") for key in keys])
+    return rows.join(incoming, [F.equal_null(key, f"_other_{key}") for key in keys], how)
 
 
 def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,10 +50,19 @@ def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     Keys are unique on each side, and null equals null. A column that only one side has is null
     in the rows of the other.
     """
-    return stack([_match_keys(stored, updates, keys, "left_anti"), updates])
+    return stack([match_keys(stored, updates, keys, "left_anti"), updates])
 
 
-def stage_merge(
+def outranking(
+    updates: DataFrame, rivals: DataFrame, keys: Sequence[str], rank: Sequence[str]
+) -> DataFrame:
+    """The updates that have no rival of their key, or are strictly greater than it by ``rank``."""
+    held = rivals.select(F.struct(*keys).alias("_rival"), standing(rank).alias("_standing"))
+    loses = (F.struct(*keys) == F.col("_rival")) & (standing(rank) <= F.col("_standing"))
+    return updates.join(held, loses, "left_anti")
+
+
+def merge_into(
     store: TableStore,
     table: str,
     updates: DataFrame,
@@ -65,33 +70,37 @@ def stage_merge(
     layout: Layout,
     rank: Sequence[str] | None = None,
     homes: Sequence[Column] | None = None,
-) -> StagedMerge:
-    """Write the table with ``updates``, one per key, merged in. Merging twice equals merging once.
+) -> DataFrame:
+    """Merge ``updates``, one per key, into a table and return it. Twice is the same as once.
+
+    New keys are added to their partitions. Only a partition that loses a row is rewritten.
 
     Args:
-        rank: If given, the greater row by these columns wins rather than the incoming one, so
-            the order in which updates arrive does not matter.
+        keys: The search for stored matches skips files outside the updates' range of the first.
+        rank: If given, an update that is not greater than the stored row by these columns is
+            dropped, so the order in which updates arrive does not matter.
         homes: Names, from an update's own columns, all partitions that may hold its stored
-            match. Without it the stored keys are scanned, so that a row whose partition changes
-            leaves no copy behind.
+            match. Without it every partition may.
     """
-    if not store.exists(table):
-        version = store.stage(table, updates, layout)
-        return StagedMerge(version, set(version.folders))
+    version = store.current(table)
+    if version is None:
+        return store.replace(table, updates, layout)
 
     with scratch_scope(store.spark):
         updates = materialize(updates)
-        names = updates.select(F.explode(F.array(layout.partition, *(homes or ()))))
-        if homes is None:
-            matched = _match_keys(store.read(table), updates, keys, "left_semi")
-            names = names.union(matched.select(layout.partition))
-        touched = {name for (name,) in names.distinct().collect()}
-
-        stored = store.read(table, touched)
-        if rank is None:
-            merged = upsert(stored, updates, keys)
-        else:
-            rivals = stack([_match_keys(stored, updates, keys, "left_semi"), updates])
-            unchallenged = _match_keys(stored, updates, keys, "left_anti")
-            merged = stack([unchallenged, keep_greatest(rivals, keys, rank)])
-        return StagedMerge(store.stage(table, merged, layout, replacing=touched), touched)
+        least, greatest, entered, *searched = updates.agg(
+            F.min(keys[0]), F.max(keys[0]), *map(F.collect_set, [layout.partition, *(homes or ())])
+        ).first()
+        stored = store.read_version(version, set().union(*searched) if homes else None)
+        nearby = stored.where(F.col(keys[0]).between(least, greatest) | F.isnull(keys[0]))
+        rivals = nearby.select(*keys, *(rank or ()), layout.partition.alias("_at"))
+        if rank:
+            rivals = materialize(match_keys(rivals, updates, keys, "left_semi"))
+            updates = outranking(updates, rivals, keys, rank)
+        (left,) = match_keys(rivals, updates, keys, "left_semi").agg(F.collect_set("_at")).first()
+
+        crowded = [name for name in entered if len(version.folders.get(name, ())) >= MAX_FOLDERS]
+        rewritten = {*left, *crowded}
+        if rewritten:
+            updates = upsert(store.read_version(version, rewritten), updates, keys)
+        return store.replace(table, updates, layout, rewritten, adding=True)

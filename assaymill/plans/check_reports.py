@@ -4,12 +4,15 @@ A report has one row per check: its table, kind and subject, how often it failed
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from assaymill.models.lineage import MODELS, select
 from assaymill.plans.warehouse import CheckFilter, Warehouse, every_check
 from assaymill.quality.checks import ASSERTION, Check
+from assaymill.quality.failures import list_failures
 from assaymill.quality.runner import REPORT_TABLE
 from assaymill.settings import DEFAULTS, Settings
 from assaymill.sources.feeds import Feeds
@@ -48,6 +51,16 @@ def check_suite_report(
     return _report_on(spark, folder, location, settings, tuple(MODELS), every_check)
 
 
+def store_check_failures(
+    spark: SparkSession, folder: str, location: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Run all checks keeping their failing rows, and list each failure from what was stored."""
+    store = TableStore(spark, location)
+    warehouse = Warehouse(store, replace(settings, keep_failures=("*",)))
+    verdicts = warehouse.build(Feeds.open(spark, folder)).verdicts
+    return list_failures(store, chain.from_iterable(verdicts.values()))
+
+
 def checks_bronze(
     spark: SparkSession, folder: str, location: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

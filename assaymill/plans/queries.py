@@ -3,6 +3,7 @@
 They write at ``location``, by default a new folder under ``spark.checkpoint.dir``.
 """
 
+from collections.abc import Collection
 from contextlib import suppress
 from dataclasses import replace
 
@@ -13,6 +14,7 @@ from assaymill.functions.literals import inline_table, moment
 from assaymill.models import snapshot
 from assaymill.models.lineage import MODELS
 from assaymill.plans import outcomes
+from assaymill.plans.catalog import Target
 from assaymill.plans.warehouse import Warehouse
 from assaymill.quality.checks import ERROR, WARN
 from assaymill.settings import DEFAULTS, Settings
@@ -25,12 +27,20 @@ def build_warehouse(
 ) -> DataFrame:
     """Build and check the whole warehouse, and return control totals of what was published."""
     result = Warehouse(TableStore(spark, location), settings).build(Feeds.open(spark, folder))
-    layers = [{"layer": model.layer, "model_name": name} for name, model in MODELS.items()]
-    return (
-        inline_table(spark, layers, "layer string, model_name string")
-        .join(outcomes.control_totals(result.tables, result.built), "model_name")
-        .select("layer", "model_name", "row_count", "money_total")
-    )
+    return outcomes.totals_by_layer(result.tables)
+
+
+def publish_warehouse(
+    spark: SparkSession,
+    folder: str,
+    location: str | None = None,
+    target: Target = Target("dev", "analyst"),
+) -> DataFrame:
+    """Build, publish under lasting names, and list the columns that another session then sees."""
+    warehouse = Warehouse(TableStore(spark, location))
+    warehouse.build(Feeds.open(spark, folder), checks=None)
+    warehouse.publish(target)
+    return outcomes.published_columns(spark.newSession(), target)
 
 
 def build_warehouse_gated(
@@ -64,6 +74,21 @@ def build_warehouse_incremental(
     return warehouse.store.read("fct_daily_sales")
 
 
+def run_selected_tables(
+    spark: SparkSession,
+    folder: str,
+    location: str | None = None,
+    selection: Collection[str] = ("bronze_orders",),
+) -> DataFrame:
+    """Apply the latest load only to some tables and their dependants; return all control totals."""
+    feeds, warehouse = Feeds.open(spark, folder), Warehouse(TableStore(spark, location))
+    warehouse.catch_up(feeds.delivered_by(feeds.runs[:-1]))
+    result = warehouse.apply_load(feeds, feeds.runs[-1], selection=selection)
+    selected = F.col("model_name").isin(result.built).alias("selected")
+    totals = outcomes.totals_by_layer(result.tables)
+    return totals.select("layer", "model_name", selected, "row_count", "money_total")
+
+
 class RunStopped(RuntimeError):
     """The deliberate failure of a recovery drill."""
 
@@ -133,3 +158,13 @@ def reprice_catalog(
         .select("product_id", "change_kind", "old_price", "new_price")
     )
     return outcomes.with_revenue_shift(changes, before.fct_order_items, after.fct_order_items)
+
+
+def withdraw_bad_extracts(
+    spark: SparkSession, folder: str, location: str | None = None, max_rejected_pct: float = 20
+) -> DataFrame:
+    """Build, undo the broken catalog extracts, and return the products whose history changed."""
+    warehouse = Warehouse(TableStore(spark, location))
+    before = warehouse.build(Feeds.open(spark, folder), checks=None).tables
+    warehouse.withdraw_bad_extracts(max_rejected_pct)
+    return outcomes.changed_histories(before, warehouse.tables())

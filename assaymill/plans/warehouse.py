@@ -1,17 +1,25 @@
 """The entry points that a data team schedules or runs by hand."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaymill.models import snapshot
-from assaymill.models.incremental import merge_recent_lines, merge_recent_orders
+from assaymill.functions.literals import inline_table, no_rows
+from assaymill.models import gold, snapshot, views
+from assaymill.models.incremental import (
+    merge_current_orders,
+    merge_recent_lines,
+    merge_recent_orders,
+)
 from assaymill.models.layouts import by_load, load_partition
 from assaymill.models.lineage import MODELS, select, stored_name, with_dependants, with_inputs
 from assaymill.models.tables import LOAD_PROGRESS, Tables
 from assaymill.plans.build import BuildResult, Writer, build_models
+from assaymill.plans.catalog import Publisher, Target
 from assaymill.quality.checks import Check
 from assaymill.quality.runner import Verdict, run_checks, store_report
 from assaymill.quality.suite import checks_for
@@ -22,6 +30,10 @@ from assaymill.sources.store import TableStore
 
 CheckFilter = Callable[[Check], bool]
 
+# The target under which a warehouse is published, and the extracts whose withdrawal is complete.
+PUBLICATION = "publication"
+WITHDRAWALS = "withdrawn_extracts"
+
 
 def every_check(check: Check) -> bool:
     """The filter that runs all checks."""
@@ -61,6 +73,17 @@ class Warehouse:
         for model in self.stored_models():
             tables.publish_view(model)
 
+    def publish(self, target: Target = Target()) -> None:
+        """Give the tables lasting names in the session's catalog, which every later run updates.
+
+        A warehouse belongs to one target, so that runs for one never change another's rows.
+        """
+        if (recorded := self.store.notes(PUBLICATION)) and recorded != asdict(target):
+            raise ValueError(f"this warehouse is published as {Target(**recorded)}")
+        Publisher(self.store, target).publish()
+        if not recorded:
+            self.store.publish_empty(PUBLICATION, **asdict(target))
+
     def finished_runs(self) -> tuple[Run, ...]:
         """The loads that have been applied completely, oldest first."""
         if not self.store.exists(LOAD_PROGRESS):
@@ -79,13 +102,13 @@ class Warehouse:
 
         Args:
             targets: Tables or layers to build with all they need; by default everything.
-            unstored: Tables or layers to compute on the way, but neither store nor check.
+            unstored: Bronze tables to compute on the way, but neither store nor check.
             checks: Which checks to run; None for none.
             gated: Whether to skip the dependants of a table that fails an error-level check.
         """
-        passed_through = select(unstored)
+        passed_through = select(unstored) & select(["bronze"])
         models = [name for name in with_inputs(*(targets or MODELS)) if name not in passed_through]
-        result = self._write(Tables(feeds, self.settings), models, {}, checks, gated)
+        result = self._write(self._over(feeds), models, {}, checks, gated)
         self._record_progress(result)
         return result
 
@@ -96,15 +119,24 @@ class Warehouse:
         full_refresh: bool = False,
         checks: CheckFilter | None = None,
         gated: bool = False,
+        selection: Collection[str] = (),
+        dependants: bool = True,
     ) -> BuildResult:
         """The scheduled job: add one delivery to bronze, merge recent fact lines, rebuild the rest.
 
         Loads are applied in order, and the latest may be repeated. A ``full_refresh`` rebuilds
         bronze and the fact from all feed rows up to this load, which recovers the lines that the
         lookbacks missed and removes stale ones.
+
+        With a ``selection`` of tables or layers, only they advance, by default with their
+        ``dependants``. The others are read as they stand, or as empty if they were never built,
+        and the load stays unfinished until a run without a selection completes it.
         """
-        tables = Tables(feeds.as_of(run), self.settings)
+        tables = self._over(feeds.as_of(run))
         self._require_turn(run, after=() if full_refresh else tables.runs[:-1])
+        chosen = with_dependants(*selection) if dependants else select(selection)
+        models = [model for model in MODELS if model in chosen or not selection]
+        self._hold(tables, [model for model in MODELS if model not in models])
         writers = {}
         if not full_refresh:
             delivery = tables.delivery(run)
@@ -112,10 +144,10 @@ class Warehouse:
                 "bronze_customers": partial(self._add_load, "bronze_customers", delivery),
                 "bronze_products": partial(self._add_load, "bronze_products", delivery),
                 "bronze_orders": partial(self._merge_orders, delivery),
-                "silver_orders": partial(self._relabel_orders, tables),
+                "silver_orders": partial(self._advance_orders, tables),
                 "fct_order_items": partial(self._merge_lines, tables),
             }
-        result = self._write(tables, list(MODELS), writers, checks, gated)
+        result = self._write(tables, models, writers, checks, gated)
         self._record_progress(result)
         return result
 
@@ -136,17 +168,48 @@ class Warehouse:
     ) -> BuildResult:
         """Apply the catalog extract of one load alone, and refresh what depends on the catalog.
 
-        Changed products get a new version, and older orders keep their old prices.
+        Changed products get a new version, and older orders keep their old prices. Extracts of
+        earlier loads that are still waiting are applied first, so that no version is lost.
         """
         models = with_dependants("bronze_products")
         tables = Tables.from_store(self.store, self.settings, rederive=models)
-        delivery = Tables(feeds.delivered_by([run]), self.settings)
+        stored = self.store.partitions("bronze_products")
+        waiting = [each for each in feeds.runs if load_partition(each.started_at) not in stored]
+        due = {run, *(each for each in waiting if each < run)}
+        delivery = Tables(feeds.delivered_by(due), self.settings)
         writers = {
             "bronze_products": partial(self._add_load, "bronze_products", delivery),
             "fct_order_items": partial(self._merge_lines, tables),
         }
         return self._write(tables, models, writers, checks)
 
+    def withdraw_bad_extracts(self, max_rejected_pct: float | None = None) -> list[datetime]:
+        """Undo the applied catalog extracts with a higher rejection rate; return their load times.
+
+        The limit is by default that of the settings. Bronze keeps the extracts, but no run uses
+        them again, and all that depends on the catalog is rebuilt as if they had never been sent.
+        The history as it was stays readable as the previous version of its table.
+        """
+        limit = self.settings.error_rejected_pct if max_rejected_pct is None else max_rejected_pct
+        tables = self.tables()
+        applied = set(snapshot.recorded_extracts(self.store, "applied"))
+        if lost := sorted(applied.difference(tables.extract_times)):
+            raise ValueError(f"bronze lacks the extract of {lost[0]}, so history would be lost")
+        bad = snapshot.extracts_rejected_over(tables.labelled_products, limit)
+        withdrawn = sorted({*tables.withdrawn, *bad})
+        if bad:
+            mended = Tables(tables.feeds, self.settings, withdrawn)
+            mended.pin_stored(self.store, ["bronze_products"])
+            snapshot.save(self.store, mended.products_snapshot, mended.extract_times, withdrawn)
+
+        # This list is written last, so a withdrawal that stopped halfway is finished now.
+        completed = self.store.read(WITHDRAWALS).count() if self.store.exists(WITHDRAWALS) else 0
+        if completed < len(withdrawn):
+            self.rebuild("silver_products")
+            rows, schema = [{"loaded_at": time} for time in withdrawn], "loaded_at timestamp_ntz"
+            self.store.replace(WITHDRAWALS, inline_table(self.store.spark, rows, schema))
+        return bad
+
     def rebuild(
         self, *selection: str, checks: CheckFilter | None = None, gated: bool = False
     ) -> BuildResult:
@@ -169,6 +232,20 @@ class Warehouse:
         store_report(self.store, verdicts)
         return verdicts
 
+    def remember_feeds(self, folder: str) -> None:
+        """Tell the reports that look at raw rows where the feeds lie now, as every load does."""
+        self.store.replace(LOAD_PROGRESS, self.store.read(LOAD_PROGRESS), notes={"feeds": folder})
+
+    def _over(self, feeds: Feeds) -> Tables:
+        return Tables(feeds, self.settings, snapshot.recorded_extracts(self.store, "withdrawn"))
+
+    def _hold(self, tables: Tables, models: Sequence[str]) -> None:
+        tables.pin_stored(self.store, models)
+        never_built = [name for name in map(stored_name, models) if name not in tables.pinned]
+        shapes = tables.fork()
+        for name in never_built:
+            tables.pin(name, shapes.pin(name, no_rows(self.store.spark, shapes[name].schema)))
+
     def _require_turn(self, run: Run, after: Sequence[Run]) -> None:
         finished = self.finished_runs()
         if finished and finished[-1] > run:
@@ -186,13 +263,18 @@ class Warehouse:
     ) -> BuildResult:
         writers = {snapshot.TABLE: partial(self._extend_history, tables), **writers}
         checks_of = partial(self._checks_of, tables, checks or (every_check if gated else None))
-        return build_models(tables, self.store, models, writers, checks_of, gated)
+        try:
+            return build_models(tables, self.store, models, writers, checks_of, gated)
+        finally:
+            if target := self.store.notes(PUBLICATION):
+                Publisher(self.store, Target(**target)).publish()
 
     def _checks_of(self, tables: Tables, wanted: CheckFilter | None, model: str) -> list[Check]:
         if wanted is None:
             return []
         custom = [check for check in self.custom_checks if check.model == model]
-        return list(filter(wanted, checks_for(model, tables.now, self.settings) + custom))
+        chosen = filter(wanted, checks_for(model, tables.now, self.settings) + custom)
+        return [check.kept_if_named(self.settings.keep_failures) for check in chosen]
 
     def _add_load(self, table: str, delivery: Tables) -> DataFrame:
         loads = [load_partition(run.started_at) for run in delivery.runs]
@@ -201,14 +283,17 @@ class Warehouse:
     def _merge_orders(self, delivery: Tables) -> DataFrame:
         return merge_recent_orders(self.store, delivery.bronze_orders, self.settings)
 
-    def _relabel_orders(self, tables: Tables) -> DataFrame:
-        """Label all orders anew, but unpack only those of the latest load."""
-        if len(tables.runs) > 1:
-            tables.continue_orders(self.store.read("labelled_orders"))
-        return tables.save("labelled_orders", self.store)
+    def _advance_orders(self, tables: Tables) -> DataFrame:
+        """Store only the latest load's orders, and have the view judge all orders anew."""
+        merge_current_orders(self.store, tables.delivered_orders, self.settings)
+        return tables.publish_orders(self.store)
 
     def _merge_lines(self, tables: Tables) -> DataFrame:
-        return merge_recent_lines(self.store, tables.fct_order_items, self.settings)
+        def lines_since(day: date | None) -> DataFrame:
+            lines = views.GateView.published(self.store, views.LINES).lines(self.store, day)
+            return gold.fact_from_lines(lines, tables.dim_products, len(tables.runs))
+
+        return merge_recent_lines(self.store, lines_since, self.settings)
 
     def _extend_history(self, tables: Tables) -> DataFrame:
         return snapshot.extend_stored(self.store, tables.labelled_products, tables.extract_times)
@@ -217,4 +302,5 @@ class Warehouse:
         feeds = result.tables.feeds
         finished = feeds.runs if len(result.built) == len(MODELS) else self.finished_runs()
         is_finished = F.col("load_id").isin([run.load_id for run in finished])
-        self.store.replace(LOAD_PROGRESS, feeds.run_log().withColumn("finished", is_finished))
+        progress = feeds.run_log().withColumn("finished", is_finished)
+        self.store.replace(LOAD_PROGRESS, progress, notes={"feeds": feeds.folder})

@@ -48,9 +48,9 @@ def unequal_line_counts(fact: DataFrame, lines: DataFrame, by: Sequence[str] = (
 
 def lines_per_order(orders: DataFrame, **line_tables: DataFrame) -> DataFrame:
     """Each order's ``expected_line_count``, and its number of rows in each named table of lines."""
-    expected = orders.selectExpr("order_id", "payload_item_count AS expected_line_count")
+    expected = orders.selectExpr("order_id", "payload_item_count AS expected_line_count", "1 AS n")
     found = [rows.selectExpr("order_id", f"1L AS {name}") for name, rows in line_tables.items()]
-    return totals_side_by_side([expected, *found], ["order_id"])
+    return totals_side_by_side([expected, *found], ["order_id"]).where("n > 0").drop("n")
 
 
 def incompletely_flattened(orders: DataFrame, labelled_lines: DataFrame) -> DataFrame:

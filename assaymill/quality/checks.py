@@ -1,9 +1,10 @@
 """Declaring data checks. A null value offends no kind of check but ``not_null``."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from fnmatch import fnmatchcase
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,13 @@ from assaymill.quality.violations import Number
 PASS, WARN, ERROR = "pass", "warn", "error"
 WHOLE_TABLE = "*"
 ASSERTION = "assertion"
+# The kinds of check that fail once per distinct value rather than once per row.
+VALUE_KINDS = ("unique", "accepted", "trimmed", "not_negative", "positive")
+
+
+def failures_table(model: str, kind: str, subject: str) -> str:
+    """The name under which a check's failing rows are stored."""
+    return re.sub(r"\W", "_", f"{model}__{kind}__{subject}")
 
 
 class Relations(Protocol):
@@ -30,6 +38,7 @@ class Check:
 
     Attributes:
         failing_rows: The evidence: a query with one row per failure.
+        offending_rows: The whole records behind them, where that is another query.
         weight: A column of ``failing_rows`` that says how many failures a row stands for.
         tally: An aggregate over the table that counts the failures, so that all such checks of
             a table share one scan.
@@ -44,6 +53,7 @@ class Check:
     kind: str
     subject: str
     failing_rows: Callable[[Relations], DataFrame]
+    offending_rows: Callable[[Relations], DataFrame] | None = None
     weight: str | None = None
     tally: Column | None = None
     tally_overcounts: bool = False
@@ -54,7 +64,13 @@ class Check:
     @property
     def failures_table(self) -> str:
         """The name under which the failing rows are stored."""
-        return re.sub(r"\W", "_", f"failures__{self.model}__{self.kind}__{self.subject}")
+        return failures_table(self.model, self.kind, self.subject)
+
+    def kept_if_named(self, patterns: Iterable[str]) -> "Check":
+        """This check, storing its failing rows if a pattern matches ``table.kind.subject``."""
+        name = f"{self.model}.{self.kind}.{self.subject}"
+        is_named = any(fnmatchcase(name, pattern) for pattern in patterns)
+        return replace(self, store_failures=True) if is_named else self
 
     def grade(self, failures: int | None) -> str:
         """Pass, warn or error. A check that could not be run, and has no count, is an error."""
@@ -133,6 +149,7 @@ class Expect:
             "unique",
             "+".join(columns),
             lambda tables: violations.repeated_keys(tables[self.model], columns),
+            offending_rows=lambda tables: violations.rows_sharing_keys(tables[self.model], columns),
         )
 
     def relationship(self, column: str, parent: str, key: str | None = None) -> Check:
@@ -143,6 +160,9 @@ class Expect:
             lambda tables: violations.missing_parents(
                 tables[self.model], column, tables[parent], key or column
             ),
+            offending_rows=lambda tables: violations.orphans(
+                tables[self.model], column, tables[parent], key or column
+            ),
             weight="occurrences",
         )
 
@@ -174,6 +194,7 @@ class Expect:
             kind,
             column,
             lambda tables: violations.offending_values(tables[self.model], column, offends),
+            offending_rows=lambda tables: tables[self.model].where(offends),
             tally=F.count_if(offends),
             tally_overcounts=True,
         )

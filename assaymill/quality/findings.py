@@ -14,7 +14,6 @@ from assaymill.functions.parsing import to_day, to_price, to_time, to_whole_numb
 from assaymill.functions.text import is_missing, is_padded, is_valid_email
 from assaymill.models import silver, snapshot
 from assaymill.models.tables import Tables
-from assaymill.operators.gate import rejected
 from assaymill.operators.history import as_windows
 from assaymill.operators.intervals import overlapping_pairs
 from assaymill.operators.stack import stack_labelled, totals_side_by_side
@@ -308,11 +307,14 @@ def check_flatten_complete(
 ) -> DataFrame:
     """Store the accepted orders with an item that is in neither the fact nor the quarantine."""
     tables = Tables.open(spark, folder).keep("labelled_orders", "labelled_catalog", "dim_products")
+    # A line's key is its order's id, which may be negative, a hyphen and its number.
+    order_id = F.regexp_extract("record_key", r"\A(-?\d+)-", 1).try_cast("bigint")
+    quarantined = tables.silver_quarantine.where("entity = 'order_item'")
     counts = assertions.lines_per_order(
         tables.silver_orders,
         actual_line_count=tables.labelled_lines,
         fact_line_count=tables.fct_order_items,
-        quarantined_line_count=rejected(tables.labelled_lines),
+        quarantined_line_count=quarantined.select(order_id.alias("order_id")),
     )
     unaccounted = counts.where(
         "expected_line_count != actual_line_count"

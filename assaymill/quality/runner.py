@@ -41,17 +41,38 @@ class QualityError(RuntimeError):
         self.verdicts = verdicts
 
 
+def failure_store(store: TableStore) -> TableStore:
+    """Where failing rows are kept, one table per check, apart from the tables of ``store``."""
+    return TableStore(store.spark, f"{store.location}/dq_failures")
+
+
+def _keep(tables: Relations, check: Check, store: TableStore | None, failures: int) -> int:
+    """Replace a check's stored rows if it asks for that. A pass needs no further scan."""
+    if store and check.store_failures:
+        if failures:
+            rows = (check.offending_rows or check.failing_rows)(tables)
+            failure_store(store).replace(check.failures_table, rows)
+        else:
+            failure_store(store).publish_empty(check.failures_table, tables[check.model].schema)
+    return failures
+
+
 def _count_alone(tables: Relations, check: Check, store: TableStore | None) -> int:
     rows = check.failing_rows(tables)
-    if store and check.store_failures:
-        rows = store.replace(check.failures_table, rows)
-    return rows.agg(total(check.weight)).first()[0] if check.weight else rows.count()
+    if store and check.store_failures and not check.offending_rows:
+        return failure_store(store).replace(check.failures_table, rows).count()
+    failures = rows.agg(total(check.weight)).first()[0] if check.weight else rows.count()
+    return _keep(tables, check, store, failures)
 
 
-def _count_together(tables: Relations, checks: Sequence[Check]) -> list[int]:
+def _count_together(
+    tables: Relations, checks: Sequence[Check], store: TableStore | None
+) -> list[int]:
     tallies = tables[checks[0].model].agg(*[check.tally for check in checks]).first()
     return [
-        _count_alone(tables, check, None) if check.tally_overcounts and tally > 1 else tally
+        _count_alone(tables, check, store)
+        if check.tally_overcounts and tally > 1
+        else _keep(tables, check, store, tally)
         for check, tally in zip(checks, tallies)
     ]
 
@@ -62,7 +83,7 @@ def _count(
     """Count one check, or several tallies of one table. A broken check does not stop the rest."""
     try:
         if len(checks) > 1:
-            return dict(zip(checks, _count_together(tables, checks)))
+            return dict(zip(checks, _count_together(tables, checks, store)))
         return {checks[0]: _count_alone(tables, checks[0], store)}
     except Exception:
         if len(checks) > 1:
@@ -82,8 +103,7 @@ def run_checks(
     """
     batches = defaultdict(list)
     for check in checks:
-        shares_scan = check.tally is not None and not check.store_failures
-        batches[check.model if shares_scan else check].append(check)
+        batches[check if check.tally is None else check.model].append(check)
 
     jobs = [partial(_count, tables, batch, store) for batch in batches.values()]
     counts = {check: n for counted in in_parallel(spark, jobs) for check, n in counted.items()}

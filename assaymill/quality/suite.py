@@ -89,7 +89,7 @@ def _silver_order_items(expect: Expect, now: datetime, settings: Settings) -> li
         return assertions.orders_without_lines(tables["silver_orders"], tables[expect.model])
 
     # A handful of empty orders is the gate at work; a spike is a catalog that failed to arrive.
-    tolerate = expect.stored().warning(error_above=settings.max_orders_without_lines)
+    tolerate = expect.warning(error_above=settings.max_orders_without_lines)
     return [
         *map(expect.not_null, ("order_id", "line_number", "product_id", "quantity")),
         expect.unique("order_id", "line_number"),
@@ -97,7 +97,7 @@ def _silver_order_items(expect: Expect, now: datetime, settings: Settings) -> li
         expect.relationship("product_id", "silver_products"),
         expect.positive("quantity"),
         expect.range("quantity", *PLAUSIBLE_QUANTITY),
-        expect.stored().assertion("flatten_complete", lost_elements),
+        expect.assertion("flatten_complete", lost_elements),
         tolerate.assertion("orders_have_lines", empty_orders),
     ]
 
@@ -214,7 +214,7 @@ def _dq_layer_reconciliation(expect: Expect, now: datetime, settings: Settings)
         *map(expect.not_negative, counts),
         expect.range("rejected_pct", 0, 100),
         expect.warning().rule("rejected_pct", f"rejected_pct <= {settings.warn_rejected_pct}"),
-        expect.stored().assertion("quarantine_rate", intolerable),
+        expect.assertion("quarantine_rate", intolerable),
     ]
 
 

@@ -11,7 +11,9 @@ from assaymill.functions.literals import days, moment
 from assaymill.functions.money import MONEY
 from assaymill.functions.text import is_valid_email
 from assaymill.operators.joins import lookup_join
+from assaymill.operators.merge import match_keys
 from assaymill.operators.stack import totals_side_by_side
+from assaymill.sources.scratch import materialize
 
 Number = int | float | Decimal
 
@@ -48,6 +50,11 @@ def repeated_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return keyed.groupBy(*columns).agg(F.count("*").alias("occurrences")).where("occurrences > 1")
 
 
+def rows_sharing_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The whole rows that hold one of the ``repeated_keys``."""
+    return match_keys(rows, materialize(repeated_keys(rows, columns)), columns, "left_semi")
+
+
 def missing_parents(rows: DataFrame, column: str, parents: DataFrame, key: str) -> DataFrame:
     """Each non-null ``failing_value`` that no parent has as its key, with its ``occurrences``.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assaymill.functions.money import MONEY, line_amount, money_total, percentage, ratio
+from assaymill.models.gold import order_totals
 from assaymill.models.silver import CHANNELS
 from assaymill.models.tables import Tables
 from assaymill.operators.joins import lookup_join
@@ -45,17 +46,11 @@ def star_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales by the customer's current country and the category at order time."""
     tables = Tables.open(spark, folder)
     # The fact carries its version's category, so the product dimension need not be joined.
-    lines = tables.fct_order_items.selectExpr(
-        "order_id",
-        "customer_id",
-        "order_date AS date_key",
-        "product_category AS category",
-        "quantity",
-        "line_amount",
-    )
+    sold = order_totals(tables.fct_order_items, "order_date", "product_category")
+    sold = sold.withColumnsRenamed({"order_date": "date_key", "product_category": "category"})
     days = tables.dim_dates.select("date_key", "calendar_year", "calendar_month", "is_weekend")
     countries = tables.dim_customers.select("customer_id", "country_code")
-    star = lookup_join(lookup_join(lines, countries, ["customer_id"]), days, ["date_key"])
+    star = lookup_join(lookup_join(sold, countries, ["customer_id"]), days, ["date_key"])
     return star.groupBy("calendar_year", "calendar_month", "country_code", "category").agg(
         F.count_distinct("order_id").alias("order_count"),
         F.count_distinct("customer_id").alias("customer_count"),
@@ -92,7 +87,8 @@ def daily_sales_calendar(spark: SparkSession, folder: str) -> DataFrame:
 def promo_code_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and revenue per promo code and channel, telling applied from merely entered."""
     lines = Tables.open(spark, folder).fct_order_items.where("promo_code IS NOT NULL")
-    codes = lines.groupBy("promo_code", "order_channel").agg(
+    orders = order_totals(lines, "promo_code", "order_channel", "promo_applied")
+    codes = orders.groupBy("promo_code", "order_channel").agg(
         F.count_distinct("order_id").alias("entered_orders"),
         F.expr("count(DISTINCT order_id) FILTER (WHERE promo_applied) AS applied_orders"),
         F.expr("count(DISTINCT customer_id) FILTER (WHERE promo_applied) AS applied_customers"),

@@ -5,8 +5,10 @@ WITH runs AS (
         if(order_date < previous_day, previous_day - order_date, 0)::INTEGER AS days_late,
         count(DISTINCT order_id) AS order_count, sum(line_amount)::DECIMAL(18, 2) AS revenue
     FROM fct_order_items
-    JOIN int_orders_cleaned USING (order_id, order_date)
-    JOIN runs ON started_at = _loaded_at
+    JOIN judged_orders USING (order_id, order_date)
+    JOIN (SELECT _record_hash, min(_loaded_at) AS started_at FROM unpacked_order_arrivals GROUP BY ALL)
+        USING (_record_hash)
+    JOIN runs USING (started_at)
     GROUP BY ALL
 ), cents AS (
     SELECT

@@ -8,6 +8,7 @@ WITH counted (entity, accepted_rows, counts) AS (
     } FROM silver_customers s JOIN ranked_customer_arrivals b USING (customer_id) WHERE place = 1
     UNION ALL SELECT 'product', count(*), MAP {
         'name_tidied': count(*) FILTER (product_name <> trim(product_name, ' ')),
+        'category_tidied': count(*) FILTER (trim(category, ' ') NOT IN ('', category)),
         'category_defaulted': count(*) FILTER (coalesce(trim(category, ' '), '') = '')
     } FROM (
         SELECT * FROM product_arrivals SEMI JOIN silver_products USING (product_id)
@@ -18,6 +19,12 @@ WITH counted (entity, accepted_rows, counts) AS (
         ) = 1
     )
     UNION ALL SELECT 'order', count(*), MAP {
+        'channel_tidied': count(*) FILTER (
+            lower(trim(sent_channel, ' ')) IN ('web', 'app', 'store', 'other')
+            AND sent_channel NOT IN ('web', 'app', 'store', 'other')
+        ),
+        'device_tidied': count(*) FILTER (order_device <> (document ->> '$.device')),
+        'promo_code_tidied': count(*) FILTER (regexp_matches(document ->> '$.promo.code', '^ | $|^$')),
         'channel_unknown': count(*) FILTER (
             coalesce(lower(trim(sent_channel, ' ')), '') NOT IN ('web', 'app', 'store', 'other')
         ),

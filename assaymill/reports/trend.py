@@ -1,138 +1,68 @@
 """Rejection rates as every past run saw them, so that a degrading source shows as a trend.
 
-Rather than rebuild silver once per run, each version of a record is read and parsed once and
-judged for the span of runs in which it was the newest. Runs are numbered from 0 in ``run``.
+A verdict adds one to its count in the run where it starts and takes one off where it ends. The
+counts of all runs are then running sums over one row per run.
 """
 
-from bisect import bisect_right
-from collections import defaultdict
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from assaymill.functions.literals import TIME, constant, inline_table, look_up
+from assaymill.functions.literals import constant, inline_table
 from assaymill.functions.money import PERCENT
-from assaymill.models import silver
 from assaymill.models.health import SILVER_TABLE_OF, with_rejection_rate
+from assaymill.models.spans import SPAN, VerdictSpans, run_starts, steps
 from assaymill.models.tables import Tables
-from assaymill.operators.dedupe import greatest_over_time
-from assaymill.operators.gate import REASON, accepted, label_failures
-from assaymill.operators.joins import lookup_join
+from assaymill.operators.gate import REASON
 from assaymill.operators.stack import stack_labelled, totals_side_by_side
-from assaymill.session import in_parallel
-from assaymill.sources.scratch import materialize
 from assaymill.sources.store import TableStore
 
+COUNTS = ("row_count", "rejected_row_count")
 
-def _run_starts(tables: Tables) -> Column:
-    return constant([run.started_at for run in tables.runs], "array<timestamp_ntz>")
-
-
-def _newest_per_run(tables: Tables, rows: DataFrame, key: str, rank: tuple[str, ...]) -> DataFrame:
-    """The versions that were ever the newest, from ``first_run`` until ``superseded_in``."""
-    first_run = F.array_position(_run_starts(tables), F.col("_loaded_at")).cast("int") - 1
-    numbered = rows.withColumn("first_run", first_run)
-    return greatest_over_time(numbered, [key], rank, "first_run", len(tables.runs))
-
-
-def _once_per_run(spans: DataFrame) -> DataFrame:
-    return spans.selectExpr("*", "explode(sequence(first_run, superseded_in - 1)) AS run")
-
-
-def _customer_spans(tables: Tables) -> DataFrame:
-    spans = _newest_per_run(tables, tables.bronze_customers, "customer_id", silver.CUSTOMER_RANK)
-    labelled = label_failures(spans, silver.CUSTOMER_FAULTS)
-    return materialize(labelled.select("customer_id", "first_run", "superseded_in", REASON))
-
-
-def _catalog_per_run(tables: Tables) -> DataFrame:
-    """Each run's catalog: the labelled rows of the latest extract by then."""
-    times, served = tables.extract_times, defaultdict(list)
-    for number, run in enumerate(tables.runs):
-        if extracts_so_far := bisect_right(times, run.started_at):
-            served[times[extracts_so_far - 1]].append(number)
-    run = F.explode(look_up("_loaded_at", served, TIME, "array<int>")).alias("run")
-    return materialize(tables.labelled_products.select("product_id", REASON, run))
-
-
-def _order_spans(tables: Tables) -> DataFrame:
-    spans = _newest_per_run(tables, tables.order_arrivals, "order_id", silver.ORDER_RANK)
-    judged_on = ("order_id", "customer_id", "order_ts", "order_date", "payload_ok")
-    return materialize(
-        silver.unpack_orders(spans).select(*judged_on, "items", "first_run", "superseded_in")
-    )
-
-
-def _orders_per_run(tables: Tables, order_spans: DataFrame, customer_spans: DataFrame) -> DataFrame:
-    # A customer has at most one span per run, which bounds the list.
-    standing = (
-        accepted(customer_spans)
-        .groupBy("customer_id")
-        .agg(F.collect_list(F.struct("first_run", "superseded_in")).alias("accepted_spans"))
-    )
-    known = "exists(accepted_spans, s -> run >= s.first_run AND run < s.superseded_in) IS TRUE"
-    matched = lookup_join(order_spans, standing, ["customer_id"], "left", salt_by=["order_id"])
-    return silver.judge_orders(
-        _once_per_run(matched).withColumn("customer_known", F.expr(known)),
-        F.get(_run_starts(tables), "run").cast("date"),
-        tables.settings.future_tolerance_days,
-    )
-
-
-def _lines_per_run(orders: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Labelled lines, those that must share a verdict counted in ``records`` before the join."""
-    alike = (
-        silver.expand_lines(accepted(orders).select("run", "items"))
-        .groupBy("run", "product_id", F.signum("quantity").cast("int").alias("quantity"))
-        .agg(F.count("*").alias("records"))
-    )
-    sellable = accepted(catalog).withColumn("product_known", F.lit(True))
-    lines = alike.join(sellable, ["run", "product_id"], "left").fillna({"product_known": False})
-    return label_failures(lines, silver.LINE_FAULTS)
 
-
-def _verdict_counts(labelled: DataFrame, records: str = "1L") -> DataFrame:
-    return labelled.selectExpr(
+def _count_changes(spans: DataFrame, records: str = "1L") -> DataFrame:
+    return steps(spans).selectExpr(
         "run",
-        f"if({REASON} IS NULL, {records}, 0) AS row_count",
-        f"if({REASON} IS NULL, 0, {records}) AS rejected_row_count",
+        f"if({REASON} IS NULL, step * {records}, 0) AS row_count",
+        f"if({REASON} IS NULL, 0, step * {records}) AS rejected_row_count",
     )
 
 
 def rejection_trend(tables: Tables) -> DataFrame:
     """Accepted and rejected rows per run and silver table, with the rate and how it moved."""
-    steps = (_customer_spans, _catalog_per_run, _order_spans)
-    customers, catalog, order_spans = in_parallel(
-        tables.spark, [partial(step, tables) for step in steps]
+    spans = VerdictSpans.of(tables)
+    # Lines that must share their verdicts are counted before they meet the catalog.
+    alike = (
+        spans.lines()
+        .groupBy(*SPAN, "product_id", F.signum("quantity").cast("int").alias("quantity"))
+        .agg(F.count("*").alias("records"))
     )
-    orders = _orders_per_run(tables, order_spans, customers)
-    verdicts = {
-        "silver_customers": _verdict_counts(_once_per_run(customers)),
-        "silver_products": _verdict_counts(catalog),
-        "silver_orders": _verdict_counts(orders),
-        "silver_order_items": _verdict_counts(_lines_per_run(orders, catalog), "records"),
+    changes = {
+        "silver_customers": _count_changes(spans.customers),
+        "silver_products": _count_changes(spans.products),
+        "silver_orders": _count_changes(spans.orders),
+        "silver_order_items": _count_changes(spans.judge_lines(alike), "records"),
     }
     due = [
         {"run": number, "model_name": model}
         for number in range(len(tables.runs))
         for model in SILVER_TABLE_OF.values()
     ]
-    counts = totals_side_by_side(
+    net_changes = totals_side_by_side(
         [
             inline_table(tables.spark, due, "run int, model_name string"),
-            stack_labelled("model_name", verdicts),
+            stack_labelled("model_name", changes).where(F.col("run") < len(tables.runs)),
         ],
         ["run", "model_name"],
     )
-    previous = F.lag("rejected_pct").over(Window.partitionBy("model_name").orderBy("run"))
+    in_order = Window.partitionBy("model_name").orderBy("run")
+    counts = net_changes.withColumns({name: F.sum(name).over(in_order) for name in COUNTS})
+    previous = F.lag("rejected_pct").over(in_order)
     load_ids = constant([run.load_id for run in tables.runs], "array<bigint>")
     return with_rejection_rate(counts).select(
         F.get(load_ids, "run").alias("load_id"),
         "model_name",
-        F.get(_run_starts(tables), "run").alias("measured_at"),
-        "row_count",
-        "rejected_row_count",
+        F.get(run_starts(tables), "run").alias("measured_at"),
+        *COUNTS,
         "rejected_pct",
         (F.col("rejected_pct") - previous).cast(PERCENT).alias("pct_change"),
     )

@@ -4,13 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assaymill.functions.countries import UNKNOWN_COUNTRY
+from assaymill.functions.documents import text_at
+from assaymill.functions.keys import key_text
 from assaymill.functions.literals import TIME, look_up, moment
 from assaymill.functions.money import money_total, percentage
 from assaymill.functions.text import folded
 from assaymill.models import silver, snapshot
-from assaymill.models.bronze import with_payload
+from assaymill.models.bronze import ORDER_VERSION, with_payload
+from assaymill.models.spans import SPAN, VerdictSpans, run_starts, steps
 from assaymill.models.tables import Tables
-from assaymill.operators.gate import REASON, accepted
+from assaymill.operators.dedupe import keep_greatest
+from assaymill.operators.gate import REASON, accepted, rejected
 from assaymill.operators.stack import stack_labelled
 
 
@@ -37,7 +41,10 @@ def silent_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
     products = keeping_sent(tables.latest_extract, "product_name", "category")
     orders = keeping_sent(
         with_payload(tables.newest_order_versions),
-        folded(silver.sent_channel()).alias("channel"),
+        silver.sent_channel().alias("channel"),
+        folded(silver.sent_channel()).alias("folded_channel"),
+        text_at("payload", "payload_text", "$.device").alias("device"),
+        text_at("payload", "payload_text", "$.promo.code").alias("promo_code"),
         silver.sent_promo_flag().alias("promo_applied"),
     )
     counts = {
@@ -52,11 +59,15 @@ def silent_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
         "product": _count_repairs(
             silver.label_products(products, also=["sent"]),
             name_tidied="product_name != sent.product_name",
+            category_tidied="category = trim(sent.category) AND category != sent.category",
             category_defaulted="category IS DISTINCT FROM trim(sent.category)",
         ),
         "order": _count_repairs(
             tables.label_orders(silver.unpack_orders(orders), also=["sent"]),
-            channel_unknown="order_channel IS DISTINCT FROM sent.channel",
+            channel_tidied="order_channel = sent.folded_channel AND order_channel != sent.channel",
+            channel_unknown="order_channel IS DISTINCT FROM sent.folded_channel",
+            device_tidied="order_device != sent.device",
+            promo_code_tidied="promo_code IS DISTINCT FROM sent.promo_code",
             promo_flag_cleared="sent.promo_applied AND NOT promo_applied",
         ),
     }
@@ -70,12 +81,36 @@ def silent_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_aging(spark: SparkSession, folder: str, overdue_days: int = 30) -> DataFrame:
-    """The quarantine's backlog by reason: what is new, and what has waited too long for a fix."""
-    tables = Tables.open(spark, folder).keep("labelled_orders")
-    age = F.datediff(moment(tables.today), F.col("rejected_at").cast("date"))
-    return tables.silver_quarantine.groupBy("entity", REASON).agg(
+    """The quarantine's backlog by reason: what is new, and what has waited too long for a fix.
+
+    A record has waited since the first of the consecutive runs, up to the latest, that rejected it
+    for any reason. It is new if that is the latest run, however long ago it was delivered.
+    """
+    tables = Tables.open(spark, folder)
+    spans, latest = VerdictSpans.of(tables), len(tables.runs) - 1
+    judged = {
+        "customer": spans.customers,
+        "product": spans.products,
+        "order": spans.orders,
+        "order_item": spans.judge_lines(spans.lines()),
+    }
+    held = {
+        entity: rejected(judged[entity]).select(key_text(*keys).alias("key"), *SPAN, REASON)
+        for entity, (_, keys) in silver.ENTITIES.items()
+    }
+    present_reason = F.max(F.when(F.col("run") > latest, F.col(REASON))).alias(REASON)
+    waiting = (
+        steps(stack_labelled("entity", held))
+        .groupBy("entity", "key", "run")
+        .agg(F.sum("step").alias("step"), present_reason)
+        .groupBy("entity", "key")
+        .agg(F.max(F.when(F.col("step") > 0, F.col("run"))).alias("since"), present_reason)
+    )
+    age = F.datediff(moment(tables.today), F.get(run_starts(tables), "since").cast("date"))
+    backlog = rejected(waiting).groupBy("entity", REASON)
+    return backlog.agg(
         F.count("*").alias("record_count"),
-        F.count_if(F.col("rejected_in_batch_id") == tables.runs[-1].batch_id).alias("new_count"),
+        F.count_if(F.col("since") == latest).alias("new_count"),
         F.count_if(age > overdue_days).alias("overdue_count"),
         F.max(age).alias("oldest_age_days"),
     )
@@ -84,16 +119,23 @@ def quarantine_aging(spark: SparkSession, folder: str, overdue_days: int = 30) -
 def late_revenue_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How much revenue arrives how late, for choosing the lookbacks and when to fully refresh.
 
-    An order is as many ``days_late`` as its date lies before the day of the run that preceded its
-    delivery. ``covered_pct`` is the share of all revenue that is at most that late.
+    An order is as many ``days_late`` as its date lies before the day of the run that preceded the
+    first delivery of its kept version; sending that again makes it no later. ``covered_pct`` is
+    the share of all revenue that is at most that late.
     """
-    tables = Tables.open(spark, folder).keep("labelled_orders", "dim_products")
+    tables = Tables.open(spark, folder)
+    versions = tables.order_arrivals.groupBy(*ORDER_VERSION).agg(
+        F.min("_loaded_at").alias("first_loaded_at"), F.max("_loaded_at").alias("_loaded_at")
+    )
+    kept = keep_greatest(versions, ["order_id"], ["order_ts", "_loaded_at", "payload_text"])
     starts = [run.started_at for run in tables.runs]
-    previous_run = look_up("_loaded_at", dict(zip(starts[1:], starts)), TIME, TIME)
+    previous_run = look_up("first_loaded_at", dict(zip(starts[1:], starts)), TIME, TIME)
     lateness = F.greatest(F.datediff(previous_run.cast("date"), "order_date"), F.lit(0))
-    values = tables.fct_order_items.groupBy("order_id").agg(F.sum("line_amount").alias("value"))
+    values = tables.fct_order_items.groupBy("order_id").agg(
+        F.max("order_date").alias("order_date"), F.sum("line_amount").alias("value")
+    )
     profile = (
-        tables.labelled_orders.join(values, "order_id")
+        kept.join(values, "order_id")
         .groupBy(lateness.alias("days_late"))
         .agg(F.count("*").alias("order_count"), money_total("value").alias("revenue"))
     )

@@ -27,9 +27,10 @@ class Settings:
         max_orders: More accepted orders are an error.
         min_filled_share: A column that is filled less often than this has collapsed.
         money_tolerance: How far two totals may differ and still agree.
-        partition_grain: The span of one partition of the order tables. A merge rewrites whole
-            partitions, so large warehouses should use "day".
-        customer_buckets: Partitions of the customer tables that a stream keeps current.
+        partition_grain: The span of one partition of the order tables. A correction rewrites the
+            partition of the row it replaces, so large warehouses should use "day".
+        keep_failures: The checks whose failing rows are stored, as patterns of
+            ``table.kind.subject`` in which ``*`` matches anything. ``*`` alone keeps all.
     """
 
     source_system: str = "ops_seed_extract"
@@ -47,7 +48,11 @@ class Settings:
     min_filled_share: float = 0.75
     money_tolerance: Decimal = Decimal("0.01")
     partition_grain: Grain = "month"
-    customer_buckets: int = 8
+    keep_failures: tuple[str, ...] = (
+        "*.flatten_complete",
+        "*.orders_have_lines",
+        "*.quarantine_rate",
+    )
 
     def __post_init__(self) -> None:
         if self.partition_grain not in get_args(Grain):

@@ -4,15 +4,15 @@ Overwriting a Parquet folder destroys the old rows before the new ones are compl
 cannot overwrite a table from a query on itself. So Spark writes every change to a new folder,
 and a small pointer file then names the folders that make up the table::
 
-    <location>/<table>/data-<id>/[_part=<partition>/]*.parquet
+    <location>/<table>/_write=<id>/[_part=<partition>/]*.parquet
     <location>/<table>/published/00000007.json
 
 Readers follow the highest pointer and never see half-written output. Untouched partitions keep
-their folders, so a change costs only the partitions it rewrites. Nothing is ever deleted here.
+their folders, so a change costs only the rows that it writes. Nothing is ever deleted here.
 """
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from assaymill.sources.files import Folder
 from assaymill.sources.scratch import fresh_location
 
-PARTITION = "_part"
+WRITE, PARTITION = "_write", "_part"
 
 
 class MissingTable(LookupError):
@@ -40,8 +40,10 @@ class Layout:
         cluster_by: Columns to sort the rows by across files. End with a fine-grained one, so
             that a busy day is spread over many files.
         rebalance: Without ``cluster_by``, whether to gather the rows into evenly sized files.
-        derived: Columns that are cheaper to compute from the others after clustering than to
-            carry through its shuffle, such as hashed keys.
+        derived: Columns that are cheaper to compute from the others after the shuffle than to
+            carry through it, such as hashed keys.
+        period: If every partition is named after the year, month or day of a date column, that
+            column and grain. Readers that ask for one day then skip the other partitions.
     """
 
     scheme: str
@@ -49,26 +51,48 @@ class Layout:
     cluster_by: tuple[str, ...] = ()
     rebalance: bool = True
     derived: Mapping[str, Column] = field(default_factory=dict)
+    period: tuple[str, str] | None = None
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Add the partition column and distribute the rows for writing."""
         rows = rows.withColumn(PARTITION, self.partition)
         if self.cluster_by:
-            ranges = rows.repartitionByRange(*self.cluster_by)
-            in_order = ranges.sortWithinPartitions(PARTITION, *self.cluster_by)
-            return in_order.withColumns(dict(self.derived))
-        return rows.hint("rebalance", PARTITION) if self.rebalance else rows
+            rows = rows.repartitionByRange(*self.cluster_by)
+        elif self.rebalance:
+            rows = rows.hint("rebalance", PARTITION)
+        in_order = rows.sortWithinPartitions(PARTITION, *self.cluster_by)
+        return in_order.withColumns(dict(self.derived))
+
+
+def single_partition(name: str) -> Layout:
+    """The layout of tables that grow batch by batch: all rows go to the partition ``name``."""
+    return Layout("batch", F.lit(name), rebalance=False)
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its schema, and the folder of each partition below the table's."""
+    """One state of a table.
+
+    Attributes:
+        folders: The folders of each partition, below the table's.
+        notes: What its writer has to remember together with exactly these rows.
+    """
 
     table: str
     number: int
     schema: dict
-    scheme: str | None
-    folders: dict[str, str]
+    scheme: str | None = None
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    period: Sequence[str] | None = None
+    notes: dict = field(default_factory=dict)
+
+    @property
+    def first_day(self) -> str | None:
+        """SQL for the day on which a row's partition starts, if partitions are periods."""
+        if not self.period:
+            return None
+        column, grain = self.period
+        return column if grain == "day" else f"trunc({column}, '{grain}')"
 
 
 class TableStore:
@@ -87,14 +111,27 @@ class TableStore:
 
     def exists(self, table: str) -> bool:
         """Whether any version of the table has been published."""
-        return bool(self._pointers(table))
+        return self.latest_number(table) > 0
+
+    def latest_number(self, table: str) -> int:
+        """The number of the latest published version; 0 if there is none."""
+        pointers = [n for n in self._folder(table, "published").names() if n.endswith(".json")]
+        return int(pointers[-1].removesuffix(".json")) if pointers else 0
+
+    def version(self, table: str, number: int) -> Version:
+        """A published version. Earlier ones stay readable until you expire their folders."""
+        text = self._folder(table, "published").read_text(f"{number:08d}.json")
+        return Version(**json.loads(text))
 
     def current(self, table: str) -> Version | None:
         """The latest published version, if there is one."""
-        pointers = self._pointers(table)
-        if not pointers:
-            return None
-        return Version(**json.loads(self._folder(table, "published").read_text(pointers[-1])))
+        number = self.latest_number(table)
+        return self.version(table, number) if number else None
+
+    def notes(self, table: str) -> dict:
+        """The notes of the latest published version; none if the table does not exist."""
+        version = self.current(table)
+        return version.notes if version else {}
 
     def partitions(self, table: str) -> list[str]:
         """The sorted names of the table's partitions; none if it does not exist."""
@@ -112,12 +149,19 @@ class TableStore:
         self, version: Version, partitions: Collection[str] | None = None
     ) -> DataFrame:
         """The rows of a version, published or not. Columns that a file lacks are null."""
+        root, schema = f"{self.location}/{version.table}", StructType.fromJson(version.schema)
         paths = [
-            f"{self.location}/{version.table}/{folder}"
-            for name, folder in version.folders.items()
+            f"{root}/{folder}"
+            for name, folders in version.folders.items()
             if partitions is None or name in partitions
+            for folder in folders
         ]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        if not (paths and version.first_day):
+            return self.spark.read.schema(schema).parquet(*paths)
+        # This filter keeps every row. It tells Spark how to turn a day into its partition.
+        reader = self.spark.read.schema(schema.add(PARTITION, "date")).option("basePath", root)
+        rows = reader.parquet(*paths).where(f"{PARTITION} = {version.first_day}")
+        return rows.drop(WRITE, PARTITION)
 
     def stage(
         self,
@@ -125,14 +169,17 @@ class TableStore:
         rows: DataFrame,
         layout: Layout | None = None,
         replacing: Collection[str] | None = None,
+        adding: bool = False,
+        notes: Mapping | None = None,
     ) -> Version:
         """Write the table's next version without showing it to readers.
 
         By default ``rows`` replace the whole table. With ``replacing``, they replace only the
-        named partitions, which disappear if no row is left for them, and may add new ones.
+        named partitions, which disappear if no row is left for them, and may add new ones. Only
+        with ``adding`` may they also join the rows of partitions that stay.
         """
         previous = self.current(table)
-        scheme = layout.scheme if layout else None
+        scheme, period = (layout.scheme, layout.period) if layout else (None, None)
         is_partial = previous is not None and replacing is not None
         if is_partial and previous.scheme != scheme:
             raise ValueError(f"{table} is laid out by {previous.scheme}, not {scheme}: rebuild it")
@@ -140,13 +187,13 @@ class TableStore:
         fields = rows.schema.fields
         if is_partial:
             kept = {name: at for name, at in previous.folders.items() if name not in replacing}
-            if clashes := sorted(kept.keys() & folders.keys()):
+            if not adding and (clashes := sorted(kept.keys() & folders.keys())):
                 raise ValueError(f"rows of {table} fall in partitions that stay: {clashes}")
-            folders = kept | folders
+            folders = {name: kept.get(name, []) + folders.get(name, []) for name in kept | folders}
             stored = StructType.fromJson(previous.schema)
             fields = stored.fields + [each for each in fields if each.name not in stored.names]
-        number = previous.number + 1 if previous else 1
-        return Version(table, number, StructType(fields).jsonValue(), scheme, folders)
+        number, schema = previous.number + 1 if previous else 1, StructType(fields).jsonValue()
+        return Version(table, number, schema, scheme, folders, period, dict(notes or {}))
 
     def publish(self, version: Version) -> None:
         """Show a staged version to readers. Fails if another was published since it was staged."""
@@ -159,37 +206,41 @@ class TableStore:
         rows: DataFrame,
         layout: Layout | None = None,
         replacing: Collection[str] | None = None,
+        adding: bool = False,
+        notes: Mapping | None = None,
     ) -> DataFrame:
         """Stage and publish ``rows``, and return the whole table as stored."""
-        version = self.stage(table, rows, layout, replacing)
+        version = self.stage(table, rows, layout, replacing, adding, notes)
         self.publish(version)
         return self.read_version(version)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` as a partition of their own, and return the whole table as stored."""
-        batch = Layout("batch", F.lit(uuid4().hex), rebalance=False)
-        return self.replace(table, rows, batch, replacing=())
+        return self.replace(table, rows, single_partition(uuid4().hex), replacing=())
+
+    def publish_empty(self, table: str, schema: StructType | None = None, **notes: object) -> None:
+        """Publish a version without rows, which takes no Spark job."""
+        columns = (schema or StructType()).jsonValue()
+        self.publish(Version(table, self.latest_number(table) + 1, columns, notes=notes))
 
     def superseded_folders(self, table: str) -> list[str]:
         """Data folders that the current version does not use, for a retention policy to expire."""
         version = self.current(table)
-        used = {folder.split("/")[0] for folder in version.folders.values()} if version else set()
-        written = [name for name in self._folder(table).names() if name.startswith("data-")]
+        partitions = version.folders.values() if version else ()
+        used = {folder.split("/")[0] for folders in partitions for folder in folders}
+        written = [name for name in self._folder(table).names() if name.startswith(WRITE)]
         return [f"{self.location}/{table}/{name}" for name in written if name not in used]
 
-    def _write(self, table: str, rows: DataFrame, layout: Layout | None) -> dict[str, str]:
-        name = f"data-{uuid4().hex}"
+    def _write(self, table: str, rows: DataFrame, layout: Layout | None) -> dict[str, list[str]]:
+        name = f"{WRITE}=w{uuid4().hex}"
         target = self._folder(table, name)
         if layout is None:
             rows.write.parquet(target.path)
-            return {"all": name}
+            return {"all": [name]}
         layout.arrange(rows).write.partitionBy(PARTITION).parquet(target.path)
         prefix = f"{PARTITION}="
         written = [entry for entry in target.names() if entry.startswith(prefix)]
-        return {entry.removeprefix(prefix): f"{name}/{entry}" for entry in written}
-
-    def _pointers(self, table: str) -> list[str]:
-        return [name for name in self._folder(table, "published").names() if name.endswith(".json")]
+        return {entry.removeprefix(prefix): [f"{name}/{entry}"] for entry in written}
 
     def _folder(self, *names: str) -> Folder:
         return Folder(self.spark, "/".join((self.location, *names)))

@@ -3,4 +3,7 @@
 Each job takes a streaming DataFrame and returns a writer, to be started with a trigger of your
 choice or run once with ``drain``. None of them uses a watermark: a late row must replace what was
 stored, however late it is. Give the streams a store of their own, apart from the batch warehouse.
+
+The customer, order gate and daily sales streams write change logs. Read their tables with
+``assaymill.operators.changelog.read_current``.
 """

@@ -8,16 +8,18 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from assaymill.operators.merge import stage_merge
+from assaymill.operators.changelog import log_of, read_current, record_changes
+from assaymill.operators.merge import match_keys, outranking
 from assaymill.session import in_parallel
 from assaymill.sources.feeds import SOURCE_SCHEMAS
-from assaymill.sources.scratch import scratch_scope
-from assaymill.sources.store import Layout, TableStore
+from assaymill.sources.scratch import materialize, scratch_scope
+from assaymill.sources.store import TableStore
 
-# How an output table is derived from the newest versions, and its layout.
-Output = tuple[Callable[[DataFrame], DataFrame], Layout]
+# Updates a stream's outputs, given the versions that a batch displaced and those that it brought.
+Follower = Callable[[DataFrame, DataFrame], object]
 
 
 def read_arrivals(
@@ -54,20 +56,39 @@ def apply_newest(
     arrivals: DataFrame,
     key: str,
     rank: Sequence[str],
-    layout: Layout,
-    outputs: Mapping[str, Output],
+    follow: Follower,
 ) -> None:
-    """Merge ``arrivals`` into a table of each key's newest version, and refresh its ``outputs``.
+    """Keep each key's newest version in ``table``, and have ``follow`` update the outputs.
 
-    The outputs are partitioned like that table, so only the partitions that a version entered or
-    left are derived again. The table itself is published last: until then, a replay of the batch
-    finds the same partitions to repair.
+    Only arrivals that outrank the stored version are written, so a batch costs its own rows and a
+    redelivered one nothing. The table itself is written last: until then, a replay of the batch
+    finds the same changes to pass on.
     """
-    staged = stage_merge(store, table, arrivals, [key], layout, rank=rank)
-    changed = store.read_version(staged.version, staged.partitions)
-    refreshes = [
-        partial(store.replace, name, derive(changed), output_layout, staged.partitions)
-        for name, (derive, output_layout) in outputs.items()
-    ]
-    in_parallel(store.spark, refreshes)
-    store.publish(staged.version)
+    new = materialize(arrivals)
+    old = new.limit(0)
+    if store.exists(log_of(table)):
+        least, greatest = new.agg(F.min(key), F.max(key)).first()
+        nearby = F.col(key).between(least, greatest) | F.isnull(key)
+        stored = read_current(store, table).where(nearby)
+        rivals = materialize(match_keys(stored, new, [key], "left_semi"))
+        new = outranking(new, rivals, [key], rank)
+        if new.isEmpty():
+            return
+        old = match_keys(rivals, new, [key], "left_semi")
+    follow(old, new)
+    record_changes(store, table, [key], new.limit(0), new)
+
+
+def follow_by_key(
+    store: TableStore, key: str, outputs: Mapping[str, Callable[[DataFrame], DataFrame]]
+) -> Follower:
+    """Keep ``outputs`` that each derive at most one row, under the same key, from a version."""
+
+    def follow(old: DataFrame, new: DataFrame) -> None:
+        updates = [
+            partial(record_changes, store, name, [key], derive(old), derive(new))
+            for name, derive in outputs.items()
+        ]
+        in_parallel(store.spark, updates)
+
+    return follow

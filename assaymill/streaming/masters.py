@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from assaymill.models import bronze, gold, silver, snapshot
-from assaymill.models.layouts import by_customer
 from assaymill.models.tables import Tables
 from assaymill.operators.gate import accepted, rejected
 from assaymill.sources.store import TableStore
-from assaymill.streaming.batches import apply_newest, for_each_batch
+from assaymill.streaming.batches import apply_newest, follow_by_key, for_each_batch
 
 QUARANTINED_CUSTOMERS = "customer_quarantine"
 
@@ -19,20 +18,20 @@ def track_customers(stream: DataFrame, tables: Tables, store: TableStore) -> Dat
     Rejected versions are remembered too, so an older good row that arrives late cannot revive a
     customer whose newest row was rejected.
     """
-    layout = by_customer(tables.settings)
 
     def dimension(newest: DataFrame) -> DataFrame:
         return gold.customer_dimension(accepted(silver.label_customers(newest)), tables.today)
 
     outputs = {
-        "dim_customers": (dimension, layout),
-        QUARANTINED_CUSTOMERS: (lambda newest: rejected(silver.label_customers(newest)), layout),
+        "dim_customers": dimension,
+        QUARANTINED_CUSTOMERS: lambda newest: rejected(silver.label_customers(newest)),
     }
+    follow = follow_by_key(store, "customer_id", outputs)
 
     def apply(batch: DataFrame) -> None:
         newest = silver.newest_customers(bronze.customers(batch, tables.runs, tables.settings))
         rank = silver.CUSTOMER_RANK
-        apply_newest(store, "customer_versions", newest, "customer_id", rank, layout, outputs)
+        apply_newest(store, "customer_versions", newest, "customer_id", rank, follow)
 
     return for_each_batch(stream, store, "track_customers", apply)
 

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from assaymill.functions.literals import days
+from assaymill.functions.literals import constant, days, moment
 from assaymill.models import bronze, gold, silver
 from assaymill.models.incremental import merge_order_versions
-from assaymill.models.layouts import by_period
 from assaymill.models.tables import Tables
-from assaymill.operators.gate import REASON, accepted, rejected
-from assaymill.sources.store import Layout, TableStore
-from assaymill.streaming.batches import Output, apply_newest, for_each_batch
+from assaymill.operators.changelog import read_current, record_changes
+from assaymill.operators.gate import accepted, rejected
+from assaymill.sources.store import TableStore
+from assaymill.streaming.batches import Follower, apply_newest, follow_by_key, for_each_batch
 
 ACCEPTED_ORDERS = "silver_orders"
 QUARANTINED_ORDERS = "order_quarantine"
@@ -28,23 +28,16 @@ def ingest_orders(stream: DataFrame, tables: Tables, store: TableStore) -> DataS
     return for_each_batch(stream, store, "ingest_orders", merge)
 
 
-def _by_order_time(tables: Tables) -> Layout:
-    credible = f"{REASON} IS NULL OR order_ts <= _loaded_at"
-    return by_period("order_ts", tables.settings, credible)
-
-
 def _follow_orders(
-    stream: DataFrame, tables: Tables, store: TableStore, name: str, outputs: dict[str, Output]
+    stream: DataFrame, tables: Tables, store: TableStore, name: str, follow: Follower
 ) -> DataStreamWriter:
     """Keep each order's newest version, judged once on arrival, and the outputs derived from it."""
     tables.keep("labelled_customers")
 
     def apply(batch: DataFrame) -> None:
         arrivals = bronze.stamp_load(bronze.type_orders(batch), tables.runs, tables.settings)
-        unpacked = silver.unpack_orders(silver.newest_orders(arrivals))
-        labelled = tables.label_orders(unpacked, also=["payload_text"])
-        layout = _by_order_time(tables)
-        apply_newest(store, name, labelled, "order_id", silver.ORDER_RANK, layout, outputs)
+        labelled = tables.label_orders(silver.unpack_newest(arrivals), also=["payload_text"])
+        apply_newest(store, name, labelled, "order_id", silver.ORDER_RANK, follow)
 
     return for_each_batch(stream, store, name, apply)
 
@@ -52,28 +45,36 @@ def _follow_orders(
 def gate_orders(stream: DataFrame, tables: Tables, store: TableStore) -> DataStreamWriter:
     """Route each order to silver or the quarantine, moving it when a correction changes that."""
     outputs = {
-        ACCEPTED_ORDERS: (
-            lambda orders: accepted(orders).select(*silver.ORDER_COLUMNS),
-            by_period("order_ts", tables.settings),
-        ),
-        QUARANTINED_ORDERS: (
-            lambda orders: rejected(orders).drop("items"),
-            _by_order_time(tables),
-        ),
+        ACCEPTED_ORDERS: lambda orders: accepted(orders).select(*silver.ORDER_COLUMNS),
+        QUARANTINED_ORDERS: lambda orders: rejected(orders).drop("items"),
     }
-    return _follow_orders(stream, tables, store, "gated_order_versions", outputs)
+    follow = follow_by_key(store, "order_id", outputs)
+    return _follow_orders(stream, tables, store, "gated_order_versions", follow)
 
 
 def track_daily_sales(stream: DataFrame, tables: Tables, store: TableStore) -> DataStreamWriter:
-    """Keep ``fct_daily_sales`` exact: a correction takes back what its order had contributed."""
+    """Keep ``fct_daily_sales`` exact: a correction takes back what its order had contributed.
+
+    Each order's totals are kept, and only the days that a batch touches are added up again.
+    """
     tables.keep("labelled_customers", "dim_products")
+    group = ["order_date", "order_channel"]
 
-    def daily_sales(orders: DataFrame) -> DataFrame:
+    def totals(orders: DataFrame) -> DataFrame:
         fact = gold.fact_from_orders(orders, tables.dim_products, len(tables.runs))
-        return gold.daily_sales(fact)
-
-    outputs = {"fct_daily_sales": (daily_sales, by_period("order_date", tables.settings))}
-    return _follow_orders(stream, tables, store, "sold_order_versions", outputs)
+        return gold.order_totals(fact, *group, "promo_applied")
+
+    def follow(old: DataFrame, new: DataFrame) -> None:
+        left = accepted(old)
+        record_changes(store, "sold_orders", ["order_date", "order_id"], left, totals(new))
+        (touched,) = left.unionByName(accepted(new)).agg(F.collect_set("order_date")).first()
+        is_touched = F.array_contains(constant(touched, "array<date>"), F.col("order_date"))
+        if touched:
+            is_touched &= F.col("order_date") >= moment(min(touched))
+        sales = gold.daily_sales_of_orders(read_current(store, "sold_orders").where(is_touched))
+        record_changes(store, "fct_daily_sales", group, left.select(group).distinct(), sales)
+
+    return _follow_orders(stream, tables, store, "sold_order_versions", follow)
 
 
 def count_defects(raw_orders: DataFrame, tables: Tables) -> DataFrame:

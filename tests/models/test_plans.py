@@ -1,26 +1,39 @@
 """The shapes of plans and files on which the cost at scale depends."""
 
+import re
+from datetime import date, timedelta
 from itertools import pairwise
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from assaymill import Tables
-from assaymill.models.queries import fct_order_items
-from tests.shop import THIRD
-from tests.support import plan_of
+from assaymill.models.queries import fct_daily_sales, fct_order_items
+from assaymill.models.spans import VerdictSpans
+from assaymill.reports.sales import star_sales_by_month
+from tests.shop import AWKWARD_SHOP, THIRD, run
+from tests.support import partitions_read, plan_of, write_sources
 
+# Each payload becomes a variant once. Only one with a fraction in its items is read a second time.
+ONCE_AND_FOR_FRACTIONS = ["payload_text", "regexp_replace"]
 
-def test_daily_sales_read_shuffle_and_parse_each_payload_once(spark, awkward_shop):
+
+def variants_made(plan: str) -> list[str]:
+    return sorted(re.findall(r"parseJson\((\w+)", plan))
+
+
+def test_daily_sales_read_and_shuffle_each_payload_once_and_make_one_variant(spark, awkward_shop):
     plan = plan_of(Tables.open(spark, awkward_shop).fct_daily_sales)
     assert plan.count("FileScan parquet [order_id") == 1
     assert plan.count("Exchange hashpartitioning(order_id") == 1
-    assert plan.count("parseJson") == 1
+    assert variants_made(plan) == ONCE_AND_FOR_FRACTIONS
 
 
 def test_a_filter_on_a_payload_field_does_not_repeat_the_parse(spark, awkward_shop):
     promoted = Tables.open(spark, awkward_shop).fct_order_items.where("promo_code IS NOT NULL")
-    assert plan_of(promoted).count("parseJson") == 1
+    assert variants_made(plan_of(promoted)) == ONCE_AND_FOR_FRACTIONS
 
 
 def test_the_current_catalog_skips_older_extracts_in_the_scan(spark, awkward_shop):
@@ -33,3 +46,29 @@ def test_the_files_of_the_fact_hold_consecutive_ranges_of_dates(spark, data_dir,
     dates = sorted(file.read(["order_date"])["order_date"].to_pylist() for file in files)
     assert len(dates) > 1 and all(in_file == sorted(in_file) for in_file in dates)
     assert all(earlier[-1] <= later[0] for earlier, later in pairwise(dates))
+    assert partitions_read(fact.where("order_date = DATE '2025-03-03'")) == 1
+
+
+@pytest.mark.parametrize("query", [fct_order_items, fct_daily_sales, star_sales_by_month])
+def test_no_lines_are_copied_when_nothing_can_be_broadcast(
+    spark, awkward_shop, no_broadcasts, monkeypatch, query
+):
+    write, copied = DataFrameWriter.parquet, []
+
+    def note_scratch_tables(writer, path):
+        write(writer, path)
+        if "/scratch-" in path:
+            copied.extend(spark.read.parquet(path).columns)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_scratch_tables)
+    assert query(spark, awkward_shop).count() and copied and "quantity" not in copied
+
+
+def test_runs_that_change_nothing_add_no_verdict_spans(spark, tmp_path):
+    def line_spans(idle_runs):
+        idle = [run(100 + n, str(date(2025, 1, 1) + timedelta(n))) for n in range(idle_runs)]
+        shop = AWKWARD_SHOP | {"load_runs": AWKWARD_SHOP["load_runs"] + idle}
+        spans = VerdictSpans.of(Tables.open(spark, write_sources(tmp_path / str(idle_runs), shop)))
+        return spans.judge_lines(spans.lines()).count()
+
+    assert line_spans(365) == line_spans(1)

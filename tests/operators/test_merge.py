@@ -3,7 +3,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from assaymill.operators.merge import stage_merge, upsert, within_lookback
+from assaymill.operators.merge import MAX_FOLDERS, merge_into, upsert, within_lookback
 from assaymill.sources.store import Layout
 from tests.support import bag, frame
 
@@ -14,8 +14,7 @@ SCHEMA = "id bigint, month string, revision int"
 def merge(spark, store):
     def merge_rows(rows, schema=SCHEMA, **options):
         layout = Layout("month", F.col("month"))
-        staged = stage_merge(store, "t", frame(spark, rows, schema), ["id"], layout, **options)
-        store.publish(staged.version)
+        merge_into(store, "t", frame(spark, rows, schema), ["id"], layout, **options)
         return bag(store.read("t"))
 
     return merge_rows
@@ -54,6 +53,18 @@ def test_with_a_rank_an_older_update_loses(merge):
     assert merged == bag([(1, "jan", 5), (2, "feb", 6)])
 
 
+def test_new_keys_and_losing_updates_rewrite_nothing_until_a_partition_is_crowded(store, merge):
+    merge([(None, "jan", 5), (1, "jan", None)])
+    (first,) = store.current("t").folders["jan"]
+    merge([(None, "jan", 5), (1, "jan", 9)], rank=["revision"])
+    assert store.current("t").folders == {"jan": [first]}
+    for key in range(2, MAX_FOLDERS + 1):
+        merge([(key, "jan", 1)])
+        assert store.current("t").folders["jan"][0] == first
+    assert len(merge([(99, "jan", 1)])) == MAX_FOLDERS + 2
+    assert len(store.current("t").folders["jan"]) == 1
+
+
 def test_the_lookback_includes_its_edge_and_rows_without_a_time(spark):
     mark, edge = datetime(2024, 3, 10, 12), datetime(2024, 3, 9, 12)
     rows = frame(spark, [(edge,), (datetime(2024, 3, 9, 11, 59, 59),), (None,)], "t timestamp_ntz")

@@ -1,18 +1,24 @@
 """The warehouse across several runs, through real files."""
 
+from datetime import date, timedelta
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from assaymill import Expect, Feeds, Settings, TableStore, Warehouse
+from assaymill import Expect, Feeds, Settings, Tables, TableStore, Warehouse
 from assaymill.definitions import definition
+from assaymill.models import snapshot
 from assaymill.models.lineage import MODELS, stored_name
 from assaymill.plans.check_reports import spans_tables
-from assaymill.plans.queries import RunStopped, StoppingStore
+from assaymill.plans.queries import RunStopped, StoppingStore, run_selected_tables
+from assaymill.quality.findings import check_flatten_complete
 from assaymill.reports.sales import star_sales_by_month
+from assaymill.reports.trend import health_trend
 from assaymill.sources.feeds import SOURCE_SCHEMAS
 from tests.shop import basket, customer, order, product, run
-from tests.support import assert_matches_sql, bag, frame, write_sources
+from tests.support import arrow_table, assert_matches_sql, bag, write_sources
 
 SMALL = Settings(min_orders=1)
 
@@ -116,7 +122,7 @@ def test_a_run_that_stops_at_one_step_after_another_still_ends_the_same(spark, f
         with pytest.raises(RunStopped):
             Warehouse(StoppingStore(spark, store.location, table)).catch_up(feeds)
 
-    for table in ("bronze_orders", "labelled_orders", "fct_order_items"):
+    for table in ("bronze_orders", "current_orders", "labelled_orders", "fct_order_items"):
         stop_before(table)
         assert amounts(store) == previous_fact
     for table in ("fct_daily_sales", "load_progress"):
@@ -135,7 +141,7 @@ def test_a_check_that_reads_ahead_does_not_change_what_is_built(feeds, store):
     early_check = Expect("dim_dates").assertion("reads_ahead", reads_the_fact)
     Warehouse(store, SMALL, [early_check]).catch_up(feeds, checks=lambda each: each is early_check)
     assert amounts(store) == MERGED_FACT
-    assert store.read("labelled_orders").count() == 3
+    assert Warehouse(store).tables().labelled_orders.count() == 3
 
 
 def test_a_check_on_an_unknown_table_is_refused(store):
@@ -143,12 +149,18 @@ def test_a_check_on_an_unknown_table_is_refused(store):
         Warehouse(store, custom_checks=[Expect("dim_custmers").not_null("email")])
 
 
-def test_a_column_that_the_order_feed_gains_reaches_bronze(spark, feeds, store):
-    warehouse = Warehouse(store)
+def test_a_column_that_the_order_feed_gains_reaches_bronze(spark, store, tmp_path):
+    folder = tmp_path / "feeds"
+    (folder / "raw_orders.parquet").mkdir(parents=True)
+    for name, rows in (TIDY_SHOP | {"raw_orders": TIDY_SHOP["raw_orders"][:2]}).items():
+        file = "raw_orders.parquet/1.parquet" if name == "raw_orders" else f"{name}.parquet"
+        pq.write_table(arrow_table(rows, SOURCE_SCHEMAS[name]), folder / file)
+    warehouse, feeds = Warehouse(store), Feeds.open(spark, str(folder))
     warehouse.apply_load(feeds, feeds.runs[0])
     schema = f"{SOURCE_SCHEMAS['raw_orders']}, till string"
-    wider = frame(spark, [(*order(2, "3", "2024-03-01"), "T1")], schema)
-    warehouse.catch_up(feeds.with_tables(raw_orders=wider))
+    wider = arrow_table([(*order(2, "3", "2024-03-01"), "T1")], schema)
+    pq.write_table(wider, folder / "raw_orders.parquet/2.parquet")
+    warehouse.catch_up(Feeds.open(spark, str(folder)))
     tills = store.read("bronze_orders").select("order_id", "till")
     assert bag(tills) == bag([(1, None), (2, None), (3, "T1")])
 
@@ -200,3 +212,121 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(
     }
     for name, rows in results.items():
         assert_matches_sql(rows, awkward_shop, definition(name))
+
+
+def three_prices(spark, folder, second_price="20.00") -> Feeds:
+    shop = {
+        "load_runs": [run(1, "2024-01-01"), run(2, "2024-02-01"), run(3, "2024-03-01")],
+        "raw_customers": [customer(1, "1")],
+        "raw_products": [product(1, "1"), product(2, "1", second_price), product(3, "1", "30.00")],
+        "raw_orders": [order(3, "1", "2024-02-15")],
+    }
+    return Feeds.open(spark, write_sources(folder, shop))
+
+
+def test_a_catalog_that_jumps_the_queue_takes_the_waiting_ones_along(spark, store, tmp_path):
+    feeds, warehouse = three_prices(spark, tmp_path / "feeds"), Warehouse(store)
+    warehouse.apply_load(feeds, feeds.runs[0])
+    warehouse.apply_catalog(feeds, feeds.runs[2])
+    warehouse.catch_up(feeds)
+    assert amounts(store) == bag([(1, 0, 20)])
+
+
+def test_an_extract_that_was_passed_over_is_refused_rather_than_ignored(spark, store, tmp_path):
+    tables = Tables(three_prices(spark, tmp_path / "feeds"))
+    outer = Tables(tables.feeds.delivered_by(tables.runs[::2]))
+    snapshot.extend_stored(store, outer.labelled_products, outer.extract_times)
+    with pytest.raises(ValueError, match="2024-02-01.* came after"):
+        snapshot.extend_stored(store, tables.labelled_products, tables.extract_times)
+
+
+def test_a_withdrawn_extract_stays_in_bronze_and_is_never_applied_again(spark, store, tmp_path):
+    feeds, warehouse = three_prices(spark, tmp_path / "feeds", None), Warehouse(store)
+    warehouse.build(feeds, checks=None)
+    before = versions(store)
+    assert warehouse.withdraw_bad_extracts(100) == [] and amounts(store) == bag([])
+
+    with pytest.raises(RunStopped):
+        Warehouse(StoppingStore(spark, store.location, "fct_order_items")).withdraw_bad_extracts()
+    warehouse.withdraw_bad_extracts()
+    assert amounts(store) == bag([(1, 0, 10)])
+    assert not any(model.startswith("bronze") for model in rewritten_since(before, store))
+    gap = store.read_version(before["products_snapshot"]).selectExpr("month(max(scd_valid_to))")
+    assert gap.first() == (2,)
+
+    before = versions(store)
+    assert warehouse.withdraw_bad_extracts() == [] and not rewritten_since(before, store)
+    warehouse.apply_load(feeds, feeds.runs[-1], full_refresh=True)
+    assert amounts(store) == bag([(1, 0, 10)]) and store.read("bronze_products").count() == 3
+
+
+@pytest.mark.parametrize("days_of_history", [100, 1000])
+def test_a_small_load_writes_no_old_order_or_line(spark, store, tmp_path, days_of_history):
+    days = [date(2024, 1, 20) - timedelta(age) for age in range(days_of_history)]
+    old = [order(1, str(n), str(day), basket((1, 1), (2, 1))) for n, day in enumerate(days)]
+    # The second catalog drops product 2, which changes the verdict on half of all old lines.
+    shop = TIDY_SHOP | {
+        "raw_products": [*TIDY_SHOP["raw_products"], product(1, "2")],
+        "raw_orders": [
+            *old,
+            *(order(1, "-1", "2024-01-31", basket((2, 1))), order(1, "-2", "never")),
+            *(order(2, "-3", "2024-02-28"), order(2, "-4", "never")),
+        ],
+    }
+    feeds, warehouse = Feeds.open(spark, write_sources(tmp_path / "feeds", shop)), Warehouse(store)
+
+    def rows_on_disk() -> list[int]:
+        tables = ("bronze_orders", "current_orders", "fct_order_items", "labelled_[ol]*")
+        files = (Path(store.location).glob(f"{table}/**/*.parquet") for table in tables)
+        return [sum(pq.read_metadata(file).num_rows for file in of_table) for of_table in files]
+
+    warehouse.apply_load(feeds, feeds.runs[0])
+    before = rows_on_disk()
+    tables = warehouse.apply_load(feeds, feeds.runs[1]).tables
+    assert [now - then for now, then in zip(rows_on_disk(), before)] == [2, 2, 1, 0]
+    assert tables.silver_order_items.count() == days_of_history + 1
+
+
+def test_a_selection_advances_alone_and_a_later_run_completes_the_load(feeds, store):
+    warehouse = Warehouse(store)
+    warehouse.apply_load(feeds, feeds.runs[0])
+    before, lines = versions(store), bag(warehouse.tables().silver_order_items)
+    headers = {"bronze_orders", "silver_orders"}
+    warehouse.apply_load(feeds, feeds.runs[1], selection=headers, dependants=False)
+    assert rewritten_since(before, store) == headers
+    assert bag(warehouse.tables().silver_order_items) == lines
+
+    for _ in range(2):
+        warehouse.apply_load(feeds, feeds.runs[1], selection=["bronze_orders"])
+        assert amounts(store) == MERGED_FACT - bag([(3, 0, 20)]) + bag([(3, 0, 10)])
+    assert len(rewritten_since(before, store)) == 7
+    assert len(warehouse.catch_up(feeds)) == 1 and amounts(store) == MERGED_FACT
+
+
+def test_a_selected_run_reports_all_tables_and_takes_those_never_built_as_empty(spark, tmp_path):
+    def totals(loads):
+        shop = TIDY_SHOP | {"load_runs": TIDY_SHOP["load_runs"][:loads]}
+        rows = run_selected_tables(spark, write_sources(tmp_path / str(loads), shop)).collect()
+        assert len(rows) == 15 and sum(row.selected for row in rows) == 7
+        return {row.model_name: row[3:] for row in rows if row.row_count}
+
+    health = {"dq_layer_reconciliation": (11, None)}
+    assert totals(1) == {"bronze_orders": (2, None), "silver_quarantine": (2, None), **health}
+    assert totals(2) == {
+        **dict.fromkeys(["bronze_customers", "silver_customers", "dim_customers"], (1, None)),
+        **dict.fromkeys(["bronze_products", "silver_products"], (1, 10)),
+        **dict.fromkeys(["products_snapshot", "dim_products"], (1, 10)),
+        **dict.fromkeys(["silver_orders", "silver_order_items"], (3, None)),
+        **dict.fromkeys(["fct_order_items", "fct_daily_sales"], (4, 70)),
+        **{"bronze_orders": (4, None), "dim_dates": (1461, None), **health},
+    }
+
+
+def test_reports_read_the_stored_quarantine_and_find_the_feeds(spark, store, tmp_path):
+    shop = TIDY_SHOP | {"raw_orders": [order(1, "-7", "2024-01-05", basket((1, 1), (404, 1)))]}
+    folder = write_sources(tmp_path / "feeds", shop)
+    Warehouse(store).build(Feeds.open(spark, folder), checks=None)
+    assert_matches_sql(health_trend(spark, store.location), folder, definition("health_trend"))
+    assert check_flatten_complete(spark, store.location).isEmpty()
+    store.replace("silver_quarantine", store.read("silver_quarantine").where("false"))
+    assert bag(check_flatten_complete(spark, store.location)) == bag([(-7, 2, 2, 1, 0)])

@@ -3,7 +3,7 @@ from datetime import datetime
 import pytest
 
 from assaymill import Expect
-from assaymill.quality.runner import QualityError, enforce, run_checks
+from assaymill.quality.runner import QualityError, enforce, failure_store, run_checks
 from tests.support import bag, frame
 
 NOW = datetime(2024, 3, 9, 12)
@@ -88,11 +88,13 @@ def test_a_check_that_cannot_run_is_an_error_and_stops_no_other(spark, tables):
 def test_failing_rows_are_stored_only_on_request_and_replaced_each_time(spark, tables, store):
     checks = [Expect("t").stored().forbidden("id", [3]), Expect("t").not_null("id")]
     run_checks(spark, tables, checks, store)
-    assert store.tables() == [checks[0].failures_table]
-    assert bag(store.read(checks[0].failures_table)) == bag([(3, 0, "ccc", None, None)])
+    assert store.tables() == []
+    assert failure_store(store).tables() == [checks[0].failures_table]
+    kept = failure_store(store).read(checks[0].failures_table)
+    assert bag(kept) == bag([(3, 0, "ccc", None, None)])
 
     run_checks(spark, {"t": tables["t"].where("id = 1")}, checks, store)
-    assert store.read(checks[0].failures_table).isEmpty()
+    assert failure_store(store).read(checks[0].failures_table).isEmpty()
 
 
 def test_enforce_lets_warnings_through_and_stops_errors(tables):

@@ -6,6 +6,7 @@ from assaymill import Tables
 from assaymill.models.lineage import MODELS
 from assaymill.quality.runner import run_checks
 from assaymill.quality.suite import checks_for
+from assaymill.settings import DEFAULTS
 
 # For each type, made-up values that break every rule on a column of that type.
 BAD_NUMBERS = ["-7", "500"]
@@ -49,4 +50,4 @@ def test_every_check_of_the_suite_can_fail(spark, awkward_shop):
     assert len({(each.model_name, each.check_kind, each.subject) for each in verdicts}) == 141
     assert [verdict for verdict in verdicts if not verdict.failures] == []
     assert sum(check.error_above != 0 for check in checks) == 14
-    assert sum(check.store_failures for check in checks) == 3
+    assert sum(check.kept_if_named(DEFAULTS.keep_failures).store_failures for check in checks) == 3

@@ -1,6 +1,7 @@
 """Streams must end where the batch jobs do, however their input is cut up and however they stop."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,11 +10,12 @@ from pyspark.errors import StreamingQueryException
 from assaymill import Tables
 from assaymill.definitions import definition, standalone
 from assaymill.models.bronze import order_listing
+from assaymill.operators.changelog import log_of, read_current
 from assaymill.plans.queries import StoppingStore
 from assaymill.sources.feeds import SOURCE_SCHEMAS
 from assaymill.streaming import masters, orders
 from assaymill.streaming.batches import drain, read_arrivals
-from tests.shop import AWKWARD_SHOP, FIRST, LAST, SECOND, THIRD, basket, order
+from tests.shop import AWKWARD_SHOP, FIRST, LAST, SECOND, THIRD, basket, customer, order
 from tests.support import arrow_table, assert_matches_sql, bag
 
 
@@ -58,20 +60,45 @@ def test_bronze_absorbs_replays_in_any_order(deliver, store, awkward_shop):
 
 
 def test_an_older_customer_row_neither_overwrites_nor_revives(deliver, store, awkward_shop):
-    deliver_badly(deliver, masters.track_customers, "raw_customers", "customer_versions")
+    deliver_badly(deliver, masters.track_customers, "raw_customers", log_of("customer_versions"))
     oldest = [row for row in AWKWARD_SHOP["raw_customers"] if row[-1] == FIRST]
     deliver(masters.track_customers, "raw_customers", oldest)
-    assert_matches_sql(store.read("dim_customers"), awkward_shop, definition("dim_customers"))
-    rejects = store.read(masters.QUARANTINED_CUSTOMERS).select("customer_id", "dq_failure_reason")
+    dimension = read_current(store, "dim_customers")
+    assert_matches_sql(dimension, awkward_shop, definition("dim_customers"))
+    quarantine = read_current(store, masters.QUARANTINED_CUSTOMERS)
+    rejects = quarantine.select("customer_id", "dq_failure_reason")
     assert bag(rejects) == bag([(None, "missing_customer_id"), (3, "unparseable_signup_date")])
 
 
+@pytest.mark.parametrize(
+    ("job", "feed", "row", "tables_written"),
+    [
+        (masters.track_customers, "raw_customers", customer, 2),
+        (orders.ingest_orders, "raw_orders", order, 1),
+        (orders.gate_orders, "raw_orders", order, 2),
+        (orders.track_daily_sales, "raw_orders", order, 2),
+    ],
+)
+def test_a_batch_writes_its_own_rows_and_a_redelivered_one_none(
+    deliver, store, job, feed, row, tables_written
+):
+    def rows_on_disk_after(count, time):
+        deliver(job, feed, [row(LAST, str(key), time) for key in range(count)])
+        files = Path(store.location).rglob("*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    before = rows_on_disk_after(2000, "2024-01-05 08:00:00")
+    after = rows_on_disk_after(40, "2024-01-05 09:00:00")
+    assert after - before == 40 * tables_written + (job is orders.track_daily_sales)
+    assert rows_on_disk_after(40, "2024-01-05 09:00:00") == after
+
+
 def test_every_order_ends_in_exactly_one_output(deliver, store, awkward_shop):
-    deliver_badly(deliver, orders.gate_orders, "raw_orders", orders.QUARANTINED_ORDERS)
-    accepted = store.read(orders.ACCEPTED_ORDERS)
+    deliver_badly(deliver, orders.gate_orders, "raw_orders", log_of(orders.QUARANTINED_ORDERS))
+    accepted = read_current(store, orders.ACCEPTED_ORDERS)
     assert_matches_sql(accepted, awkward_shop, definition("silver_orders"))
     assert_matches_sql(
-        store.read(orders.QUARANTINED_ORDERS).select("order_id", "dq_failure_reason"),
+        read_current(store, orders.QUARANTINED_ORDERS).select("order_id", "dq_failure_reason"),
         awkward_shop,
         standalone(
             "SELECT order_id, dq_failure_reason FROM int_orders_cleaned"
@@ -81,14 +108,16 @@ def test_every_order_ends_in_exactly_one_output(deliver, store, awkward_shop):
 
 
 def test_daily_sales_end_exact(deliver, store, awkward_shop):
-    deliver_badly(deliver, orders.track_daily_sales, "raw_orders", "sold_order_versions")
-    assert_matches_sql(store.read("fct_daily_sales"), awkward_shop, definition("fct_daily_sales"))
+    deliver_badly(deliver, orders.track_daily_sales, "raw_orders", log_of("sold_order_versions"))
+    sales = read_current(store, "fct_daily_sales")
+    assert_matches_sql(sales, awkward_shop, definition("fct_daily_sales"))
 
 
 def test_a_correction_takes_its_order_out_of_the_old_day_even_if_it_is_rejected(deliver, store):
     def sales_after(row):
         deliver(orders.track_daily_sales, "raw_orders", [row])
-        return bag(store.read("fct_daily_sales").selectExpr("string(order_date)", "units_sold"))
+        sales = read_current(store, "fct_daily_sales")
+        return bag(sales.selectExpr("string(order_date)", "units_sold"))
 
     assert sales_after(order(LAST, "1", "2024-01-05")) == bag([("2024-01-05", 1)])
     assert sales_after(order(LAST, "1", "2024-02-05", basket((1, 7)))) == bag([("2024-02-05", 7)])

@@ -84,3 +84,19 @@ def assert_matches_sql(rows, folder, statement: str) -> None:
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def partitions_read(rows) -> int:
+    """Run a query and count the partitions that its file scans read."""
+
+    def below(plan) -> int:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return below(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return below(plan.plan())
+        if plan.nodeName().startswith("Scan parquet"):
+            return plan.metrics().apply("numPartitions").value()
+        return sum(below(plan.children().apply(n)) for n in range(plan.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())

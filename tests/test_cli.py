@@ -31,6 +31,17 @@ def test_from_csv_deliveries_to_a_report(spark, tmp_path, capsys):
     assert command("report", "star_sales_by_month", "--output", output)[0] == 0
     assert spark.read.parquet(output).first()[:4] == (2024, 1, "US", "Kitchen")
 
+    deliver_csv(inbox, "raw_orders", 2, [order(2, "2", "2024-02-05")[:-1]])
+    command("land", str(inbox), "--set", "run_time=2024-03-01")
+    shown = "as of load 2\nbronze_orders: pass\n"
+    assert command("load", "--select", "bronze_orders", "--only") == (0, shown)
+    assert command("report", "row_accounting", "--feeds", warehouse)[0] == 0
+    assert command("withdraw") == (0, "withdrawn: none\n")
+    assert command("check", "--select", "silver", "--set", "keep_failures=*.row_count.*")[0] == 1
+    assert (tmp_path / "shop/dq_failures/silver_orders__row_count___").exists()
+    assert command("publish", "--target", "trial", "--sandbox", "cli") == (0, "")
+    assert spark.table("cli_bronze.bronze_orders").count() == 2
+
 
 @pytest.mark.parametrize("setting", ["colour=red", "min_orders=few", "partition_grain=hour"])
 def test_a_bad_setting_is_refused_before_anything_runs(setting):
