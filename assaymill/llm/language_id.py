@@ -146,9 +146,8 @@ def fit_language_model(
         cost: The weight of training errors against the size of the weights.
     """
     vectorise = partial(_sparse_features, feature_bits)
-    examples = materialize(
-        map_texts(_sample(labelled, max_examples), vectorise, "slots array<int>, values array<float>")
-    )
+    sample = _sample(labelled, max_examples)
+    examples = materialize(map_texts(sample, vectorise, "slots array<int>, values array<float>"))
     known = {code: family for family, codes in families.items() for code in codes}
     languages = [row.lang for row in examples.select("lang").distinct().collect()]
     # For each contest, the class that each of its languages stands for.

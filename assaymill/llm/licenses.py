@@ -11,8 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assaymill.functions.reuse import once
 from assaymill.llm.notices import PHRASES, TEMPLATES
-from assaymill.llm.text import lower_ascii, once, row_key, whole_text, words
+from assaymill.llm.text import lower_ascii, row_key, whole_text, words
 from assaymill.operators.joins import lookup_join
 from assaymill.sources.scratch import materialize
 

@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assaymill.functions.reuse import once
 from assaymill.llm.hashing import text_slices
 from assaymill.llm.running_totals import shuffle_partitions, with_total_before
-from assaymill.llm.text import SPACE, WORD, count_matches, once, whole_text, words
+from assaymill.llm.text import SPACE, WORD, count_matches, whole_text, words
 from assaymill.sources.scratch import materialize
 
 MAX_LENGTH = 2048

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assaymill.functions.reuse import once
 from assaymill.llm.mcd import chi_square_quantile, fit_mcd, squared_distance
-from assaymill.llm.text import WORD, count_matches, keyed_rows, once, row_key, whole_text, words
+from assaymill.llm.text import WORD, count_matches, keyed_rows, row_key, whole_text, words
 from assaymill.operators.joins import lookup_join
 from assaymill.sources.scratch import materialize
 

@@ -12,8 +12,9 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assaymill.functions.reuse import once
 from assaymill.llm.running_totals import total_before
-from assaymill.llm.text import once, whole_text
+from assaymill.llm.text import whole_text
 from assaymill.operators.joins import fits_broadcast, lookup_join
 from assaymill.sources.scratch import materialize
 from assaymill.sources.store import TableStore
@@ -121,7 +122,8 @@ def update_ledger(versions: DataFrame, store: TableStore, rules: Sequence[Rule]
     wanted = F.lit([rule.version for rule in rules])
     unseen = versions.select(_blob()).distinct().withColumn("rules", wanted)
     if store.exists(LEDGER):
-        seen = store.read(LEDGER).groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("run"))
+        run_so_far = F.flatten(F.collect_list("rules")).alias("run")
+        seen = store.read(LEDGER).groupBy("blob").agg(run_so_far)
         lacking = F.array_except("rules", F.coalesce("run", F.array())).alias("rules")
         unseen = unseen.join(seen, "blob", "left").select("blob", lacking).where("size(rules) > 0")
     unseen = materialize(unseen)

@@ -1,6 +1,5 @@
 """Column expressions on texts that several operators share."""
 
-from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -30,14 +29,6 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once per row.
-
-    Spark evaluates an expression inside an array function's lambda anew for every element.
-    """
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def row_key(*columns: str) -> Column:
     """A never-null join key: the ``doc_id`` and a hash of ``columns``.
 

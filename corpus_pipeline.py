@@ -30,7 +30,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates: that with the least id. Wordless texts stay."""
+    """Keep the row with the least id of each group of near duplicates. Wordless texts stay."""
     return drop_near_duplicates(docs.select(*COLUMNS))
 
 
