@@ -94,25 +94,26 @@ def _sparse_features(bits: int, rows: pa.RecordBatch) -> list:
 
 
 def fit_svm(examples: pa.Table, size: int, cost: float, tolerance: float = 0.05) -> np.ndarray:
-    """The weights of a linear machine with squared hinge loss, for rows (side, slots, values).
+    """The weights of a linear machine with squared hinge loss.
 
-    The solver is dual coordinate descent (Hsieh et al., 2008).
+    Each example is a unit vector (``slots``, ``values``) on ``side`` +1 or -1. The solver is dual
+    coordinate descent (Hsieh et al., 2008), over shuffles of the examples in order of ``turn``.
     """
-    slots = [each.values.to_numpy().astype(np.intp) for each in examples["slots"]]
-    signed = [
-        side.as_py() * each.values.to_numpy().astype(float)
-        for side, each in zip(examples["side"], examples["values"])
-    ]
+    slots, values = (
+        [each.values.to_numpy() for each in examples[name]] for name in ("slots", "values")
+    )
+    sides = examples["side"].to_numpy()
+    in_order = np.lexsort((sides, examples["turn"].to_numpy()))
     weights, duals, slack = np.zeros(size), np.zeros(len(examples)), 1 / (2 * cost)
     shuffler, worst = np.random.default_rng(0), np.inf
     while worst > tolerance:
         worst = 0.0
-        for row in shuffler.permutation(len(examples)):
-            gradient = weights[slots[row]] @ signed[row] - 1 + slack * duals[row]
+        for row in shuffler.permutation(in_order):
+            gradient = sides[row] * (weights[slots[row]] @ values[row]) - 1 + slack * duals[row]
             step = max(-duals[row], -gradient / (1 + slack))
             if step:
                 duals[row] += step
-                weights[slots[row]] += step * signed[row]
+                weights[slots[row]] += step * sides[row] * values[row]
                 worst = max(worst, abs(step))
     return weights
 
@@ -181,14 +182,17 @@ def _train(
     """One row ``(contest, pair, weights)`` per machine."""
 
     def train(rows: pa.Table) -> pa.Table:
-        weights = fit_svm(rows.sort_by([("place", "ascending"), ("side", "ascending")]), size, cost)
+        weights = fit_svm(rows, size, cost)
         return rows.select(["contest", "pair"])[:1].append_column("weights", pa.array([weights]))
 
-    queue = Window.partitionBy("contest", "pair", "side").orderBy("turn", "lang")
+    side, ticket = ["contest", "pair", "side"], F.struct("turn", "lang")
+    entered = examples.join(F.broadcast(roles), "lang")
+    place = F.row_number().over(Window.partitionBy(*side).orderBy(ticket))
+    queue = entered.select(*side, ticket.alias("refused"), place.alias("place"))
+    first_refused = queue.where(F.col("place") == max_examples + 1).drop("place")
     return (
-        examples.join(F.broadcast(roles), "lang")
-        .withColumn("place", F.row_number().over(queue))
-        .where(F.col("place") <= max_examples)
+        entered.join(F.broadcast(first_refused), side, "left")
+        .where(F.isnull("refused") | (ticket < F.col("refused")))
         .groupBy("contest", "pair")
         .applyInArrow(train, "contest string, pair long, weights array<double>")
     )

@@ -47,7 +47,7 @@ def test_the_solver_reaches_the_optimum_of_the_squared_hinge_loss():
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     sides = np.sign(points[:, 0] + draw.normal(0, 0.3, 60))
     examples = pa.table({"side": sides, "slots": [np.arange(5)] * 60, "values": list(points)})
-    weights = fit_svm(examples, 5, cost=2.0, tolerance=1e-9)
+    weights = fit_svm(examples.append_column("turn", [draw.random(60)]), 5, 2.0, tolerance=1e-9)
     losses = np.maximum(1 - sides * (points @ weights), 0)
     assert weights == pytest.approx(2 * 2.0 * (losses * sides) @ points, abs=1e-6)
 
