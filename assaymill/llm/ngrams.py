@@ -74,10 +74,14 @@ class Sharding:
 
 def _tally(records: np.ndarray) -> np.ndarray:
     """Add up the counts, in the last row, of equal n-grams, and sort these."""
-    names = word_columns(len(records) - 1)
-    table = pa.table(list(records), [*names, "count"])
-    summed = table.group_by(names, use_threads=False).aggregate([("count", "sum")]).combine_chunks()
-    return as_matrix(summed.sort_by([(name, "ascending") for name in names]))
+    codes = np.zeros(records.shape[1], np.int64)
+    for words in records[:-1]:
+        ranks, distinct = pd.factorize(words, sort=True)
+        codes = pd.factorize(codes, sort=True)[0] * len(distinct) + ranks
+    order = np.argsort(codes)
+    firsts = np.flatnonzero(np.diff(codes[order], prepend=-1))
+    counts = np.add.reduceat(records[-1][order], firsts)
+    return np.vstack([records[:-1].take(order[firsts], axis=1), counts])
 
 
 def count_ngrams(texts: DataFrame, order: int, lexicon: pd.Index, sharding: Sharding) -> DataFrame:
