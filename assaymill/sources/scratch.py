@@ -35,11 +35,16 @@ def fresh_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def scratch_location(spark: SparkSession) -> str:
+    """An unused path that is freed with the current ``scratch_scope``, or when the process ends."""
+    folder = _scope.get() or OwnFolder(spark, shared_folder(spark))
+    return f"{folder.path}/{uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result, cutting their lineage."""
     spark = rows.sparkSession
-    folder = _scope.get() or OwnFolder(spark, shared_folder(spark))
-    path = f"{folder.path}/{uuid4().hex}"
+    path = scratch_location(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assaymill.sources.files import Folder
-from assaymill.sources.scratch import fresh_location
+from assaymill.sources.scratch import fresh_location, scratch_location
 
 WRITE, PARTITION = "_write", "_part"
 
@@ -105,6 +105,11 @@ class TableStore:
         self.spark = spark
         self.location = (location or fresh_location(spark, "warehouse")).rstrip("/")
 
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> "TableStore":
+        """A new store in scratch space, which is freed as materialized results are."""
+        return cls(spark, scratch_location(spark))
+
     def tables(self) -> list[str]:
         """The names of all published tables."""
         return [name for name in self._folder().names() if self.exists(name)]
