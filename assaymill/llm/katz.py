@@ -6,7 +6,9 @@ For a word w after a context h, and h' the context without its oldest word::
              = backoff(h) * P(w | h')                otherwise
 
 Discounts follow Good-Turing, and each backoff weight is the one that makes the probabilities after
-h sum to exactly one. The mass that single words give up belongs to the unknown word.
+h sum to exactly one. The mass that single words give up is shared evenly by the unknown words, of
+which there are taken to be as many as known ones. Were it all given to each of them, gibberish
+would score better than prose.
 
 A model is a set of tables: ``lexicon`` and ``discounts``, and for each order k ``ngrams_k``
 (partitioned by shard) and ``contexts_k``.
@@ -136,7 +138,8 @@ def _contexts(
     aside = (freed == 0).cast("double")
     sums = [(seen + aside).alias("total"), ((freed + aside) / (seen + aside)).alias("spare")]
     if not levels:
-        return ngrams.agg(*sums).select("total", F.log10("spare").alias("log_backoff"))
+        summed = ngrams.agg(*sums, F.expr("greatest(count(*), 1) AS unknown_words"))
+        return summed.selectExpr("total", "log10(spare / unknown_words) AS log_backoff")
 
     lower = levels[-1]
     covered = F.sum(_discounted("shorter", lower.discounts)).alias("covered")
@@ -180,11 +183,11 @@ def fit_katz(
     """Count all n-grams of ``documents.text`` up to ``order`` and store the model.
 
     Counts above ``cutoff`` are not discounted. Every row counts, repeated or not; a null text is
-    just its end token. A model of no documents gives the unknown word probability one. Give each
-    model a ``store`` of its own; it can be loaded once the fit has finished.
+    just its end token. A model of no documents gives every text probability one. To keep a model,
+    give it a ``store`` of its own; it can be loaded once the fit has finished.
     """
     spark, shards = documents.sparkSession, shuffle_partitions(documents.sparkSession)
-    store = store or TableStore(spark)
+    store = store or TableStore.temporary(spark)
     if store.exists("discounts"):
         raise FileExistsError(f"{store.location} already holds a model")
     texts = documents.select(whole_text().alias("text"))

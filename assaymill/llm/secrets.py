@@ -168,7 +168,7 @@ def find_secrets(
     Args:
         versions: One row per historical version of a text, with the columns ``path``.
         path: The columns that say where a version lies, such as repository, file and commit.
-        store: Holds the ledger between runs. Without it, a new ledger is started.
+        store: Holds the ledger between runs. Without it, every blob is scanned.
         rules: What to look for. Findings of other rule versions stay in the ledger, unreported.
 
     Returns:
@@ -176,7 +176,7 @@ def find_secrets(
         ``blob`` and ``spans``. Spans are ``(kind, start, end)`` in code points, end excluded,
         ordered by start and then by rule. A null or clean text has an empty list.
     """
-    store = store or TableStore(versions.sparkSession)
+    store = store or TableStore.temporary(versions.sparkSession)
     update_ledger(versions, store, rules)
     places = versions.select(F.struct(*path).alias("path"), _blob())
     return _with_spans(places, store, rules).select("path", "blob", "spans")
@@ -212,7 +212,7 @@ def redact_secrets(
 
     A changed text's new length goes to ``length_column``. Clean and null texts stay as they are.
     """
-    store = store or TableStore(documents.sparkSession)
+    store = store or TableStore.temporary(documents.sparkSession)
     update_ledger(documents, store, rules)
     rows = _with_spans(documents.select(F.struct("*").alias("row"), _blob()), store, rules)
     rows = rows.withColumn("redacted", redact(F.col("row.text"), F.col("spans")))

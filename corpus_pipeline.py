@@ -18,8 +18,7 @@ from assaymill.llm.quality_rules import drop_low_quality
 from assaymill.llm.queries import SOURCE_WEIGHTS, read_documents
 from assaymill.llm.secrets import redact_secrets
 from assaymill.session import start_session
-from assaymill.sources.files import OwnFolder
-from assaymill.sources.scratch import freeing_shuffles, scratch_scope, shared_folder
+from assaymill.sources.scratch import freeing_shuffles, scratch_location, scratch_scope
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -64,12 +63,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each stage's result is written to the shared folder and read back, so a lost executor costs
     only its running tasks. A stage's own scratch tables and shuffle files are freed when it ends.
     """
-    results = OwnFolder(spark, shared_folder(spark))
+    results = scratch_location(spark)
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         with scratch_scope(spark), freeing_shuffles(spark):
-            stage(spark, docs, sf_dir).write.parquet(f"{results.path}/{name}")
-        docs = spark.read.parquet(f"{results.path}/{name}")
+            stage(spark, docs, sf_dir).write.parquet(f"{results}/{name}")
+        docs = spark.read.parquet(f"{results}/{name}")
     return docs
 
 

@@ -41,7 +41,7 @@ def plain_katz(texts, order):
 
     def probability(gram):
         if not gram:
-            return 1.0
+            return 1 / len(following[()])
         return seen_after(gram[:-1]).get(gram[-1]) or backoff(gram[:-1]) * probability(gram[1:])
 
     return probability
@@ -68,7 +68,8 @@ def test_discounts_free_exactly_the_mass_of_the_singletons():
 def test_the_recursion_is_normalised_after_any_context():
     texts = zipf_texts(1, 100)
     probability = plain_katz(texts, 3)
-    vocabulary = {None, "never seen", *words_of(" ".join(texts))}
+    known = {None, *words_of(" ".join(texts))}
+    vocabulary = known | {f"unknown {word}" for word in known}
     for context in [(), (None, None), ("w0",), ("w0", "w1"), ("w900", "w0"), ("new", "words")]:
         assert sum(probability((*context, word)) for word in vocabulary) == pytest.approx(1)
 
@@ -108,6 +109,17 @@ def test_odd_rows_add_up_by_id(spark):
     assert {row.doc_id: row.log_prob for row in scored} == pytest.approx(dict(scores))
 
 
+def test_unseen_prose_beats_its_shuffled_words_and_those_beat_gibberish(spark, data_dir):
+    texts = [row[1] for row in sample_rows(data_dir / "sf0.01")]
+    words = words_of(" ".join(texts[:20]))
+    tested = [words, random.Random(0).sample(words, len(words)), [f"?{word}" for word in words]]
+    model = fit_katz(numbered(spark, texts[20:]))
+    prose, shuffled, gibberish = sorted(
+        score_texts(numbered(spark, map(" ".join, tested)), model).collect()
+    )
+    assert prose.log_prob > shuffled.log_prob > gibberish.log_prob
+
+
 def test_a_model_of_nothing_knows_no_word(spark):
     scored = score_texts(numbered(spark, ["two words"]), fit_katz(numbered(spark, [])))
     assert scored.collect() == [(0, 3, 3, 0.0)]
