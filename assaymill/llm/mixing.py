@@ -59,11 +59,10 @@ def source_targets(
         }
     ).withColumn("fills_at", F.expr("coalesce(try_divide(cap, weight), double('inf'))"))
     everything, order = Window.partitionBy(), ["fills_at", "source"]
-    from_here = Window.orderBy(*order).rowsBetween(0, Window.unboundedFollowing)
     budget = F.sum("source_size").over(everything) * float(budget_share)
-    level = F.try_divide(
-        budget - total_before(F.col("cap"), [], order), F.sum("weight").over(from_here)
-    )
+    words_left = budget - total_before(F.col("cap"), [], order)
+    weight_left = F.sum("weight").over(everything) - total_before(F.col("weight"), [], order)
+    level = F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left))
     share = F.col("weight") * F.coalesce(F.max("level").over(everything), F.lit(0.0))
     levelled = weighed.withColumn("level", level)
     return levelled.select(*sizes.columns, F.least(share, F.col("cap")).alias("target"))
