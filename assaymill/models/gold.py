@@ -121,14 +121,21 @@ def fact_from_lines(
 
 
 def fact_from_orders(
-    labelled_orders: DataFrame, dim_products: DataFrame, most_versions: int | None = None
+    labelled_orders: DataFrame,
+    dim_products: DataFrame,
+    most_versions: int | None = None,
+    catalog: DataFrame | None = None,
 ) -> DataFrame:
     """The same fact without labelled lines, gating and pricing them in a single join.
 
-    The catalog is not needed for that, because its products are those with a current version.
+    The sellable products are those of ``catalog``, or by default those with a current version.
     """
-    in_catalog = F.bool_or("is_current").over(Window.partitionBy("product_id"))
-    versions = dim_products.withColumn("product_known", in_catalog)
+    if catalog is None:
+        in_catalog = F.bool_or("is_current").over(Window.partitionBy("product_id"))
+        versions = dim_products.withColumn("product_known", in_catalog)
+    else:
+        sellable = dim_products.join(catalog, "product_id", "left_semi")
+        versions = sellable.withColumn("product_known", F.lit(True))
     lines = silver.order_lines(labelled_orders)
     matched = _versions_at_order_time(lines, versions, most_versions)
     return _as_fact(accepted(label_failures(matched, silver.LINE_FAULTS)))

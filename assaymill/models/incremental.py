@@ -1,6 +1,7 @@
 """Merging into the tables that are too large to rebuild on every run."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -36,7 +37,8 @@ def merge_order_versions(
         "bronze_orders",
         versions,
         ["_record_hash"],
-        layout_of("bronze_orders", settings),
+        # Rows that are only rewritten keep their parsed payload.
+        replace(layout_of("bronze_orders", settings), derived={}),
         rank=bronze.REPLAY_RANK if any_order else None,
         homes=[period("order_ts", settings), F.lit(UNDATED)],
     )

@@ -57,10 +57,13 @@ class GateView:
             self.tolerance_days,
         )
 
-    def lines(self, store: TableStore, since: date | None = None) -> DataFrame:
-        """The labelled lines of those orders."""
-        catalog = accepted(self.read_input(store, "labelled_catalog"))
-        return silver.label_lines(self.orders(store, since), catalog)
+    def catalog(self, store: TableStore) -> DataFrame:
+        """The products that lines may name."""
+        return accepted(self.read_input(store, "labelled_catalog"))
+
+    def lines(self, store: TableStore) -> DataFrame:
+        """The labelled lines."""
+        return silver.label_lines(self.orders(store), self.catalog(store))
 
 
 def publish_orders(store: TableStore, today: date, tolerance_days: int) -> DataFrame:

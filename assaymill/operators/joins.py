@@ -6,6 +6,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaymill.session import estimated_bytes
 from assaymill.sources.scratch import materialize
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
@@ -17,8 +18,7 @@ MIN_SLICE_ROWS = 100
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _is_scan(table: DataFrame) -> bool:
@@ -52,7 +52,22 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), list(keys), how)
     if salt_by:
         return salted_join(rows, lookup, keys, how, salt_by)
-    return rows.join(lookup, list(keys), how)
+    return _splittable_join(rows, lookup, keys, how)
+
+
+def _splittable_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType
+) -> DataFrame:
+    """Shuffle join on copies of the keys.
+
+    Spark leaves a hot partition whole if a later step on the same key could reuse the join's
+    partitioning. Nothing can reuse one by columns that are gone.
+    """
+    copies = {key: f"_join_{key}" for key in keys}
+    copied = rows.withColumns({copy: F.col(key) for key, copy in copies.items()})
+    joined = copied.join(lookup.withColumnsRenamed(copies), list(copies.values()), how)
+    others = joined.drop(*keys, *copies.values()).columns
+    return joined.select(*(f"`{name}`" for name in (*keys, *others)))
 
 
 def salted_join(

@@ -53,13 +53,18 @@ def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     return stack([match_keys(stored, updates, keys, "left_anti"), updates])
 
 
+def _as_rivals(
+    rows: DataFrame, keys: Sequence[str], rank: Sequence[str], *more: Column
+) -> DataFrame:
+    return rows.select(F.struct(*keys).alias("_rival"), standing(rank).alias("_standing"), *more)
+
+
 def outranking(
     updates: DataFrame, rivals: DataFrame, keys: Sequence[str], rank: Sequence[str]
 ) -> DataFrame:
     """The updates that have no rival of their key, or are strictly greater than it by ``rank``."""
-    held = rivals.select(F.struct(*keys).alias("_rival"), standing(rank).alias("_standing"))
     loses = (F.struct(*keys) == F.col("_rival")) & (standing(rank) <= F.col("_standing"))
-    return updates.join(held, loses, "left_anti")
+    return updates.join(_as_rivals(rivals, keys, rank), loses, "left_anti")
 
 
 def merge_into(
@@ -93,11 +98,16 @@ def merge_into(
         ).first()
         stored = store.read_version(version, set().union(*searched) if homes else None)
         nearby = stored.where(F.col(keys[0]).between(least, greatest) | F.isnull(keys[0]))
-        rivals = nearby.select(*keys, *(rank or ()), layout.partition.alias("_at"))
-        if rank:
-            rivals = materialize(match_keys(rivals, updates, keys, "left_semi"))
-            updates = outranking(updates, rivals, keys, rank)
-        (left,) = match_keys(rivals, updates, keys, "left_semi").agg(F.collect_set("_at")).first()
+        rivals = _as_rivals(nearby, keys, rank or (), layout.partition.alias("_at"))
+        holds = standing(rank) <= F.col("_standing") if rank else F.lit(False)
+        holding, left = (
+            updates.join(rivals, F.struct(*keys) == F.col("_rival"))
+            .agg(*(F.collect_set(F.when(side, F.col("_at"))) for side in (holds, ~holds)))
+            .first()
+        )
+        if holding:
+            holders = match_keys(store.read_version(version, holding), updates, keys, "left_semi")
+            updates = outranking(updates, holders, keys, rank)
 
         crowded = [name for name in entered if len(version.folders.get(name, ())) >= MAX_FOLDERS]
         rewritten = {*left, *crowded}

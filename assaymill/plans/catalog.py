@@ -66,7 +66,8 @@ class Publisher:
                 name = self.target.name_of(model)
                 self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self._query(model)}")
         for table in self.spark.sql(f"SHOW TABLES IN `{self._storage}`").collect():
-            if not table.isTemporary and table.tableName not in self._in_use:
+            is_ours = not table.isTemporary and re.fullmatch(r"\w+_[0-9a-f]{16}", table.tableName)
+            if is_ours and table.tableName not in self._in_use:
                 self.spark.sql(f"DROP TABLE `{self._storage}`.{table.tableName}")
 
     def _claim(self, schema: str) -> None:

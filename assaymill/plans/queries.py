@@ -18,7 +18,7 @@ from assaymill.plans.catalog import Target
 from assaymill.plans.warehouse import Warehouse
 from assaymill.quality.checks import ERROR, WARN
 from assaymill.settings import DEFAULTS, Settings
-from assaymill.sources.feeds import Feeds
+from assaymill.sources.feeds import FEED_COLUMNS, Feeds
 from assaymill.sources.store import TableStore, Version
 
 
@@ -36,11 +36,18 @@ def publish_warehouse(
     location: str | None = None,
     target: Target = Target("dev", "analyst"),
 ) -> DataFrame:
-    """Build, publish under lasting names, and list the columns that another session then sees."""
-    warehouse = Warehouse(TableStore(spark, location))
-    warehouse.build(Feeds.open(spark, folder), checks=None)
+    """Build, publish under lasting names, and measure the declared columns in a new session."""
+    feeds, warehouse = Feeds.open(spark, folder), Warehouse(TableStore(spark, location))
+    warehouse.build(feeds, checks=None)
     warehouse.publish(target)
-    return outcomes.published_columns(spark.newSession(), target)
+    gained = [
+        f"{feed.replace('raw_', 'bronze_')}.{name}"
+        for feed, declared in FEED_COLUMNS.items()
+        for name in feeds[feed].drop(*declared).columns
+    ]
+    seen = outcomes.published_columns(spark.newSession(), target)
+    promised = seen.where(~F.concat_ws(".", "model_name", "column_name").isin(gained))
+    return warehouse.store.replace("published_columns", promised)
 
 
 def build_warehouse_gated(

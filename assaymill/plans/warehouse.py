@@ -15,7 +15,7 @@ from assaymill.models.incremental import (
     merge_recent_lines,
     merge_recent_orders,
 )
-from assaymill.models.layouts import by_load, load_partition
+from assaymill.models.layouts import by_load, layout_of, load_partition
 from assaymill.models.lineage import MODELS, select, stored_name, with_dependants, with_inputs
 from assaymill.models.tables import LOAD_PROGRESS, Tables
 from assaymill.plans.build import BuildResult, Writer, build_models
@@ -261,7 +261,11 @@ class Warehouse:
         checks: CheckFilter | None = None,
         gated: bool = False,
     ) -> BuildResult:
-        writers = {snapshot.TABLE: partial(self._extend_history, tables), **writers}
+        writers = {
+            snapshot.TABLE: partial(self._extend_history, tables),
+            "fct_order_items": partial(self._replace_lines, tables),
+            **writers,
+        }
         checks_of = partial(self._checks_of, tables, checks or (every_check if gated else None))
         try:
             return build_models(tables, self.store, models, writers, checks_of, gated)
@@ -288,12 +292,18 @@ class Warehouse:
         merge_current_orders(self.store, tables.delivered_orders, self.settings)
         return tables.publish_orders(self.store)
 
-    def _merge_lines(self, tables: Tables) -> DataFrame:
-        def lines_since(day: date | None) -> DataFrame:
-            lines = views.GateView.published(self.store, views.LINES).lines(self.store, day)
-            return gold.fact_from_lines(lines, tables.dim_products, len(tables.runs))
+    def _price_lines(self, tables: Tables, since: date | None = None) -> DataFrame:
+        """The fact rows of the published lines, leaving out periods that end before ``since``."""
+        view = views.GateView.published(self.store, views.LINES)
+        orders, catalog = view.orders(self.store, since), view.catalog(self.store)
+        return gold.fact_from_orders(orders, tables.dim_products, len(tables.runs), catalog)
 
-        return merge_recent_lines(self.store, lines_since, self.settings)
+    def _replace_lines(self, tables: Tables) -> DataFrame:
+        layout = layout_of("fct_order_items", self.settings)
+        return self.store.replace("fct_order_items", self._price_lines(tables), layout)
+
+    def _merge_lines(self, tables: Tables) -> DataFrame:
+        return merge_recent_lines(self.store, partial(self._price_lines, tables), self.settings)
 
     def _extend_history(self, tables: Tables) -> DataFrame:
         return snapshot.extend_stored(self.store, tables.labelled_products, tables.extract_times)

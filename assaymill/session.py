@@ -11,12 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 CONCURRENT_JOBS = 8
+SMALL_SCAN_BYTES_PER_CORE = 32 << 20
 
 RECOMMENDED_CONFIG = {
     # A build plans a few hundred stages and repeats them for every load: keep them compiled, and
-    # do not record the Python call site of every expression.
+    # spend no time on call sites, detailed plan texts or a class loader for each session.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A table is a list of folders, and listing a few hundred of them is not worth a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Parsing JSON costs far more per byte than Spark assumes when it merges small partitions.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.enabled": "true",
@@ -37,10 +42,16 @@ def start_session(
     return builder.config(map={**RECOMMENDED_CONFIG, **(config or {})}).getOrCreate()
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size, which for a scan is that of its files."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan among all cores before costly work per row, if it has too few splits itself."""
+    """Share a scan among all cores before costly work per row, if it is a few small files."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    is_small = estimated_bytes(scan) <= cores * SMALL_SCAN_BYTES_PER_CORE
+    return scan.repartition(cores) if is_small and 2 * len(scan.inputFiles()) <= cores else scan
 
 
 def submit(pool: ThreadPoolExecutor, spark: SparkSession, job: Callable[[], T]) -> Future[T]:

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaymill.sources.files import OwnFolder
 
+# Output that is read only after its write has returned needs no marker file.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -45,7 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result, cutting their lineage."""
     spark = rows.sparkSession
     path = scratch_location(spark)
-    rows.write.parquet(path)
+    rows.write.options(**UNMARKED).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

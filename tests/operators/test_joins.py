@@ -13,6 +13,18 @@ def skewed_rows(spark):
     return spark.range(ROWS).selectExpr(f"{SKEWED_KEY} AS key", "if(id % 3 = 0, 0, id) AS value")
 
 
+def without_broadcasts(spark, adaptive: bool):
+    """A session in which these small tables count as large and skewed."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    return session
+
+
 def lookup(spark):
     return spark.range(8000).selectExpr("nullif(id div 2, 0) AS key", "id AS found")
 
@@ -33,13 +45,7 @@ def test_a_small_lookup_is_broadcast_without_shuffling_the_rows(spark):
 def test_beyond_the_broadcast_limit_hot_and_null_keys_are_spread_without_a_copy(
     spark, salt_by, adaptive
 ):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
-    session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set("spark.sql.adaptive.enabled", adaptive)
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    session = without_broadcasts(spark, adaptive)
     rows = session.range(0, ROWS, 1, 16).selectExpr(f"{SKEWED_KEY} AS key", "id")
     joined = lookup_join(rows, session.range(5000).toDF("key"), ["key"], "left", salt_by)
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("id")).collect()
@@ -51,3 +57,10 @@ def test_a_null_key_matches_no_parent(spark):
     rows = frame(spark, [(1,), (2,), (None,)], "id bigint")
     flagged = flag_matches(rows, frame(spark, [(1,), (None,)], "id bigint"), "id", "known")
     assert bag(flagged) == bag([(1, True), (2, False), (None, False)])
+
+
+def test_a_hot_key_is_split_even_if_the_next_step_groups_by_it(spark):
+    session = without_broadcasts(spark, adaptive=True)
+    rows = session.range(0, ROWS, 1, 16).selectExpr(f"{SKEWED_KEY} AS key", "id")
+    totals = lookup_join(rows, session.range(5000).toDF("key"), ["key"]).groupBy("key").sum("id")
+    assert len(totals.collect()) == 5000 and "SortMergeJoin(skew=true)" in plan_of(totals)
