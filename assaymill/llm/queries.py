@@ -17,6 +17,7 @@ from assaymill.llm.packing import pack_sequences, word_sequences
 from assaymill.llm.quality_classifier import fit_quality_classifier, score_quality
 from assaymill.llm.quality_rules import judge_quality
 from assaymill.llm.secrets import BASE_RULES, find_secrets
+from assaymill.session import spread
 
 SOURCE_WEIGHTS = repeating_weights((1, 2, 3))
 MIN_GOOD_SCORE = 0.3
@@ -25,7 +26,7 @@ BASELINE_PSEUDO_COUNT = 0.1
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus in ``folder``."""
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    return spread(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
 def in_fold(fold: int, folds: int) -> Column:

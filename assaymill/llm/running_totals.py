@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from assaymill.operators.joins import lookup_join
+from assaymill.sources.scratch import materialize
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -30,5 +30,6 @@ def with_total_before(
     start = total_before(F.col("total"), [group], ["lane"])
     starts = lane_totals.select(group, "lane", start.alias("lane_start"))
     before = F.col("lane_start") + total_before(amount, [group, "lane"], order)
-    placed = lookup_join(rows, starts, [group, "lane"])
+    # Lanes are evenly sized, so if this join needs a shuffle, the window can share it.
+    placed = rows.join(materialize(starts), [group, "lane"])
     return placed.withColumn("before", before).drop("lane_start")

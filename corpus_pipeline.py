@@ -9,7 +9,6 @@ and no others, and an empty input gives an empty output.
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from assaymill.llm.mixing import mix_documents
 from assaymill.llm.near_dedup import drop_near_duplicates
