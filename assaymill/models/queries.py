@@ -1,7 +1,7 @@
 """Jobs that produce a single table of the warehouse straight from the feeds in a folder.
 
-Those that store their table write it at ``location``, by default a new folder under
-``spark.checkpoint.dir``, and return the rows as stored.
+Those that store their table write it at ``location`` and return the rows as stored. By default
+that is a new folder under ``spark.checkpoint.dir``, which lasts as long as the process.
 """
 
 from dataclasses import replace

@@ -1,6 +1,7 @@
 """Whole warehouse jobs over the feeds in a folder, each returning a table that shows its outcome.
 
-They write at ``location``, by default a new folder under ``spark.checkpoint.dir``.
+They write at ``location``. By default that is a new folder under ``spark.checkpoint.dir``, which
+lasts as long as the process.
 """
 
 from collections.abc import Collection

@@ -34,8 +34,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_location(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for output that was given no location."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    """An unused path for output that was given no location. It lasts as long as the process."""
+    return f"{OwnFolder(spark, shared_folder(spark)).path}/{purpose}"
 
 
 def scratch_location(spark: SparkSession) -> str:

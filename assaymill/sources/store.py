@@ -96,7 +96,7 @@ class Version:
 
 
 class TableStore:
-    """The tables at one location; without one, a new folder under ``spark.checkpoint.dir``.
+    """The tables at one location. Without one, they last only as long as the process.
 
     A table has one writer at a time and any number of readers.
     """
@@ -107,7 +107,7 @@ class TableStore:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "TableStore":
-        """A new store in scratch space, which is freed as materialized results are."""
+        """A new store that is freed with the current ``scratch_scope``, if there is one."""
         return cls(spark, scratch_location(spark))
 
     def tables(self) -> list[str]:

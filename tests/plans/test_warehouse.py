@@ -17,6 +17,7 @@ from assaymill.quality.findings import check_flatten_complete
 from assaymill.reports.sales import star_sales_by_month
 from assaymill.reports.trend import health_trend
 from assaymill.sources.feeds import SOURCE_SCHEMAS
+from tests.random_shop import random_shop
 from tests.shop import basket, customer, order, product, run
 from tests.support import arrow_table, assert_matches_sql, bag, write_sources
 
@@ -322,6 +323,16 @@ def test_a_selected_run_reports_all_tables_and_takes_those_never_built_as_empty(
     }
 
 
+def test_a_selected_run_equals_a_load_without_customers_and_catalog(spark, store, tmp_path):
+    shop = random_shop(seed=2, loads=3)
+    latest = max(shop["load_runs"], key=lambda row: row[1])[0]
+    masters = ("raw_customers", "raw_products")
+    earlier = {feed: [row for row in shop[feed] if row[-1] != latest] for feed in masters}
+    run_selected_tables(spark, write_sources(tmp_path / "all", shop), store.location)
+    folder = write_sources(tmp_path / "orders_only", shop | earlier)
+    assert_matches_sql(store.read("fct_order_items"), folder, definition("scheduled_fact"))
+
+
 def test_reports_read_the_stored_quarantine_and_find_the_feeds(spark, store, tmp_path):
     shop = TIDY_SHOP | {"raw_orders": [order(1, "-7", "2024-01-05", basket((1, 1), (404, 1)))]}
     folder = write_sources(tmp_path / "feeds", shop)
