@@ -54,7 +54,8 @@ class MinHash:
         bands: Buckets per text.
         band_rows: Minima per band.
         margin: Standard errors by which an estimate may fall short and still be confirmed.
-        block_size: Texts per block, on average. It shapes the work, never the result.
+        block_sizes: Texts per block in steps 1 and 2, on average. They shape the work, never the
+            result: small blocks spread evenly, and large ones have to meet less often.
     """
 
     min_percent: int = 75
@@ -64,7 +65,7 @@ class MinHash:
     bands: int = 48
     band_rows: int = 5
     margin: float = 5.0
-    block_size: int = 128
+    block_sizes: tuple[int, int] = (48, 128)
 
     def __post_init__(self) -> None:
         if self.bands * self.band_rows > self.hashes:
@@ -156,10 +157,10 @@ def _neighbourhoods(members: DataFrame) -> DataFrame:
     )
 
 
-def _slices(settings: MinHash) -> Column:
+def _slices(block_size: int) -> Column:
     """The number of blocks that the aggregated nodes need."""
     members = F.sum(F.ceil(F.col("n_shingles") / SHINGLES_PER_MEMBER))
-    return F.ceil(members / settings.block_size).alias("slices")
+    return F.ceil(members / block_size).alias("slices")
 
 
 def _own_slice() -> Column:
@@ -169,7 +170,7 @@ def _own_slice() -> Column:
 def _settle_blocks(suspects: DataFrame, settings: MinHash) -> DataFrame:
     """Step 1. Nodes that are connected with the central node take it as their ``group``."""
     centre = F.max(F.struct("centrality", "node")).node.alias("centre")
-    plans = suspects.groupBy("neighbourhood").agg(_slices(settings), centre)
+    plans = suspects.groupBy("neighbourhood").agg(_slices(settings.block_sizes[0]), centre)
     every_slice = F.sequence(F.lit(0), F.col("slices") - 1)
     visited = F.when(F.col("node") == F.col("centre"), every_slice).otherwise(F.array(_own_slice()))
     visits = (
@@ -199,7 +200,8 @@ def _settle_blocks(suspects: DataFrame, settings: MinHash) -> DataFrame:
 def _regroup(settled: DataFrame, settings: MinHash) -> DataFrame:
     """Form new blocks that keep each neighbourhood's connected bulk apart from its strays."""
     part = ["neighbourhood", "central"]
-    sliced = lookup_join(settled, settled.groupBy(*part).agg(_slices(settings)), part)
+    plans = settled.groupBy(*part).agg(_slices(settings.block_sizes[1]))
+    sliced = lookup_join(settled, plans, part)
     block = F.xxhash64(*part, _own_slice())
     return sliced.select("node", "group", "first_block", block.alias("block"))
 
@@ -217,12 +219,13 @@ def _open_tiles(members: DataFrame, placed: DataFrame) -> DataFrame:
     )
     # Cells of a bucket's leading group need not meet each other, so they are never paired up.
     leader = F.max_by("group", F.when(F.isnotnull("group"), F.col("n"))).alias("leader")
-    leaders = materialize(cells.groupBy("bucket").agg(leader))
-    strays = lookup_join(cells, leaders, ["bucket"]).where("(group = leader) IS NOT TRUE")
+    cells = lookup_join(cells, cells.groupBy("bucket").agg(leader), ["bucket"])
+    cells = materialize(cells.withColumn("leads", F.expr("(group = leader) IS TRUE")))
     meetings = (
-        materialize(strays)
+        cells.where("NOT leads")
         .alias("a")
         .join(cells.alias("b"), "bucket")
+        .where("b.leads OR a.block <= b.block")
         .where("(a.group = b.group OR a.first_block = b.first_block) IS NOT TRUE")
     )
     tile = F.expr("array_distinct(sort_array(array(a.block, b.block))) AS tile")

@@ -40,10 +40,10 @@ def tangled_corpus() -> list[str]:
     return random.Random(0).sample(texts, len(texts))
 
 
-@pytest.mark.parametrize("block_size", [4, 128])
-def test_groups_equal_those_of_all_pairs_however_blocks_are_cut(spark, block_size, no_broadcasts):
+@pytest.mark.parametrize("sizes", [(4, 3), MinHash.block_sizes])
+def test_groups_equal_those_of_all_pairs_however_blocks_are_cut(spark, sizes, no_broadcasts):
     texts = tangled_corpus()
-    found = find_near_duplicates(numbered(spark, texts), MinHash(block_size=block_size))
+    found = find_near_duplicates(numbered(spark, texts), MinHash(block_sizes=sizes))
     assert bag(found.drop("key")) == bag(by_all_pairs(texts))
 
 
