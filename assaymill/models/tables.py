@@ -99,7 +99,13 @@ class Tables:
                 self.pin(name, views.read_relation(store, name))
 
     def save(self, name: str, store: TableStore) -> DataFrame:
-        """Replace the stored table or view ``name`` and pin it."""
+        """Replace the stored table or view ``name`` and pin it.
+
+        A view reads stored rows, so those that the store lacks are saved first.
+        """
+        for need in views.JUDGED_BY.get(name, ()):
+            if not store.exists(need) and not self[need].isEmpty():
+                self.save(need, store)
         if name == views.LINES:
             return self.pin(name, views.publish_lines(store))
         if name == views.ORDERS:

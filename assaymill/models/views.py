@@ -18,6 +18,7 @@ from assaymill.sources.store import TableStore
 
 ORDERS, LINES = "labelled_orders", "labelled_lines"
 CURRENT_ORDERS = "current_orders"
+JUDGED_BY = {ORDERS: ("labelled_customers",), LINES: (ORDERS, "labelled_catalog")}
 # The stored tables behind the views, and what each contributes while it has never been built.
 ABSENT_INPUTS = {
     CURRENT_ORDERS: silver.UNPACKED_SCHEMA,

@@ -145,6 +145,10 @@ def test_a_check_that_reads_ahead_does_not_change_what_is_built(feeds, store):
     assert Warehouse(store).tables().labelled_orders.count() == 3
 
 
+def test_saving_a_view_alone_stores_what_it_reads(feeds, store):
+    assert bag(Tables(feeds).save("labelled_lines", store)) == bag(Tables(feeds).labelled_lines)
+
+
 def test_a_check_on_an_unknown_table_is_refused(store):
     with pytest.raises(ValueError, match="no such tables"):
         Warehouse(store, custom_checks=[Expect("dim_custmers").not_null("email")])

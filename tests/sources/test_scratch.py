@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 import pytest
 
 from assaymill.session import in_parallel
-from assaymill.sources.scratch import materialize, scratch_scope, shared_folder
+from assaymill.sources.scratch import freeing_shuffles, materialize, scratch_scope, shared_folder
 
 
 def files_of(rows) -> list[Path]:
@@ -27,6 +27,13 @@ def test_a_scope_frees_only_what_was_made_inside_it_even_by_other_threads(spark)
     assert outside.count() == 3
 
 
+def test_a_result_outlives_its_freed_shuffle_and_the_setting_is_restored(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with freeing_shuffles(spark):
+        counts = materialize(spark.range(99).groupBy("id").count())
+    assert counts.count() == 99 and spark.conf.get(setting) == "false"
+
+
 def session_without_shared_folder(master: str) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/tables/"})

@@ -50,3 +50,11 @@ def test_partitions_that_stay_are_protected(spark, store):
     with pytest.raises(ValueError, match="laid out by parity"):
         store.replace("t", spark.range(1), by_parity("something else"), replacing=["0"])
     assert store.read("t").count() == 4
+
+
+def test_appending_leaves_earlier_folders_and_versions_as_they_are(spark):
+    store = TableStore.temporary(spark)
+    store.append("t", spark.range(2))
+    assert store.append("t", spark.range(3)).count() == 5
+    assert store.read_version(store.version("t", 1)).count() == 2
+    assert store.superseded_folders("t") == []
