@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from assaymill.llm.running_totals import shuffle_partitions
 
 PARCELS = "shard long, kind long, fields long, records long, parcel binary"
-RECORDS_AT_ONCE = 1 << 19
+RECORDS_AT_ONCE = 1 << 18
 
 # The matrices that arrive for one shard, each with its kind, in ascending order of kind.
 Arrivals = Iterator[tuple[int, np.ndarray]]
