@@ -51,17 +51,19 @@ def test_the_files_of_the_fact_hold_consecutive_ranges_of_dates(spark, data_dir,
 
 @pytest.mark.parametrize("query", [fct_order_items, fct_daily_sales, star_sales_by_month])
 def test_no_lines_are_copied_when_nothing_can_be_broadcast(
-    spark, awkward_shop, no_broadcasts, monkeypatch, query
+    spark, awkward_shop, store, no_broadcasts, monkeypatch, query
 ):
     write, copied = DataFrameWriter.parquet, []
 
     def note_scratch_tables(writer, path):
         write(writer, path)
-        if "/scratch-" in path:
+        if not path.startswith(store.location):
             copied.extend(spark.read.parquet(path).columns)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", note_scratch_tables)
-    assert query(spark, awkward_shop).count() and copied and "quantity" not in copied
+    output = {} if query is star_sales_by_month else {"location": store.location}
+    assert query(spark, awkward_shop, **output).count()
+    assert copied and "quantity" not in copied
 
 
 def test_runs_that_change_nothing_add_no_verdict_spans(spark, tmp_path):
