@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from assaymill.functions.reuse import once
 from assaymill.llm.hashing import text_slices
+from assaymill.llm.repeats import greatest_count, repeat_rows
 from assaymill.llm.running_totals import shuffle_partitions, with_total_before
 from assaymill.llm.text import SPACE, WORD, count_matches, whole_text, words
 from assaymill.sources.scratch import materialize
@@ -96,14 +97,25 @@ def _pick(values: list[int]) -> Column:
     return F.lit(values).cast("array<long>")[F.col("bucket")]
 
 
+def _dealt(distinct: DataFrame, most_copies: int, seed: int) -> DataFrame:
+    """Give each of a sequence's ``copies`` a ``draw`` of its own, and by that a ``lane``."""
+    lanes = shuffle_partitions(distinct.sparkSession)
+    return (
+        repeat_rows(distinct, F.col("copies"), most_copies, "digest")
+        .withColumn("draw", F.xxhash64("digest", "repeat", F.lit(seed)))
+        .withColumn("lane", F.pmod("draw", F.lit(lanes)))
+    )
+
+
 def pack_sequences(
     sequences: DataFrame, token_budget: int = 65_536, buckets: int = 16, seed: int = 0
 ) -> DataFrame:
     """Place each sequence in a batch whose padded size is within ``token_budget``.
 
     Sequences are shuffled within their bucket by a seeded hash, and only the last batch of a
-    bucket can have free slots. The histogram is all that is collected: at most one row for each
-    length up to the budget.
+    bucket can have free slots. Equal rows, such as the epochs of a document, are shuffled apart.
+    That takes one more shuffle of the distinct sequences, which input without repeats is spared.
+    The histogram is all that is collected: at most one row for each length up to the budget.
 
     Args:
         sequences: Rows with ``doc_id``, ``piece``, ``n_tokens`` and one of ``text`` and
@@ -119,11 +131,17 @@ def pack_sequences(
     """
     content = [name for name in ("text", "token_ids") if name in sequences.columns]
     columns = ["doc_id", "piece", "n_tokens", *content]
-    lanes = shuffle_partitions(sequences.sparkSession)
-    rows = sequences.select(*columns, F.xxhash64(*columns, F.lit(seed)).alias("draw"))
-    rows = rows.withColumn("lane", F.pmod("draw", F.lit(lanes)))
-
-    counts = materialize(rows.groupBy("n_tokens", "lane").count()).where("n_tokens > 0")
+    rows = sequences.select(*columns, F.xxhash64(*columns).alias("digest"))
+    copies = F.count("*").alias("copies")
+    census = materialize(rows.groupBy("doc_id", "piece", "n_tokens", "digest").agg(copies))
+    most = greatest_count(census, "copies")
+    if most > 1:
+        distinct = rows.groupBy(*columns, "digest").agg(copies)
+    else:
+        distinct = rows.withColumn("copies", F.lit(1))
+
+    counts = _dealt(census.where("n_tokens > 0"), most, seed).groupBy("n_tokens", "lane").count()
+    counts = materialize(counts)
     if not counts.where(F.col("n_tokens") > token_budget).isEmpty():
         raise ValueError(f"some sequences are longer than the budget of {token_budget} tokens")
     histogram = dict(counts.groupBy("n_tokens").sum("count").collect())
@@ -137,7 +155,11 @@ def pack_sequences(
     bucket = _bucket(boundaries)
     totals = counts.groupBy(bucket.alias("bucket"), "lane").agg(F.sum("count").alias("total"))
     ranked = with_total_before(
-        rows.withColumn("bucket", bucket), totals, "bucket", ["draw"], F.lit(1)
+        _dealt(distinct, most, seed).withColumn("bucket", bucket),
+        totals,
+        "bucket",
+        ["draw"],
+        F.lit(1),
     ).withColumn("capacity", _pick(capacities))
     return ranked.select(
         (_pick(first_batches) + F.expr("before div capacity")).alias("batch_id"),

@@ -1,5 +1,5 @@
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -13,7 +13,7 @@ from assaymill.llm.packing import (
     word_sequences,
 )
 from assaymill.llm.queries import packed_batches
-from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, sample_rows, words_of
+from tests.llm.corpus import ODD_ROWS, document, documents, numbered, prose, sample_rows, words_of
 from tests.support import bag
 
 
@@ -64,6 +64,21 @@ def test_every_word_of_the_odd_rows_gets_one_place_on_any_partitioning(spark, no
     assert bag(rows) == bag(packed(documents(spark, ODD_ROWS[::-1]).repartition(5)))
 
 
+def test_the_epochs_of_a_document_go_to_different_batches(spark):
+    thrice = documents(spark, [document(n, prose(n, 10)) for n in range(400)] * 3)
+    rows = pack_sequences(word_sequences(thrice), token_budget=100).collect()
+    assert_well_packed(rows, 100)
+    assert len(rows) == 1200 and len({(row.doc_id, row.batch_id) for row in rows}) > 1170
+
+
+def test_a_row_that_is_half_of_the_corpus_is_shuffled_among_the_others(spark, no_broadcasts):
+    corpus = [document(n, "two words") for n in range(5000)] + [document(-1, "the flood")] * 5000
+    rows = pack_sequences(word_sequences(documents(spark, corpus)), token_budget=2000).collect()
+    assert_well_packed(rows, 2000)
+    flooded = Counter(row.batch_id for row in rows if row.doc_id == -1)
+    assert flooded.total() == 5000 and len(flooded) == 10 and max(flooded.values()) < 570
+
+
 def test_a_sequence_over_the_budget_is_refused(spark):
     with pytest.raises(ValueError, match="longer than the budget"):
         pack_sequences(word_sequences(numbered(spark, ["a b c"])), token_budget=2)
