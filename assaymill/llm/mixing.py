@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assaymill.llm.repeats import greatest_count, repeat_rows
 from assaymill.llm.running_totals import shuffle_partitions, total_before, with_total_before
 from assaymill.llm.text import WORD, count_matches, keyed_rows, row_key, whole_text
 from assaymill.operators.joins import lookup_join
@@ -123,8 +124,8 @@ def plan_mix(
     sizes = lanes.groupBy("source", "pool").agg(F.sum("total").alias("source_size"))
     targets = materialize(source_targets(sizes, weights, budget_share, max_epochs).drop("source"))
     queued = with_total_before(drawn, lanes, "pool", ["log_key", "key"], F.col("words"))
-    each_row = lookup_join(queued, targets, ["pool"]).withColumn(
-        "repeat", F.explode(F.sequence(F.lit(0), F.col("rows") - 1))
+    each_row = repeat_rows(
+        lookup_join(queued, targets, ["pool"]), F.col("rows"), greatest_count(drawn, "rows"), "key"
     )
 
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
@@ -150,4 +151,5 @@ def mix_documents(documents: DataFrame, weights: SourceWeights, **options) -> Da
     plan = plan_mix(documents, weights, **options).where("copies > 0")
     taken = materialize(plan.groupBy("key").agg(F.sum("copies").alias("copies")))
     chosen = keyed_rows(documents, "text", "source").dropDuplicates(["key"]).join(taken, "key")
-    return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    copies = repeat_rows(chosen, F.col("copies"), greatest_count(taken, "copies"), "key")
+    return copies.select("row.*")

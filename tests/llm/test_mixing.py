@@ -69,6 +69,15 @@ def test_odd_rows_are_mixed_as_planned_on_any_partitioning(spark):
     )
 
 
+def test_a_flood_of_one_row_is_planned_and_written_by_many_tasks(spark, native):
+    table = documents(spark, [document(1, "a b")] * 40_000 + [document(2, "c")])
+    plan = plan_mix(table, named_weights({"web": 1}), budget_share=2)
+    mixed = mix_documents(table, named_weights({"web": 1}), budget_share=2)
+    for rows, total in ((plan, 40_001), (mixed, 80_002)):
+        written = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(written) == total and max(written) < total / 3
+
+
 def test_sources_without_weight_give_nothing_even_if_the_budget_is_not_met(spark):
     rows = [document(1, "a b", source=None), document(2, "w " * 99)]
     plan = plan_mix(documents(spark, rows), named_weights({None: 2}))
