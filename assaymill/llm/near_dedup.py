@@ -30,6 +30,7 @@ from assaymill.llm.hashing import (
     shingle_sets,
 )
 from assaymill.llm.low_bits import corrected_similarity, pack_low_bits, share_agreeing
+from assaymill.llm.repeats import greatest_count, repeat_rows
 from assaymill.llm.text import keyed_rows, row_key, whole_text
 from assaymill.operators.components import connected_components
 from assaymill.operators.joins import lookup_join
@@ -171,11 +172,14 @@ def _settle_blocks(suspects: DataFrame, settings: MinHash) -> DataFrame:
     """Step 1. Nodes that are connected with the central node take it as their ``group``."""
     centre = F.max(F.struct("centrality", "node")).node.alias("centre")
     plans = suspects.groupBy("neighbourhood").agg(_slices(settings.block_sizes[0]), centre)
-    every_slice = F.sequence(F.lit(0), F.col("slices") - 1)
-    visited = F.when(F.col("node") == F.col("centre"), every_slice).otherwise(F.array(_own_slice()))
+    plans = materialize(plans)
+    planned = lookup_join(suspects, plans, ["neighbourhood"])
+    is_centre = F.col("node") == F.col("centre")
+    blocks_to_visit = F.when(is_centre, F.col("slices")).otherwise(1)
     visits = (
-        lookup_join(suspects, plans, ["neighbourhood"])
-        .select("*", F.col("node").alias("group"), F.explode(visited).alias("slice"))
+        repeat_rows(planned, blocks_to_visit, greatest_count(plans, "slices"), "node")
+        .withColumn("slice", F.when(is_centre, F.col("repeat")).otherwise(_own_slice()))
+        .withColumn("group", F.col("node"))
         .withColumn("first_block", F.xxhash64("neighbourhood", "slice"))
         .withColumn("at_home", F.col("slice") == _own_slice())
     )

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from assaymill.definitions import definition
+from assaymill.llm import repeats
 from assaymill.llm.low_bits import corrected_similarity, share_agreeing
 from assaymill.llm.near_dedup import (
     MinHash,
@@ -41,7 +42,10 @@ def tangled_corpus() -> list[str]:
 
 
 @pytest.mark.parametrize("sizes", [(4, 3), MinHash.block_sizes])
-def test_groups_equal_those_of_all_pairs_however_blocks_are_cut(spark, sizes, no_broadcasts):
+def test_groups_equal_those_of_all_pairs_however_blocks_are_cut(
+    spark, sizes, no_broadcasts, monkeypatch
+):
+    monkeypatch.setattr(repeats, "MIN_RUN", 8)
     texts = tangled_corpus()
     found = find_near_duplicates(numbered(spark, texts), MinHash(block_sizes=sizes))
     assert bag(found.drop("key")) == bag(by_all_pairs(texts))
