@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from assaymill.llm.hashing import as_lists, map_texts, text_bytes
 from assaymill.llm.text import whole_text
 from assaymill.sources.scratch import materialize
+from assaymill.sources.store import TableStore
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -66,6 +67,23 @@ class LanguageModel:
     feature_bits: int
     contests: Mapping[str, Contest]
 
+    def save(self, store: TableStore, table: str = "language_contests") -> None:
+        """Publish the model as the next version of a table with one row per contest."""
+        rows = [(name, each.classes, each.weights.tolist()) for name, each in self.contests.items()]
+        columns = "contest string, classes array<string>, weights array<array<float>>"
+        notes = {"feature_bits": self.feature_bits}
+        store.replace(table, store.spark.createDataFrame(rows, columns), notes=notes)
+
+    @classmethod
+    def load(cls, store: TableStore, table: str = "language_contests") -> "LanguageModel":
+        """The model that was saved last, so that new texts need no new training."""
+        rows, bits = store.read(table).collect(), store.notes(table)["feature_bits"]
+        contests = {
+            row.contest: Contest(tuple(row.classes), np.float32(row.weights).reshape(-1, 1 << bits))
+            for row in rows
+        }
+        return cls(bits, contests)
+
 
 def ngram_features(texts: pa.Array, bits: int) -> np.ndarray:
     """Per text, the square roots of its hashed n-grams' shares: a vector of length one."""

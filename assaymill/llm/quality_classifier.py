@@ -26,6 +26,7 @@ from assaymill.llm.hashing import (
 )
 from assaymill.llm.text import whole_text
 from assaymill.sources.scratch import materialize
+from assaymill.sources.store import TableStore
 
 # Characters whose shares describe a text. Where classes overlap, the later one counts.
 CHARACTER_CLASSES = (ascii_uppercase, digits, punctuation, ".,;:", "!?", "\n")
@@ -67,6 +68,18 @@ class FactorisationMachine:
     parameters: np.ndarray
     metadata: tuple[str, ...] = ()
 
+    def save(self, store: TableStore, table: str = "quality_parameters") -> None:
+        """Publish the model as the next version of a table with one row per feature slot."""
+        slots = np.arange(len(self.parameters))
+        rows = pa.table({"slot": slots, "parameters": as_lists(self.parameters)})
+        store.replace(table, store.spark.createDataFrame(rows), notes={"metadata": self.metadata})
+
+    @classmethod
+    def load(cls, store: TableStore, table: str = "quality_parameters") -> "FactorisationMachine":
+        """The model that was saved last, so that new texts need no new training."""
+        rows = store.read(table).toArrow().sort_by("slot")
+        return cls(np.stack(rows["parameters"].to_numpy()), tuple(store.notes(table)["metadata"]))
+
     @cached_property
     def _squared_norms(self) -> np.ndarray:
         return np.square(self.parameters[:, 1:]).sum(axis=1)

@@ -4,6 +4,7 @@ import pytest
 
 from assaymill.llm.language_id import (
     BETWEEN_FAMILIES,
+    LanguageModel,
     fit_language_model,
     fit_svm,
     identify_languages,
@@ -41,6 +42,15 @@ def test_unseen_texts_are_identified_whatever_their_labels_say(spark, model):
     assert bag(predicted) == bag((row[0], row[2]) for row in rows)
 
 
+def test_a_saved_model_predicts_as_before_until_another_replaces_it(spark, model, store):
+    table = documents(spark, texts_in_all_languages(range(100, 103), 15))
+    model.save(store)
+    loaded = LanguageModel.load(store)
+    assert bag(identify_languages(table, loaded)) == bag(identify_languages(table, model))
+    LanguageModel(5, {}).save(store)
+    assert LanguageModel.load(store) == LanguageModel(5, {})
+
+
 def test_the_solver_reaches_the_optimum_of_the_squared_hinge_loss():
     draw = np.random.default_rng(0)
     points = draw.normal(size=(60, 5))

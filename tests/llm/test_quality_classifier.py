@@ -60,6 +60,15 @@ def test_odd_rows_and_labels_give_scores_that_do_not_depend_on_partitioning(spar
     assert dict(scored)[1] == dict(scored)[2] < 0.5 < dict(scored)[9]
 
 
+def test_a_saved_model_scores_as_before(spark, store):
+    parameters = np.random.default_rng(1).normal(0, 0.1, (300, 4)).astype(np.float32)
+    model, table = FactorisationMachine(parameters, ("lang",)), documents(spark, ODD_ROWS[:9])
+    model.save(store)
+    loaded = FactorisationMachine.load(store)
+    assert loaded.metadata == ("lang",)
+    assert bag(score_quality(table, loaded)) == bag(score_quality(table, model))
+
+
 def test_without_examples_every_score_is_a_half(spark):
     table = documents(spark, ODD_ROWS[:5])
     model = fit_quality_classifier(table, frame(spark, [], LABELS))
