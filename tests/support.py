@@ -100,3 +100,22 @@ def partitions_read(rows) -> int:
 
     rows.collect()
     return below(rows._jdf.queryExecution().executedPlan())
+
+
+def values_shuffled(rows) -> Counter:
+    """Run a query and count, for each column, the values that its shuffles move."""
+
+    def below(plan) -> Counter:
+        name = plan.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(plan.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(plan.plan())
+        moved, children = Counter(), plan.children()
+        if name == "Exchange":
+            count = plan.metrics().apply("shuffleRecordsWritten").value()
+            moved.update(dict.fromkeys(plan.schema().fieldNames(), count))
+        return sum((below(children.apply(n)) for n in range(children.size())), moved)
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
