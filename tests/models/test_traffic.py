@@ -1,13 +1,33 @@
 """What the warehouse's steps shuffle and write. All rows here are made up for the tests."""
 
+from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
+
 from assaymill import Tables
+from assaymill.operators.merge import merge_into
 from assaymill.plans.build import build_models
 from assaymill.plans.outcomes import changed_lines
 from assaymill.sources.scratch import materialize
-from tests.support import frame, plan_of
+from assaymill.sources.store import Layout
+from tests.support import bag, frame, plan_of, values_shuffled
+
+
+@pytest.fixture
+def moved(monkeypatch, no_broadcasts) -> Counter:
+    """For each column, how many values the writes of a test have shuffled."""
+    write, counts = DataFrameWriter.parquet, Counter()
+
+    def measure_and_write(writer, path):
+        counts.update(values_shuffled(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_write)
+    return counts
 
 
 def test_tables_and_scratch_copies_shrink_hexadecimal_keys(spark, store):
@@ -40,3 +60,16 @@ def test_changed_lines_are_found_in_any_column_without_moving_whole_rows(spark):
     changes = changed_lines(before, after).select("order_id", "change_kind")
     assert dict(changes.collect()) == {2: "changed", 3: "changed", 4: "removed", 5: "added"}
     assert "struct(order_id" not in plan_of(changes)
+
+
+def test_a_merge_shuffles_only_the_rows_that_have_a_rival(spark, store, moved):
+    layout = Layout("one", F.lit("all"), rebalance=False)
+
+    def merge(first, last, revision):
+        rows = spark.range(first, last).selectExpr("id", f"{revision} AS revision", "-id AS body")
+        return merge_into(store, "t", rows, ["id"], layout, ["revision"])
+
+    merge(0, 1000, "5")
+    merged = merge(990, 2000, "if(id < 995, 4, 6)")
+    assert bag(merged) == bag([(n, 5 if n < 995 else 6, -n) for n in range(2000)])
+    assert moved["body"] < 50
