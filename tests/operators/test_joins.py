@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assaymill.operators.joins import flag_matches, lookup_join, salted_join
-from tests.support import bag, frame, plan_of
+from tests.support import bag, frame, plan_of, values_shuffled
 
 ROWS = 30_000
 SKEWED_KEY = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id % 5000 END"
@@ -64,3 +64,16 @@ def test_a_hot_key_is_split_even_if_the_next_step_groups_by_it(spark):
     rows = session.range(0, ROWS, 1, 16).selectExpr(f"{SKEWED_KEY} AS key", "id")
     totals = lookup_join(rows, session.range(5000).toDF("key"), ["key"]).groupBy("key").sum("id")
     assert len(totals.collect()) == 5000 and "SortMergeJoin(skew=true)" in plan_of(totals)
+
+
+@pytest.mark.parametrize(("spacing", "shuffled"), [(1, False), (10**12, True)])
+def test_too_many_parents_go_as_a_bitmap_unless_they_are_scattered(spark, spacing, shuffled):
+    session = without_broadcasts(spark, adaptive=True)
+    keys = [None, -(2**63), 2**63 - 1, *(n * spacing for n in range(-1500, 1500))]
+    known = {key for number, key in enumerate(keys) if number % 7 != 6}
+    rows = frame(session, enumerate(keys), "number int, id bigint")
+    parents = frame(session, [(key,) for key in known], "id bigint")
+    flagged = flag_matches(rows, parents, "id", "known")
+    assert ("number" in values_shuffled(flagged)) == shuffled
+    expected = [(key, n, key is not None and key in known) for n, key in enumerate(keys)]
+    assert bag(flagged) == bag(expected)
