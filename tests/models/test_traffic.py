@@ -9,12 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from assaymill import Tables
+from assaymill.definitions import definition
 from assaymill.operators.merge import merge_into
 from assaymill.plans.build import build_models
 from assaymill.plans.outcomes import changed_lines
 from assaymill.sources.scratch import materialize
 from assaymill.sources.store import Layout
-from tests.support import bag, frame, plan_of, values_shuffled
+from tests.shop import AWKWARD_SHOP, LAST, order
+from tests.support import assert_matches_sql, bag, frame, plan_of, values_shuffled, write_sources
+
+PLAIN_ORDERS = 1000
+
+
+@pytest.fixture(scope="module")
+def busy_shop(tmp_path_factory) -> str:
+    """The awkward shop, and many more orders that were each sent once."""
+    plain = [order(LAST, str(10_000 + n), "2024-01-05") for n in range(PLAIN_ORDERS)]
+    shop = AWKWARD_SHOP | {"raw_orders": [*AWKWARD_SHOP["raw_orders"], *plain]}
+    return write_sources(tmp_path_factory.mktemp("busy"), shop)
 
 
 @pytest.fixture
@@ -73,3 +85,11 @@ def test_a_merge_shuffles_only_the_rows_that_have_a_rival(spark, store, moved):
     merged = merge(990, 2000, "if(id < 995, 4, 6)")
     assert bag(merged) == bag([(n, 5 if n < 995 else 6, -n) for n in range(2000)])
     assert moved["body"] < 50
+
+
+def test_daily_sales_of_a_stored_fact_shuffle_each_order_id_once(spark, busy_shop, store):
+    tables = Tables.open(spark, busy_shop)
+    tables.save("fct_order_items", store)
+    shuffled = values_shuffled(tables.fct_daily_sales)
+    assert shuffled["order_id"] < 1.1 * PLAIN_ORDERS and shuffled["customer_id"] < 100
+    assert_matches_sql(tables.fct_daily_sales, busy_shop, definition("fct_daily_sales"))
