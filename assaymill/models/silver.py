@@ -30,6 +30,7 @@ from assaymill.models.bronze import with_payload
 from assaymill.operators.dedupe import keep_greatest
 from assaymill.operators.gate import accepted, label_failures, quarantine_entries
 from assaymill.operators.joins import flag_matches
+from assaymill.operators.sieve import on_matches, repeated_values
 from assaymill.operators.stack import stack
 
 # The sales channels, and the labels that stand in for an unknown channel and a missing category.
@@ -192,8 +193,16 @@ def sent_items() -> Column:
 
 
 def newest_orders(versions: DataFrame) -> DataFrame:
-    """The version of each order that counts. Replays need not have been removed first."""
-    return keep_greatest(versions, ["order_id"], ORDER_RANK)
+    """The version of each order that counts. Replays need not have been removed first.
+
+    Only orders that may have come more than once are shuffled, and without their parsed payload.
+    """
+
+    def newest(rows: DataFrame) -> DataFrame:
+        kept = keep_greatest(rows.drop("payload"), ["order_id"], ORDER_RANK)
+        return with_payload(kept) if "payload" in rows.columns else kept
+
+    return on_matches(versions, repeated_values(versions, "order_id"), "order_id", newest)
 
 
 def unpack_orders(versions: DataFrame) -> DataFrame:
@@ -224,8 +233,6 @@ def unpack_orders(versions: DataFrame) -> DataFrame:
 
 def unpack_newest(versions: DataFrame) -> DataFrame:
     """Each order's newest version, unpacked. A parsed payload never goes through the shuffle."""
-    if "payload" in versions.columns:
-        return newest_orders(unpack_orders(versions))
     return unpack_orders(newest_orders(versions))
 
 

@@ -93,3 +93,9 @@ def test_daily_sales_of_a_stored_fact_shuffle_each_order_id_once(spark, busy_sho
     shuffled = values_shuffled(tables.fct_daily_sales)
     assert shuffled["order_id"] < 1.1 * PLAIN_ORDERS and shuffled["customer_id"] < 100
     assert_matches_sql(tables.fct_daily_sales, busy_shop, definition("fct_daily_sales"))
+
+
+def test_orders_that_came_once_are_current_without_a_shuffle(spark, busy_shop, no_broadcasts):
+    tables = Tables.open(spark, busy_shop)
+    assert values_shuffled(tables.current_orders)["payload_text"] < 100
+    assert_matches_sql(tables.silver_orders, busy_shop, definition("silver_orders"))
