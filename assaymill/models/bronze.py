@@ -1,6 +1,7 @@
 """Bronze: the feeds typed and audit-stamped. Nothing is judged here, and no bad row is dropped."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from assaymill.functions.keys import record_hash
 from assaymill.functions.literals import TIME, look_up
 from assaymill.functions.parsing import to_day, to_price, to_time, to_whole_number
 from assaymill.operators.dedupe import keep_greatest
+from assaymill.operators.sieve import on_matches, repeated_values
 from assaymill.settings import Settings
 from assaymill.sources.feeds import FEED_COLUMNS, Run
 
@@ -99,7 +101,8 @@ def orders(raw: DataFrame, runs: Sequence[Run], settings: Settings) -> DataFrame
     typed = type_orders(raw).withColumn("_record_hash", record_hash(*ORDER_VERSION))
     arrivals = stamp_load(typed, runs, settings)
     # The hash implies the time, but naming it lets filters on the time run before the shuffle.
-    versions = keep_greatest(arrivals, ["order_ts", "_record_hash"], [*REPLAY_RANK, *gained])
+    latest = partial(keep_greatest, keys=["order_ts", "_record_hash"], rank=[*REPLAY_RANK, *gained])
+    versions = on_matches(arrivals, repeated_values(arrivals, "order_id"), "order_id", latest)
     return with_payload(versions)
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from assaymill.functions.documents import parse_document
+from assaymill.functions.keys import record_hash
+from assaymill.models.bronze import ORDER_VERSION
 from assaymill.models.gold import line_keys
 from assaymill.settings import Settings
 from assaymill.sources.store import Layout
@@ -54,8 +56,11 @@ def layout_of(table: str, settings: Settings) -> Layout | None:
         case "current_orders":
             return by_period("order_ts", settings, credible="order_ts <= _loaded_at")
         case "bronze_orders":
-            parsed = {"payload": parse_document("payload_text")}
-            return replace(layout_of("current_orders", settings), derived=parsed)
+            derived = {
+                "_record_hash": record_hash(*ORDER_VERSION),
+                "payload": parse_document("payload_text"),
+            }
+            return replace(layout_of("current_orders", settings), derived=derived)
         case "fct_order_items":
             return replace(
                 by_period("order_date", settings),

@@ -13,6 +13,7 @@ from assaymill.models import bronze, gold, health, silver, snapshot, views
 from assaymill.models.layouts import layout_of
 from assaymill.models.lineage import MODELS, stored_name
 from assaymill.operators.gate import accepted
+from assaymill.operators.joins import fits_broadcast
 from assaymill.session import in_parallel
 from assaymill.settings import DEFAULTS, Settings
 from assaymill.sources.feeds import Feeds, Run, list_runs, open_source
@@ -111,7 +112,11 @@ class Tables:
         if name == views.ORDERS:
             self.save(views.CURRENT_ORDERS, store)
             return self.pin(name, self.publish_orders(store))
-        return self.pin(name, store.replace(name, self[name], layout_of(name, self.settings)))
+        layout = layout_of(name, self.settings)
+        if name == views.CURRENT_ORDERS and "bronze_orders" in self.pinned:
+            # Bronze has the same periods, and unless it is small, most orders never leave theirs.
+            layout = replace(layout, rebalance=fits_broadcast(self.bronze_orders))
+        return self.pin(name, store.replace(name, self[name], layout))
 
     def publish_orders(self, store: TableStore) -> DataFrame:
         """Have the stored orders judged by this run's day and tolerance, and return them."""

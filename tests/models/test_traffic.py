@@ -10,6 +10,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from assaymill import Tables
 from assaymill.definitions import definition
+from assaymill.models.bronze import order_listing
 from assaymill.operators.merge import merge_into
 from assaymill.plans.build import build_models
 from assaymill.plans.outcomes import changed_lines
@@ -99,3 +100,13 @@ def test_orders_that_came_once_are_current_without_a_shuffle(spark, busy_shop, n
     tables = Tables.open(spark, busy_shop)
     assert values_shuffled(tables.current_orders)["payload_text"] < 100
     assert_matches_sql(tables.silver_orders, busy_shop, definition("silver_orders"))
+
+
+def test_bronze_and_current_orders_together_move_a_payload_once(spark, busy_shop, store, moved):
+    tables = Tables.open(spark, busy_shop)
+    stored = tables.save("bronze_orders", store)
+    tables.save("current_orders", store)
+    assert moved["payload_text"] < 1.2 * PLAIN_ORDERS
+    assert moved["_record_hash"] < 100 and not moved["items"] and not moved["payload"]
+    assert_matches_sql(order_listing(stored), busy_shop, definition("bronze_orders"))
+    assert_matches_sql(tables.silver_orders, busy_shop, definition("silver_orders"))
