@@ -87,12 +87,13 @@ def _versions_at_order_time(
     lines: DataFrame, dim_products: DataFrame, most_versions: int | None
 ) -> DataFrame:
     versions = dim_products.drop("product_name", "is_current")
-    slim_lines = lines.drop(*silver.LOAD_COLUMNS)
-    return join_as_of(slim_lines, versions, "product_id", "order_ts", most_versions)
+    slim_lines = lines.drop(*silver.LOAD_COLUMNS, "order_date")
+    matched = join_as_of(slim_lines, versions, "product_id", "order_ts", most_versions)
+    return matched.withColumn("order_date", F.col("order_ts").cast("date"))
 
 
-def line_keys() -> dict[str, Column]:
-    """The keys that follow from a fact line's own columns.
+def derived_columns() -> dict[str, Column]:
+    """The keys and the amount, which follow from a fact line's other columns.
 
     The customer key is computed rather than looked up: it depends on the id alone, and the order
     gate has already made sure that the customer is in the dimension.
@@ -100,17 +101,13 @@ def line_keys() -> dict[str, Column]:
     return {
         "order_item_key": surrogate_key("order_id", "line_number"),
         "customer_key": surrogate_key("customer_id"),
+        "line_amount": line_amount("quantity", "unit_price"),
     }
 
 
 def _as_fact(matched_lines: DataFrame) -> DataFrame:
-    return matched_lines.withColumns(
-        {
-            **line_keys(),
-            "product_category": F.col("category"),
-            "line_amount": line_amount("quantity", "unit_price"),
-        }
-    ).selectExpr(*FACT_COLUMNS)
+    added = {**derived_columns(), "product_category": F.col("category")}
+    return matched_lines.withColumns(added).selectExpr(*FACT_COLUMNS)
 
 
 def fact_from_lines(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from assaymill.functions.documents import parse_document
 from assaymill.functions.keys import record_hash
 from assaymill.models.bronze import ORDER_VERSION
-from assaymill.models.gold import line_keys
+from assaymill.models.gold import derived_columns
 from assaymill.settings import Settings
 from assaymill.sources.store import Layout
 
@@ -65,7 +65,7 @@ def layout_of(table: str, settings: Settings) -> Layout | None:
             return replace(
                 by_period("order_date", settings),
                 cluster_by=("order_date", "order_id"),
-                derived=line_keys(),
+                derived=derived_columns(),
                 period=("order_date", settings.partition_grain),
             )
     return None

@@ -55,10 +55,10 @@ class Layout:
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Add the partition column and distribute the rows for writing."""
-        rows = rows.withColumn(PARTITION, self.partition)
         if self.cluster_by:
             rows = rows.repartitionByRange(*self.cluster_by)
-        elif self.rebalance:
+        rows = rows.withColumn(PARTITION, self.partition)
+        if self.rebalance and not self.cluster_by:
             rows = rows.hint("rebalance", PARTITION)
         in_order = rows.sortWithinPartitions(PARTITION, *self.cluster_by)
         return in_order.withColumns(dict(self.derived))

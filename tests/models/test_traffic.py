@@ -110,3 +110,9 @@ def test_bronze_and_current_orders_together_move_a_payload_once(spark, busy_shop
     assert moved["_record_hash"] < 100 and not moved["items"] and not moved["payload"]
     assert_matches_sql(order_listing(stored), busy_shop, definition("bronze_orders"))
     assert_matches_sql(tables.silver_orders, busy_shop, definition("silver_orders"))
+
+
+def test_the_fact_shuffles_no_column_that_follows_from_the_others(spark, busy_shop, store, moved):
+    fact = Tables.open(spark, busy_shop).save("fct_order_items", store)
+    assert not moved.keys() & {"line_amount", "_part", "order_item_key", "customer_key"}
+    assert_matches_sql(fact, busy_shop, definition("fct_order_items"))
