@@ -11,6 +11,7 @@ from assaymill.models.tables import Tables
 from assaymill.operators.gate import REASON, label_failures, rejected
 from assaymill.operators.joins import lookup_join
 from assaymill.operators.merge import is_behind
+from assaymill.operators.sieve import possible_matches, repeated_values
 from assaymill.operators.stack import stack, stack_labelled, totals_side_by_side
 from assaymill.session import spread
 from assaymill.settings import DEFAULTS, Settings
@@ -55,11 +56,13 @@ def row_accounting(spark: SparkSession, folder: str) -> DataFrame:
 def order_replay_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The orders that were sent more than once: as a retry, a correction or a conflict.
 
-    Rows conflict if they claim the same time but differ in payload or customer. The rows are
-    reduced per version, then per time, then per order, so a retry storm is never gathered.
+    Rows conflict if they claim the same time but differ in payload or customer. Repeated ids are
+    found first, from the ids alone. Their rows are reduced per version, then per time, then per
+    order, so a retry storm is never gathered.
     """
     raw_orders = open_source(spark, folder)("raw_orders")
-    rows = bronze.type_orders(raw_orders).where("order_id IS NOT NULL")
+    keyed = bronze.type_orders(raw_orders).where("order_id IS NOT NULL")
+    rows = possible_matches(keyed, repeated_values(keyed, "order_id"), "order_id")
     versions = rows.groupBy("order_id", "order_ts", F.unhex(F.sha2("payload_text", 256))).agg(
         F.count("*").alias("arrivals"),
         F.min("customer_id").alias("least_customer"),

@@ -14,6 +14,7 @@ from assaymill.models.bronze import order_listing
 from assaymill.operators.merge import merge_into
 from assaymill.plans.build import build_models
 from assaymill.plans.outcomes import changed_lines
+from assaymill.reports.audits import order_replay_audit
 from assaymill.sources.scratch import materialize
 from assaymill.sources.store import Layout
 from tests.shop import AWKWARD_SHOP, LAST, order
@@ -116,3 +117,9 @@ def test_the_fact_shuffles_no_column_that_follows_from_the_others(spark, busy_sh
     fact = Tables.open(spark, busy_shop).save("fct_order_items", store)
     assert not moved.keys() & {"line_amount", "_part", "order_item_key", "customer_key"}
     assert_matches_sql(fact, busy_shop, definition("fct_order_items"))
+
+
+def test_the_replay_audit_compares_only_orders_that_came_again(spark, busy_shop, no_broadcasts):
+    audit = order_replay_audit(spark, busy_shop)
+    assert values_shuffled(audit)["order_ts"] < 100
+    assert_matches_sql(audit, busy_shop, definition("order_replay_audit"))
