@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.operators.dedupe import keep_greatest
+from assaymill.operators.merge import match_keys
+from assaymill.operators.sieve import possible_matches
 from assaymill.operators.stack import stack
 from assaymill.sources.store import TableStore, single_partition
 
@@ -22,10 +24,15 @@ def log_of(table: str) -> str:
     return f"{table}__changes"
 
 
-def read_current(store: TableStore, table: str) -> DataFrame:
-    """The present rows of a keyed table. Filters on its key are applied in the scan."""
-    entries = store.read(log_of(table))
-    last = keep_greatest(entries, store.notes(log_of(table))["keys"], ["_sequence"])
+def read_current(store: TableStore, table: str, among: DataFrame | None = None) -> DataFrame:
+    """The present rows of a keyed table, or only those whose key is ``among`` the given ones.
+
+    Filters on its key are applied in the scan.
+    """
+    entries, keys = store.read(log_of(table)), store.notes(log_of(table))["keys"]
+    if among is not None:
+        entries = match_keys(possible_matches(entries, among, keys[0]), among, keys, "left_semi")
+    last = keep_greatest(entries, keys, ["_sequence"])
     return last.where("_present").drop("_sequence", "_present")
 
 
@@ -34,7 +41,8 @@ def record_changes(
 ) -> None:
     """Put ``new`` rows in the place of ``old`` ones, all at once. Doing it twice is harmless.
 
-    A key that only ``old`` has is removed. Both have at most one row per key.
+    A key that only ``old`` has is removed. Both have at most one row per key. Unless the log is
+    folded, only keys are shuffled; ``new`` is read twice for that, so it should be stored.
     """
     log = log_of(table)
     number, folded = store.latest_number(log) + 1, 1
@@ -42,11 +50,11 @@ def record_changes(
         folded *= FOLD
     recent = [name for name in store.partitions(log) if int(name) > number - folded]
 
-    both = [new.withColumn("_present", F.lit(True)), old.selectExpr(*keys, "false AS _present")]
+    gone = match_keys(old.select(*keys), new, keys, "left_anti")
+    both = [new.withColumn("_present", F.lit(True)), gone.withColumn("_present", F.lit(False))]
     entries = stack(both).withColumn("_sequence", F.lit(number).cast("long"))
     if recent:
-        entries = stack([entries, store.read(log, recent)])
-    entries = keep_greatest(entries, keys, ["_sequence", "_present"])
+        entries = keep_greatest(stack([entries, store.read(log, recent)]), keys, ["_sequence"])
     if folded == number:
         entries = entries.where("_present")
     store.replace(log, entries, single_partition(str(number)), recent, notes={"keys": list(keys)})

@@ -77,7 +77,14 @@ def outranking(
 ) -> DataFrame:
     """The updates that have no rival of their key, or are strictly greater than it by ``rank``."""
     loses = (F.struct(*keys) == F.col("_rival")) & (standing(rank) <= F.col("_standing"))
-    return updates.join(_as_rivals(rivals, keys, rank), loses, "left_anti")
+    standings = _as_rivals(rivals, keys, rank)
+
+    def winners(rows: DataFrame) -> DataFrame:
+        return rows.join(standings, loses, "left_anti")
+
+    if fits_broadcast(standings):
+        return winners(updates)
+    return on_matches(updates, rivals, keys[0], winners)
 
 
 def _set_aside(updates: DataFrame, keys: Sequence[str], layout: Layout) -> DataFrame:

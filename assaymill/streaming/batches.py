@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from assaymill.operators.changelog import log_of, read_current, record_changes
 from assaymill.operators.merge import match_keys, outranking
+from assaymill.operators.sieve import possible_matches
 from assaymill.session import in_parallel
 from assaymill.sources.feeds import SOURCE_SCHEMAS
 from assaymill.sources.scratch import materialize, scratch_scope
@@ -69,12 +70,13 @@ def apply_newest(
     if store.exists(log_of(table)):
         least, greatest = new.agg(F.min(key), F.max(key)).first()
         nearby = F.col(key).between(least, greatest) | F.isnull(key)
-        stored = read_current(store, table).where(nearby)
-        rivals = materialize(match_keys(stored, new, [key], "left_semi"))
+        logged = store.read(log_of(table)).where(nearby).select(key)
+        shared = materialize(match_keys(logged, new, [key], "left_semi"))
+        rivals = materialize(read_current(store, table, among=shared).where(nearby))
         new = outranking(new, rivals, [key], rank)
         if new.isEmpty():
             return
-        old = match_keys(rivals, new, [key], "left_semi")
+        old = match_keys(rivals, possible_matches(new, shared, key), [key], "left_semi")
     follow(old, new)
     record_changes(store, table, [key], new.limit(0), new)
 

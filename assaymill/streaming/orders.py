@@ -10,6 +10,7 @@ from assaymill.models.incremental import merge_order_versions
 from assaymill.models.tables import Tables
 from assaymill.operators.changelog import read_current, record_changes
 from assaymill.operators.gate import accepted, rejected
+from assaymill.sources.scratch import materialize
 from assaymill.sources.store import TableStore
 from assaymill.streaming.batches import Follower, apply_newest, follow_by_key, for_each_batch
 
@@ -62,7 +63,7 @@ def track_daily_sales(stream: DataFrame, tables: Tables, store: TableStore) -> D
 
     def totals(orders: DataFrame) -> DataFrame:
         fact = gold.fact_from_orders(orders, tables.dim_products, len(tables.runs))
-        return gold.order_totals(fact, *group, "promo_applied")
+        return materialize(gold.order_totals(fact, *group, "promo_applied"))
 
     def follow(old: DataFrame, new: DataFrame) -> None:
         left = accepted(old)
@@ -71,7 +72,8 @@ def track_daily_sales(stream: DataFrame, tables: Tables, store: TableStore) -> D
         is_touched = F.array_contains(constant(touched, "array<date>"), F.col("order_date"))
         if touched:
             is_touched &= F.col("order_date") >= moment(min(touched))
-        sales = gold.daily_sales_of_orders(read_current(store, "sold_orders").where(is_touched))
+        sold = read_current(store, "sold_orders").where(is_touched)
+        sales = materialize(gold.daily_sales_of_orders(sold))
         record_changes(store, "fct_daily_sales", group, left.select(group).distinct(), sales)
 
     return _follow_orders(stream, tables, store, "sold_order_versions", follow)

@@ -11,12 +11,14 @@ from pyspark.sql.readwriter import DataFrameWriter
 from assaymill import Tables
 from assaymill.definitions import definition
 from assaymill.models.bronze import order_listing
+from assaymill.operators.changelog import read_current
 from assaymill.operators.merge import merge_into
 from assaymill.plans.build import build_models
 from assaymill.plans.outcomes import changed_lines
 from assaymill.reports.audits import order_replay_audit
 from assaymill.sources.scratch import materialize
 from assaymill.sources.store import Layout
+from assaymill.streaming.batches import apply_newest, follow_by_key
 from tests.shop import AWKWARD_SHOP, LAST, order
 from tests.support import assert_matches_sql, bag, frame, plan_of, values_shuffled, write_sources
 
@@ -123,3 +125,14 @@ def test_the_replay_audit_compares_only_orders_that_came_again(spark, busy_shop,
     audit = order_replay_audit(spark, busy_shop)
     assert values_shuffled(audit)["order_ts"] < 100
     assert_matches_sql(audit, busy_shop, definition("order_replay_audit"))
+
+
+def test_a_stream_batch_shuffles_only_the_versions_that_have_a_rival(spark, store, moved):
+    follow = follow_by_key(store, "id", {"fives": lambda rows: rows.where("revision = 5")})
+    for first, last, revision in ((0, 2000, "5"), (1980, 4000, "if(id < 1990, 4, 6)")):
+        ids = spark.range(first, last, 2).union(spark.range(-first - 1, -first))
+        rows = ids.selectExpr("id", f"{revision} AS revision", "-id AS body")
+        apply_newest(store, "t", rows, "id", ["revision"], follow)
+    assert moved["body"] < 100
+    assert bag(read_current(store, "fives")) == bag([(n, 5, -n) for n in (-1, *range(0, 1990, 2))])
+    assert read_current(store, "t").count() == 2002
