@@ -15,6 +15,7 @@ from assaymill.operators.changelog import read_current
 from assaymill.operators.merge import merge_into
 from assaymill.plans.build import build_models
 from assaymill.plans.outcomes import changed_lines
+from assaymill.quality.violations import repeated_keys
 from assaymill.reports.audits import order_replay_audit
 from assaymill.sources.scratch import materialize
 from assaymill.sources.store import Layout
@@ -136,3 +137,10 @@ def test_a_stream_batch_shuffles_only_the_versions_that_have_a_rival(spark, stor
     assert moved["body"] < 100
     assert bag(read_current(store, "fives")) == bag([(n, 5, -n) for n in (-1, *range(0, 1990, 2))])
     assert read_current(store, "t").count() == 2002
+
+
+def test_a_uniqueness_check_shuffles_only_text_keys_that_may_repeat(spark, store, no_broadcasts):
+    keys = store.replace("t", spark.range(1002).selectExpr("string(nullif(id % 1000, 0)) AS key"))
+    repeated = repeated_keys(keys, ["key"])
+    assert values_shuffled(repeated)["key"] < 10
+    assert bag(repeated) == bag([("1", 2)])
