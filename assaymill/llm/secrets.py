@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from assaymill.functions.reuse import once
 from assaymill.llm.running_totals import total_before
 from assaymill.llm.text import whole_text
-from assaymill.operators.joins import fits_broadcast, lookup_join
+from assaymill.operators.joins import lookup_join
+from assaymill.session import fits_broadcast
 from assaymill.sources.scratch import materialize
 from assaymill.sources.store import TableStore
 

@@ -45,7 +45,8 @@ def by_load() -> Layout:
 def by_period(time: str, settings: Settings, credible: str = "true") -> Layout:
     """Partitions by time. Rows whose time is not ``credible`` share one, not open hundreds."""
     dated = F.when(F.expr(credible), period(time, settings))
-    return Layout(f"{settings.partition_grain} of {time}", dated.otherwise(UNDATED))
+    grain = settings.partition_grain
+    return Layout(f"{grain} of {time}", dated.otherwise(UNDATED), coarse=grain != "day")
 
 
 def layout_of(table: str, settings: Settings) -> Layout | None:

@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaymill.session import estimated_bytes
+from assaymill.session import fits_broadcast
 from assaymill.sources.scratch import materialize
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
@@ -19,11 +19,6 @@ MIN_SLICE_ROWS = 100
 BYTES_PER_WORD = 16
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def is_scan(table: DataFrame) -> bool:
     """Whether the table is stored, at most with rows filtered and columns selected."""
     plan = table._jdf.queryExecution().optimizedPlan()

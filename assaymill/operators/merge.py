@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from assaymill.functions.literals import days, moment
 from assaymill.operators.dedupe import standing
-from assaymill.operators.joins import fits_broadcast
 from assaymill.operators.sieve import on_matches, possible_matches
 from assaymill.operators.stack import stack
+from assaymill.session import fits_broadcast
 from assaymill.sources.scratch import materialize, scratch_scope
 from assaymill.sources.store import Layout, TableStore
 

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaymill.operators.joins import fits_broadcast
+from assaymill.session import fits_broadcast
 
 SIEVE_WORDS = 1 << 19
 

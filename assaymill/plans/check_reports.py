@@ -37,7 +37,7 @@ def _report_on(
     def own_checks(check: Check) -> bool:
         return check.model in models and not spans_tables(check)
 
-    # Writing bronze orders moves every payload, so bronze is stored only to be checked.
+    # Writing bronze orders stores every payload twice, so bronze is stored only to be checked.
     unstored = select(["bronze"]).difference(models)
     warehouse, feeds = Warehouse(TableStore(spark, location), settings), Feeds.open(spark, folder)
     warehouse.build(feeds, *models, unstored=unstored, checks=checks or own_checks)

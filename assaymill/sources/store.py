@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from assaymill.session import fits_broadcast
 from assaymill.sources.files import Folder
 from assaymill.sources.scratch import WRITE_OPTIONS, fresh_location, scratch_location
 
@@ -44,6 +45,8 @@ class Layout:
             carry through it, such as hashed keys.
         period: If every partition is named after the year, month or day of a date column, that
             column and grain. Readers that ask for one day then skip the other partitions.
+        coarse: Whether partitions are so few that each task of a large input fills files of a
+            fair size by itself. Only small inputs are then rebalanced.
     """
 
     scheme: str
@@ -52,13 +55,15 @@ class Layout:
     rebalance: bool = True
     derived: Mapping[str, Column] = field(default_factory=dict)
     period: tuple[str, str] | None = None
+    coarse: bool = False
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Add the partition column and distribute the rows for writing."""
+        stays = self.cluster_by or (self.coarse and not fits_broadcast(rows.drop(*self.derived)))
         if self.cluster_by:
             rows = rows.repartitionByRange(*self.cluster_by)
         rows = rows.withColumn(PARTITION, self.partition)
-        if self.rebalance and not self.cluster_by:
+        if self.rebalance and not stays:
             rows = rows.hint("rebalance", PARTITION)
         in_order = rows.sortWithinPartitions(PARTITION, *self.cluster_by)
         return in_order.withColumns(dict(self.derived))

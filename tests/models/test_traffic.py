@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
-from assaymill import Tables
+from assaymill import Settings, Tables
 from assaymill.definitions import definition
 from assaymill.models.bronze import order_listing
 from assaymill.operators.changelog import read_current
@@ -144,3 +144,11 @@ def test_a_uniqueness_check_shuffles_only_text_keys_that_may_repeat(spark, store
     repeated = repeated_keys(keys, ["key"])
     assert values_shuffled(repeated)["key"] < 10
     assert bag(repeated) == bag([("1", 2)])
+
+
+@pytest.mark.parametrize("grain", ["month", "day"])
+def test_many_orders_are_gathered_only_for_daily_partitions(spark, busy_shop, store, moved, grain):
+    tables = Tables.open(spark, busy_shop, Settings(partition_grain=grain))
+    stored = tables.save("bronze_orders", store)
+    assert (moved["payload_text"] > 100) == (grain == "day")
+    assert_matches_sql(order_listing(stored), busy_shop, definition("bronze_orders"))
