@@ -6,7 +6,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaymill.operators.bitmaps import holds_ids
+from assaymill.operators.bitmaps import bit_of, bitmap, block_of, holds_ids
+from assaymill.operators.sieve import SIEVE_WORDS
 from assaymill.session import fits_broadcast, scanned_bytes, shuffle_partitions
 from assaymill.sources.scratch import materialize
 
@@ -18,6 +19,8 @@ MIN_SLICE_ROWS = 100
 
 # A word of a bitmap and its number.
 BYTES_PER_WORD = 16
+# A bitmap with this many ids in an average word is far smaller than the rows that it stands for.
+DENSE_IDS_PER_WORD = 4
 
 # How much of a stored lookup table one task may unpack into a hash table, which cannot spill.
 HASHED_BYTES_PER_TASK = 16 << 20
@@ -139,14 +142,18 @@ def salted_join(
 def _flag_by_bitmap(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame | None:
     """Look whole numbers up in an exact bitmap; None if even that is too large to broadcast.
 
-    One word holds 64 neighbouring numbers, and only the words in use are kept.
+    One word holds 64 neighbouring numbers, and only the words in use are kept. Unless broadcasts
+    are turned off, a dense bitmap may always be as large as a sieve.
     """
-    word, bit = F.shiftright(key, 6), F.expr(f"shiftleft(1L, int(`{key}` & 63))")
-    bitmap = known.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    if bitmap.count() * BYTES_PER_WORD > rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if limit < 0:
         return None
-    matched = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
-    is_known = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    size, ids = bitmap(known, key).agg(F.count("*"), F.sum("_rows")).first()
+    if size * BYTES_PER_WORD > limit and size > min(SIEVE_WORDS, ids // DENSE_IDS_PER_WORD):
+        return None
+    words = bitmap(known, key).drop("_rows")
+    matched = rows.join(F.broadcast(words), block_of(key) == F.col("_block"), "left")
+    is_known = F.coalesce(F.col("_bits").bitwiseAND(bit_of(key)) != 0, F.lit(False))
     others = (f"`{name}`" for name in rows.columns if name != key)
     return matched.select(key, *others, is_known.alias(flag))
 
@@ -157,10 +164,10 @@ def flag_matches(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> Da
     Whole numbers that are too many to broadcast as rows are sent as a bitmap, if that fits.
     """
     known = parents.select(key, F.lit(True).alias(flag))
-    is_whole_number = all(dict(side.dtypes)[key] == "bigint" for side in (rows, parents))
+    is_whole_number = all(holds_ids(side, key) for side in (rows, parents))
     if is_whole_number and not fits_broadcast(known):
         known = known if is_scan(known) else materialize(known)
         flagged = None if fits_broadcast(known) else _flag_by_bitmap(rows, known, key, flag)
         if flagged is not None:
             return flagged
-    return lookup_join(rows, known, [key], "left").withColumn(flag, F.isnotnull(flag))
+    return lookup_join(rows, known, [key], "left", hashed=True).withColumn(flag, F.isnotnull(flag))

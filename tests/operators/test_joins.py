@@ -77,3 +77,19 @@ def test_too_many_parents_go_as_a_bitmap_unless_they_are_scattered(spark, spacin
     assert ("number" in values_shuffled(flagged)) == shuffled
     expected = [(key, n, key is not None and key in known) for n, key in enumerate(keys)]
     assert bag(flagged) == bag(expected)
+
+
+def test_a_dense_bitmap_may_exceed_a_low_broadcast_limit(spark):
+    session = without_broadcasts(spark, adaptive=True)
+    rows = session.range(0, ROWS, 100).selectExpr("id", "-id AS body")
+    flagged = flag_matches(rows, session.range(0, ROWS, 3), "id", "known")
+    assert "body" not in values_shuffled(flagged)
+    assert bag(flagged) == bag([(key, -key, key % 3 == 0) for key in range(0, ROWS, 100)])
+
+
+def test_rows_are_not_sorted_to_meet_scattered_parents_and_hot_keys_are_split(spark):
+    session = without_broadcasts(spark, adaptive=True)
+    rows = session.range(0, ROWS, 1, 16).selectExpr(f"({SKEWED_KEY}) * 1000 AS key", "id")
+    flagged = flag_matches(rows, session.range(0, 5_000_000, 1000).toDF("key"), "key", "known")
+    assert sum(row.known for row in flagged.collect()) == ROWS * 2 // 3
+    assert "ShuffledHashJoin(skew=true)" in plan_of(flagged) and "Sort" not in plan_of(flagged)
