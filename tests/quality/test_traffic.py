@@ -1,5 +1,6 @@
 """What the checks of large tables shuffle. All rows here are made up for the tests."""
 
+from assaymill.quality.assertions import orders_without_lines
 from assaymill.quality.violations import missing_parents, repeated_keys
 from tests.support import bag, frame, plan_of, values_shuffled
 
@@ -33,3 +34,12 @@ def test_hashed_keys_meet_their_parents_as_bytes_and_stay_distinct(store, no_bro
     missing = missing_parents(rows, "key", stored(store, "p", zip(known), "key string"), "key")
     assert "unhex" in plan_of(missing)
     assert bag(missing) == bag([(key, 1) for key in lost])
+
+
+def test_only_orders_without_lines_are_shuffled_to_find_them(store, no_broadcasts):
+    schema = "order_id bigint, order_date date, order_channel string, payload_item_count int"
+    orders = stored(store, "orders", [(key, None, "web", 1) for key in [*IDS, -7]], schema)
+    lines = stored(store, "lines", zip(set(IDS) - {-7}), "order_id bigint")
+    empty = orders_without_lines(orders, lines)
+    assert max(values_shuffled(empty).values()) < 200
+    assert bag(empty) == bag([(key, None, "web", 1) for key in (None, -7, -7)])
