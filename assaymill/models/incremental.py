@@ -31,11 +31,12 @@ def merge_order_versions(
 
     The incoming row wins. If loads may arrive in ``any_order``, that of the later load does.
     """
+    # The hash implies the id, but only a range of ids lets the search skip stored rows.
     return merge_into(
         store,
         "bronze_orders",
         versions,
-        ["_record_hash"],
+        ["order_id", "_record_hash"],
         layout_of("bronze_orders", settings),
         rank=bronze.REPLAY_RANK if any_order else None,
         homes=[period("order_ts", settings), F.lit(UNDATED)],

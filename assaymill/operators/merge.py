@@ -128,7 +128,8 @@ def merge_into(
         nearby = possible_matches(nearby, updates, keys[0])
         rivals = _as_rivals(nearby, keys, rank or (), layout.partition.alias("_at"))
         holds = standing(rank) <= F.col("_standing") if rank else F.lit(False)
-        pairs = updates.join(rivals, F.struct(*keys) == F.col("_rival"))
+        contenders = possible_matches(updates, nearby, keys[0])
+        pairs = contenders.join(rivals, F.struct(*keys) == F.col("_rival"))
         matches = materialize(pairs.select(*keys, "_at", holds.alias("_holds")))
         holding, left = matches.selectExpr(
             "bool_or(_holds)", "collect_set(_at) FILTER (WHERE NOT _holds)"

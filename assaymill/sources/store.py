@@ -12,8 +12,11 @@ their folders, so a change costs only the rows that it writes. Nothing is ever d
 """
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import asdict, dataclass, field
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +29,32 @@ from assaymill.sources.scratch import WRITE_OPTIONS, fresh_location, scratch_loc
 
 WRITE, PARTITION = "_write", "_part"
 
+# A task that meets more partitions than it may keep files open sorts the rest of its rows.
+OPEN_FILES = 40
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+_unsorted_writes: Counter[SparkSession] = Counter()
+_unsorted_writes_lock = Lock()
+
+
+@contextmanager
+def _keeping_files_open(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write to several partitions at once, until the session's last such write ends."""
+    with _unsorted_writes_lock:
+        is_ours = spark in _unsorted_writes or spark.conf.get(OPEN_FILES_SETTING, None) is None
+        if is_ours:
+            spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+            _unsorted_writes[spark] += 1
+    try:
+        yield
+    finally:
+        with _unsorted_writes_lock:
+            if is_ours:
+                _unsorted_writes[spark] -= 1
+                if not _unsorted_writes[spark]:
+                    del _unsorted_writes[spark]
+                    spark.conf.unset(OPEN_FILES_SETTING)
+
 
 class MissingTable(LookupError):
     """Raised on reading a table of which no version has been published."""
@@ -46,7 +75,8 @@ class Layout:
         period: If every partition is named after the year, month or day of a date column, that
             column and grain. Readers that ask for one day then skip the other partitions.
         coarse: Whether partitions are so few that each task of a large input fills files of a
-            fair size by itself. Only small inputs are then rebalanced.
+            fair size by itself. Only small inputs are then rebalanced, and only clustered ones
+            sorted.
         in_ranges: Whether each task already holds its own range of the first of ``cluster_by``.
     """
 
@@ -59,6 +89,11 @@ class Layout:
     coarse: bool = False
     in_ranges: bool = False
 
+    @property
+    def is_sorted(self) -> bool:
+        """Whether a task sorts its rows, rather than keep a file open for each partition."""
+        return bool(self.cluster_by) or not self.coarse
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Add the partition column and distribute the rows for writing."""
         stays = self.cluster_by or (self.coarse and not fits_broadcast(rows.drop(*self.derived)))
@@ -67,8 +102,9 @@ class Layout:
         rows = rows.withColumn(PARTITION, self.partition)
         if self.rebalance and not stays:
             rows = rows.hint("rebalance", PARTITION)
-        in_order = rows.sortWithinPartitions(PARTITION, *self.cluster_by)
-        return in_order.withColumns(dict(self.derived))
+        if self.is_sorted:
+            rows = rows.sortWithinPartitions(PARTITION, *self.cluster_by)
+        return rows.withColumns(dict(self.derived))
 
 
 def single_partition(name: str) -> Layout:
@@ -250,7 +286,8 @@ class TableStore:
             rows.write.options(**WRITE_OPTIONS).parquet(target.path)
             return {"all": [name]}
         writer = layout.arrange(rows).write.options(**WRITE_OPTIONS)
-        writer.partitionBy(PARTITION).parquet(target.path)
+        with nullcontext() if layout.is_sorted else _keeping_files_open(rows.sparkSession):
+            writer.partitionBy(PARTITION).parquet(target.path)
         prefix = f"{PARTITION}="
         written = [entry for entry in target.names() if entry.startswith(prefix)]
         return {entry.removeprefix(prefix): [f"{name}/{entry}"] for entry in written}
