@@ -235,7 +235,7 @@ def dim_dates(
 
 def fct_order_items(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Store the order-line fact clustered by date, each line at the price of its order time."""
-    # Clustering samples its input before it sorts, which would otherwise parse the JSON twice.
+    # Clustering weighs its input before it sorts, which would otherwise parse the JSON twice.
     tables = Tables.open(spark, folder).keep("labelled_orders", "dim_products")
     return tables.save("fct_order_items", TableStore(spark, location))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from assaymill.functions.literals import moment
 from assaymill.models import bronze, gold, health, silver, snapshot, views
-from assaymill.models.layouts import layout_of
+from assaymill.models.layouts import layout_of, ranged_fact_layout
 from assaymill.models.lineage import MODELS, stored_name
 from assaymill.operators.gate import accepted
 from assaymill.session import in_parallel
@@ -111,6 +111,9 @@ class Tables:
         if name == views.ORDERS:
             self.save(views.CURRENT_ORDERS, store)
             return self.pin(name, self.publish_orders(store))
+        if name == "fct_order_items" and self.pinned.isdisjoint({name, views.LINES}):
+            fact = gold.fact_in_date_ranges(self.labelled_orders, self.dim_products, len(self.runs))
+            return self.pin(name, store.replace(name, fact, ranged_fact_layout(self.settings)))
         return self.pin(name, store.replace(name, self[name], layout_of(name, self.settings)))
 
     def publish_orders(self, store: TableStore) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
+from assaymill import Tables
 from assaymill.definitions import definition
 from assaymill.plans.warehouse import Warehouse
 from assaymill.sources.feeds import Feeds
@@ -27,3 +28,9 @@ def test_a_build_moves_orders_but_no_lines(spark, awkward_shop, store, moved):
     Warehouse(store).build(Feeds.open(spark, awkward_shop), "fct_order_items", checks=None)
     assert "items" in moved and "quantity" not in moved
     assert_matches_sql(store.read("fct_order_items"), awkward_shop, definition("fct_order_items"))
+
+
+def test_saving_the_fact_moves_orders_but_no_lines(spark, awkward_shop, store, moved):
+    fact = Tables.open(spark, awkward_shop).save("fct_order_items", store)
+    assert "items" in moved and "quantity" not in moved
+    assert_matches_sql(fact, awkward_shop, definition("fct_order_items"))
