@@ -1,13 +1,19 @@
 """What storing the fact shuffles. All rows here are made up for the tests."""
 
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from assaymill import Tables
 from assaymill.definitions import definition
+from assaymill.operators import intervals, joins
+from assaymill.plans.outcomes import with_revenue_shift
 from assaymill.plans.warehouse import Warehouse
 from assaymill.sources.feeds import Feeds
-from tests.support import assert_matches_sql, values_shuffled
+from tests.shop import AWKWARD_SHOP, LAST, basket, order
+from tests.support import assert_matches_sql, bag, values_shuffled, write_sources
 
 
 @pytest.fixture
@@ -34,3 +40,55 @@ def test_saving_the_fact_moves_orders_but_no_lines(spark, awkward_shop, store, m
     fact = Tables.open(spark, awkward_shop).save("fct_order_items", store)
     assert "items" in moved and "quantity" not in moved
     assert_matches_sql(fact, awkward_shop, definition("fct_order_items"))
+
+
+@pytest.fixture(scope="module")
+def unordered_shop(tmp_path_factory) -> str:
+    """The awkward shop, and orders whose days follow neither their ids nor their products."""
+    more = [
+        order(LAST, str(10_000 + n), f"2024-01-{1 + n * 11 % 28:02d}", basket((n % 4, 1), (1, 2)))
+        for n in range(200)
+    ]
+    shop = AWKWARD_SHOP | {"raw_orders": [*AWKWARD_SHOP["raw_orders"], *more]}
+    return write_sources(tmp_path_factory.mktemp("unordered"), shop)
+
+
+def columns_sorted(plan) -> set[str]:
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return columns_sorted(plan.executedPlan())
+    own = set(plan.schema().fieldNames()) if plan.nodeName() == "Sort" else set()
+    children = plan.children()
+    return own.union(*(columns_sorted(children.apply(n)) for n in range(children.size())))
+
+
+@pytest.mark.parametrize("method", ["hash", "merge", "grid"])
+def test_files_are_in_date_order_and_lines_with_hashed_prices_are_never_sorted(
+    spark, unordered_shop, store, no_broadcasts, monkeypatch, method
+):
+    write, held = DataFrameWriter.parquet, set()
+
+    def note_sorts_and_write(writer, path):
+        held.update(columns_sorted(writer._df._jdf.queryExecution().executedPlan()))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_sorts_and_write)
+    if method == "merge":
+        monkeypatch.setattr(joins, "HASHED_BYTES_PER_TASK", 0)
+    if method == "grid":
+        monkeypatch.setattr(intervals, "FEW_WINDOWS", 1)
+    fact = Tables.open(spark, unordered_shop).save("fct_order_items", store)
+
+    assert ("quantity" in held) == (method != "hash")
+    for file in fact.inputFiles():
+        days = pq.ParquetFile(urlparse(file).path).read(["order_date"])["order_date"].to_pylist()
+        assert days == sorted(days)
+    assert_matches_sql(fact, unordered_shop, definition("fct_order_items"))
+
+
+def test_revenue_is_shuffled_only_for_the_products_asked_about(spark, store, no_broadcasts):
+    lines = spark.range(2000).selectExpr("id AS product_id", "decimal(id) AS line_amount")
+    before, after = store.replace("before", lines), store.replace("after", lines.where("id != 9"))
+    products = spark.sql("SELECT explode(array(7L, 9L, 9L, -1L, NULL)) AS product_id")
+    shift = with_revenue_shift(products, before, after)
+    assert values_shuffled(shift)["product_id"] < 20
+    assert bag(shift) == bag([(7, 7, 7), (9, 9, 0), (9, 9, 0), (-1, 0, 0), (None, 0, 0)])
