@@ -143,17 +143,22 @@ def salted_join(
     return sliced.join(repeated, [*keys, "_slice"], how).drop("_slice")
 
 
-def _flag_by_bitmap(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame | None:
-    """Look whole numbers up in an exact bitmap; None if even that is too large to broadcast.
+def fits_as_bitmap(known: DataFrame, key: str) -> bool:
+    """Whether the exact bitmap of a table's ids is small enough to broadcast.
 
     One word holds 64 neighbouring numbers, and only the words in use are kept. Unless broadcasts
     are turned off, a dense bitmap may always be as large as a sieve.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    limit = known.sparkSession._jconf.autoBroadcastJoinThreshold()
     if limit < 0:
-        return None
+        return False
     size, ids = bitmap(known, key).agg(F.count("*"), F.sum("_rows")).first()
-    if size * BYTES_PER_WORD > limit and size > min(SIEVE_WORDS, ids // DENSE_IDS_PER_WORD):
+    return size * BYTES_PER_WORD <= limit or size <= min(SIEVE_WORDS, ids // DENSE_IDS_PER_WORD)
+
+
+def _flag_by_bitmap(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame | None:
+    """Look whole numbers up in an exact bitmap; None if even that is too large to broadcast."""
+    if not fits_as_bitmap(known, key):
         return None
     words = bitmap(known, key).drop("_rows")
     matched = rows.join(F.broadcast(words), block_of(key) == F.col("_block"), "left")

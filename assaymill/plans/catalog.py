@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 
 from assaymill.models import silver, views
 from assaymill.models.lineage import MODELS, stored_name
-from assaymill.operators.gate import REASON
+from assaymill.operators.gate import REASON, accepted
+from assaymill.operators.joins import fits_as_bitmap
+from assaymill.session import fits_broadcast
 from assaymill.sources.files import Folder
 from assaymill.sources.store import PARTITION, TableStore, Version
 
@@ -126,25 +128,44 @@ class Publisher:
             return self._rows(self.store.version(table, number))
         return f"SELECT inline(CAST(array() AS array<struct<{views.ABSENT_INPUTS[table]}>>))"
 
+    def _flag_matches(
+        self, rows: str, view: views.GateView, table: str, key: str, flag: str
+    ) -> str:
+        """SQL that adds to ``rows`` whether an accepted row of the input ``table`` has their key.
+
+        A reader knows no sizes of external tables and would shuffle all rows for this. The input's
+        version never changes, so whether its ids can be broadcast as a bitmap is settled here.
+        """
+        ids = f"SELECT {key} FROM ({self._input(view, table)}) WHERE {REASON} IS NULL"
+        known = accepted(view.read_input(self.store, table)).select(key)
+        if not (fits_broadcast(known) or fits_as_bitmap(known, key)):
+            return (
+                f"SELECT r.*, k.{key} IS NOT NULL AS {flag}"
+                f" FROM ({rows}) r LEFT JOIN ({ids}) k ON k.{key} = r.{key}"
+            )
+        block, bit = f"shiftright({key}, 6)", f"shiftleft(1L, int({key} & 63))"
+        words = f"SELECT {block} AS _block, bit_or({bit}) AS _bits FROM ({ids}) GROUP BY {block}"
+        return (
+            f"SELECT /*+ BROADCAST(k) */ r.*, coalesce((_bits & {bit}) != 0, false) AS {flag}"
+            f" FROM ({rows}) r LEFT JOIN ({words}) k ON _block = {block}"
+        )
+
     def _accepted_orders(self, view: views.GateView) -> str:
+        rows = self._input(view, views.CURRENT_ORDERS)
+        rows = self._flag_matches(rows, view, "labelled_customers", "customer_id", "customer_known")
         return (
-            "SELECT * FROM (SELECT o.*, c.customer_id IS NOT NULL AS customer_known,"
-            f" DATE '{view.today}' + {view.tolerance_days} AS last_credible_day"
-            f" FROM ({self._input(view, views.CURRENT_ORDERS)}) o"
-            f" LEFT JOIN ({self._input(view, 'labelled_customers')}) c"
-            f" ON c.customer_id = o.customer_id AND c.{REASON} IS NULL"
-            f") WHERE {_passing(silver.ORDER_FAULTS)}"
+            "SELECT * FROM ("
+            f"SELECT *, DATE '{view.today}' + {view.tolerance_days} AS last_credible_day"
+            f" FROM ({rows})) WHERE {_passing(silver.ORDER_FAULTS)}"
         )
 
     def _accepted_lines(self, view: views.GateView) -> str:
-        return (
-            "SELECT * FROM (SELECT l.*, p.product_id IS NOT NULL AS product_known FROM ("
+        rows = (
             f"SELECT order_id, order_ts, line_number, item.* FROM ({self._accepted_orders(view)})"
             " LATERAL VIEW posexplode(items) AS line_number, item"
-            f") l LEFT JOIN ({self._input(view, 'labelled_catalog')}) p"
-            f" ON p.product_id = l.product_id AND p.{REASON} IS NULL"
-            f") WHERE {_passing(silver.LINE_FAULTS)}"
         )
+        rows = self._flag_matches(rows, view, "labelled_catalog", "product_id", "product_known")
+        return f"SELECT * FROM ({rows}) WHERE {_passing(silver.LINE_FAULTS)}"
 
     def _query(self, model: str) -> str:
         table = stored_name(model)

@@ -6,8 +6,15 @@ from assaymill import Feeds, Settings, TableStore, Target, Warehouse
 from assaymill.definitions import definition
 from assaymill.models.lineage import MODELS
 from assaymill.plans.queries import publish_warehouse
-from tests.shop import AWKWARD_SHOP
-from tests.support import assert_matches_sql, bag, partitions_read, run_sql, write_sources
+from tests.shop import AWKWARD_SHOP, LAST, basket, customer, order, product
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    partitions_read,
+    run_sql,
+    values_shuffled,
+    write_sources,
+)
 
 
 def test_the_listing_and_the_rows_behind_each_name_equal_the_definitions(spark, awkward_shop):
@@ -62,3 +69,28 @@ def test_targets_share_neither_tables_nor_schemas(spark, store):
         Warehouse(TableStore(spark)).publish(Target("trial", "mine"))
     with pytest.raises(ValueError, match="need names"):
         Target("dev")
+
+
+@pytest.mark.parametrize(("sandbox", "limit"), [("roomy", "10m"), ("tight", "1"), ("off", "-1")])
+def test_readers_shuffle_orders_and_lines_only_if_broadcasts_are_off(
+    spark, tmp_path, sandbox, limit
+):
+    # These ids are made up for the test: both ends of their range, and gaps on both sides of 0.
+    ids = [-(2**63), 2**63 - 1, *range(-70, 70)]
+    shop = {
+        "load_runs": AWKWARD_SHOP["load_runs"],
+        "raw_customers": [customer(LAST, str(n)) for n in ids if n % 3],
+        "raw_products": [product(LAST, str(n)) for n in ids if n % 5],
+        "raw_orders": [order(LAST, str(n), "2024-01-05", basket((n, 1)), str(n)) for n in ids]
+        + [order(LAST, "100", "2024-01-05", customer_id=None)],
+    }
+    folder, writer = write_sources(tmp_path, shop), spark.newSession()
+    warehouse = Warehouse(TableStore(writer))
+    warehouse.build(Feeds.open(writer, folder), "silver_order_items", checks=None)
+    writer.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    warehouse.publish(Target("dev", sandbox))
+
+    for model in ("silver_orders", "silver_order_items"):
+        rows = spark.newSession().table(f"{sandbox}_silver.{model}")
+        assert ("order_id" in values_shuffled(rows)) == (sandbox == "off")
+        assert_matches_sql(rows, folder, definition(model))
