@@ -156,7 +156,7 @@ def fits_as_bitmap(known: DataFrame, key: str) -> bool:
     return size * BYTES_PER_WORD <= limit or size <= min(SIEVE_WORDS, ids // DENSE_IDS_PER_WORD)
 
 
-def _flag_by_bitmap(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame | None:
+def flag_by_bitmap(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame | None:
     """Look whole numbers up in an exact bitmap; None if even that is too large to broadcast."""
     if not fits_as_bitmap(known, key):
         return None
@@ -176,7 +176,7 @@ def flag_matches(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> Da
     is_whole_number = all(holds_ids(side, key) for side in (rows, parents))
     if is_whole_number and not fits_broadcast(known):
         known = known if is_scan(known) else materialize(known)
-        flagged = None if fits_broadcast(known) else _flag_by_bitmap(rows, known, key, flag)
+        flagged = None if fits_broadcast(known) else flag_by_bitmap(rows, known, key, flag)
         if flagged is not None:
             return flagged
     return lookup_join(rows, known, [key], "left", hashed=True).withColumn(flag, F.isnotnull(flag))

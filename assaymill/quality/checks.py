@@ -152,14 +152,25 @@ class Expect:
             offending_rows=lambda tables: violations.rows_sharing_keys(tables[self.model], columns),
         )
 
-    def relationship(self, column: str, parent: str, key: str | None = None) -> Check:
-        """Fails once per row whose value is no ``key`` of the table ``parent``."""
+    def relationship(
+        self, column: str, parent: str, key: str | None = None, natural_id: str | None = None
+    ) -> Check:
+        """Fails once per row whose value is no ``key`` of the table ``parent``.
+
+        For a surrogate key, name the ``natural_id`` that both tables make it from. That saves
+        shuffling the sound keys and changes no result.
+        """
+
+        def failing_rows(tables: Relations) -> DataFrame:
+            rows, parents = tables[self.model], tables[parent]
+            if natural_id:
+                rows = violations.possible_orphans(rows, column, parents, key or column, natural_id)
+            return violations.missing_parents(rows, column, parents, key or column)
+
         return self._check(
             "relationship",
             column,
-            lambda tables: violations.missing_parents(
-                tables[self.model], column, tables[parent], key or column
-            ),
+            failing_rows,
             offending_rows=lambda tables: violations.orphans(
                 tables[self.model], column, tables[parent], key or column
             ),

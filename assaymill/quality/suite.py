@@ -168,7 +168,7 @@ def _fct_order_items(expect: Expect, now: datetime, settings: Settings) -> list[
         expect.unique("order_item_key"),
         expect.unique("order_id", "line_number"),
         expect.rule("line_amount", "line_amount = quantity * unit_price"),
-        expect.relationship("customer_key", "dim_customers"),
+        expect.relationship("customer_key", "dim_customers", natural_id="customer_id"),
         expect.relationship("product_key", "dim_products"),
         expect.relationship("order_date", "dim_dates", "date_key"),
         expect.accepted("order_channel", silver.CHANNELS),

@@ -7,12 +7,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaymill.functions.keys import packed_key, unpacked_key
+from assaymill.functions.keys import packed_key, surrogate_key, unpacked_key
 from assaymill.functions.literals import days, moment
 from assaymill.functions.money import MONEY
 from assaymill.functions.text import is_valid_email
 from assaymill.operators.bitmaps import absent_ids, bitmap, holds_ids, possibly_in_blocks
-from assaymill.operators.joins import is_scan, lookup_join, suits_bitmaps
+from assaymill.operators.joins import flag_by_bitmap, is_scan, lookup_join, suits_bitmaps
 from assaymill.operators.merge import match_keys
 from assaymill.operators.sieve import possible_matches, repeated_values
 from assaymill.operators.stack import totals_side_by_side
@@ -71,6 +71,24 @@ def rows_sharing_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return match_keys(rows, materialize(repeated_keys(rows, columns)), columns, "left_semi")
 
 
+def possible_orphans(
+    rows: DataFrame, column: str, parents: DataFrame, key: str, natural_id: str
+) -> DataFrame:
+    """All rows whose ``column`` is the ``key`` of no parent, and perhaps more.
+
+    If a row and a parent have the same ``natural_id``, and each is seen to hold its surrogate key,
+    their keys are equal. Finding those rows takes a bitmap of ids, but no shuffle of hashes.
+    """
+    is_text = rows.select(column).dtypes[0][1] == parents.select(key).dtypes[0][1] == "string"
+    if not (is_text and holds_ids(parents, natural_id) and suits_bitmaps(rows, natural_id)):
+        return rows
+    digest = surrogate_key(natural_id)
+    flagged = flag_by_bitmap(rows, parents.where(F.col(key) == digest), natural_id, "_known")
+    if flagged is None:
+        return rows
+    return flagged.where(~(F.col("_known") & F.col(column).eqNullSafe(digest))).drop("_known")
+
+
 def missing_parents(rows: DataFrame, column: str, parents: DataFrame, key: str) -> DataFrame:
     """Each non-null ``failing_value`` that no parent has as its key, with its ``occurrences``.
 

@@ -1,6 +1,11 @@
 """What the checks of large tables shuffle. All rows here are made up for the tests."""
 
+from datetime import datetime
+from hashlib import md5
+
+from assaymill import Settings
 from assaymill.quality.assertions import orders_without_lines
+from assaymill.quality.suite import checks_for
 from assaymill.quality.violations import missing_parents, repeated_keys
 from tests.support import bag, frame, plan_of, values_shuffled
 
@@ -43,3 +48,23 @@ def test_only_orders_without_lines_are_shuffled_to_find_them(store, no_broadcast
     empty = orders_without_lines(orders, lines)
     assert max(values_shuffled(empty).values()) < 200
     assert bag(empty) == bag([(key, None, "web", 1) for key in (None, -7, -7)])
+
+
+def test_only_doubtful_customer_keys_are_shuffled_and_every_orphan_is_found(store, no_broadcasts):
+    def key(number):
+        return md5(str(number).encode()).hexdigest()
+
+    store.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    schema, sound = "customer_id bigint, customer_key string", [(n, key(n)) for n in IDS[1:]]
+    parents = [*sound, sound[5], (2000, "renamed"), (None, key(2001)), (2002, None)]
+    matched = [(1, key(2)), (None, key(3)), (2000, "renamed"), (2001, key(2001)), (4, None)]
+    lost = [(5, "wrong"), (2000, key(2000)), (2002, key(2002)), (3000, key(3000)), (None, "")]
+    tables = {
+        "dim_customers": stored(store, "parents", parents, schema),
+        "fct_order_items": stored(store, "rows", sound + matched + 2 * lost, schema),
+    }
+    checks = checks_for("fct_order_items", datetime(2024, 1, 1), Settings())
+    named = {(check.kind, check.subject): check for check in checks}
+    missing = named["relationship", "customer_key"].failing_rows(tables)
+    assert 0 < values_shuffled(missing)["count"] < 20
+    assert bag(missing) == bag([(value, 2) for _, value in lost])
