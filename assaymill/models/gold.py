@@ -170,9 +170,9 @@ def fact_in_date_ranges(
     orders = accepted(labelled_orders).select(*silver.ORDER_HEADER, "items")
     line_count = F.greatest(F.array_size("items"), F.lit(1))
     slices = slice_by_day(orders, "order_date", line_count, spread_by="order_id")
-    dealt = slices.deal(slices.rows.drop("order_date"))
+    dealt = slices.deal(silver.shrink_items(slices.rows.drop("order_date")))
     in_order = dealt.sortWithinPartitions(F.col("order_ts").cast("date"), "order_id")
-    lines = silver.expand_lines(in_order)
+    lines = silver.expand_lines(silver.restore_items(in_order))
     line_slices = replace(slices, rows=silver.expand_lines(slices.rows))
 
     versions = _with_sellability(dim_products, catalog)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.functions.countries import country_code
+from assaymill.functions.digits import packed_numbers, unpacked_numbers
 from assaymill.functions.documents import length_at, numbers_as_text, scalar_at, text_at
 from assaymill.functions.literals import moment
 from assaymill.functions.parsing import to_whole_number
@@ -266,6 +267,22 @@ def label_orders(
     return judge_orders(matched, moment(today), tolerance_days)
 
 
+def shrink_items(orders: DataFrame) -> DataFrame:
+    """Turn ``items`` into a few bytes for a shuffle: all products, then all quantities."""
+    numbers = F.concat("items.product_id", "items.quantity")
+    return orders.withColumn("items", packed_numbers(numbers))
+
+
+def restore_items(orders: DataFrame) -> DataFrame:
+    """Give orders back the ``items`` that they had before ``shrink_items``."""
+    count = F.expr("int(array_size(items) div 2)")
+    items = F.arrays_zip(
+        F.slice("items", 1, count).alias("product_id"),
+        F.slice("items", count + 1, count).alias("quantity"),
+    )
+    return orders.withColumn("items", unpacked_numbers("items")).withColumn("items", items)
+
+
 def expand_lines(orders: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per element of ``items``, numbered from 0, with the order's other columns.
 
